@@ -1,0 +1,168 @@
+"""Reducing any number of training leads to totals per cell of a grid, for growing trees.
+
+A tree that splits only on a grid's edges treats all leads of a cell alike, so the cell totals are
+all it needs. One pass over the data thus serves several whole trees, where MLlib takes a pass for
+every level of every tree. The next pass uses other edges, so an ensemble sees many thresholds.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from leadrank.models.base import input_matrix, input_names, positions_by_value
+from leadrank.operators.ordering import cumulate
+
+CANDIDATE_EDGES = 255
+# Candidate edges lie on a signed log scale, 1 / STEPS_PER_E apart in relative terms.
+STEPS_PER_E = 128
+LINEAR_BELOW = 1e-3
+LEADS_PER_CHUNK = 131_072
+# Weights are multiples of this, which makes their sums exact in any order and fits repeatable.
+WEIGHT_UNIT = 2.0**-24
+GOLDEN_RATIO = (1 + 5**0.5) / 2
+
+TOTALS = ("leads", "positives", "weight", "positive_weight")
+
+
+@dataclass(frozen=True)
+class Grid:
+    """Ascending edges per input; a value's bin is the number of edges below it."""
+
+    edges: tuple[np.ndarray, ...]
+
+    @classmethod
+    def pick(cls, candidates: Sequence[np.ndarray], max_cells: int, turn: int) -> "Grid":
+        """Take evenly spaced candidates of each input, shifted differently at every turn."""
+        count = int(max_cells ** (1 / len(candidates)) + 1e-9) - 1
+        if count < 1:
+            raise ValueError(f"{len(candidates)} inputs do not fit in {max_cells} cells")
+
+        def spaced(index: int, edges: np.ndarray) -> np.ndarray:
+            if len(edges) <= count:
+                return edges
+            shift = (0.5 + (turn + index) * GOLDEN_RATIO) % 1
+            return edges[((np.arange(count) + shift) * len(edges) / count).astype(int)]
+
+        return cls(tuple(spaced(index, edges) for index, edges in enumerate(candidates)))
+
+    @property
+    def shape(self) -> tuple[int, ...]:
+        return tuple(len(edges) + 1 for edges in self.edges)
+
+    def cells(self, inputs: np.ndarray) -> np.ndarray:
+        cells = np.zeros(inputs.shape[1], np.int32)
+        for values, edges in zip(inputs, self.edges):
+            cells *= len(edges) + 1
+            cells += (values > edges[:, None]).sum(axis=0, dtype=np.uint8)
+        return cells
+
+    def bins(self, cells: np.ndarray) -> np.ndarray:
+        return np.array(np.unravel_index(cells, self.shape))
+
+    def edge_after(self, index: int, bin_no: int) -> float:
+        edges = self.edges[index]
+        return float(edges[bin_no]) if bin_no < len(edges) else np.inf
+
+
+@dataclass(frozen=True)
+class Tally:
+    """One table of cell totals to compute. ``weigh`` maps inputs and responses to lead weights."""
+
+    split: int
+    grid: Grid
+    weigh: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
+
+
+def candidate_edges(training: DataFrame) -> dict[int, list[np.ndarray]]:
+    """Return, per split and input, up to ``CANDIDATE_EDGES`` edges at about equal frequency.
+
+    They come from a log-scale histogram of all leads, which unlike a sample or a quantile sketch
+    is the same however the rows are divided.
+    """
+    names = input_names(training)
+    value, step = F.col("value"), F.col("step")
+    keys = ["split", "input"]
+    steps = F.ceil(F.signum(value) * F.log1p(F.abs(value) / LINEAR_BELOW) * STEPS_PER_E)
+    histogram = (
+        training.select("split", F.posexplode(F.array("inputs.*")).alias("input", "value"))
+        .groupBy(*keys, steps.alias("step"))
+        .agg(F.count("*").alias("leads"))
+    )
+    passed = F.expr(f"leads_before * {CANDIDATE_EDGES} div leads_total")
+    reached = F.expr(f"(leads_before + leads) * {CANDIDATE_EDGES} div leads_total")
+    is_edge = (reached > passed) & (reached < CANDIDATE_EDGES)
+    edge = F.signum(step) * F.expm1(F.abs(step) / STEPS_PER_E) * LINEAR_BELOW
+    found = (
+        cumulate(histogram, keys, ["step"], ["leads"])
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.when(is_edge, edge))).alias("edges"))
+    )
+    edges = {(row.split, row.input): np.array(row.edges) for row in found.collect()}
+    splits = sorted({split for split, _ in edges})
+    return {split: [edges[split, index] for index in range(len(names))] for split in splits}
+
+
+def cell_totals(training: DataFrame, tallies: Sequence[Tally]) -> GroupedData:
+    """Compute all tallies in one pass: ``tally``, ``cell`` and ``TOTALS``, grouped by ``tally``.
+
+    A group has at most its grid's number of cells, whatever the number of leads.
+    """
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches):
+            all_inputs = input_matrix(chunk["inputs"])
+            all_responses = chunk["response"].to_numpy().astype(float)
+            for split, rows in positions_by_value(chunk["split"].to_numpy()).items():
+                inputs, responses = all_inputs.take(rows, axis=1), all_responses[rows]
+                for number, tally in enumerate(tallies):
+                    if tally.split == split:
+                        yield _chunk_totals(number, tally, inputs, responses)
+
+    schema = ", ".join(["tally int", "cell int", *[f"{name} double" for name in TOTALS]])
+    tasks = min(len(tallies), training.sparkSession.sparkContext.defaultParallelism)
+    return (
+        training.select("split", "response", "inputs")
+        .mapInArrow(add_up, schema)
+        .groupBy("tally", "cell")
+        .agg(*[F.sum(name).alias(name) for name in TOTALS])
+        .repartitionById(tasks, "tally")
+        .groupBy("tally")
+    )
+
+
+def read_totals(table: pa.Table) -> tuple[int, np.ndarray, dict[str, np.ndarray]]:
+    """Unpack one group of ``cell_totals`` into its tally number, sorted cells and totals."""
+    table = table.sort_by("cell")
+    totals = {name: table[name].to_numpy() for name in TOTALS}
+    return table["tally"][0].as_py(), table["cell"].to_numpy(), totals
+
+
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= LEADS_PER_CHUNK:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if size:
+        yield pa.Table.from_batches(held)
+
+
+def _chunk_totals(
+    number: int, tally: Tally, inputs: np.ndarray, responses: np.ndarray
+) -> pa.RecordBatch:
+    cells = tally.grid.cells(inputs)
+    totals = [np.bincount(cells).astype(float), np.bincount(cells, responses)]
+    if tally.weigh is None:
+        totals *= 2
+    else:
+        weights = np.rint(tally.weigh(inputs, responses) / WEIGHT_UNIT) * WEIGHT_UNIT
+        totals += [np.bincount(cells, weights), np.bincount(cells, weights * responses)]
+    used = np.flatnonzero(totals[0]).astype(np.int32)
+    columns = [np.full_like(used, number), used, *[total[used] for total in totals]]
+    return pa.record_batch(columns, ["tally", "cell", *TOTALS])

@@ -1,0 +1,121 @@
+"""Random forests grown on cell totals, for searches that need tens of thousands of trees.
+
+Resampling leads is the same as resampling the counts of their cells, so a single pass over the
+data serves every tree of every fold. MLlib's forest, which sees finer thresholds but visits every
+lead for every tree, remains the choice for a few fits.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from leadrank.models.base import input_matrix, list_array, positions_by_value
+from leadrank.models.cells import Grid, Tally, candidate_edges, cell_totals, read_totals
+
+MAX_CELLS = 5**6
+TREES_PER_GRID = 100
+
+
+@dataclass(frozen=True)
+class Grove:
+    """Trees ``start`` to ``stop`` of one split's forest, as the sum of their leaves per cell."""
+
+    split: int
+    start: int
+    stop: int
+    grid: Grid
+    rates: np.ndarray
+
+
+def forest_scores(
+    training: DataFrame, sizes: Sequence[int], inputs_per_split: int, depth: int, seed: int
+) -> Column:
+    """Fit a forest per split; return an array with the score of its first trees for each size.
+
+    A score is the mean over trees of the share of positives in the lead's leaf.
+    """
+    groves = _fit_groves(training, sizes, inputs_per_split, depth, seed)
+
+    @F.arrow_udf("array<double>")
+    def forest_score(split: pa.Array, inputs: pa.Array) -> pa.Array:
+        matrix, sums = input_matrix(inputs), np.zeros((len(split), len(sizes)))
+        for number, rows in positions_by_value(split.to_numpy()).items():
+            own = matrix.take(rows, axis=1)
+            sums[rows] = sum(
+                np.outer(grove.rates[grove.grid.cells(own)], np.greater_equal(sizes, grove.stop))
+                for grove in groves
+                if grove.split == number
+            )
+        return list_array(np.full(len(split), len(sizes)), (sums / sizes).ravel())
+
+    return forest_score("split", "inputs")
+
+
+def _fit_groves(
+    training: DataFrame, sizes: Sequence[int], inputs_per_split: int, depth: int, seed: int
+) -> list[Grove]:
+    stops = sorted({*sizes, *range(TREES_PER_GRID, max(sizes), TREES_PER_GRID)})
+    plots = [
+        (split, start, stop, Grid.pick(edges, MAX_CELLS, turn))
+        for split, edges in candidate_edges(training).items()
+        for turn, (start, stop) in enumerate(zip([0, *stops], stops))
+    ]
+    if not plots:
+        return []
+
+    def grow(table: pa.Table) -> pa.Table:
+        number, cells, totals = read_totals(table)
+        split, start, stop, grid = plots[number]
+        random = np.random.default_rng([seed, split, start])
+        bins = grid.bins(np.arange(math.prod(grid.shape)))
+        counts = np.append(totals["positives"], totals["leads"] - totals["positives"])
+        rates = np.zeros(bins.shape[1])
+        for _ in range(start, stop):
+            yes, no = random.multinomial(counts.sum(), counts / counts.sum()).reshape(2, -1)
+            rates += _leaf_rates(bins, cells, yes, yes + no, inputs_per_split, depth, random)
+        return pa.table({"tally": pa.array([number], pa.int32()), "rates": [rates]})
+
+    totals = cell_totals(training, [Tally(split, grid) for split, _, _, grid in plots])
+    grown = totals.applyInArrow(grow, "tally int, rates array<double>").toArrow().sort_by("tally")
+    return [Grove(*plot, rates) for plot, rates in zip(plots, grown["rates"].to_numpy())]
+
+
+def _leaf_rates(
+    bins: np.ndarray,
+    occupied: np.ndarray,
+    positives: np.ndarray,
+    leads: np.ndarray,
+    inputs_per_split: int,
+    depth: int,
+    random: np.random.Generator,
+) -> np.ndarray:
+    """Grow one tree by Gini impurity on the occupied cells; return every cell's leaf rate."""
+    inputs, size = bins.shape
+    width = bins.max() + 1
+    node, cells = np.zeros(size, int), np.arange(size)
+    counts = np.tile(np.array([positives, leads], float), inputs_per_split)
+    for level in range(depth):
+        nodes, at = 1 << level, node[occupied]
+        tried = random.random((inputs, nodes)).argsort(axis=0)[:inputs_per_split]
+        slots = at * inputs_per_split + np.arange(inputs_per_split)[:, None]
+        keys = (slots * width + bins.take(tried[:, at] * size + occupied)).ravel()
+        histogram = [np.bincount(keys, count, nodes * inputs_per_split * width) for count in counts]
+        below = np.reshape(histogram, (2, nodes, inputs_per_split, width)).cumsum(axis=-1)
+        purity = sum(yes * yes / np.maximum(n, 1) for yes, n in (below, below[..., -1:] - below))
+        choice, bin_no = np.divmod(purity.reshape(nodes, -1).argmax(axis=1), width)
+        chosen = tried[choice, np.arange(nodes)]
+        node = 2 * node + (bins.take((chosen * size)[node] + cells) > bin_no[node])
+
+    # A leaf that no resampled lead reached takes the rate of its nearest reached ancestor.
+    yes, n = (np.bincount(node[occupied], count, 1 << depth) for count in (positives, leads))
+    rates = np.zeros(1 << depth)
+    for level in range(depth + 1):
+        span = 1 << (depth - level)
+        part, whole = (count.reshape(-1, span).sum(axis=1).repeat(span) for count in (yes, n))
+        np.divide(part, whole, out=rates, where=whole > 0)
+    return rates[node]
