@@ -34,6 +34,16 @@ def without_nan(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: nan_to_null(F.col(name)) for name in columns})
 
 
+def near_zero(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Shift each column by one of its own values, looked up in the first rows.
+
+    Spreads and correlations do not change, but keep their precision for values such as ids, which
+    are huge compared with their differences.
+    """
+    origins = rows.limit(1000).agg(*[F.min(name).alias(name) for name in columns]).collect()[0]
+    return rows.withColumns({name: F.col(name) - float(origins[name] or 0) for name in columns})
+
+
 def long_values(
     rows: DataFrame,
     columns: Sequence[str],

@@ -78,7 +78,7 @@ def premium_density_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the linear correlation between every two numeric lead columns."""
-    return charts.pearson_matrix(read_leads(spark, data_dir))
+    return charts.pearson_matrix(stage(read_leads(spark, data_dir).drop(*CODES)))
 
 
 def kendall_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
