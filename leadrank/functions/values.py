@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 MICROS_PER_DAY = 86_400_000_000
+STEPS_PER_E = 128
+LINEAR_BELOW = 1e-3
 
 
 def nan_to_null(value: Column) -> Column:
@@ -27,16 +29,6 @@ def band_start(value: Column, low: int, high: int, width: Column) -> Column:
     return F.when((value > low) & (value <= high), start).cast("int")
 
 
-def floor_share(count: Column, percent: int) -> Column:
-    """Return ``percent`` of a count, rounded down in integer arithmetic."""
-    return F.call_function("div", count * percent, F.lit(100))
-
-
-def ceil_share(count: Column, percent: int) -> Column:
-    """Return ``percent`` of a count, rounded up in integer arithmetic."""
-    return F.call_function("div", count * percent + 99, F.lit(100))
-
-
 def utc_date(instant: Column) -> Column:
     """Return the UTC calendar date of a timestamp, whatever the session's time zone."""
     micros = F.unix_micros(instant)
@@ -52,15 +44,14 @@ def constant(value: object, data_type: str | DataType) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def count_below(value: Column, cuts: Column, size: int) -> Column:
-    """Count the elements below ``value`` in the sorted array ``cuts``, by binary search."""
-    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(max(size.bit_length(), 1)))])
+def log_step(value: Column) -> Column:
+    """Return the step of a signed log scale that ``value`` falls in, each under 1% wide.
 
-    def search(needle: Column) -> Column:
-        def advance(found: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, found + step - 1) < needle, found + step).otherwise(found)
+    Steps rise with the value and need no look at the data; all doubles fit in 182,000 of them.
+    """
+    return F.ceil(F.signum(value) * F.log1p(F.abs(value) / LINEAR_BELOW) * STEPS_PER_E)
 
-        return F.aggregate(steps, F.lit(0), advance)
 
-    # Passing the value through a lambda evaluates it once per row, not once per step.
-    return F.transform(F.array(value), search)[0]
+def log_step_end(step: Column) -> Column:
+    """Return the upper edge of a ``log_step``."""
+    return F.signum(step) * F.expm1(F.abs(step) / STEPS_PER_E) * LINEAR_BELOW

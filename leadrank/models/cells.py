@@ -13,13 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from leadrank.functions.values import log_step, log_step_end
 from leadrank.models.base import input_matrix, input_names, positions_by_value
 from leadrank.operators.ordering import cumulate
 
 CANDIDATE_EDGES = 255
-# Candidate edges lie on a signed log scale, 1 / STEPS_PER_E apart in relative terms.
-STEPS_PER_E = 128
-LINEAR_BELOW = 1e-3
 LEADS_PER_CHUNK = 131_072
 # Weights are multiples of this, which makes their sums exact in any order and fits repeatable.
 WEIGHT_UNIT = 2.0**-24
@@ -84,18 +82,16 @@ def candidate_edges(training: DataFrame) -> dict[int, list[np.ndarray]]:
     is the same however the rows are divided.
     """
     names = input_names(training)
-    value, step = F.col("value"), F.col("step")
     keys = ["split", "input"]
-    steps = F.ceil(F.signum(value) * F.log1p(F.abs(value) / LINEAR_BELOW) * STEPS_PER_E)
     histogram = (
         training.select("split", F.posexplode(F.array("inputs.*")).alias("input", "value"))
-        .groupBy(*keys, steps.alias("step"))
+        .groupBy(*keys, log_step(F.col("value")).alias("step"))
         .agg(F.count("*").alias("leads"))
     )
     passed = F.expr(f"leads_before * {CANDIDATE_EDGES} div leads_total")
     reached = F.expr(f"(leads_before + leads) * {CANDIDATE_EDGES} div leads_total")
     is_edge = (reached > passed) & (reached < CANDIDATE_EDGES)
-    edge = F.signum(step) * F.expm1(F.abs(step) / STEPS_PER_E) * LINEAR_BELOW
+    edge = log_step_end(F.col("step"))
     found = (
         cumulate(histogram, keys, ["step"], ["leads"])
         .groupBy(*keys)

@@ -73,10 +73,13 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return with_every(counts, "table_name", list(tables)).fillna(0)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a table stored in few files; a large table is not shuffled."""
+def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
+    """Give every core a share of a table stored in few files; a large table is not shuffled.
+
+    Dealing by a ``unique_key`` is cheaper than dealing in turn, which has to sort first.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *unique_key) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:

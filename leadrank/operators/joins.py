@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 
 from leadrank.sources.folders import folder_bytes, new_folder
 
-MAX_BROADCAST_BYTES = 16 << 20
-SALTS = 32
+MAX_BROADCAST_BYTES = 32 << 20
+MAX_SALTS = 256
+MAX_SALTED_BYTES = 16 << 30
 
 
 def assemble_leads(users: DataFrame, *details: DataFrame) -> DataFrame:
@@ -43,8 +44,8 @@ class Lookup:
         """Return the lookup after ``select``, which may filter and rename but must not add rows."""
         return replace(self, table=select(self.table))
 
-    def attach(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add the lookup's other columns to ``rows``: null on a miss, and null matches null.
+    def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+        """Add the lookup's other columns to ``rows``; a null key matches a null key.
 
         A small lookup is broadcast. A large one is repeated per salt, so that the rows of a
         frequent key reach many tasks; adaptive execution splits those further if need be.
@@ -54,9 +55,10 @@ class Lookup:
             left, right = rows, F.broadcast(self.table)
         else:
             keys.append("_salt")
-            left = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-            right = self.table.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
+            salts = min(max(MAX_SALTED_BYTES // self.stored_bytes, 1), MAX_SALTS)
+            left = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
+            right = self.table.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
         aliases = {key: f"_lookup_{key}" for key in keys}
         matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-        joined = left.join(right.withColumnsRenamed(aliases), matches, "left")
+        joined = left.join(right.withColumnsRenamed(aliases), matches, how)
         return joined.drop("_salt", *aliases.values())

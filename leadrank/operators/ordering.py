@@ -1,141 +1,175 @@
 """Exact ranks and running totals within groups of any size.
 
-A window over a group runs in one task. Here a group is cut into ranges of its sort order instead:
-each range is totalled, the totals tell how much lies before each range, and the window runs per
-range. Rows with equal sort keys are added up before any shuffle, so ties and copies cost nothing.
+A window over a group runs in one task. Here a group's sort order is cut into ranges instead. A
+histogram gives each range's totals and hence how much lies before it; a crowded range is divided
+by a further histogram; the window then runs per range. Histograms shuffle only their totals, and
+rows with equal sort keys are added up before they are shuffled, so ties and copies cost nothing.
 
-For every count ``c`` a result row has ``c`` (its own), ``c_before`` (that of all earlier rows of
-its group) and ``c_total`` (that of its whole group).
+For every count ``c`` a range or row has ``c`` (its own), ``c_before`` (that of everything earlier
+in its group) and ``c_total`` (that of its whole group). Conditions are SQL over these columns.
 """
 
-import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from leadrank.functions.values import count_below
+from leadrank.functions.values import log_step
+from leadrank.operators.joins import Lookup
 
-ROWS_PER_RANGE = 2_000_000
-RANGES_PER_CORE = 4
-MAX_RANGES = 1 << 16
-SAMPLES_PER_RANGE = 16
+ROWS_PER_RANGE = 100_000
+# Ranges grow beyond ROWS_PER_RANGE rather than become much more numerous than this per group.
+RANGES_PER_GROUP = 32_768
+MIN_PARTS = 16
+MAX_PARTS = 4_096
 
 
-class OrderedRows:
-    """Rows grouped ``by`` some columns, sorted on others, and cut into ranges of similar size.
+@dataclass(frozen=True)
+class Mark:
+    """Where the running ``count`` reaches ``position``, which is SQL over the group's totals.
 
-    ``counts`` names the integer expressions to add up. With ``descending``, the first ``order``
-    column, which must be numeric, runs from high to low. Creating the object reads ``rows`` twice
-    to place the cuts. They only balance the work: no result depends on where they fall.
+    Position 0 marks the group's first row.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        by: Sequence[str],
-        order: Sequence[str],
-        counts: Mapping[str, Column],
-        descending: bool = False,
-    ):
-        self._by, self._order, self._counts = list(by), list(order), list(counts)
-        leading = -F.col(order[0]) if descending else F.col(order[0])
-        self._sort = [leading.alias(order[0]), *map(F.col, order[1:])]
-        key = F.struct(*by, *self._sort)
-        self._rows = rows.select(
-            *by,
-            *order,
-            *[count.alias(name) for name, count in counts.items()],
-            count_below(key, *_cut_points(rows.select(key.alias("key")))).alias("_range"),
-        )
+    label: int | str
+    count: str
+    position: str
 
-    def running_totals(self) -> DataFrame:
-        """Return one row per group and distinct sort key; the extra count ``keys`` numbers them."""
-        counts = [*self._counts, "keys"]
-        keys = self._add_up(self._rows, self._counts, *self._order).withColumn("keys", F.lit(1))
-        return cumulate_ranges(keys, self._range_totals(keys, counts), self._sort, counts)
-
-    def where(self, condition: Column) -> DataFrame:
-        """Return the running totals that meet ``condition``, sorting only the ranges that do.
 
-        The condition is on the counts, and must hold for a range if it holds for a row in it.
-        """
-        ranges = self._range_totals(self._rows, self._counts).where(condition)
-        # At most MAX_RANGES integers are broadcast.
-        rows = self._rows.join(F.broadcast(ranges.select("_range").distinct()), "_range", "semi")
-        keys = self._add_up(rows, self._counts, *self._order)
-        return cumulate_ranges(keys, ranges, self._sort, self._counts).where(condition)
-
-    def at(self, *marks: Column) -> DataFrame:
-        """Return, per group and ``mark``, the row at that position with the mark's labels."""
-        found = self.where(F.coalesce(*marks).isNotNull())
-        return found.select("*", F.inline(F.array_compact(F.array(*marks))))
+@dataclass(frozen=True)
+class OrderedRows:
+    """Rows grouped ``by`` some columns and sorted on the non-null, numeric ``order`` columns.
 
-    def _range_totals(self, rows: DataFrame, counts: Sequence[str]) -> DataFrame:
-        return cumulate(self._add_up(rows, counts), ["_group"], ["_range"], counts)
+    The first of these runs from high to low, and the others break its ties in ascending order.
+    ``counts`` maps names to the integer SQL expressions to add up; the first must be positive.
+    ``distinct`` promises that no two rows of a group have the same sort key, which saves a shuffle.
+    """
 
-    def _add_up(self, rows: DataFrame, counts: Sequence[str], *keys: str) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in counts]
-        added = rows.groupBy(*self._by, "_range", *keys).agg(*sums)
-        return added.withColumn("_group", group_key(self._by))
+    rows: DataFrame
+    by: Sequence[str]
+    order: Sequence[str]
+    counts: Mapping[str, str]
+    distinct: bool = False
 
+    def running_totals(self) -> DataFrame:
+        """Return one row per group and distinct sort key."""
+        size = self._size
+        limit = f"greatest({ROWS_PER_RANGE}, {size}_total / {RANGES_PER_GROUP})"
+        _, rows = self._cut(f"if({size} > {limit}, 4 * {size} / {limit}, 0)")
+        return self._sort_ranges(rows)
 
-def mark(count: str, position: Column, **labels: object) -> Column:
-    """Mark the row in which the running ``count`` reaches ``position``, counted from 1."""
-    before = F.col(f"{count}_before")
-    fields = [F.lit(value).alias(name) for name, value in labels.items()]
-    return F.when(
-        (before < position) & (position <= before + F.col(count)),
-        F.struct(*fields, position.cast("bigint").alias("position")),
-    )
+    def where(self, condition: str) -> DataFrame:
+        """Return the running totals that meet ``condition``, sorting only the ranges that do.
 
+        The condition must hold for a range if it holds for any row in it.
+        """
+        _, rows = self._cut(f"if({self._size} > {ROWS_PER_RANGE}, {MAX_PARTS}, 0)", condition)
+        return self._sort_ranges(rows).where(condition)
+
+    def at(self, marks: Sequence[Mark]) -> DataFrame:
+        """Return each group's row at each mark, with ``label``, ``count`` and ``position``."""
+        tests = [
+            f"""if(({mark.position}) = 0, {self._size}_before = 0,
+                   ({mark.position}) - {mark.count}_before BETWEEN 1 AND {mark.count})"""
+            for mark in marks
+        ]
+        described = [
+            f"""struct({mark.label!r} AS label, {mark.count!r} AS count,
+                       bigint({mark.position}) AS position, {test} AS _here)"""
+            for mark, test in zip(marks, tests)
+        ]
+        found = self.where(" OR ".join(tests))
+        return found.selectExpr("*", f"inline(array({', '.join(described)}))").where("_here")
+
+    def ranges(self, parts: str) -> DataFrame:
+        """Return range totals only, having divided every range into ``parts`` until that is 0."""
+        ranges, _ = self._cut(parts)
+        return ranges.select(*self.by, *self.counts, *self._offsets)
+
+    @property
+    def _size(self) -> str:
+        return next(iter(self.counts))
+
+    @property
+    def _offsets(self) -> list[str]:
+        return [f"{name}_{part}" for name in self.counts for part in ("before", "total")]
+
+    def _cut(self, parts: str, keep: str = "true") -> tuple[DataFrame, DataFrame]:
+        """Return the final ranges that meet ``keep``, and their rows with the range's offsets.
+
+        ``parts`` tells into how many parts to divide a range, or is 0 to leave it whole.
+        """
+        keys = [f"-double({self.order[0]})", *[f"double({name})" for name in self.order[1:]]]
+        own = [*self.by, *self.order, *self.counts]
+        rows = self.rows.selectExpr(
+            *self.by,
+            *self.order,
+            *[f"{count} AS {name}" for name, count in self.counts.items()],
+            "0L AS _parent",
+        ).withColumn("_part", log_step(F.expr(keys[0])))
+        inherited = []
+        while True:
+            ranges = Lookup.of(self._histogram(rows, keys, inherited, parts).where(keep))
+            placed = ranges.narrow(lambda table: table.drop(*self.counts)).attach(
+                rows.select(*own, "_parent", "_part"), ["_parent", "_part", *self.by], "inner"
+            )
+            if ranges.table.where("_division IS NOT NULL").isEmpty():
+                return ranges.table, placed.select(*own, *self._offsets)
+            key = " ".join(f"WHEN {axis} THEN {key}" for axis, key in enumerate(keys))
+            share = f"(CASE _division.axis {key} END - _division.low) / _division.width"
+            inherited = self._offsets
+            rows = placed.selectExpr(
+                *own,
+                *inherited,
+                f"{self._size}_before AS _parent",
+                f"coalesce(floor({share} * _division.parts), 0) AS _part",
+            )
+
+    def _histogram(
+        self, rows: DataFrame, keys: Sequence[str], inherited: Sequence[str], parts: str
+    ) -> DataFrame:
+        """Total each part of each parent range, and say along which key to divide it, if at all."""
+        aggregates = [
+            *[f"sum({name}) AS {name}" for name in self.counts],
+            *[f"max({name}) AS {name}" for name in inherited],
+            *[f"min({key}) AS _low{axis}" for axis, key in enumerate(keys)],
+            *[f"max({key}) AS _high{axis}" for axis, key in enumerate(keys)],
+        ]
+        divisions = [
+            f"""WHEN _low{axis} < _high{axis} THEN struct(
+                    {axis} AS axis, _low{axis} AS low, _high{axis} - _low{axis} AS width,
+                    int(least(greatest({parts}, {MIN_PARTS}), {MAX_PARTS})) AS parts)"""
+            for axis in range(len(keys))
+        ]
+        totals = rows.groupBy("_parent", "_part", *self.by).agg(*map(F.expr, aggregates))
+        return cumulate(totals, ["_parent", *self.by], ["_part"], list(self.counts)).selectExpr(
+            "*", f"CASE WHEN {parts} = 0 THEN NULL {' '.join(divisions)} END AS _division"
+        )
 
-def group_key(by: Sequence[str]) -> Column:
-    """Pack group columns into one value, so that plain equality also matches their nulls."""
-    return F.struct(*by) if by else F.lit(0)
+    def _sort_ranges(self, rows: DataFrame) -> DataFrame:
+        if not self.distinct:
+            sums = [F.expr(f"sum({name}) AS {name}") for name in self.counts]
+            rows = rows.groupBy(*self.by, *self.order, *self._offsets).agg(*sums)
+        order = [f"{self.order[0]} DESC", *self.order[1:]]
+        return cumulate(rows, [f"{self._size}_before", *self.by], order, list(self.counts))
 
 
 def cumulate(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], counts: Sequence[str]
-) -> DataFrame:
-    """Add running totals with one window per group; for groups of a known, small size only."""
-    group = Window.partitionBy(*by)
-    so_far = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.select(
-        "*",
-        *[(F.sum(name).over(so_far) - F.col(name)).alias(f"{name}_before") for name in counts],
-        *[F.sum(name).over(group).alias(f"{name}_total") for name in counts],
-    )
-
-
-def cumulate_ranges(
-    rows: DataFrame, ranges: DataFrame, order: Sequence[Column | str], counts: Sequence[str]
+    rows: DataFrame, within: Sequence[str], order: Sequence[str], counts: Sequence[str]
 ) -> DataFrame:
-    """Add running totals to ``rows``, given those of their ``_group`` and ``_range``."""
-    place = ["_group", "_range"]
-    window = Window.partitionBy(*place).orderBy(*order)
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = {
-        f"{name}_before": F.col(f"{name}_before") + F.sum(name).over(so_far) - F.col(name)
-        for name in counts
-    }
-    offsets = ranges.select(*place, *before, *[f"{name}_total" for name in counts])
-    # The join and the window share one shuffle.
-    return rows.join(offsets.hint("shuffle_hash"), place).withColumns(before).drop(*place)
-
-
-def collect_cuts(keys: DataFrame, step: int = 1) -> tuple[Column, int]:
-    """Return every ``step``-th ``key`` of a bounded table as a sorted literal, and its size."""
-    ordered = F.sort_array(F.collect_list("key"))
-    cuts = keys.agg(F.filter(ordered, lambda _, index: index % step == step - 1).alias("cuts"))
-    text, size = cuts.select(F.to_json("cuts"), F.size("cuts")).collect()[0]
-    return F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType)), size
-
-
-def _cut_points(keys: DataFrame) -> tuple[Column, int]:
-    size = max(keys.count(), 1)
-    cores = keys.sparkSession.sparkContext.defaultParallelism
-    ranges = min(max(RANGES_PER_CORE * cores, math.ceil(size / ROWS_PER_RANGE)), MAX_RANGES)
-    sample = keys.sample(min(ranges * SAMPLES_PER_RANGE / size, 1.0), seed=0)
-    return collect_cuts(sample, SAMPLES_PER_RANGE)
+    """Add running totals with one window per value of ``within``, whose size must be bounded.
+
+    Where ``rows`` already have a count's offsets, those are the window's own and are built upon.
+    """
+    window = f"PARTITION BY {', '.join(within)} ORDER BY {', '.join(order)}"
+    so_far = f"{window} ROWS UNBOUNDED PRECEDING"
+    whole = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    totals = {}
+    for name in counts:
+        totals[f"{name}_before"] = f"sum({name}) OVER ({so_far}) - {name}"
+        if f"{name}_before" in rows.columns:
+            totals[f"{name}_before"] += f" + {name}_before"
+        else:
+            totals[f"{name}_total"] = f"sum({name}) OVER ({whole})"
+    return rows.withColumns({name: F.expr(total) for name, total in totals.items()})

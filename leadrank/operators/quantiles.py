@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadrank.operators.ordering import OrderedRows, mark
+from leadrank.operators.ordering import Mark, OrderedRows
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # A sketch of this accuracy is off by at most 1 / SKETCH_ACCURACY in rank.
@@ -18,20 +18,20 @@ def exact_quantiles(
     """Return a column per named quantile p, interpolated at the zero-based position p * (n - 1).
 
     Spark's ``percentile`` holds all of a group's distinct values in one task's memory. This finds
-    the two values around each position by selection, and sorts only the ranges that hold them.
+    the two values around each position through histograms, and sorts only the ranges they are in.
     """
     marks = [
-        mark("rows", rounded(share * (F.col("rows_total") - 1)) + 1, quantile=name)
+        Mark(name, "rows", f"rows_total - {rounded}({share}D * (rows_total - 1))")
         for name, share in quantiles.items()
-        for rounded in (F.floor, F.ceil)
+        for rounded in ("floor", "ceil")
     ]
 
     def interpolated(name: str, share: float) -> Column:
-        around = F.when(F.col("quantile") == name, F.col("value"))
-        fraction = (share * (F.max("rows_total") - 1)) % 1
-        return (F.min(around) + (F.max(around) - F.min(around)) * fraction).alias(name)
+        low, high = (f"{end}(value) FILTER (WHERE label = {name!r})" for end in ("min", "max"))
+        fraction = f"{share}D * (max(rows_total) - 1) % 1"
+        return F.expr(f"{low} + ({high} - {low}) * ({fraction})").alias(name)
 
-    found = OrderedRows(values, by, ["value"], {"rows": F.lit(1)}).at(*marks)
+    found = OrderedRows(values, by, ["value"], {"rows": "1"}).at(marks)
     return found.groupBy(*by).agg(*[interpolated(*quantile) for quantile in quantiles.items()])
 
 

@@ -5,18 +5,18 @@ columns. A list runs from the highest score down, ties going to the lower id. Ro
 are ignored, and so are rows without a response wherever responses are counted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadrank.functions.values import ceil_share, floor_share
 from leadrank.operators.frames import with_every
-from leadrank.operators.ordering import OrderedRows, mark
+from leadrank.operators.ordering import Mark, OrderedRows
 from leadrank.session import shuffle_partitions
 from leadrank.sources.folders import stage
 
 AT_K_METRICS = ("precision_at_k", "recall_at_k", "f1_at_k")
+LEAD_COUNTS = {"leads": "1", "positives": "response"}
 COPIES_PER_CHUNK = 100_000
 ROWS_READ_PER_CALL = 2
 
@@ -77,26 +77,17 @@ def top_share_metrics(
 
     With ``inclusive`` the row just past the share is called too, so a short list gets one call.
     """
-    size = F.col("leads_total")
-    marks = [
-        _after_calls(floor_share(size, percent) + int(inclusive), k_percent=percent)
-        for percent in percents
-    ]
-    calls, hits, positives = F.col("calls"), F.col("hits"), F.col("positives_total")
-    return (
-        _best_first(scores, by)
-        .at(*marks)
-        .select(
-            *by,
-            "k_percent",
-            size.alias("leads"),
-            positives.alias("positives"),
-            calls,
-            hits,
-            F.try_divide(hits, calls).alias("precision_at_k"),
-            F.try_divide(hits, positives).alias("recall_at_k"),
-            F.try_divide(2 * hits, calls + positives).alias("f1_at_k"),
-        )
+    calls = {percent: f"leads_total * {percent} div 100 + {int(inclusive)}" for percent in percents}
+    return _outcomes(scores, by, calls).selectExpr(
+        *by,
+        "label AS k_percent",
+        "leads",
+        "positives",
+        "calls",
+        "hits",
+        "try_divide(hits, calls) AS precision_at_k",
+        "reach AS recall_at_k",
+        "try_divide(2 * hits, calls + positives) AS f1_at_k",
     )
 
 
@@ -111,29 +102,18 @@ def mean_over_folds(fold_metrics: DataFrame, by: Sequence[str] = ()) -> DataFram
 
 def reach_within(scores: DataFrame, budgets: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
     """Return the share of the positives that each budget of calls reaches."""
-    marks = [_after_calls(F.lit(size), budget=F.lit(size).cast("bigint")) for size in budgets]
-    found = _best_first(scores, by).at(*marks)
-    positives = F.col("positives_total").alias("positives")
-    return found.select(*by, "budget", "calls", positives, "hits", _reach())
+    outcomes = _outcomes(scores, by, {budget: budget for budget in budgets})
+    return outcomes.selectExpr(*by, "bigint(label) AS budget", "calls", "positives", "hits", "reach")
 
 
 def calls_to_reach(scores: DataFrame, percent: int, by: Sequence[str] = ()) -> DataFrame:
     """Return the fewest calls that reach ``percent`` of the positives; null without positives."""
-    outcome = {
-        "calls": F.col("calls"),
-        "hits": F.col("hits"),
-        "cutoff_score": F.col("score"),
-        "list_share": F.col("calls") / F.col("leads_total"),
-    }
-    return (
-        _best_first(scores, by)
-        .at(_on_reaching(percent))
-        .select(
-            *by,
-            F.col("leads_total").alias("leads"),
-            F.col("positives_total").alias("positives"),
-            *[F.when(F.col("hits") > 0, value).alias(name) for name, value in outcome.items()],
-        )
+    answer = {"calls": "calls", "hits": "hits", "cutoff_score": "score", "list_share": "calls / leads"}
+    return _outcomes(scores, by, reach={percent: percent}).selectExpr(
+        *by,
+        "leads",
+        "positives",
+        *[f"if(positives > 0, {value}, NULL) AS {name}" for name, value in answer.items()],
     )
 
 
@@ -144,22 +124,14 @@ def campaign_answers(
     list_percents: Sequence[int] = (),
 ) -> DataFrame:
     """Answer a campaign's questions about one list: what calls reach, and what a reach costs."""
-    size = F.col("leads_total")
-    calls = {f"top_{percent}_percent": floor_share(size, percent) for percent in list_percents}
-    calls |= {f"calls_{budget}": F.lit(budget) for budget in budgets}
-    goal = f"reach_{reach_percent}"
-    marks = [_after_calls(count, question=question) for question, count in calls.items()]
-    found = _best_first(scores, []).at(*marks, _on_reaching(reach_percent, question=goal))
-    answers = found.select(
-        "question",
-        size.alias("holdout_leads"),
-        F.col("positives_total").alias("positives"),
-        "calls",
-        "hits",
-        _reach(),
+    calls = {f"top_{share}_percent": f"leads_total * {share} div 100" for share in list_percents}
+    calls |= {f"calls_{budget}": budget for budget in budgets}
+    reach = {f"reach_{reach_percent}": reach_percent}
+    answers = _outcomes(scores, [], calls, reach).selectExpr(
+        "label AS question", "leads AS holdout_leads", "positives", "calls", "hits", "reach"
     )
     counts = ["holdout_leads", "positives", "calls", "hits"]
-    return with_every(answers, "question", [*calls, goal]).fillna(0, counts)
+    return with_every(answers, "question", [*calls, *reach]).fillna(0, counts)
 
 
 def best_customers(scores: DataFrame, limit: int, by: Sequence[str] = ()) -> DataFrame:
@@ -173,8 +145,7 @@ def best_customers(scores: DataFrame, limit: int, by: Sequence[str] = ()) -> Dat
     best = F.max("score").alias("score")
 
     def head(rows: DataFrame, size: int) -> DataFrame:
-        ordered = OrderedRows(rows, by, ["score", "id"], {"rows": F.lit(1)}, descending=True)
-        return ordered.where(F.col("rows_before") < size)
+        return OrderedRows(rows, by, ["score", "id"], {"rows": "1"}).where(f"rows_before < {size}")
 
     # rows_total is the same throughout a group, which has at most `depth` rows here.
     within_head = Window.partitionBy(*by, "rows_total").orderBy(F.desc("score"), "id")
@@ -193,8 +164,7 @@ def best_customers(scores: DataFrame, limit: int, by: Sequence[str] = ()) -> Dat
 
 
 def _best_first(scores: DataFrame, by: Sequence[str]) -> OrderedRows:
-    counts = {"leads": F.lit(1), "positives": F.col("response")}
-    return OrderedRows(judged(scores), by, ["score", "id"], counts, descending=True)
+    return OrderedRows(judged(scores), by, ["score", "id"], LEAD_COUNTS)
 
 
 def _hits(rank: Column) -> Column:
@@ -202,21 +172,36 @@ def _hits(rank: Column) -> Column:
     return F.col("positives_before") + F.least("positives", rank - F.col("leads_before"))
 
 
-def _reach() -> Column:
-    return F.try_divide("hits", "positives_total").alias("reach")
-
-
-def _after_calls(budget: Column, /, **labels: object) -> Column:
-    calls = F.least(budget, "leads_total")
-    return mark("leads", F.greatest(calls, F.lit(1)), **labels, calls=calls, hits=_hits(calls))
-
+def _outcomes(
+    scores: DataFrame,
+    by: Sequence[str],
+    calls: Mapping[int | str, int | str] | None = None,
+    reach: Mapping[int | str, int] | None = None,
+) -> DataFrame:
+    """Return, per list and ``label``, where calling stops and what it has achieved by then.
 
-def _on_reaching(percent: int, **labels: object) -> Column:
-    """Mark the call that reaches ``percent`` of the positives, or zero calls if there are none."""
-    hits = ceil_share(F.col("positives_total"), percent)
-    calls = F.col("leads_before") + hits - F.col("positives_before")
-    reached = mark("positives", hits, **labels, calls=calls, hits=hits)
-    return F.when(hits > 0, reached).otherwise(_after_calls(F.lit(0), **labels))
+    It stops after a number of ``calls``, which may be SQL over ``leads_total``, or as soon as it
+    has a percentage ``reach`` of the positives.
+    """
+    marks = [
+        Mark(label, "leads", f"least({budget}, leads_total)")
+        for label, budget in (calls or {}).items()
+    ] + [
+        Mark(label, "positives", f"(positives_total * {percent} + 99) div 100")
+        for label, percent in (reach or {}).items()
+    ]
+    made = F.expr("if(count = 'leads', position, leads_before + position - positives_before)")
+    found = _best_first(scores, by).at(marks).withColumns({"calls": made, "hits": _hits(made)})
+    return found.selectExpr(
+        *by,
+        "label",
+        "score",
+        "leads_total AS leads",
+        "positives_total AS positives",
+        "calls",
+        "hits",
+        "try_divide(hits, positives_total) AS reach",
+    )
 
 
 def _one_row_per_rank(keys: DataFrame, from_zero: bool = False) -> DataFrame:

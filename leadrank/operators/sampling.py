@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadrank.functions.draws import DRAW_RANGE, draw
-from leadrank.functions.values import ceil_share
-from leadrank.operators.ordering import MAX_RANGES, cumulate, cumulate_ranges, group_key
+from leadrank.operators.ordering import RANGES_PER_GROUP, cumulate
 from leadrank.session import shuffle_partitions
 
 HOLDOUT_PERCENT = 20
 HOLDOUT_SEED = "split"
-RANGES_PER_PARTITION = 8
+SLICES_PER_PARTITION = 8
 
 
 def in_holdout(seed: int | str = HOLDOUT_SEED, percent: int = HOLDOUT_PERCENT) -> Column:
@@ -28,8 +27,8 @@ def first_ids(rows: DataFrame, count: int, seed: int | None = None) -> list[int]
 
 def exact_split(rows: DataFrame, percent: int = HOLDOUT_PERCENT, seed: int = 0) -> DataFrame:
     """Add ``holdout``, which is true for exactly ``percent`` of the rows, rounded up."""
-    held_out = F.col("rows_before") < ceil_share(F.col("rows_total"), percent)
-    return _shuffled(rows, [], F.lit(seed)).select(*rows.columns, held_out.alias("holdout"))
+    held_out = F.expr(f"100 * rows_before < {percent} * rows_total AS holdout")
+    return _shuffled(rows, [], F.lit(seed)).select(*rows.columns, held_out)
 
 
 def assign_folds(rows: DataFrame, folds: int = 5, seed: int = 7) -> DataFrame:
@@ -54,14 +53,16 @@ def _shuffled(rows: DataFrame, by: Sequence[str], seed: Column) -> DataFrame:
 
     Draws are uniform, so equal slices of their range are balanced without any sampling.
     """
-    slices = min(RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_RANGES)
-    drawn = rows.withColumn("_draw", draw(seed, F.col("id"))).withColumns(
-        {
-            "_group": group_key(by),
-            "_range": F.coalesce(F.floor(F.col("_draw") * slices / DRAW_RANGE), F.lit(0)),
-            "rows": F.lit(1),
-        }
+    slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), RANGES_PER_GROUP)
+    place = ["_slice", "_group"]
+    drawn = rows.withColumn("_draw", draw(seed, F.col("id"))).selectExpr(
+        "*",
+        f"coalesce(_draw * {slices} div {DRAW_RANGE}, 0) AS _slice",
+        f"struct({', '.join(['0', *by])}) AS _group",
+        "1 AS rows",
     )
-    sizes = drawn.groupBy("_group", "_range").agg(F.count("*").alias("rows"))
-    ranges = cumulate(sizes, ["_group"], ["_range"], ["rows"])
-    return cumulate_ranges(drawn, ranges, ["_draw", "id"], ["rows"])
+    sizes = drawn.groupBy(*place).agg(F.count("*").alias("rows"))
+    offsets = cumulate(sizes, ["_group"], ["_slice"], ["rows"]).drop("rows")
+    # The join and the window share one shuffle.
+    placed = drawn.join(offsets.hint("shuffle_hash"), place)
+    return cumulate(placed, place, ["_draw", "id"], ["rows"])

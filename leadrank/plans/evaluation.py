@@ -81,13 +81,16 @@ def classification_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_area_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each model's ROC area per fold to within 0.0011, without sorting any list."""
-    levels = thresholds.banded_levels(_scores(spark, data_dir), PER_FOLD)
+    """Estimate each model's ROC area per fold to within 0.0012, in a single pass."""
+    levels = thresholds.sketched_levels(_scores(spark, data_dir), PER_FOLD)
     return thresholds.area_under_roc(levels, PER_FOLD)
 
 
 def gain_curve_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each model's gain, to within 0.0022, and lift at every percent of its list."""
+    """Estimate each model's gain and lift at every percent of its list, without sorting it.
+
+    Gain is off by at most 0.005 plus the share of a single interested customer.
+    """
     levels = thresholds.banded_levels(_scores(spark, data_dir), PER_MODEL)
     return thresholds.gain_by_percent(levels, PER_MODEL)
 

@@ -30,5 +30,5 @@ def read_leads(
 
     Spark cannot tell that ids are unique and so never drops an unused join: name only what is used.
     """
-    users = spread(read_table(spark, data_dir, "users"))
+    users = spread(read_table(spark, data_dir, "users"), "id")
     return assemble_leads(users, *[read_table(spark, data_dir, name) for name in details])
