@@ -5,7 +5,7 @@ grid cell; one task per fit grows the next few trees on those totals; only the t
 Every pass starts from the stored training rows, so no lineage builds up between passes.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import count, islice
@@ -95,35 +95,37 @@ class AdaBoost:
             sums = sums * np.exp(np.outer([-0.5, 0.5], values[leaf]))
 
 
-def boost(training: DataFrame, learners: Sequence[BoostedTrees | AdaBoost]) -> list[TreeModel]:
+Booster = BoostedTrees | AdaBoost
+
+
+def boost(training: DataFrame, learners: Sequence[Booster]) -> list[TreeModel]:
     """Fit every learner on every split, all of them sharing the same passes over the data."""
     candidates = candidate_edges(training)
     fitted = [{split: [] for split in candidates} for _ in learners]
     for turn in count():
-        open_fits = [
+        unfinished = [
             (learner, split, trees)
             for learner, by_split in zip(learners, fitted)
             for split, trees in by_split.items()
             if len(trees) < learner.rounds
         ]
-        if not open_fits:
-            return [TreeModel(by_split) for by_split in fitted]
-        tallies = [
-            Tally(split, Grid.pick(candidates[split], MAX_CELLS, turn), partial(learner.weigh, trees))
-            for learner, split, trees in open_fits
-        ]
-        progress = [
-            (learner, tally.grid, len(trees))
-            for (learner, _, trees), tally in zip(open_fits, tallies)
-        ]
-        grown = cell_totals(training, tallies).applyInArrow(
-            _grower(progress), f"tally int, {TREE_FIELDS}"
-        )
-        for number, trees in from_table(grown.toArrow(), "tally").items():
-            open_fits[number][2].extend(trees)
-
+        if not unfinished:
+            break
+        grids = {split: Grid.pick(edges, MAX_CELLS, turn) for split, edges in candidates.items()}
+        for (_, _, trees), added in zip(unfinished, _next_trees(training, unfinished, grids)):
+            trees.extend(added)
+    return [TreeModel(by_split) for by_split in fitted]
+
+
+def _next_trees(
+    training: DataFrame, fits: Sequence[tuple[Booster, int, list[Tree]]], grids: Mapping[int, Grid]
+) -> list[list[Tree]]:
+    """Run one pass; return the new trees for each (learner, split, trees so far) in ``fits``."""
+    tallies = [
+        Tally(split, grids[split], partial(learner.weigh, trees)) for learner, split, trees in fits
+    ]
+    progress = [(learner, grids[split], len(trees)) for learner, split, trees in fits]
 
-def _grower(progress: Sequence[tuple[BoostedTrees | AdaBoost, Grid, int]]):
     def grow(table: pa.Table) -> pa.Table:
         number, cells, totals = read_totals(table)
         learner, grid, done = progress[number]
@@ -131,10 +133,14 @@ def _grower(progress: Sequence[tuple[BoostedTrees | AdaBoost, Grid, int]]):
         wanted = min(learner.rounds_per_pass, learner.rounds - done)
         return to_table({number: list(islice(trees, wanted))}, "tally")
 
-    return grow
+    grown = cell_totals(training, tallies).applyInArrow(grow, f"tally int, {TREE_FIELDS}")
+    by_number = from_table(grown.toArrow(), "tally")
+    return [by_number[number] for number in range(len(fits))]
 
 
-def _best_splits(bins: np.ndarray, sums: np.ndarray, depth: int, merit):
+def _best_splits(
+    bins: np.ndarray, sums: np.ndarray, depth: int, merit: Callable[..., np.ndarray]
+) -> tuple[list[tuple[int, int]], np.ndarray]:
     """Choose one (input, bin) split per level, to maximise ``merit`` of the two sums over leaves.
 
     Returns the splits and each cell's leaf.

@@ -4,7 +4,7 @@ One pass sums the loss, gradient and Hessian of every split and penalty at once,
 passes reach the exact optimum. MLlib would make some twenty passes for each fit on its own.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -15,9 +15,9 @@ from leadrank.functions.statistics import log_loss, sigmoid
 from leadrank.functions.values import constant
 from leadrank.models.base import input_names
 
-MAX_PASSES = 60
-# Newton's method converges quadratically, so the error after a step this small is negligible.
-FINAL_STEP = 1e-5
+MAX_PASSES = 100
+# A fit ends with a step that is expected to lower the objective by less than this share of it.
+FINAL_GAIN = 1e-13
 CERTAIN_LOG_ODDS = 40.0
 
 
@@ -76,17 +76,21 @@ class _Search:
         hessian = np.diag(penalty)
         hessian[np.triu_indices(size)] += sums.hessian
         hessian += np.triu(hessian, 1).T
-        step = np.linalg.lstsq(hessian, sums.gradient + penalty * self.trial)[0]
+        gradient = sums.gradient + penalty * self.trial
+        # Solving at unit diagonal keeps an input with extreme outliers from drowning the others.
+        scale = np.sqrt(np.maximum(np.diag(hessian), np.finfo(float).tiny))
+        step = np.linalg.lstsq(hessian / np.outer(scale, scale), gradient / scale)[0] / scale
         self.best, self.objective, self.trial = self.trial, objective, self.trial - step
-        self.done = self.converged = np.abs(step).max() < FINAL_STEP
+        self.done = self.converged = gradient @ step < FINAL_GAIN * objective
 
 
 def fit_logistic(training: DataFrame, strengths: Sequence[float]) -> list[LogisticModel]:
     """Fit every split for each ``c`` in ``strengths``, and return one model per ``c``."""
-    zeros = np.zeros(len(input_names(training)) + 1)
+    names = input_names(training)
+    derivatives, zeros = _summation(names), np.zeros(len(names) + 1)
     at_zero = training.withColumns({"setting": F.lit(0), "weights": F.lit(zeros.tolist())})
     searches = {}
-    for sums in _derivatives(at_zero):
+    for sums in derivatives(at_zero):
         searches[sums.split] = [_Search(c, zeros.copy()) for c in strengths]
         for search in searches[sums.split]:
             search.advance(sums)
@@ -103,7 +107,7 @@ def fit_logistic(training: DataFrame, strengths: Sequence[float]) -> list[Logist
         if not any(trials.values()):
             break
         layout = "array<struct<setting: int, weights: array<double>>>"
-        for sums in _derivatives(training.select("*", F.inline(_by_split(trials, layout)))):
+        for sums in derivatives(training.select("*", F.inline(_by_split(trials, layout)))):
             searches[sums.split][sums.setting].advance(sums)
 
     return [
@@ -115,25 +119,25 @@ def fit_logistic(training: DataFrame, strengths: Sequence[float]) -> list[Logist
     ]
 
 
-def _derivatives(rows: DataFrame) -> list[Row]:
-    """Return one row of sums per split and setting, at the coefficients in ``weights``."""
-    names = input_names(rows)
+def _summation(names: Sequence[str]) -> Callable[[DataFrame], list[Row]]:
+    """Return one pass: a row of sums per split and setting, at the coefficients in ``weights``."""
     terms = ["1", *[f"inputs.`{name}`" for name in names]]
     gradient = [f"sum((p - response) * {x})" for x in terms]
     hessian = [f"sum(p * (1 - p) * {x} * {y})" for i, x in enumerate(terms) for y in terms[i:]]
-    return (
-        rows.withColumn("log_odds", _log_odds(F.col("weights"), names))
-        .withColumn("p", sigmoid(F.col("log_odds")))
-        .groupBy("split", "setting")
-        .agg(
-            F.count("*").alias("leads"),
-            F.sum("response").alias("positives"),
-            F.sum(log_loss(F.col("log_odds"), F.col("response"))).alias("loss"),
-            F.expr(f"array({', '.join(gradient)}) AS gradient"),
-            F.expr(f"array({', '.join(hessian)}) AS hessian"),
-        )
-        .collect()
-    )
+    log_odds, probability = _log_odds(F.col("weights"), names), sigmoid(F.col("log_odds"))
+    sums = [
+        F.count("*").alias("leads"),
+        F.sum("response").alias("positives"),
+        F.sum(log_loss(F.col("log_odds"), F.col("response"))).alias("loss"),
+        F.expr(f"array({', '.join(gradient)}) AS gradient"),
+        F.expr(f"array({', '.join(hessian)}) AS hessian"),
+    ]
+
+    def derivatives(rows: DataFrame) -> list[Row]:
+        predicted = rows.withColumn("log_odds", log_odds).withColumn("p", probability)
+        return predicted.groupBy("split", "setting").agg(*sums).collect()
+
+    return derivatives
 
 
 def _by_split(values: Mapping[int, object], data_type: str) -> Column:

@@ -44,33 +44,43 @@ class MLlibModel:
     def transform(self, rows: DataFrame) -> DataFrame:
         def scored(split: int, model: Transformer) -> DataFrame:
             predicted = model.transform(_with_vector(rows.where(F.col("split") == split)))
-            is_classifier = "probability" in predicted.columns
-            score = vector_to_array(F.col("probability"))[1] if is_classifier else F.col("prediction")
-            return predicted.select(*rows.columns, F.when(has_all_inputs(rows), score).alias("score"))
+            score = F.col("prediction")
+            if "probability" in predicted.columns:
+                score = vector_to_array(F.col("probability"))[1]
+            return predicted.select(*rows.columns, F.when(complete, score).alias("score"))
 
+        complete = has_all_inputs(rows)
         unfitted = rows.where(~F.col("split").isin(list(self.fitted)))
         parts = [scored(split, model) for split, model in self.fitted.items()]
         return stack([*parts, unfitted.withColumn("score", F.lit(None).cast("double"))])
 
 
-def random_forest(
-    trees: int = 100, depth: int = 3, inputs_per_split: int = 2, seed: int = 0
-) -> MLlibLearner:
-    """Return a bagged forest that scores a lead by the mean share of positives in its leaves.
+@dataclass(frozen=True)
+class RandomForest:
+    """A bagged forest that scores a lead by the mean share of positives in its leaves.
 
     The trees are regression trees on the 0/1 response, which split just as Gini does. MLlib's
     classification trees would merge sibling leaves of the same majority class, and with a rare
     response that is nearly all of them.
     """
-    return MLlibLearner(
-        RandomForestRegressor(
-            numTrees=trees, maxDepth=depth, featureSubsetStrategy=str(inputs_per_split), seed=seed
+
+    trees: int = 100
+    depth: int = 3
+    inputs_per_split: int = 2
+    seed: int = 0
+
+    def fit(self, training: DataFrame) -> MLlibModel:
+        forest = RandomForestRegressor(
+            numTrees=self.trees,
+            maxDepth=self.depth,
+            featureSubsetStrategy=str(self.inputs_per_split),
+            seed=self.seed,
         )
-    )
+        return MLlibLearner(forest).fit(training)
 
 
 def rank_features(
-    training: DataFrame, trees: int = 100, depth: int = 6, seed: int = 0
+    training: DataFrame, trees: int = 100, depth: int = 5, seed: int = 0
 ) -> DataFrame:
     """Rank the inputs of split 0 by their share of the impurity that randomised trees remove.
 

@@ -10,11 +10,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from leadrank.models.base import has_all_inputs, input_matrix, list_array
+from leadrank.models.base import has_all_inputs, input_matrix, input_names, list_array
 from leadrank.models.regions import Regions, nearest
+from leadrank.operators.frames import pinned
 from leadrank.session import shuffle_partitions
 from leadrank.sources.folders import stage
 
@@ -22,7 +23,7 @@ MAX_REGIONS = 1 << 16
 SAMPLES_PER_REGION = 32
 LEAD_KEY = ["split", "id"]
 REGION_KEY = ["split", "region"]
-NEIGHBOURS = "neighbours array<struct<distance: double, id: bigint, response: bigint>>"
+NEAREST = "nearest array<struct<distance: double, id: bigint, response: bigint>>"
 
 
 @dataclass(frozen=True)
@@ -36,21 +37,21 @@ class NearestNeighbours:
 
     neighbours: int = 7
     min_recall: float = 1.0
-    region_rows: int = 100_000
+    region_rows: int = 50_000
     block_rows: int = 1_000_000
 
     def fit(self, training: DataFrame) -> "NeighbourModel":
         regions = self._plan_regions(training)
         # Of many leads with equal inputs only the lowest ids can ever be neighbours. Spark applies
         # this limit before the shuffle as well, so a crowded point does not crowd a task.
-        equal_inputs = Window.partitionBy("split", "inputs").orderBy("id")
-        eligible = training.withColumn("copy_no", F.row_number().over(equal_inputs)).where(
-            F.col("copy_no") <= self.neighbours
-        )
+        inputs = [F.col("inputs")[name] for name in reversed(input_names(training))]
+        copy_no = F.row_number().over(Window.partitionBy(*inputs, "split").orderBy("id"))
+        eligible = training.withColumn("copy_no", copy_no).where(f"copy_no <= {self.neighbours}")
         points = eligible.select(*LEAD_KEY, "response", "inputs", _home(regions).alias("region"))
         return NeighbourModel(self, regions, stage(points))
 
     def _plan_regions(self, training: DataFrame) -> Regions:
+        """Place the borders from a sample of bounded size; they only balance the work."""
         sizes = [row["count"] for row in training.groupBy("split").count().collect()] or [1]
         cores = training.sparkSession.sparkContext.defaultParallelism
         wanted = min(math.ceil(max(cores / len(sizes), max(sizes) / self.region_rows)), MAX_REGIONS)
@@ -66,89 +67,95 @@ class NeighbourModel:
     points: DataFrame
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``neighbour_ids``, nearest first, and ``score``. Ids must be unique per split."""
-        asked = rows.where(has_all_inputs(rows)).select(*LEAD_KEY, "inputs")
-        hits = F.aggregate("neighbours.response", F.lit(0.0), lambda total, hit: total + hit)
-        found = self._neighbours(asked).select(
-            *LEAD_KEY,
-            F.col("neighbours.id").alias("neighbour_ids"),
-            F.try_divide(hits, F.size("neighbours")).alias("score"),
+        """Add ``neighbour_ids``, nearest first, and ``score``."""
+        found = {"neighbour_ids": F.col("nearest.id"), "score": mean_response(F.col("nearest"))}
+        return self.neighbours_of(rows).withColumns(found).drop("nearest")
+
+    def neighbours_of(self, rows: DataFrame) -> DataFrame:
+        """Add the sorted array ``nearest``. Ids must be unique within a split."""
+        asked = rows.where(has_all_inputs(rows)).select(
+            *LEAD_KEY, "inputs", F.lit(math.inf).alias("limit"), _home(self.regions).alias("region")
         )
-        return rows.join(found, LEAD_KEY, "left")
-
-    def _neighbours(self, asked: DataFrame) -> DataFrame:
-        endless = F.lit(float("inf"))
-        at_home = self._search(asked.withColumns({"region": _home(self.regions), "limit": endless}))
-        farthest = F.get("neighbours", self.settings.neighbours - 1)["distance"]
-        first = stage(
-            self._closest(at_home)
-            .withColumn("limit", F.coalesce(farthest, endless))
+        farthest = F.get("nearest", self.settings.neighbours - 1)["distance"]
+        at_home = stage(
+            self._closest(self._search(stage(asked)))
+            .withColumn("limit", F.coalesce(farthest, F.lit(math.inf)))
             .withColumn("nearby", _nearby(self.regions))
         )
-        visits = first.where(self._needs_second_search(first)).select(
+        visits = at_home.where(self._needs_second_search(at_home)).select(
             *LEAD_KEY, "inputs", "limit", F.explode("nearby.region").alias("region")
         )
-        return self._closest(self._search(visits).unionByName(first.drop("limit", "nearby")))
+        found = at_home.drop("limit", "nearby")
+        if not visits.isEmpty():
+            found = self._closest(found.unionByName(self._search(visits)))
+        return rows.join(found.drop("inputs"), LEAD_KEY, "left")
 
-    def _needs_second_search(self, first: DataFrame) -> Column:
+    def _needs_second_search(self, at_home: DataFrame) -> Column:
         """Choose the least certain leads, just enough of them to prove ``min_recall``.
 
-        A neighbour that is closer than every other region is certainly a true one.
+        A neighbour that is no farther than every other region is certainly a true one.
         """
         count = self.settings.neighbours
         if self.settings.min_recall >= 1:
             return F.lit(True)
-        wall = F.coalesce(F.array_min("nearby.distance"), F.lit(float("inf")))
-        certain = F.size(F.filter("neighbours.distance", lambda distance: distance <= wall))
-        leads = dict(first.groupBy(count - certain).count().collect())
-        allowed, tolerated = (1 - self.settings.min_recall) * count * sum(leads.values()), 0
+        border = F.coalesce(F.array_min("nearby.distance"), F.lit(math.inf))
+        doubtful = count - F.size(F.filter("nearest.distance", lambda distance: distance <= border))
+        leads = dict(at_home.groupBy(doubtful).count().collect())
+        allowance, tolerated = (1 - self.settings.min_recall) * count * sum(leads.values()), 0
         for doubts in sorted(leads):
-            allowed -= doubts * leads[doubts]
-            if allowed >= 0:
+            allowance -= doubts * leads[doubts]
+            if allowance >= 0:
                 tolerated = doubts
-        return (count - certain > tolerated) | (F.size("neighbours") < count)
+        return (doubtful > tolerated) | (F.size("nearest") < count)
 
     def _search(self, visits: DataFrame) -> DataFrame:
         """Search each visit's region. A crowded region is cut into blocks on either side."""
-        visits = stage(visits)
-        count, partitions = self.settings.neighbours, shuffle_partitions(visits.sparkSession)
+        count = self.settings.neighbours
 
         def blocks(rows: DataFrame, side: str) -> DataFrame:
             needed = F.ceil(F.count("*") / self.settings.block_rows)
-            return rows.groupBy(*REGION_KEY).agg(needed.alias(f"{side}s"))
-
-        # One short row per split and region, and their number is capped.
-        plan = blocks(self.points, "point_block").join(blocks(visits, "visit_block"), REGION_KEY)
-
-        def dealt(rows: DataFrame, side: str, other: str):
-            keys = [*REGION_KEY, "point_block", "visit_block"]
-            return (
-                rows.join(F.broadcast(plan.toDF(*plan.columns)), REGION_KEY, "left" if rows is visits else "inner")
-                .withColumn(side, F.pmod(F.xxhash64("id"), F.col(f"{side}s")))
-                .withColumn(other, F.explode_outer(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-                .repartition(partitions, *keys)
-                .groupBy(*keys)
-            )
+            return rows.groupBy(*REGION_KEY).agg(needed.alias(f"{side}_blocks"))
 
         def search(asked: pa.Table, held: pa.Table) -> pa.Table:
             found = _search_block(asked, held.sort_by("id"), count)
-            return asked.select([*LEAD_KEY, "inputs"]).append_column("neighbours", found)
+            return asked.select([*LEAD_KEY, "inputs"]).append_column("nearest", found)
 
-        pairs = dealt(visits, "visit_block", "point_block").cogroup(
-            dealt(self.points, "point_block", "visit_block")
+        # The layout has one short row per split and region, and the regions are capped in number.
+        layout = blocks(visits, "visit").join(blocks(self.points, "point"), REGION_KEY, "left")
+        layout = pinned(layout.fillna(1))
+        pairs = _in_blocks(visits, layout, "visit", "point").cogroup(
+            _in_blocks(self.points, layout, "point", "visit")
         )
-        asked = visits.select(*LEAD_KEY, "inputs").schema.toDDL()
-        return pairs.applyInArrow(search, f"{asked}, {NEIGHBOURS}")
+        kept = visits.select(*LEAD_KEY, "inputs").schema.toDDL()
+        return pairs.applyInArrow(search, f"{kept}, {NEAREST}")
 
     def _closest(self, candidates: DataFrame) -> DataFrame:
         """Merge each lead's lists, of which there is one per block that it visited."""
-        merged = F.sort_array(F.flatten(F.collect_list("neighbours")))
+        merged = F.sort_array(F.flatten(F.collect_list("nearest")))
         return candidates.groupBy(*LEAD_KEY).agg(
             F.first("inputs").alias("inputs"),
-            F.slice(merged, 1, self.settings.neighbours).alias("neighbours"),
+            F.slice(merged, 1, self.settings.neighbours).alias("nearest"),
         )
 
 
+def mean_response(neighbours: Column) -> Column:
+    hits = F.aggregate(neighbours["response"], F.lit(0.0), lambda total, hit: total + hit)
+    return F.try_divide(hits, F.size(neighbours))
+
+
+def _in_blocks(rows: DataFrame, layout: DataFrame, side: str, other: str) -> GroupedData:
+    """Put each row in one block of its own side, and repeat it for the other side's blocks."""
+    keys = [*REGION_KEY, "point_block", "visit_block"]
+    # Renaming gives each side of the cogroup its own copy of the layout's columns.
+    return (
+        rows.join(F.broadcast(layout.toDF(*layout.columns)), REGION_KEY)
+        .withColumn(f"{side}_block", F.expr(f"pmod(xxhash64(id), {side}_blocks)"))
+        .withColumn(f"{other}_block", F.expr(f"explode(sequence(0, {other}_blocks - 1))"))
+        .repartition(shuffle_partitions(rows.sparkSession), *keys)
+        .groupBy(*keys)
+    )
+
+
 def _home(regions: Regions) -> Column:
     @F.arrow_udf("int")
     def home_region(inputs: pa.Array) -> pa.Array:
@@ -161,8 +168,8 @@ def _nearby(regions: Regions) -> Column:
     @F.arrow_udf("array<struct<region: int, distance: double>>")
     def nearby_regions(inputs: pa.Array, limits: pa.Array) -> pa.Array:
         lead, region, distance = regions.nearby(input_matrix(inputs).T, limits.to_numpy())
-        items = pa.StructArray.from_arrays([region.astype("int32"), distance], ["region", "distance"])
-        return list_array(np.bincount(lead, minlength=len(inputs)), items)
+        found = _structs(region=region.astype(np.int32), distance=distance)
+        return list_array(np.bincount(lead, minlength=len(inputs)), found)
 
     return nearby_regions("inputs", "limit")
 
@@ -174,5 +181,9 @@ def _search_block(asked: pa.Table, held: pa.Table, count: int) -> pa.ListArray:
         distances, rows = nearest(points, queries, asked["limit"].to_numpy(), count)
     filled = rows < held.num_rows
     ids, responses = (held[name].to_numpy()[rows[filled]] for name in ("id", "response"))
-    fields = {"distance": distances[filled], "id": ids, "response": responses}
-    return list_array(filled.sum(axis=1), pa.StructArray.from_arrays(fields.values(), fields))
+    found = _structs(distance=distances[filled], id=ids, response=responses)
+    return list_array(filled.sum(axis=1), found)
+
+
+def _structs(**fields: np.ndarray) -> pa.StructArray:
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -3,14 +3,16 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leadrank.models.boosting import BoostedTrees
-from leadrank.models.trees import TreeModel
+from leadrank.models.trees import TREE_FIELDS, TreeModel, from_table, to_table
 from leadrank.operators.feature_state import FeatureState, with_split
 from leadrank.operators.features import MODEL_INPUTS
 from leadrank.operators.frames import cached
 from leadrank.sources.output import Output
 
+TREES_TABLE = "trees"
 FINAL_MODEL = BoostedTrees(rounds=150, learning_rate=0.1, depth=6, leaf_l2=5)
 
 
@@ -31,11 +33,18 @@ class Scorer:
 
     @classmethod
     def load(cls, store: Output) -> "Scorer":
-        return cls(FeatureState.load(store), TreeModel.load(store))
+        """Load a saved scorer, refusing trees that were trained with another feature state."""
+        state = FeatureState.load(store)
+        trees = store.read(TREES_TABLE, f"split int, {TREE_FIELDS}, state string").toArrow()
+        if set(trees["state"].to_pylist()) - {state.fingerprint}:
+            raise ValueError(f"the trees and the feature state in {store.folder} do not match")
+        return cls(state, TreeModel(from_table(trees, "split")))
 
     def save(self, store: Output) -> None:
+        """Replace the scorer saved in ``store``."""
+        trees = store.spark.createDataFrame(to_table(self.model.trees, "split")).coalesce(1)
         self.state.save(store)
-        self.model.save(store)
+        store.write(TREES_TABLE, trees.withColumn("state", F.lit(self.state.fingerprint)))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score`` to a batch or stream of raw rows; it is null if a row cannot be scored."""

@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 
 from leadrank.functions.statistics import sigmoid
 from leadrank.models.base import has_all_inputs, input_matrix, list_array, positions_by_value
-from leadrank.sources.output import Output
 
-TREES_TABLE = "trees"
 TREE_FIELDS = "tree_no int, inputs array<int>, thresholds array<double>, leaves array<double>"
 
 
@@ -50,15 +48,6 @@ class TreeModel:
 
         return staged_log_odds("split", "inputs")
 
-    def save(self, store: Output) -> None:
-        table = store.spark.createDataFrame(to_table(self.trees, "split"))
-        store.write(TREES_TABLE, table.coalesce(1))
-
-    @classmethod
-    def load(cls, store: Output) -> "TreeModel":
-        stored = store.read(TREES_TABLE, f"split int, {TREE_FIELDS}")
-        return cls(from_table(stored.toArrow(), "split"))
-
 
 def summed(trees: Sequence[Tree], inputs: np.ndarray) -> np.ndarray:
     """Add up the leaves that each lead reaches."""
@@ -74,14 +63,14 @@ def summed(trees: Sequence[Tree], inputs: np.ndarray) -> np.ndarray:
 
 def to_table(ensembles: Mapping[int, Sequence[Tree]], key: str) -> pa.Table:
     """Return one row per tree: its ensemble's number under ``key``, then ``TREE_FIELDS``."""
-    doubles = pa.list_(pa.float64())
     fields = {key: pa.int32(), "tree_no": pa.int32(), "inputs": pa.list_(pa.int32())}
+    fields |= dict.fromkeys(["thresholds", "leaves"], pa.list_(pa.float64()))
     rows = [
         {key: number, "tree_no": tree_no, **vars(tree)}
         for number, trees in ensembles.items()
         for tree_no, tree in enumerate(trees)
     ]
-    return pa.Table.from_pylist(rows, pa.schema(fields | {"thresholds": doubles, "leaves": doubles}))
+    return pa.Table.from_pylist(rows, pa.schema(fields))
 
 
 def from_table(table: pa.Table, key: str) -> dict[int, list[Tree]]:

@@ -77,7 +77,7 @@ class NoSkill:
 
 
 def validation_scores(splits: Splits, learners: Mapping[str, Learner]) -> DataFrame:
-    """Fit the named learners side by side, and return their stored scores of the validation rows."""
+    """Fit the named learners side by side, and store their scores of the validation rows."""
 
     def scores_of(name: str, learner: Learner) -> DataFrame:
         scored = learner.fit(splits.training).transform(splits.validation)

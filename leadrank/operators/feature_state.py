@@ -1,5 +1,6 @@
 """The fitted scalings and encodings that turn raw leads into model inputs."""
 
+import hashlib
 from collections.abc import Sequence
 from functools import partial
 
@@ -51,22 +52,28 @@ class FeatureState:
         features: Sequence[str] = ALL_FEATURES,
         store: Output | None = None,
     ) -> "FeatureState":
-        """Fit what ``features`` need on raw, answered leads, and save it in ``store`` or scratch."""
+        """Fit what ``features`` need on raw, answered leads; save it in ``store`` or scratch."""
         store = store or Output.at(training.sparkSession, None)
         store.write(STATE_TABLE, _fitted_values(with_split(training), features).hint("rebalance"))
         return cls.load(store)
 
     @classmethod
     def load(cls, store: Output) -> "FeatureState":
-        return cls(Lookup.load(store.spark, store.path(STATE_TABLE), STATE_SCHEMA))
+        """Load a saved state once; saving another over it later does not disturb this one."""
+        return cls(Lookup.load(store.spark, store.path(STATE_TABLE), STATE_SCHEMA).detached())
 
     def save(self, store: Output) -> None:
-        store.write(STATE_TABLE, self.table)
+        store.write(STATE_TABLE, self.table.hint("rebalance"))
 
     @property
     def table(self) -> DataFrame:
         return self._stored.table
 
+    @property
+    def fingerprint(self) -> str:
+        """Return a digest of the fitted scalars, by which a model recognises its own state."""
+        return hashlib.sha256(repr(sorted(self._scalars.items())).encode()).hexdigest()
+
     def transform(self, rows: DataFrame, features: Sequence[str] = MODEL_INPUTS) -> DataFrame:
         """Add the struct ``inputs`` of prepared features to raw rows, in a batch or a stream.
 

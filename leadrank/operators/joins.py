@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from leadrank.operators.frames import pinned
 from leadrank.sources.folders import folder_bytes, new_folder
 
+MAX_PINNED_BYTES = 1 << 20
 MAX_BROADCAST_BYTES = 32 << 20
 MAX_SALTS = 256
 MAX_SALTED_BYTES = 16 << 30
@@ -40,6 +42,12 @@ class Lookup:
     def load(cls, spark: SparkSession, path: str, schema: StructType | str) -> "Lookup":
         return cls(spark.read.schema(schema).parquet(path), folder_bytes(spark, path))
 
+    def detached(self) -> "Lookup":
+        """Return a copy that outlives the stored files: in memory if tiny, else in scratch."""
+        if self.stored_bytes <= MAX_PINNED_BYTES:
+            return replace(self, table=pinned(self.table))
+        return Lookup.of(self.table)
+
     def narrow(self, select: Callable[[DataFrame], DataFrame]) -> "Lookup":
         """Return the lookup after ``select``, which may filter and rename but must not add rows."""
         return replace(self, table=select(self.table))

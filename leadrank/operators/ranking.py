@@ -103,17 +103,21 @@ def mean_over_folds(fold_metrics: DataFrame, by: Sequence[str] = ()) -> DataFram
 def reach_within(scores: DataFrame, budgets: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
     """Return the share of the positives that each budget of calls reaches."""
     outcomes = _outcomes(scores, by, {budget: budget for budget in budgets})
-    return outcomes.selectExpr(*by, "bigint(label) AS budget", "calls", "positives", "hits", "reach")
+    return outcomes.selectExpr(
+        *by, "bigint(label) AS budget", "calls", "positives", "hits", "reach"
+    )
 
 
 def calls_to_reach(scores: DataFrame, percent: int, by: Sequence[str] = ()) -> DataFrame:
     """Return the fewest calls that reach ``percent`` of the positives; null without positives."""
-    answer = {"calls": "calls", "hits": "hits", "cutoff_score": "score", "list_share": "calls / leads"}
     return _outcomes(scores, by, reach={percent: percent}).selectExpr(
         *by,
         "leads",
         "positives",
-        *[f"if(positives > 0, {value}, NULL) AS {name}" for name, value in answer.items()],
+        "if(positives > 0, calls, NULL) AS calls",
+        "if(positives > 0, hits, NULL) AS hits",
+        "if(positives > 0, score, NULL) AS cutoff_score",
+        "if(positives > 0, calls / leads, NULL) AS list_share",
     )
 
 

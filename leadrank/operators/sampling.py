@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadrank.functions.draws import DRAW_RANGE, draw
-from leadrank.operators.ordering import RANGES_PER_GROUP, cumulate
+from leadrank.operators.ordering import RANGES_PER_GROUP, Mark, OrderedRows, cumulate
 from leadrank.session import shuffle_partitions
 
 HOLDOUT_PERCENT = 20
@@ -21,18 +21,26 @@ def in_holdout(seed: int | str = HOLDOUT_SEED, percent: int = HOLDOUT_PERCENT) -
 
 def first_ids(rows: DataFrame, count: int, seed: int | None = None) -> list[int]:
     """Return the ``count`` lowest ids or, with a seed, that many drawn without replacement."""
-    order = [] if seed is None else [F.xxhash64(F.lit(seed), "id")]
+    order = [] if seed is None else [_quick_draw(seed)]
     return [row.id for row in rows.select("id").orderBy(*order, "id").take(count)]
 
 
 def exact_split(rows: DataFrame, percent: int = HOLDOUT_PERCENT, seed: int = 0) -> DataFrame:
-    """Add ``holdout``, which is true for exactly ``percent`` of the rows, rounded up."""
-    held_out = F.expr(f"100 * rows_before < {percent} * rows_total AS holdout")
-    return _shuffled(rows, [], F.lit(seed)).select(*rows.columns, held_out)
+    """Add ``holdout``, which is true for exactly ``percent`` of the rows, rounded up.
+
+    The highest draws are held out. Only the last of them has to be found, so no row is shuffled.
+    """
+    drawn = rows.withColumn("_draw", _quick_draw(seed))
+    last = Mark("last", "rows", f"(rows_total * {percent} + 99) div 100")
+    held_out = "false"
+    for row in OrderedRows(drawn, [], ["_draw", "id"], {"rows": "1"}).at([last]).collect():
+        if row.position:
+            held_out = f"_draw > {row['_draw']} OR _draw = {row['_draw']} AND id <= {row.id}"
+    return drawn.withColumn("holdout", F.expr(held_out)).drop("_draw")
 
 
 def assign_folds(rows: DataFrame, folds: int = 5, seed: int = 7) -> DataFrame:
-    """Add ``fold``, from 1, by shuffling the rows of each response and dealing them in turn."""
+    """Give answered rows a ``fold``, from 1, by shuffling each response and dealing it in turn."""
     return _deal(rows, ["response"], folds, F.lit(seed))
 
 
@@ -43,26 +51,24 @@ def assign_repeated_folds(rows: DataFrame, folds: int, repeats: int, seed: int)
     return _deal(repeated, ["repeat_no", "response"], folds, own_seed)
 
 
-def _deal(rows: DataFrame, strata: Sequence[str], folds: int, seed: Column) -> DataFrame:
-    fold = (F.col("rows_before") % folds + 1).cast("int")
-    return _shuffled(rows, strata, seed).select(*rows.columns, fold.alias("fold"))
+def _quick_draw(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "id")
 
 
-def _shuffled(rows: DataFrame, by: Sequence[str], seed: Column) -> DataFrame:
-    """Add ``rows_before`` and ``rows_total`` for each group's order by draw, then id.
+def _deal(rows: DataFrame, strata: Sequence[str], folds: int, seed: Column) -> DataFrame:
+    """Order each stratum by draw, then id, and deal its rows to the folds in that order.
 
-    Draws are uniform, so equal slices of their range are balanced without any sampling.
+    Draws are uniform, so equal slices of their range are balanced and can be numbered separately.
     """
-    slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), RANGES_PER_GROUP)
-    place = ["_slice", "_group"]
+    partitions = shuffle_partitions(rows.sparkSession)
+    slices = min(SLICES_PER_PARTITION * partitions, RANGES_PER_GROUP)
+    place = ["_slice", *strata]
     drawn = rows.withColumn("_draw", draw(seed, F.col("id"))).selectExpr(
-        "*",
-        f"coalesce(_draw * {slices} div {DRAW_RANGE}, 0) AS _slice",
-        f"struct({', '.join(['0', *by])}) AS _group",
-        "1 AS rows",
+        "*", f"coalesce(_draw * {slices} div {DRAW_RANGE}, 0) AS _slice", "1 AS rows"
     )
     sizes = drawn.groupBy(*place).agg(F.count("*").alias("rows"))
-    offsets = cumulate(sizes, ["_group"], ["_slice"], ["rows"]).drop("rows")
-    # The join and the window share one shuffle.
-    placed = drawn.join(offsets.hint("shuffle_hash"), place)
-    return cumulate(placed, place, ["_draw", "id"], ["rows"])
+    offsets = cumulate(sizes, strata, ["_slice"], ["rows"]).drop("rows")
+    # The join and the window share this one shuffle.
+    placed = drawn.repartition(partitions, *place).join(offsets.hint("shuffle_hash"), place)
+    numbered = cumulate(placed, place, ["_draw", "id"], ["rows"])
+    return numbered.select(*rows.columns, F.expr(f"int(rows_before % {folds} + 1) AS fold"))

@@ -4,6 +4,7 @@ Jobs with a ``model_dir`` load the model saved there. Without one they train and
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadrank.models.scorer import Scorer
 from leadrank.operators.encoding import score_by_segment, score_by_segment_out_of_fold
@@ -26,7 +27,8 @@ from leadrank.plans.inputs import (
     saved_scorer,
 )
 from leadrank.sources.folders import stage
-from leadrank.sources.output import Output
+from leadrank.sources.output import JSON_DIALECT, Output
+from leadrank.sources.schemas import LEAD
 from leadrank.sources.tables import read_leads, read_table
 
 SEGMENT = ("policy_sales_channel", "vehicle_damage")
@@ -35,7 +37,7 @@ SEGMENT = ("policy_sales_channel", "vehicle_damage")
 def score_prospects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Write every prospect's original record, plus its score, to the JSON table ``scored_prospects``."""
+    """Write every prospect's record, plus its score, to the JSON table ``scored_prospects``."""
     output = Output.at(spark, output_dir)
     scorer = saved_scorer(spark, data_dir, model_dir)
     scored = scorer.score(read_table(spark, data_dir, "prospects"))
@@ -53,6 +55,26 @@ def answer_score_requests(
     return Output.at(spark, output_dir).write("replies", replies)
 
 
+def replay_holdout_requests(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Test a model's request path before it goes live, by sending it every holdout lead as JSON.
+
+    Returns each lead's ``batch_score``, the ``reply_score`` read from its reply, and whether the
+    two agree.
+    """
+    scorer = saved_scorer(spark, data_dir, model_dir)
+    holdout = stage(scorer.score(answered_leads(spark, data_dir).where(in_holdout())))
+    payload = F.to_json(F.struct(*LEAD.names), JSON_DIALECT)
+    requests = holdout.select(F.col("id").alias("request_id"), payload.alias("payload"))
+    replies = answer_requests(requests, scorer.score).selectExpr(
+        "request_id AS id", "double(get_json_object(reply, '$[0].score')) AS reply_score"
+    )
+    return holdout.join(replies, "id", "left").selectExpr(
+        "id", "score AS batch_score", "reply_score", "score <=> reply_score AS agrees"
+    )
+
+
 def campaign_call_list(
     spark: SparkSession,
     data_dir: str,
@@ -62,8 +84,8 @@ def campaign_call_list(
 ) -> DataFrame:
     """Write the ``call_list`` of the prospects that the final model scores best."""
     prospects = read_table(spark, data_dir, "prospects").where(is_scorable())
-    scored = saved_scorer(spark, data_dir, model_dir).score(prospects)
-    return _write_call_list(stage(scored.select("id", "score")), calls, Output.at(spark, output_dir))
+    scored = saved_scorer(spark, data_dir, model_dir).score(prospects).select("id", "score")
+    return _write_call_list(stage(scored), calls, Output.at(spark, output_dir))
 
 
 def campaign_plan(

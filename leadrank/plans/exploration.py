@@ -87,7 +87,7 @@ def kendall_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def single_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the ROC area of each feature used alone as a score; below 0.5, more means less interest."""
+    """Give each feature's ROC area as a score on its own; below 0.5, more means less interest."""
     leads = engineer(answered_leads(spark, data_dir)).select("response", *ORDERED_FEATURES)
     scores = long_values(stage(leads), ORDERED_FEATURES, ["response"], "feature", "score")
     areas = area_under_roc(exact_levels(scores, ["feature"]), ["feature"])

@@ -76,5 +76,6 @@ def target_encoding_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the response rates of genders, regions and channels current as answers arrive."""
-    answers, users = stream_table(spark, data_dir, "insurance"), read_table(spark, data_dir, "users")
+    answers = stream_table(spark, data_dir, "insurance")
+    users = read_table(spark, data_dir, "users")
     return track_response_rates(answers, users, Output.at(spark, output_dir), every).result()

@@ -28,7 +28,8 @@ pieces AS (
     FROM lead_lines
 ),
 split_lines AS (
-    SELECT *, line_no <> 1 AND len(quoted) = 14 AND array_to_string(quoted, ',') = raw_line AS whole,
+    SELECT *,
+           line_no <> 1 AND len(quoted) = 14 AND array_to_string(quoted, ',') = raw_line AS whole,
            [nullif(CASE WHEN q[1] = '"' THEN replace(q[2:-2], '""', '"') ELSE q END, '')
             FOR q IN quoted] AS f
     FROM pieces

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadrank.models.base import Learner
 from leadrank.models.boosting import AdaBoost, BoostedTrees
 from leadrank.models.logistic import Logistic, fit_logistic
-from leadrank.models.mllib import random_forest
+from leadrank.models.mllib import RandomForest
 from leadrank.models.neighbours import NearestNeighbours
 from leadrank.models.scorer import FINAL_MODEL
 from leadrank.models.tuning import mean_losses
@@ -59,7 +59,7 @@ def logistic_coefficients(
 
 def random_forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score holdout leads with a random forest of 100 trees of depth 3."""
-    return _holdout_scores(spark, data_dir, random_forest())
+    return _holdout_scores(spark, data_dir, RandomForest())
 
 
 def adaboost_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +72,10 @@ def boosted_trees_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return _holdout_scores(spark, data_dir, BoostedTrees())
 
 
-def train_final_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Train the tuned model, save it in ``model_dir``, and score the holdout with the saved copy."""
+def train_final_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Train the tuned model, save it, and score the holdout with the reloaded copy."""
     leads = modelling_leads(read_leads(spark, data_dir))
     return steps.publish_final_model(leads, Output.at(spark, model_dir))
 

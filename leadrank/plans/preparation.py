@@ -85,8 +85,10 @@ def repeated_stratified_folds(
     return assigned.select("id", "repeat_no", "response", "fold")
 
 
-def fit_feature_state(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Fit all scalings and encodings on the training leads, save them, and list them as reloaded."""
+def fit_feature_state(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Fit all scalings and encodings on training leads, save them, and list them as reloaded."""
     store = Output.at(spark, model_dir)
     state = FeatureState.fit(training_leads(spark, data_dir, ATTRIBUTES), store=store)
     return state.table.drop("split")
@@ -105,7 +107,7 @@ def prepare_training_set(
 def prepare_prospect_features(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Give prospects their model inputs from a saved state, which is fitted first if none is given."""
+    """Give prospects their model inputs from a saved state, fitted first if none is given."""
     state = saved_state(spark, data_dir, model_dir)
     return state.transform(read_table(spark, data_dir, "prospects")).select("id", "inputs.*")
 

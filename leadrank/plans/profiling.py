@@ -14,9 +14,16 @@ from leadrank.operators.features import (
     feature,
     unmapped_values,
 )
-from leadrank.operators.frames import long_values, stack_sources
+from leadrank.operators.frames import categorical_columns, long_values, stack_sources
 from leadrank.operators.joins import Lookup
-from leadrank.operators.profile import Statistic, count_missing, describe, profile, transpose
+from leadrank.operators.profile import (
+    Statistic,
+    count_missing,
+    describe,
+    profile,
+    transpose,
+    value_counts,
+)
 from leadrank.operators.quantiles import QUARTILES, estimated_quartiles
 from leadrank.operators.sampling import first_ids
 from leadrank.sources.folders import stage
@@ -37,6 +44,12 @@ def profile_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile(stage(read_leads(spark, data_dir)))
 
 
+def categorical_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the leads with each value of every text column, as the numeric profile's other half."""
+    leads = read_leads(spark, data_dir, ["vehicle"])
+    return value_counts(leads, categorical_columns(leads))
+
+
 def preview_transposed(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """Show the leads with the lowest ids, one row per attribute."""
     ids = first_ids(read_table(spark, data_dir, "users"), size)
@@ -99,7 +112,8 @@ def feature_summary_by_response(
 ) -> DataFrame:
     """Apply statistics to each feature, for interested and for declining customers."""
     leads = engineer(read_leads(spark, data_dir, ["insurance"]), features)
-    described = describe(stage(leads.select("response", *features)), features, statistics, ["response"])
+    stored = stage(leads.select("response", *features))
+    described = describe(stored, features, statistics, by=["response"])
     return described.withColumnRenamed("attribute", "feature")
 
 

@@ -14,13 +14,20 @@ statistics AS (
     WHERE feature IN {NUMERIC_COLUMNS} GROUP BY feature
 )
 SELECT attribute,
-       CASE WHEN attribute IN ('region_code', 'policy_sales_channel', 'annual_premium') THEN 'double'
+       CASE WHEN attribute IN ('region_code', 'policy_sales_channel', 'annual_premium')
+            THEN 'double'
             WHEN attribute IN {NUMERIC_COLUMNS} THEN 'bigint' ELSE 'string' END AS data_type,
        if(data_type = 'string', 'categorical', 'numeric') AS kind,
        (SELECT count(*) FROM leads) AS row_count, (SELECT count(*) FROM leads) - n AS missing,
        statistics.* EXCLUDE (attribute)
 FROM present LEFT JOIN statistics USING (attribute)"""
 
+TEXT_VALUE_COUNTS = f"""
+WITH {LEADS}
+SELECT attribute, value, count(*) AS leads
+FROM leads UNPIVOT INCLUDE NULLS (value FOR attribute IN (gender, vehicle_age, vehicle_damage))
+GROUP BY ALL"""
+
 TRANSPOSED_PREVIEW = f"""
 WITH {LEADS},
 first_leads AS (

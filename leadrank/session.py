@@ -14,6 +14,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Iterative fits repeat the same few hundred generated classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site per expression costs more than planning a short pass does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_CONCURRENT_ACTIONS = 6
 

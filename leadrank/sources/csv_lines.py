@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from leadrank.sources.output import CSV_QUOTING
 from leadrank.sources.schemas import INSURANCE, LEAD, USERS, VEHICLE
 
 FIELDS = (*USERS.names, "insurance_id", *INSURANCE.names[1:], "vehicle_id", *VEHICLE.names[1:])
@@ -70,7 +71,7 @@ def audit_lead_lines(lines: DataFrame) -> DataFrame:
 def _with_fields(lines: DataFrame) -> DataFrame:
     """Add the struct ``fields`` of unquoted texts; it is null unless the line is well formed."""
     line = F.col("raw_line")
-    fields = F.from_csv(line, F.lit(LINE_SCHEMA.toDDL()), {"escape": '"'})
+    fields = F.from_csv(line, F.lit(LINE_SCHEMA.toDDL()), CSV_QUOTING)
     return lines.withColumn("fields", F.when(line.rlike(_FULL_LINE), fields))
 
 

@@ -10,9 +10,11 @@ from pyspark.sql.types import StructType
 from leadrank.session import run_together
 from leadrank.sources.folders import new_folder
 
+# Quotes are doubled and nothing else is special. Left unset, the second option would be NUL.
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 CSV_DIALECT = {
+    **CSV_QUOTING,
     "header": True,
-    "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

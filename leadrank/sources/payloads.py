@@ -30,7 +30,12 @@ _END_MARK = "end_of_payload"
 
 
 def parse_payloads(requests: DataFrame, fields: Sequence[str] = tuple(LEAD.names)) -> DataFrame:
-    """Add ``status`` and ``records``, an array of structs of ``fields`` that is empty unless ok."""
+    """Add ``status`` and ``records``, an array of structs of ``fields`` that is empty unless ok.
+
+    Of repeated names the last counts. Inside a variant Spark allows that only through a session
+    setting, which is switched on here.
+    """
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     payload = F.col("payload")
     parsed = requests.withColumn("parsed", _parse(payload, fields))
     status = (

@@ -38,11 +38,12 @@ def track_latest_records(
 ) -> LiveTable:
     """Keep each customer's latest record, and their number of records, in ``latest_records``."""
     recency = ("received_at", "request_id", "position")
+    newest = F.max(F.struct(*recency, *ATTRIBUTES))
     latest = (
         decode_records(first_arrivals(requests, "request_id"), keep=recency[:2])
         .where(F.col("id").isNotNull())
         .groupBy("id")
-        .agg(F.max(F.struct(*recency, *ATTRIBUTES)).alias("latest"), F.count("*").alias("times_seen"))
+        .agg(newest.alias("latest"), F.count("*").alias("times_seen"))
         .select("id", *[f"latest.{name}" for name in (*ATTRIBUTES, *recency)], "times_seen")
     )
     return upsert_into(output, "latest_records", latest, ["id"], every)

@@ -42,7 +42,7 @@ TABLES = {
             BIG + n,
             1,
             ["< 1 Year", "1-2 Year", "> 2 Years", "1–2 Year"][n % 4],
-            ["Yes", "No", "Yes", "No", "Yes", "No", NOTE, "Yes", None, "No", "Yes ", "", "No"][n % 13],
+            [*["Yes", "No"] * 3, NOTE, "Yes", None, "No", "Yes ", "", "No"][n % 13],
         )
         for n in range(2, 50)
     ],
