@@ -39,6 +39,7 @@ JOB_MODULES = (
 TEXT_OPTIONS = {
     "output_dir": "folder for the tables that the job writes",
     "model_dir": "folder of the saved model or feature state",
+    "csv_dir": "folder of raw CSV files, to read instead of the table of lines",
     "every": "keep running, and look for new files at this interval, such as '1 minute'",
 }
 

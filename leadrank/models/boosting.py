@@ -34,7 +34,7 @@ class BoostedTrees:
     learning_rate: float = 0.1
     depth: int = 6
     leaf_l2: float = 3
-    rounds_per_pass: int = 15
+    rounds_per_pass: int = 25
 
     def fit(self, training: DataFrame) -> TreeModel:
         return boost(training, [self])[0]

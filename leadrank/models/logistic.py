@@ -45,10 +45,8 @@ class LogisticModel:
     converged: frozenset[int]
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("score", self.score(input_names(rows)))
-
-    def score(self, names: Sequence[str]) -> Column:
-        return sigmoid(_log_odds(_by_split(self.coefficients, "array<double>"), names))
+        weights = _by_split(self.coefficients, "array<double>")
+        return rows.withColumn("score", sigmoid(_log_odds(weights, input_names(rows))))
 
 
 @dataclass
@@ -65,8 +63,8 @@ class _Search:
     def advance(self, sums: Row) -> None:
         size = len(self.trial)
         if sums.positives in (0, sums.leads):
-            self.trial[0] = CERTAIN_LOG_ODDS if sums.positives else -CERTAIN_LOG_ODDS
-            self.done = True
+            intercept = CERTAIN_LOG_ODDS if sums.positives else -CERTAIN_LOG_ODDS
+            self.trial, self.done = np.append(intercept, np.zeros(size - 1)), True
             return
         penalty = np.append(0, np.full(size - 1, 1 / self.c))
         objective = sums.loss + penalty @ self.trial**2 / 2
@@ -85,31 +83,21 @@ class _Search:
 
 
 def fit_logistic(training: DataFrame, strengths: Sequence[float]) -> list[LogisticModel]:
-    """Fit every split for each ``c`` in ``strengths``, and return one model per ``c``."""
-    names = input_names(training)
-    derivatives, zeros = _summation(names), np.zeros(len(names) + 1)
-    at_zero = training.withColumns({"setting": F.lit(0), "weights": F.lit(zeros.tolist())})
-    searches = {}
-    for sums in derivatives(at_zero):
-        searches[sums.split] = [_Search(c, zeros.copy()) for c in strengths]
-        for search in searches[sums.split]:
-            search.advance(sums)
+    """Fit every split for each ``c`` in ``strengths``, and return one model per ``c``.
 
-    for _ in range(MAX_PASSES):
-        trials = {
-            split: [
-                {"setting": setting, "weights": search.trial.tolist()}
-                for setting, search in enumerate(own)
-                if not search.done
-            ]
-            for split, own in searches.items()
+    Folds have nearly the same optimum, so the first split is fitted alone and the others start
+    from its result, which halves the passes that involve them all.
+    """
+    splits = sorted(row.split for row in training.select("split").distinct().collect())
+    starts, searches = [np.zeros(len(input_names(training)) + 1)] * len(strengths), {}
+    for batch in filter(None, (splits[:1], splits[1:])):
+        started = {
+            split: [_Search(c, start.copy()) for c, start in zip(strengths, starts)]
+            for split in batch
         }
-        if not any(trials.values()):
-            break
-        layout = "array<struct<setting: int, weights: array<double>>>"
-        for sums in derivatives(training.select("*", F.inline(_by_split(trials, layout)))):
-            searches[sums.split][sums.setting].advance(sums)
-
+        _run_searches(training.where(F.col("split").isin(batch)), started)
+        searches |= started
+        starts = [search.trial * search.converged for search in searches[splits[0]]]
     return [
         LogisticModel(
             {split: own[setting].trial.tolist() for split, own in searches.items()},
@@ -119,6 +107,41 @@ def fit_logistic(training: DataFrame, strengths: Sequence[float]) -> list[Logist
     ]
 
 
+def converged_scores(rows: DataFrame, models: Sequence[LogisticModel]) -> DataFrame:
+    """Repeat each row per model that converged on its split, adding ``setting`` and ``score``."""
+    weights = {
+        (split, setting): model.coefficients[split]
+        for setting, model in enumerate(models)
+        for split in model.converged
+    }
+    score = sigmoid(_log_odds(F.col("weights"), input_names(rows)))
+    return _with_weights(rows, weights).withColumn("score", score).drop("weights")
+
+
+def _run_searches(training: DataFrame, searches: Mapping[int, Sequence[_Search]]) -> None:
+    derivatives = _summation(input_names(training))
+    for _ in range(MAX_PASSES):
+        trials = {
+            (split, setting): search.trial.tolist()
+            for split, own in searches.items()
+            for setting, search in enumerate(own)
+            if not search.done
+        }
+        if not trials:
+            return
+        for sums in derivatives(_with_weights(training, trials)):
+            searches[sums.split][sums.setting].advance(sums)
+
+
+def _with_weights(rows: DataFrame, weights: Mapping[tuple[int, int], list[float]]) -> DataFrame:
+    """Repeat each row per ``setting`` that has ``weights`` for its split."""
+    listed = {}
+    for (split, setting), values in weights.items():
+        listed.setdefault(split, []).append({"setting": setting, "weights": values})
+    layout = "array<struct<setting: int, weights: array<double>>>"
+    return rows.select("*", F.inline(_by_split(listed, layout)))
+
+
 def _summation(names: Sequence[str]) -> Callable[[DataFrame], list[Row]]:
     """Return one pass: a row of sums per split and setting, at the coefficients in ``weights``."""
     terms = ["1", *[f"inputs.`{name}`" for name in names]]

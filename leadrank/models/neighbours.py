@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from leadrank.models.base import has_all_inputs, input_matrix, input_names, list_array
 from leadrank.models.regions import Regions, nearest
-from leadrank.operators.frames import pinned
-from leadrank.session import shuffle_partitions
 from leadrank.sources.folders import stage
 
 MAX_REGIONS = 1 << 16
@@ -41,23 +39,30 @@ class NearestNeighbours:
     block_rows: int = 1_000_000
 
     def fit(self, training: DataFrame) -> "NeighbourModel":
-        regions = self._plan_regions(training)
-        # Of many leads with equal inputs only the lowest ids can ever be neighbours. Spark applies
-        # this limit before the shuffle as well, so a crowded point does not crowd a task.
-        inputs = [F.col("inputs")[name] for name in reversed(input_names(training))]
-        copy_no = F.row_number().over(Window.partitionBy(*inputs, "split").orderBy("id"))
-        eligible = training.withColumn("copy_no", copy_no).where(f"copy_no <= {self.neighbours}")
-        points = eligible.select(*LEAD_KEY, "response", "inputs", _home(regions).alias("region"))
+        sample = self._sample(training)
+        regions = Regions.around(sample, SAMPLES_PER_REGION)
+        _, copies = np.unique(sample, axis=0, return_counts=True)
+        if copies.max(initial=0) > SAMPLES_PER_REGION / 4:
+            training = self._without_spare_copies(training)
+        points = training.select(*LEAD_KEY, "response", "inputs", _home(regions).alias("region"))
         return NeighbourModel(self, regions, stage(points))
 
-    def _plan_regions(self, training: DataFrame) -> Regions:
-        """Place the borders from a sample of bounded size; they only balance the work."""
+    def _sample(self, training: DataFrame) -> np.ndarray:
+        """Return a bounded sample of inputs to place the borders by; they only balance the work."""
         sizes = [row["count"] for row in training.groupBy("split").count().collect()] or [1]
         cores = training.sparkSession.sparkContext.defaultParallelism
         wanted = min(math.ceil(max(cores / len(sizes), max(sizes) / self.region_rows)), MAX_REGIONS)
         share = min(wanted * SAMPLES_PER_REGION / sum(sizes), 1.0)
-        sample = training.select("inputs").sample(share, seed=0).toArrow()
-        return Regions.around(input_matrix(sample["inputs"]).T, SAMPLES_PER_REGION)
+        return input_matrix(training.select("inputs").sample(share, seed=0).toArrow()["inputs"]).T
+
+    def _without_spare_copies(self, training: DataFrame) -> DataFrame:
+        """Keep the lowest ids of leads with equal inputs; no other can ever be a neighbour.
+
+        No border can divide such a crowd. Spark applies this limit before the shuffle as well.
+        """
+        inputs = [F.col("inputs")[name] for name in reversed(input_names(training))]
+        copy_no = F.row_number().over(Window.partitionBy(*inputs, "split").orderBy("id"))
+        return training.withColumn("copy_no", copy_no).where(F.col("copy_no") <= self.neighbours)
 
 
 @dataclass(frozen=True)
@@ -78,7 +83,7 @@ class NeighbourModel:
         )
         farthest = F.get("nearest", self.settings.neighbours - 1)["distance"]
         at_home = stage(
-            self._closest(self._search(stage(asked)))
+            self._search(stage(asked))
             .withColumn("limit", F.coalesce(farthest, F.lit(math.inf)))
             .withColumn("nearby", _nearby(self.regions))
         )
@@ -109,25 +114,39 @@ class NeighbourModel:
         return (doubtful > tolerated) | (F.size("nearest") < count)
 
     def _search(self, visits: DataFrame) -> DataFrame:
-        """Search each visit's region. A crowded region is cut into blocks on either side."""
-        count = self.settings.neighbours
+        """Search each visit's region, in a task of its own.
 
-        def blocks(rows: DataFrame, side: str) -> DataFrame:
-            needed = F.ceil(F.count("*") / self.settings.block_rows)
-            return rows.groupBy(*REGION_KEY).agg(needed.alias(f"{side}_blocks"))
+        A crowded region is cut into blocks on either side, with a task per pair of blocks.
+        """
+        count, layout = self.settings.neighbours, self._layout(visits)
 
         def search(asked: pa.Table, held: pa.Table) -> pa.Table:
             found = _search_block(asked, held.sort_by("id"), count)
             return asked.select([*LEAD_KEY, "inputs"]).append_column("nearest", found)
 
-        # The layout has one short row per split and region, and the regions are capped in number.
-        layout = blocks(visits, "visit").join(blocks(self.points, "point"), REGION_KEY, "left")
-        layout = pinned(layout.fillna(1))
-        pairs = _in_blocks(visits, layout, "visit", "point").cogroup(
-            _in_blocks(self.points, layout, "point", "visit")
+        pairs = _in_tasks(visits, layout, "visit", "point").cogroup(
+            _in_tasks(self.points, layout, "point", "visit")
         )
         kept = visits.select(*LEAD_KEY, "inputs").schema.toDDL()
-        return pairs.applyInArrow(search, f"{kept}, {NEAREST}")
+        found = pairs.applyInArrow(search, f"{kept}, {NEAREST}")
+        return self._closest(found) if (layout["point_blocks"].to_numpy() > 1).any() else found
+
+    def _layout(self, visits: DataFrame) -> pa.Table:
+        """Return the numbers of blocks, in one short row per split and visited region.
+
+        A block of visits is about as large as the block of points that is copied for it.
+        """
+        least, most = self.settings.region_rows // 2, self.settings.block_rows
+        asked, held = (
+            rows.groupBy(*REGION_KEY).agg(F.count("*").alias(name))
+            for name, rows in (("visits", visits), ("points", self.points))
+        )
+        sizes = asked.join(held, REGION_KEY, "left").fillna(1)
+        return sizes.selectExpr(
+            *REGION_KEY,
+            f"ceil(visits / least(greatest(points, {least}), {most})) AS visit_blocks",
+            f"ceil(points / {most}) AS point_blocks",
+        ).toArrow()
 
     def _closest(self, candidates: DataFrame) -> DataFrame:
         """Merge each lead's lists, of which there is one per block that it visited."""
@@ -143,16 +162,18 @@ def mean_response(neighbours: Column) -> Column:
     return F.try_divide(hits, F.size(neighbours))
 
 
-def _in_blocks(rows: DataFrame, layout: DataFrame, side: str, other: str) -> GroupedData:
+def _in_tasks(rows: DataFrame, layout: pa.Table, side: str, other: str) -> GroupedData:
     """Put each row in one block of its own side, and repeat it for the other side's blocks."""
-    keys = [*REGION_KEY, "point_block", "visit_block"]
-    # Renaming gives each side of the cogroup its own copy of the layout's columns.
+    tasks = layout["visit_blocks"].to_numpy() * layout["point_blocks"].to_numpy()
+    numbered = layout.append_column("first_task", pa.array(tasks.cumsum() - tasks))
     return (
-        rows.join(F.broadcast(layout.toDF(*layout.columns)), REGION_KEY)
+        rows.join(F.broadcast(rows.sparkSession.createDataFrame(numbered)), REGION_KEY)
         .withColumn(f"{side}_block", F.expr(f"pmod(xxhash64(id), {side}_blocks)"))
         .withColumn(f"{other}_block", F.expr(f"explode(sequence(0, {other}_blocks - 1))"))
-        .repartition(shuffle_partitions(rows.sparkSession), *keys)
-        .groupBy(*keys)
+        .withColumn("task", F.expr("int(first_task + visit_block * point_blocks + point_block)"))
+        .select("task", *rows.columns)
+        .repartitionById(max(int(tasks.sum()), 1), "task")
+        .groupBy("task")
     )
 
 

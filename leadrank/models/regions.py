@@ -36,7 +36,7 @@ class Regions:
             inside, low, high = waiting.popleft()
             if tight:
                 low, high = inside.min(axis=0), inside.max(axis=0)
-            if len(inside) <= size or not (spread := (inside - inside[0]).var(axis=0)).any():
+            if len(inside) <= size or not (spread := _spread(inside)).any():
                 nodes.append((0, 0.0, 0, low, high))
                 continue
             axis = spread.argmax()
@@ -87,7 +87,8 @@ def nearest(
 
     def visit(visitors: np.ndarray, leaves: np.ndarray) -> None:
         for leaf, turn in positions_by_value(leaves).items():
-            asking, held = visitors[turn], members[leaf]
+            # A larger box holds nothing but copies of one point, of which the first few win.
+            asking, held = visitors[turn], members[leaf][: max(POINTS_PER_BOX, count)]
             sides = zip(queries[asking].T, points[held].T)
             distance = sum(np.square(asked[:, None] - given) for asked, given in sides)
             improves = distance.min(axis=1) <= best[asking, -1]
@@ -109,6 +110,11 @@ def nearest(
     return best, found
 
 
+def _spread(points: np.ndarray) -> np.ndarray:
+    """Return each axis's variance, which is positive exactly if its values differ."""
+    return np.where(np.ptp(points, axis=0) > 0, points.var(axis=0) + np.finfo(float).tiny, 0)
+
+
 def _middle(values: np.ndarray) -> float:
     """Return a cut near the median that lies between two different values."""
     lower = np.partition(values, len(values) // 2)[len(values) // 2]

@@ -1 +1 @@
-"""DataFrame-to-DataFrame building blocks that know nothing about where data is stored."""
+"""Building blocks that take DataFrames and return DataFrames."""

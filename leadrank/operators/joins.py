@@ -67,6 +67,10 @@ class Lookup:
             left = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
             right = self.table.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
         aliases = {key: f"_lookup_{key}" for key in keys}
-        matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+        # A null-safe comparison doubles the width of the join key, so it is used only if needed.
+        matches = [
+            F.expr(f"`{key}` {'<=>' if left.schema[key].nullable else '='} `{alias}`")
+            for key, alias in aliases.items()
+        ]
         joined = left.join(right.withColumnsRenamed(aliases), matches, how)
         return joined.drop("_salt", *aliases.values())

@@ -107,7 +107,7 @@ class OrderedRows:
             *self.order,
             *[f"{count} AS {name}" for name, count in self.counts.items()],
             "0L AS _parent",
-        ).withColumn("_part", log_step(F.expr(keys[0])))
+        ).withColumn("_part", F.coalesce(log_step(F.expr(keys[0])), F.lit(0)))
         inherited = []
         while True:
             ranges = Lookup.of(self._histogram(rows, keys, inherited, parts).where(keep))

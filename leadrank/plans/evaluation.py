@@ -65,7 +65,8 @@ def calls_for_reach(
 
 def roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's ROC curve, with a point at every distinct score."""
-    return thresholds.roc_curve(_scores(spark, data_dir), PER_MODEL)
+    levels = thresholds.exact_levels(_scores(spark, data_dir), PER_MODEL)
+    return thresholds.roc_curve(levels, PER_MODEL)
 
 
 def roc_area(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,8 +88,8 @@ def kendall_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def single_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each feature's ROC area as a score on its own; below 0.5, more means less interest."""
-    leads = engineer(answered_leads(spark, data_dir)).select("response", *ORDERED_FEATURES)
-    scores = long_values(stage(leads), ORDERED_FEATURES, ["response"], "feature", "score")
+    leads = engineer(answered_leads(spark, data_dir))
+    scores = long_values(leads, ORDERED_FEATURES, ["response"], "feature", "score")
     areas = area_under_roc(exact_levels(scores, ["feature"]), ["feature"])
     return with_every(areas, "feature", ORDERED_FEATURES).fillna(0, ["positives", "negatives"])
 

@@ -37,7 +37,7 @@ def flags_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescale age and vintage by their range among leads; prospects are scaled alike, unclipped."""
-    leads = read_leads(spark, data_dir, ["insurance"])
+    leads = stage(read_leads(spark, data_dir, ["insurance"]).select("id", *RANGE_SCALED))
     customers = stack_sources(leads=leads, prospects=read_table(spark, data_dir, "prospects"))
     scaled = rescale(customers, RANGE_SCALED, fit_range(leads, RANGE_SCALED), range_scaled)
     return scaled.select("source", "id", *[F.col(c).alias(f"{c}_scaled") for c in RANGE_SCALED])
@@ -67,7 +67,7 @@ def out_of_fold_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Hold out exactly a fifth of the answered leads, at random."""
-    return exact_split(_answers(spark, data_dir), seed=seed)
+    return exact_split(stage(_answers(spark, data_dir)), seed=seed)
 
 
 def stratified_folds(

@@ -4,10 +4,13 @@ A snapshot is a dump of the three joined source tables, so it carries the id thr
 CSV parser repairs broken quoting silently; lines are therefore checked before they are parsed.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from leadrank.operators.joins import Lookup
+from leadrank.operators.ordering import cumulate
+from leadrank.sources.folders import stage
 from leadrank.sources.output import CSV_QUOTING
 from leadrank.sources.schemas import INSURANCE, LEAD, USERS, VEHICLE
 
@@ -21,6 +24,26 @@ _DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 _WHOLE = r"\A(-?[0-9]+)(?:\.0+)?\z"
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files as ``file_name``, ``line_no`` and ``raw_line``; a file may span many tasks.
+
+    A task numbers its lines consecutively, so a block of a file needs only its offset.
+    """
+    lines = stage(
+        spark.read.text(path).selectExpr(
+            "_metadata.file_path AS file_name",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS serial",
+            "value AS raw_line",
+        )
+    )
+    keys = ["file_name", "block"]
+    sizes = lines.groupBy(*keys).agg(F.count("*").alias("lines"), F.min("serial").alias("first"))
+    offsets = Lookup.of(cumulate(sizes, ["file_name"], ["block"], ["lines"]))
+    line_no = "lines_before + serial - first + 1 AS line_no"
+    return offsets.attach(lines, keys).selectExpr("file_name", line_no, "raw_line")
+
+
 def parse_lead_lines(lines: DataFrame) -> DataFrame:
     """Type every line but headers and empty ones.
 

@@ -4,8 +4,10 @@ import pytest
 
 from leadrank import cli
 from leadrank.plans.ingest import SOURCE_TABLES
+from leadrank.plans.ingest_sql import JOINED_LEADS
 from leadrank.sources.database import private_database
-from leadrank.sources.tables import read_table
+from leadrank.sources.tables import read_leads, read_table
+from tests.support import assert_same_rows, run_sql
 
 
 @pytest.fixture(autouse=True)
@@ -33,4 +35,4 @@ def test_connection_details_come_from_a_file(spark, awkward_data, tmp_path):
         details.write_text(json.dumps({"url": database.url, "user": "APP", "password": "hush"}))
         options = ["--database", str(details), "--output-dir", str(tmp_path)]
         cli.main(["extract_leads_from_database", "unused", *options])
-    assert spark.read.parquet(f"{tmp_path}/leads").count() == 45
+    assert_same_rows(read_leads(spark, str(tmp_path)), run_sql(awkward_data, JOINED_LEADS))

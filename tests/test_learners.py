@@ -11,6 +11,7 @@ from leadrank.models.forest import forest_scores
 from leadrank.models.logistic import Logistic, fit_logistic
 from leadrank.models.mllib import MLlibLearner, RandomForest, rank_features
 from leadrank.models.neighbours import NearestNeighbours
+from leadrank.models.regions import nearest
 from tests.support import auc, prepared, tuples
 
 
@@ -167,8 +168,14 @@ def test_neighbours_equal_brute_force(spark, sizes):
     model = NearestNeighbours(**sizes).fit(prepared(spark, points, ids % 2, ids=ids))
     found = search(spark, model, queries)
     expected = [ids[np.lexsort((ids, row))[:7]] for row in all_distances(queries, points)]
-    assert [row.neighbour_ids for row in found] == [list(nearest) for nearest in expected]
-    assert [row.score for row in found] == [(nearest % 2).mean() for nearest in expected]
+    assert [row.neighbour_ids for row in found] == [list(closest) for closest in expected]
+    assert [row.score for row in found] == [(closest % 2).mean() for closest in expected]
+
+
+def test_a_block_full_of_copies_gives_its_first_rows():
+    points, _, queries = neighbourhood()
+    _, rows = nearest(points, queries, np.full(len(queries), np.inf), 7)
+    assert (rows == np.argsort(all_distances(queries, points), kind="stable")[:, :7]).all()
 
 
 @pytest.mark.parametrize("region_rows", [20, 3000])

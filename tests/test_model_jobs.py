@@ -40,6 +40,26 @@ def test_knn_job_equals_brute_force(spark, medium_data, sides):
     assert list(found.score) == [score(query) for query in holdout[list(MODEL_INPUTS)].to_numpy()]
 
 
+def test_every_model_scores_exactly_the_holdout_of_a_few_odd_leads(spark, awkward_data):
+    leads = run_sql(awkward_data, preparation_sql.TRAINING_SET).to_pandas().sort_values("id")
+    holdout = leads[leads.holdout]
+    jobs = (
+        modelling.knn_score_approx,
+        modelling.logistic_score,
+        modelling.random_forest_score,
+        modelling.adaboost_score,
+        modelling.boosted_trees_score,
+        selection.compare_models_holdout,
+    )
+    results = run_together(spark, {job: partial(job, spark, awkward_data) for job in jobs})
+    comparison = results.pop(selection.compare_models_holdout).toPandas()
+    assert list(comparison.holdout_leads) == [len(holdout)] * 6
+    for scored in results.values():
+        rows = scored.orderBy("id").toPandas()
+        assert list(zip(rows.id, rows.response)) == list(zip(holdout.id, holdout.response))
+        assert len(rows) > 0 and rows.score.between(0, 1).all()
+
+
 def test_logistic_coefficients_are_at_the_optimum(spark, medium_data, sides):
     training, _ = sides
     design = training.assign(intercept=1.0)[["intercept", *MODEL_INPUTS]]

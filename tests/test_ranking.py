@@ -50,9 +50,11 @@ def test_campaign_answers_without_positives(ten, kept, size):
 
 
 def test_roc_curve_area_and_accuracy(ten):
-    curve = thresholds.roc_curve(ten).orderBy("point").select("false_positives", "true_positives")
-    assert tuples(curve) == [(0, 0), (0, 1), (0, 2), (1, 3), (2, 3), (3, 4), (4, 4), (6, 4)]
-    assert tuples(thresholds.area_under_roc(thresholds.exact_levels(ten))) == [(4, 6, 0.875)]
+    levels = thresholds.exact_levels(ten)
+    curve = thresholds.roc_curve(levels).orderBy("point")
+    counts = tuples(curve.select("false_positives", "true_positives"))
+    assert counts == [(0, 0), (0, 1), (0, 2), (1, 3), (2, 3), (3, 4), (4, 4), (6, 4)]
+    assert tuples(thresholds.area_under_roc(levels)) == [(4, 6, 0.875)]
     assert tuples(thresholds.confusion(ten)) == [(3, 1, 5, 1, 0.8)]
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from leadrank.plans import ingest
 from leadrank.sources import database, folders
-from leadrank.sources.csv_lines import parse_lead_lines
+from leadrank.sources.csv_lines import parse_lead_lines, read_lines
 from leadrank.sources.database import Database, private_database
 from leadrank.sources.output import Output
 from tests.support import frame, tuples
@@ -83,6 +83,19 @@ def test_lines_written_by_another_csv_writer_keep_their_text(spark, quoting):
     assert tuples(found) == [(text, text, None) for text in texts]
 
 
+def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
+    lines = ["" if number % 7 == 0 else f"line {number}" for number in range(1, 501)]
+    (tmp_path / "long.csv").write_text("\r\n".join(lines))
+    (tmp_path / "short.csv").write_text("header\n")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    read = tuples(read_lines(session, str(tmp_path)))
+    assert sorted((Path(name).name, *rest) for name, *rest in read) == [
+        *[("long.csv", number, line) for number, line in enumerate(lines, start=1)],
+        ("short.csv", 1, "header"),
+    ]
+
+
 def test_rejected_lines_are_stored_with_a_reason(spark, awkward_data, tmp_path):
     ingest.load_lead_files(spark, awkward_data, str(tmp_path))
     rejected = spark.read.parquet(f"{tmp_path}/rejected_lines").collect()
