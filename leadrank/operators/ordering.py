@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from leadrank.functions.values import log_step
 from leadrank.operators.joins import Lookup
+from leadrank.session import shuffle_partitions
 
 ROWS_PER_RANGE = 100_000
 # Ranges grow beyond ROWS_PER_RANGE rather than become much more numerous than this per group.
@@ -54,11 +55,31 @@ class OrderedRows:
 
     def running_totals(self) -> DataFrame:
         """Return one row per group and distinct sort key."""
-        size = self._size
-        limit = f"greatest({ROWS_PER_RANGE}, {size}_total / {RANGES_PER_GROUP})"
-        _, rows = self._cut(f"if({size} > {limit}, 4 * {size} / {limit}, 0)")
+        _, rows = self._cut_evenly()
         return self._sort_ranges(rows)
 
+    def numbered(self, start: int = 1, in_order: bool = False) -> DataFrame:
+        """Return the running totals once per copy of a key, with its ``position`` in the group.
+
+        A ``start`` of 0 adds a row before each group's first. With ``in_order`` the partitions and
+        their rows come in order, ready to be written.
+        """
+        ranges, rows = self._cut_evenly()
+        before, crowded = f"{self._size}_before", f"{self._size} > {self._limit}"
+        is_crowded = not ranges.where(crowded).isEmpty()
+        first, last = f"if({before} = 0, {start}, {before} + 1)", f"{before} + {self._size}"
+        chunks = self._sort_ranges(rows, in_order and not is_crowded).selectExpr(
+            "*", f"explode(sequence({first}, {last}, {ROWS_PER_RANGE})) AS _chunk"
+        )
+        if is_crowded:
+            # Some key has more copies than one task should produce, so its chunks are dealt out.
+            partitions = shuffle_partitions(rows.sparkSession)
+            dealt = chunks.where(crowded).repartition(partitions, "_chunk")
+            chunks = chunks.where(f"NOT {crowded}").unionByName(dealt)
+        positions = f"explode(sequence(_chunk, least(_chunk + {ROWS_PER_RANGE - 1}, {last})))"
+        copies = chunks.withColumn("position", F.expr(positions)).drop("_chunk")
+        return copies.orderBy(*self.by, "position") if in_order and is_crowded else copies
+
     def where(self, condition: str) -> DataFrame:
         """Return the running totals that meet ``condition``, sorting only the ranges that do.
 
@@ -91,10 +112,17 @@ class OrderedRows:
     def _size(self) -> str:
         return next(iter(self.counts))
 
+    @property
+    def _limit(self) -> str:
+        return f"greatest({ROWS_PER_RANGE}, {self._size}_total / {RANGES_PER_GROUP})"
+
     @property
     def _offsets(self) -> list[str]:
         return [f"{name}_{part}" for name in self.counts for part in ("before", "total")]
 
+    def _cut_evenly(self) -> tuple[DataFrame, DataFrame]:
+        return self._cut(f"if({self._size} > {self._limit}, 4 * {self._size} / {self._limit}, 0)")
+
     def _cut(self, parts: str, keep: str = "true") -> tuple[DataFrame, DataFrame]:
         """Return the final ranges that meet ``keep``, and their rows with the range's offsets.
 
@@ -147,12 +175,14 @@ class OrderedRows:
             "*", f"CASE WHEN {parts} = 0 THEN NULL {' '.join(divisions)} END AS _division"
         )
 
-    def _sort_ranges(self, rows: DataFrame) -> DataFrame:
+    def _sort_ranges(self, rows: DataFrame, in_order: bool = False) -> DataFrame:
         if not self.distinct:
             sums = [F.expr(f"sum({name}) AS {name}") for name in self.counts]
             rows = rows.groupBy(*self.by, *self.order, *self._offsets).agg(*sums)
         order = [f"{self.order[0]} DESC", *self.order[1:]]
-        return cumulate(rows, [f"{self._size}_before", *self.by], order, list(self.counts))
+        place = [*self.by, f"{self._size}_before"]
+        placed = rows.repartitionByRange(*place) if in_order else rows
+        return cumulate(placed, place, order, list(self.counts))
 
 
 def cumulate(

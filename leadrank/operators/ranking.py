@@ -12,23 +12,21 @@ from pyspark.sql import functions as F
 
 from leadrank.operators.frames import with_every
 from leadrank.operators.ordering import Mark, OrderedRows
-from leadrank.session import shuffle_partitions
 from leadrank.sources.folders import stage
 
 AT_K_METRICS = ("precision_at_k", "recall_at_k", "f1_at_k")
 LEAD_COUNTS = {"leads": "1", "positives": "response"}
-COPIES_PER_CHUNK = 100_000
 ROWS_READ_PER_CALL = 2
 
 
 def judged(scores: DataFrame) -> DataFrame:
     """Keep the rows that have both a score and a response."""
-    return scores.dropna(subset=["score", "response"])
+    return scores.where(F.col("response").isNotNull()).dropna(subset=["score"])
 
 
 def ranked_list(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Return every row with its ``ranking``, and the hits, precision and recall down to it."""
-    rows = _one_row_per_rank(_best_first(scores, by).running_totals())
+    """Return the rows in order, with ``ranking`` and the hits, precision and recall so far."""
+    rows = _best_first(scores, by).numbered(in_order=True).withColumnRenamed("position", "ranking")
     hits = _hits(F.col("ranking"))
     return rows.select(
         *by,
@@ -57,10 +55,10 @@ def gain_and_lift(
             }
         )
     )
-    keys = _best_first(sided, [*by, "target_class"]).running_totals()
+    rows = _best_first(sided, [*by, "target_class"]).numbered(start=0)
     share = F.col("ranking") / F.col("leads_total")
     gain = F.try_divide(_hits(F.col("ranking")), "positives_total")
-    return _one_row_per_rank(keys, from_zero=True).select(
+    return rows.withColumnRenamed("position", "ranking").select(
         *by,
         "target_class",
         "ranking",
@@ -206,22 +204,3 @@ def _outcomes(
         "hits",
         "try_divide(hits, positives_total) AS reach",
     )
-
-
-def _one_row_per_rank(keys: DataFrame, from_zero: bool = False) -> DataFrame:
-    """Give every copy of a key a row and a ``ranking`` again.
-
-    A key with very many copies is cut into chunks, which are dealt over the cluster first.
-    """
-    before = F.col("leads_before")
-    start = F.when(before > 0, before + 1).otherwise(0 if from_zero else 1)
-    end = before + F.col("leads")
-    is_long = F.col("leads") >= COPIES_PER_CHUNK
-    chunks = (
-        keys.where(is_long)
-        .withColumn("_first", F.explode(F.sequence(start, end, F.lit(COPIES_PER_CHUNK))))
-        .repartition(shuffle_partitions(keys.sparkSession), "_first")
-        .unionByName(keys.where(~is_long).withColumn("_first", start))
-    )
-    last = F.least(F.col("_first") + COPIES_PER_CHUNK - 1, end)
-    return chunks.withColumn("ranking", F.explode(F.sequence("_first", last)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadrank.operators.features import input_faults, is_scorable
 from leadrank.sources.output import JSON_DIALECT
-from leadrank.sources.payloads import explode_records, parse_payloads
+from leadrank.sources.payloads import explode_records, parse_payloads, typed_fields
 from leadrank.sources.schemas import LEAD
 
 NEEDED_FOR_A_SCORE = ("age", "vintage", "annual_premium", "vehicle_damage")
@@ -20,6 +20,9 @@ def check_requests(requests: DataFrame) -> DataFrame:
     Copies are merged after counting, so sound payloads are never shuffled.
     """
 
+    def typed(record: Column) -> Column:
+        return F.struct(*typed_fields(record, NEEDED_FOR_A_SCORE))
+
     def count(condition: Callable[[Column], Column]) -> Column:
         return F.size(F.filter("records", condition)).cast("bigint")
 
@@ -28,6 +31,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
 
     return (
         parse_payloads(requests, NEEDED_FOR_A_SCORE)
+        .withColumn("records", F.transform("records", typed))
         .select(
             "request_id",
             "status",

@@ -23,7 +23,7 @@ def rank_scored_leads(
 ) -> DataFrame:
     """Rank each model's customers with running precision and recall, and write ``ranked_leads``."""
     ranked = ranking.ranked_list(_scores(spark, data_dir), PER_MODEL)
-    return Output.at(spark, output_dir).write("ranked_leads", ranked.orderBy(*PER_MODEL, "ranking"))
+    return Output.at(spark, output_dir).write("ranked_leads", ranked)
 
 
 def top_calls(spark: SparkSession, data_dir: str, calls: int = MONTHLY_CALLS) -> DataFrame:

@@ -30,7 +30,7 @@ _END_MARK = "end_of_payload"
 
 
 def parse_payloads(requests: DataFrame, fields: Sequence[str] = tuple(LEAD.names)) -> DataFrame:
-    """Add ``status`` and ``records``, an array of structs of ``fields`` that is empty unless ok.
+    """Add ``status`` and ``records``, an array of variant structs that is empty unless ok.
 
     Of repeated names the last counts. Inside a variant Spark allows that only through a session
     setting, which is switched on here.
@@ -43,11 +43,7 @@ def parse_payloads(requests: DataFrame, fields: Sequence[str] = tuple(LEAD.names
         .when(F.col("parsed").isNotNull() & ~_has_bare_infinity(payload), "ok")
         .otherwise("malformed")
     )
-
-    def typed(record: Column) -> Column:
-        return F.struct(*[_typed(record[name], LEAD[name].dataType).alias(name) for name in fields])
-
-    records = F.when(F.col("status") == "ok", F.transform("parsed", typed)).otherwise(F.array())
+    records = F.when(F.col("status") == "ok", F.col("parsed")).otherwise(F.array())
     return parsed.withColumn("status", status).withColumn("records", records).drop("parsed")
 
 
@@ -60,7 +56,13 @@ def decode_records(requests: DataFrame, keep: Sequence[str] = ("request_id",)) -
 def explode_records(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Give each parsed record a row; a request without records keeps one, with a null position."""
     rows = parsed.select(*keep, F.posexplode_outer("records").alias("index", "record"))
-    return rows.select(*keep, (F.col("index") + 1).alias("position"), "record.*")
+    position = (F.col("index") + 1).alias("position")
+    return rows.select(*keep, position, *typed_fields(F.col("record"), LEAD.names))
+
+
+def typed_fields(record: Column, fields: Sequence[str]) -> list[Column]:
+    """Return the named fields of a parsed record, in the types that they have in a lead."""
+    return [_typed(record[name], LEAD[name].dataType).alias(name) for name in fields]
 
 
 def _parse(payload: Column, fields: Sequence[str]) -> Column:

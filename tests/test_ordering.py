@@ -17,7 +17,6 @@ RANGE_SIZE = 40
 @pytest.fixture
 def tiny_ranges(monkeypatch):
     monkeypatch.setattr(ordering, "ROWS_PER_RANGE", RANGE_SIZE)
-    monkeypatch.setattr(ranking, "COPIES_PER_CHUNK", 64)
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +55,15 @@ def test_ranking_equals_a_plain_sort(spark, lists, tiny_ranges, monkeypatch, bro
     assert_same_rows(ranked.select(*expected.columns), arrow(expected))
 
 
+@pytest.mark.parametrize("copies", [True, False])
+def test_a_ranked_list_comes_in_order(spark, lists, tiny_ranges, copies):
+    rows = lists if copies else lists.drop_duplicates()
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ranked = ranking.ranked_list(session.createDataFrame(arrow(rows)))
+    assert [row.ranking for row in ranked.collect()] == list(range(1, len(rows) + 1))
+
+
 def test_only_copies_of_one_key_may_exceed_the_range_size(spark, lists):
     rows = spark.createDataFrame(arrow(lists))
     ordered = OrderedRows(rows, ["model"], ["score", "id"], {"n": "1"})

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from leadrank.plans import ingest
-from leadrank.sources.payloads import parse_payloads
+from leadrank.sources.payloads import explode_records, parse_payloads
 from leadrank.sources.schemas import LEAD
 from tests.support import frame, tuples
 
@@ -80,14 +80,14 @@ def random_payloads(count):
     ids=["shapes", "values", "random"],
 )
 def test_decoding_agrees_with_python(spark, payloads):
-    parsed = parse_payloads(frame(spark, zip(payloads), "payload string")).collect()
-    assert len(parsed) == len(payloads)
-    wrong = [
-        (row.payload, row.status, row.records)
-        for row in parsed
-        if (row.status, [tuple(record) for record in row.records]) != expected_outcome(row.payload)
-    ]
-    assert not wrong
+    requests = frame(spark, zip(set(payloads)), "payload string")
+    records = explode_records(parse_payloads(requests), keep=["payload", "status"])
+    outcomes = {}
+    for payload, status, position, *fields in records.orderBy("position").collect():
+        _, found = outcomes.setdefault(payload, (status, []))
+        if position:
+            found.append(tuple(fields))
+    assert outcomes == {payload: expected_outcome(payload) for payload in payloads}
 
 
 def test_malformed_requests_are_set_aside_with_their_payload(spark, awkward_data, tmp_path):

@@ -45,7 +45,8 @@ def test_payloads_are_parsed_once_and_without_python(spark, small_data, plan_of)
 def test_rankings_never_gather_a_list_in_one_task(spark, small_data, plan_of, job):
     plan = plan_of(job(spark, small_data))
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop", plan)
-    assert not re.search(r"windowspecdefinition\(model_name", plan)
+    windows = re.findall(r"windowspecdefinition\((.*?) (?:ASC|DESC)", plan)
+    assert all("_before#" in partition_keys for partition_keys in windows)
 
 
 def test_a_large_lookup_spreads_a_frequent_key(spark, monkeypatch):
