@@ -59,10 +59,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="leadrank", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
-        text = inspect.getdoc(job)
+        text = inspect.getdoc(job).replace("``", "")
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
-        command.add_argument("data_dir", help="folder that holds the input tables")
         command.add_argument("--save-in", help="folder to store the result table in")
         for parameter in inspect.signature(job).parameters.values():
             _add_option(command, parameter)
@@ -82,10 +81,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
     shown = "default: %(default)s"
-    if parameter.name in TEXT_OPTIONS:
+    if parameter.name == "data_dir":
+        command.add_argument("data_dir", help="folder that holds the input tables")
+    elif parameter.name in TEXT_OPTIONS:
         command.add_argument(flag, help=TEXT_OPTIONS[parameter.name])
     elif parameter.name == "database":
-        command.add_argument(flag, type=_database, help="JSON file with url, user and password")
+        command.add_argument("database", type=_database, help="JSON file: url, user, password")
     elif isinstance(default, tuple):
         command.add_argument(flag, type=type(default[0]), nargs="+", default=default, help=shown)
     elif isinstance(default, int | float):

@@ -90,7 +90,7 @@ def candidate_edges(training: DataFrame) -> dict[int, list[np.ndarray]]:
     )
     passed = F.expr(f"leads_before * {CANDIDATE_EDGES} div leads_total")
     reached = F.expr(f"(leads_before + leads) * {CANDIDATE_EDGES} div leads_total")
-    is_edge = (reached > passed) & (reached < CANDIDATE_EDGES)
+    is_edge = ((reached > passed) | (F.col("leads_before") == 0)) & (reached < CANDIDATE_EDGES)
     edge = log_step_end(F.col("step"))
     found = (
         cumulate(histogram, keys, ["step"], ["leads"])

@@ -1,5 +1,6 @@
 """MLlib estimators as learners, the random forest among them, and feature importance."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 
 from leadrank.models.base import has_all_inputs, input_names
 from leadrank.operators.frames import cached, literal_table, stack
-from leadrank.session import run_together, shuffle_partitions
+from leadrank.session import run_together
+
+LEADS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -23,16 +26,19 @@ class MLlibLearner:
 
     def fit(self, training: DataFrame) -> "MLlibModel":
         spark = training.sparkSession
+        sizes = dict(training.groupBy("split").count().collect())
+        needed = math.ceil(max(sizes.values(), default=0) / LEADS_PER_TASK)
+        partitions = max(needed, spark.sparkContext.defaultParallelism)
         # MLlib seeds its draws by partition and position, so both are fixed by the id.
         rows = (
-            _with_vector(training.repartition(shuffle_partitions(spark), "id"))
+            _with_vector(training.repartition(partitions, "id"))
             .sortWithinPartitions("split", "id")
             .select("split", "features", F.col("response").cast("double").alias("label"))
         )
         with cached(rows):
             fits = {
                 split: partial(self.estimator.copy().fit, rows.where(F.col("split") == split))
-                for (split,) in rows.select("split").distinct().collect()
+                for split in sizes
             }
             return MLlibModel(run_together(spark, fits))
 

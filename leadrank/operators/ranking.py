@@ -19,7 +19,7 @@ LEAD_COUNTS = {"leads": "1", "positives": "response"}
 ROWS_READ_PER_CALL = 2
 
 
-def judged(scores: DataFrame) -> DataFrame:
+def answered_scores(scores: DataFrame) -> DataFrame:
     """Keep the rows that have both a score and a response."""
     return scores.where(F.col("response").isNotNull()).dropna(subset=["score"])
 
@@ -46,7 +46,7 @@ def gain_and_lift(
     """Return gain and lift at every rank from 0; class 0 is ranked from the lowest score up."""
     target = F.col("target_class")
     sided = (
-        judged(scores)
+        answered_scores(scores)
         .withColumn("target_class", F.explode(F.lit(list(classes))))
         .withColumns(
             {
@@ -166,7 +166,7 @@ def best_customers(scores: DataFrame, limit: int, by: Sequence[str] = ()) -> Dat
 
 
 def _best_first(scores: DataFrame, by: Sequence[str]) -> OrderedRows:
-    return OrderedRows(judged(scores), by, ["score", "id"], LEAD_COUNTS)
+    return OrderedRows(answered_scores(scores), by, ["score", "id"], LEAD_COUNTS)
 
 
 def _hits(rank: Column) -> Column:

@@ -1,6 +1,6 @@
 """Runnable jobs, composed from sources, operators and models.
 
-Every job is a function of ``(spark, data_dir)`` that returns a DataFrame. A job that writes tables
-takes an ``output_dir`` too, and uses a new scratch folder without one. The modules named ``*_sql``
-state the same results in plain DuckDB SQL, and the tests hold the jobs to them.
+A job is a function of a session and its input, usually a ``data_dir``, that returns a DataFrame.
+One that writes tables takes an ``output_dir`` too, and uses a new scratch folder without it. The
+modules named ``*_sql`` state the same results in DuckDB SQL, and the tests hold the jobs to them.
 """

@@ -9,12 +9,7 @@ from pyspark.sql import functions as F
 from leadrank.models.scorer import Scorer
 from leadrank.operators.encoding import score_by_segment, score_by_segment_out_of_fold
 from leadrank.operators.features import is_scorable
-from leadrank.operators.ranking import (
-    best_customers,
-    campaign_answers,
-    gain_and_lift,
-    top_share_metrics,
-)
+from leadrank.operators.ranking import best_customers, campaign_answers, top_share_metrics
 from leadrank.operators.requests import answer_requests
 from leadrank.operators.sampling import assign_folds, in_holdout
 from leadrank.plans import steps
@@ -100,8 +95,7 @@ def campaign_plan(
         scores = stage(steps.publish_final_model(leads, store))
     else:
         scores = stage(steps.score_holdout(leads, Scorer.load(store)))
-    Output.at(spark, output_dir).write("gain_curve", gain_and_lift(scores, classes=[1]))
-    return campaign_answers(scores, CALL_BUDGETS, TARGET_REACH_PERCENT)
+    return steps.plan_campaign(scores, Output.at(spark, output_dir))["campaign_plan"]
 
 
 def segment_call_list(

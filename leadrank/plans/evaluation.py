@@ -1,4 +1,4 @@
-"""Jobs that rank and judge the scores which models gave in a finished campaign."""
+"""Jobs that rank and measure the scores which models gave in a finished campaign."""
 
 from collections.abc import Sequence
 

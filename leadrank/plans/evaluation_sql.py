@@ -3,12 +3,12 @@
 from leadrank.plans.inputs_sql import AT_K_METRICS, SCORED
 
 _RANKED = f"""{SCORED},
-judged AS (SELECT * FROM scored WHERE response IS NOT NULL),
+answered AS (SELECT * FROM scored WHERE response IS NOT NULL),
 ranked AS (
     SELECT *, row_number() OVER best_first AS ranking,
            (sum(response) OVER best_first)::BIGINT AS hits, count(*) OVER model AS leads,
            (sum(response) OVER model)::BIGINT AS positives
-    FROM judged
+    FROM answered
     WINDOW model AS (PARTITION BY model_name),
            best_first AS (PARTITION BY model_name ORDER BY score DESC, id ROWS UNBOUNDED PRECEDING)
 )"""
@@ -36,7 +36,7 @@ WITH {_RANKED},
 in_fold AS (
     SELECT *, row_number() OVER (PARTITION BY model_name, fold ORDER BY score DESC, id)
               <= 3 * count(*) OVER (PARTITION BY model_name, fold) // 10 + 1 AS is_called
-    FROM judged
+    FROM answered
 ),
 per_fold AS (
     SELECT model_name, count(*) FILTER (is_called) AS calls, sum(response) AS positives,
@@ -49,8 +49,8 @@ FROM per_fold GROUP BY model_name"""
 GAIN_AND_LIFT = f"""
 WITH {_RANKED},
 sided AS (
-    SELECT *, 1 AS target_class, -score AS place, response AS member FROM judged
-    UNION ALL SELECT *, 0, score, 1 - response FROM judged
+    SELECT *, 1 AS target_class, -score AS place, response AS member FROM answered
+    UNION ALL SELECT *, 0, score, 1 - response FROM answered
 ),
 curves AS (
     SELECT model_name, target_class, row_number() OVER so_far AS ranking,
@@ -115,4 +115,4 @@ SELECT model_name,
        count(*) FILTER (score <= 0.5 AND response = 0) AS true_negatives,
        count(*) FILTER (score <= 0.5 AND response = 1) AS false_negatives,
        (true_positives + true_negatives) / count(*) AS accuracy
-FROM judged GROUP BY model_name"""
+FROM answered GROUP BY model_name"""

@@ -3,8 +3,6 @@
 from leadrank.plans.inputs_sql import LEADS, NEW_CUSTOMERS
 from leadrank.sources.schemas import LEAD
 
-JOINED_LEADS = f"WITH {LEADS} SELECT * FROM leads"
-
 LEAD_SNAPSHOT = f"""
 WITH {LEADS}
 SELECT * REPLACE (nullif(gender, '') AS gender, nullif(vehicle_age, '') AS vehicle_age,

@@ -19,15 +19,19 @@ DEFAULT_SETTINGS = {
     # Recording a Python call site per expression costs more than planning a short pass does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 6
 
 
 def build_session(
     name: str = "leadrank", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with the library's defaults; sizing is left to ``spark-submit``."""
+    """Return a session with the library's defaults; a cluster is sized by ``spark-submit``."""
     builder = SparkSession.builder.appName(name)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and not spark.conf.get(PARTITIONS_SETTING, None):
+        spark.conf.set(PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -36,7 +40,7 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(PARTITIONS_SETTING))
 
 
 def run_together(

@@ -32,24 +32,32 @@ class KeyedTable:
         """Store rows that replace those of the same key; the cost follows the number of changes."""
         earlier = self._live_folders(before=batch_id)
         if len(earlier) < CHANGES_PER_SNAPSHOT:
-            self.output.write(f"{self.name}/{batch_id:010d}-changes", changes)
+            self._write(changes, batch_id, "changes")
         else:
             self.replace(self._merge([*map(self._read_folder, earlier), changes]), batch_id)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` as the whole table."""
-        self.output.write(f"{self.name}/{batch_id:010d}-snapshot", rows)
+        self._write(rows, batch_id, "snapshot")
 
     def read(self, before: float = float("inf")) -> DataFrame:
         """Return the current rows, or the rows as they stood before a batch."""
         return self._merge([self._read_folder(folder) for folder in self._live_folders(before)])
 
+    def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
+        if max(self._folders(), default=0) > batch_id:
+            raise ValueError(f"{self.output.path(self.name)} is ahead of its query's checkpoint")
+        self.output.write(f"{self.name}/{batch_id:010d}-{kind}", rows)
+
+    def _folders(self) -> dict[int, str]:
+        names = finished_tables(self.output.spark, self.output.path(self.name))
+        return {int(name.partition("-")[0]): name for name in names}
+
     def _live_folders(self, before: float) -> list[str]:
         live = []
-        for folder in finished_tables(self.output.spark, self.output.path(self.name)):
-            batch_id, kind = folder.split("-")
-            if int(batch_id) < before:
-                live = [folder] if kind == "snapshot" else [*live, folder]
+        for batch_id, folder in self._folders().items():
+            if batch_id < before:
+                live = [folder] if folder.endswith("snapshot") else [*live, folder]
         return live
 
     def _read_folder(self, folder: str) -> DataFrame:

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from leadrank.plans.inputs_sql import LEADS
 from leadrank.sources.schemas import TABLES
 
+JOINED_LEADS = f"WITH {LEADS} SELECT * FROM leads"
+
 
 def arrow_table(rows, schema):
     return pa.Table.from_pylist(

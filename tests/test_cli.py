@@ -4,10 +4,9 @@ import pytest
 
 from leadrank import cli
 from leadrank.plans.ingest import SOURCE_TABLES
-from leadrank.plans.ingest_sql import JOINED_LEADS
 from leadrank.sources.database import private_database
 from leadrank.sources.tables import read_leads, read_table
-from tests.support import assert_same_rows, run_sql
+from tests.support import JOINED_LEADS, assert_same_rows, run_sql
 
 
 @pytest.fixture(autouse=True)
@@ -33,6 +32,5 @@ def test_connection_details_come_from_a_file(spark, awkward_data, tmp_path):
         # The user and password are made up for the test; this database checks neither.
         details = tmp_path / "database.json"
         details.write_text(json.dumps({"url": database.url, "user": "APP", "password": "hush"}))
-        options = ["--database", str(details), "--output-dir", str(tmp_path)]
-        cli.main(["extract_leads_from_database", "unused", *options])
+        cli.main(["extract_leads_from_database", str(details), "--output-dir", str(tmp_path)])
     assert_same_rows(read_leads(spark, str(tmp_path)), run_sql(awkward_data, JOINED_LEADS))

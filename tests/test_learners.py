@@ -91,9 +91,10 @@ def test_adaboost_equals_row_by_row_reweighting(spark):
     assert scores(model, rows) == pytest.approx(logistic(log_odds), abs=1e-6)
 
 
-def test_a_grid_stays_bounded_and_separates_a_flag(spark):
+@pytest.mark.parametrize("share", [0.001, 0.999])
+def test_a_grid_stays_bounded_and_separates_a_lopsided_flag(spark, share):
     random = np.random.default_rng(0)
-    inputs = np.column_stack([random.random(5000) < 0.01, random.lognormal(0, 9, (5000, 8))])
+    inputs = np.column_stack([random.random(5000) < share, random.lognormal(0, 9, (5000, 8))])
     candidates = candidate_edges(prepared(spark, inputs, np.zeros(5000)))[0]
     first, second = (Grid.pick(candidates, MAX_CELLS, turn) for turn in (0, 1))
     assert np.prod(first.shape) <= MAX_CELLS

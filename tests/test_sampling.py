@@ -7,8 +7,15 @@ import pandas as pd
 import pytest
 
 from leadrank.operators.sampling import assign_folds, exact_split
-from leadrank.plans import exploration, ingest_sql, preparation, preparation_sql, profiling
-from tests.support import assert_same_rows, run_sql, stored_table, tuples, write_tables
+from leadrank.plans import exploration, preparation, preparation_sql, profiling
+from tests.support import (
+    JOINED_LEADS,
+    assert_same_rows,
+    run_sql,
+    stored_table,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +51,7 @@ def test_a_sample_holds_different_unchanged_leads(spark, awkward_data, size, exp
     drawn = profiling.sample_leads(spark, awkward_data, size)
     numbers, ids = zip(*tuples(drawn.select("draw_no", "id")))
     assert sorted(numbers) == list(range(1, expected + 1))
-    same = run_sql(awkward_data, f"{ingest_sql.JOINED_LEADS} WHERE id IN {ids}")
+    same = run_sql(awkward_data, f"{JOINED_LEADS} WHERE id IN {ids}")
     assert_same_rows(drawn.drop("draw_no"), same)
 
 
@@ -72,7 +79,7 @@ def test_repeats_are_balanced_and_independent(spark, medium_data):
 
 
 def test_bootstrap_intervals_match_a_much_larger_resampling(spark, small_data):
-    leads = run_sql(small_data, ingest_sql.JOINED_LEADS).to_pandas()
+    leads = run_sql(small_data, JOINED_LEADS).to_pandas()
     bands = exploration.age_band_bootstrap(spark, small_data).collect()
     random = np.random.default_rng(0)
     assert len(bands) == 24

@@ -76,3 +76,5 @@ def test_keyed_table_merges_compacts_and_ignores_unfinished_batches(spark, tmp_p
     assert len(list(tmp_path.glob("t/*-snapshot"))) == 2
     (tmp_path / "t/0000000009-snapshot").mkdir()
     assert dict(tuples(table.read())) == expected
+    with pytest.raises(ValueError, match="ahead of"):
+        table.upsert(frame(spark, [], columns), 0)
