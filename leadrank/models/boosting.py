@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from leadrank.models.cells import Grid, Tally, candidate_edges, cell_totals, read_totals
 from leadrank.models.trees import TREE_FIELDS, Tree, TreeModel, from_table, summed, to_table
 
-MAX_CELLS = 8**6
+MAX_CELLS = 65_536
 SMALLEST_SHARE = 1e-7
 LARGEST_LOG_ODDS = 60
 

@@ -5,6 +5,7 @@ all it needs. One pass over the data thus serves several whole trees, where MLli
 every level of every tree. The next pass uses other edges, so an ensemble sees many thresholds.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -34,9 +35,13 @@ class Grid:
 
     @classmethod
     def pick(cls, candidates: Sequence[np.ndarray], max_cells: int, turn: int) -> "Grid":
-        """Take evenly spaced candidates of each input, shifted differently at every turn."""
-        count = int(max_cells ** (1 / len(candidates)) + 1e-9) - 1
-        if count < 1:
+        """Take as many evenly spaced candidates as fit, shifted differently at every turn."""
+
+        def fits(count: int) -> bool:
+            return math.prod(min(len(edges), count) + 1 for edges in candidates) <= max_cells
+
+        count = max(filter(fits, range(CANDIDATE_EDGES + 1)))
+        if not count:
             raise ValueError(f"{len(candidates)} inputs do not fit in {max_cells} cells")
 
         def spaced(index: int, edges: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from leadrank.models.base import input_matrix, list_array, positions_by_value
 from leadrank.models.cells import Grid, Tally, candidate_edges, cell_totals, read_totals
 
-MAX_CELLS = 5**6
+MAX_CELLS = 8_192
 TREES_PER_GRID = 100
 
 

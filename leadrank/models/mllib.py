@@ -90,18 +90,13 @@ def rank_features(
 ) -> DataFrame:
     """Rank the inputs of split 0 by their share of the impurity that randomised trees remove.
 
-    Every tree sees all leads and a random few inputs per split. A missing input counts as its mean.
+    Every tree sees all leads, and a random few of the inputs at each split.
     """
     names = input_names(training)
-    means = training.select("inputs.*").agg(*[F.avg(name) for name in names]).first()
-    filled = [
-        F.coalesce(F.col("inputs")[name], F.lit(mean)).alias(name)
-        for name, mean in zip(names, means)
-    ]
     forest = RandomForestRegressor(
         numTrees=trees, maxDepth=depth, bootstrap=False, featureSubsetStrategy="sqrt", seed=seed
     )
-    fitted = MLlibLearner(forest).fit(training.withColumn("inputs", F.struct(*filled))).fitted
+    fitted = MLlibLearner(forest).fit(training).fitted
     shares = fitted[0].featureImportances.toArray().tolist() if fitted else [0.0] * len(names)
     ranked = sorted(zip(names, shares), key=lambda item: (-item[1], item[0]))
     return literal_table(

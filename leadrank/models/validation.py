@@ -1,13 +1,13 @@
 """Dividing leads into training and validation rows, and scoring the latter from the former."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadrank.models.base import Learner, Model
+from leadrank.models.base import Learner, Model, input_names
 from leadrank.operators.feature_state import FeatureState, with_split
 from leadrank.operators.features import MODEL_INPUTS
 from leadrank.operators.frames import cached, stack
@@ -50,6 +50,23 @@ class Splits:
         sides = [rows.withColumn("split", split) for rows in (training, validation)]
         return cls._prepare(folds * repeats, *sides, MODEL_INPUTS)
 
+    def with_gaps_filled(self) -> "Splits":
+        """Replace each missing input by its training mean, so that every lead can take part."""
+        names = input_names(self.training)
+        means = self.training.select("inputs.*").agg(*map(F.avg, names)).collect()[0]
+        return self._with_inputs(
+            F.coalesce(F.col("inputs")[name], F.lit(mean or 0.0)).alias(name)
+            for name, mean in zip(names, means)
+        )
+
+    def with_only(self, features: Sequence[str]) -> "Splits":
+        return self._with_inputs(F.col("inputs")[name].alias(name) for name in features)
+
+    def _with_inputs(self, fields: Iterable[Column]) -> "Splits":
+        inputs = F.struct(*fields)
+        sides = [rows.withColumn("inputs", inputs) for rows in (self.training, self.validation)]
+        return Splits(self.count, *sides)
+
     def fit(self, learner: Learner) -> Model:
         with cached(self.training):
             return learner.fit(self.training)
@@ -89,6 +106,17 @@ def validation_scores(splits: Splits, learners: Mapping[str, Learner]) -> DataFr
         return stack(run_together(splits.training.sparkSession, fits).values())
 
 
+def feature_set_scores(
+    splits: Splits, learner: Learner, feature_sets: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Fit one learner on each named set of inputs; ``model_name`` is the name of the set."""
+    fits = {
+        name: partial(validation_scores, splits.with_only(features), {name: learner})
+        for name, features in feature_sets.items()
+    }
+    return stack(run_together(splits.training.sparkSession, fits).values())
+
+
 def cross_validate(
     leads: DataFrame,
     learners: Mapping[str, Learner],

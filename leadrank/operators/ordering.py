@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from leadrank.functions.values import log_step
 from leadrank.operators.joins import Lookup
 from leadrank.session import shuffle_partitions
+from leadrank.sources.folders import stage
 
 ROWS_PER_RANGE = 100_000
 # Ranges grow beyond ROWS_PER_RANGE rather than become much more numerous than this per group.
@@ -73,7 +74,7 @@ class OrderedRows:
         )
         if is_crowded:
             # Some key has more copies than one task should produce, so its chunks are dealt out.
-            partitions = shuffle_partitions(rows.sparkSession)
+            chunks, partitions = stage(chunks), shuffle_partitions(rows.sparkSession)
             dealt = chunks.where(crowded).repartition(partitions, "_chunk")
             chunks = chunks.where(f"NOT {crowded}").unionByName(dealt)
         positions = f"explode(sequence(_chunk, least(_chunk + {ROWS_PER_RANGE - 1}, {last})))"

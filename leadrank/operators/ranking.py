@@ -136,6 +136,26 @@ def campaign_answers(
     return with_every(answers, "question", [*calls, *reach]).fillna(0, counts)
 
 
+def campaign_forecast(scores: DataFrame, budgets: Sequence[int], reach_percent: int) -> DataFrame:
+    """Answer the same questions before anyone is asked, taking each score as a chance of interest.
+
+    Needs one row per id. Chances are added up in whole millionths, which keeps the sums exact.
+    """
+    goal = Mark(f"reach_{reach_percent}", "chance", f"ceil(chance_total * {reach_percent / 100})")
+    marks = [Mark(f"calls_{size}", "rows", f"least({size}, rows_total)") for size in budgets]
+    counts = {"rows": "1", "chance": "bigint(round(score * 1e6))"}
+    scored = scores.dropna(subset=["score"])
+    ordered = OrderedRows(scored, [], ["score", "id"], counts, distinct=True)
+    return ordered.at([*marks, goal]).selectExpr(
+        "label AS question",
+        "rows_total AS customers",
+        "chance_total / 1e6 AS expected_positives",
+        "if(position > 0, rows_before + 1, 0) AS calls",
+        "if(position > 0, chance_before + chance, 0) / 1e6 AS expected_hits",
+        "try_divide(expected_hits, expected_positives) AS expected_reach",
+    )
+
+
 def best_customers(scores: DataFrame, limit: int, by: Sequence[str] = ()) -> DataFrame:
     """Return the ``limit`` best ids, each once at its highest score, with their ``call_order``.
 

@@ -3,13 +3,20 @@
 Jobs with a ``model_dir`` load the model saved there. Without one they train and save it first.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadrank.models.scorer import Scorer
 from leadrank.operators.encoding import score_by_segment, score_by_segment_out_of_fold
 from leadrank.operators.features import is_scorable
-from leadrank.operators.ranking import best_customers, campaign_answers, top_share_metrics
+from leadrank.operators.ranking import (
+    best_customers,
+    campaign_answers,
+    campaign_forecast,
+    top_share_metrics,
+)
 from leadrank.operators.requests import answer_requests
 from leadrank.operators.sampling import assign_folds, in_holdout
 from leadrank.plans import steps
@@ -78,9 +85,24 @@ def campaign_call_list(
     calls: int = MONTHLY_CALLS,
 ) -> DataFrame:
     """Write the ``call_list`` of the prospects that the final model scores best."""
-    prospects = read_table(spark, data_dir, "prospects").where(is_scorable())
-    scored = saved_scorer(spark, data_dir, model_dir).score(prospects).select("id", "score")
-    return _write_call_list(stage(scored), calls, Output.at(spark, output_dir))
+    scores = stage(_prospect_scores(spark, data_dir, model_dir))
+    return _write_call_list(scores, calls, Output.at(spark, output_dir))
+
+
+def forecast_campaign(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    budgets: Sequence[int] = CALL_BUDGETS,
+    percent: int = TARGET_REACH_PERCENT,
+) -> DataFrame:
+    """Forecast, for the prospects themselves, what call budgets reach and what 80% reach costs.
+
+    ``campaign_plan`` measures this on the holdout, whose size is not that of the list to be called.
+    """
+    scores = _prospect_scores(spark, data_dir, model_dir)
+    customers = stage(scores.groupBy("id").agg(F.max("score").alias("score")))
+    return campaign_forecast(customers, budgets, percent)
 
 
 def campaign_plan(
@@ -121,6 +143,11 @@ def segment_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_share_metrics(_tie_unscored(scores), [30], ["fold"]).drop("k_percent")
 
 
+def _prospect_scores(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
+    prospects = read_table(spark, data_dir, "prospects").where(is_scorable())
+    return saved_scorer(spark, data_dir, model_dir).score(prospects).select("id", "score")
+
+
 def _segmented_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     return answered_leads(spark, data_dir).select("id", "response", *SEGMENT)
 

@@ -12,6 +12,7 @@ from leadrank.models.logistic import Logistic, fit_logistic
 from leadrank.models.mllib import MLlibLearner, RandomForest, rank_features
 from leadrank.models.neighbours import NearestNeighbours
 from leadrank.models.regions import nearest
+from leadrank.models.validation import Splits
 from tests.support import auc, prepared, tuples
 
 
@@ -139,7 +140,8 @@ def test_importance_favours_the_signal_and_ignores_a_constant_with_gaps(spark):
     inputs, responses = sample(3000)
     gappy = F.col("inputs").withField("x3", F.when(F.col("response") == 1, 5.0))
     rows = prepared(spark, inputs, responses).withColumn("inputs", gappy)
-    names, shares, positions = zip(*tuples(rank_features(rows)))
+    filled = Splits(1, rows, rows).with_gaps_filled().training
+    names, shares, positions = zip(*tuples(rank_features(filled)))
     assert (names, positions) == (("x0", "x1", "x2", "x3"), (1, 2, 3, 4))
     assert sum(shares) == pytest.approx(1) and shares[-1] == 0
 

@@ -133,6 +133,15 @@ def test_final_model_folds_and_their_summary(spark, medium_data, sides, tmp_path
     assert summary.recall_at_k > 0.6
 
 
+def test_only_a_telling_input_improves_the_ranking(spark, medium_data):
+    candidates = ("previously_insured", "driving_license")
+    report = selection.compare_added_inputs(spark, medium_data, candidates).toPandas()
+    areas = report.set_index("added_input").auc
+    assert report.positives.nunique() == report.negatives.nunique() == 1
+    assert areas["previously_insured"] > areas["none"] + 0.01
+    assert areas["driving_license"] == pytest.approx(areas["none"], abs=0.01)
+
+
 def test_boosted_search_tells_its_settings_apart(spark, medium_data, sides):
     report = selection.tune_boosted_trees(
         spark, medium_data, (10, 40), (0.03, 0.1), (2, 9), (1, 7)

@@ -81,6 +81,21 @@ def test_call_list_holds_the_best_customers_in_order(spark, small_data, scorer,
     assert tuples(listed) == list(zip(range(1, 51), best.index, best))
 
 
+@pytest.mark.parametrize("data", ["small_data", "awkward_data"])
+def test_forecast_adds_up_each_customers_best_score(spark, request, data, scorer, model_dir):
+    data_dir = request.getfixturevalue(data)
+    scores = scorer.score(read_table(spark, data_dir, "prospects")).toPandas()
+    hits = scores.groupby("id").score.max().dropna().sort_values()[::-1].cumsum().to_numpy()
+    forecast = campaign.forecast_campaign(spark, data_dir, model_dir, budgets=[2, 9999]).collect()
+    assert {row.question: row.calls for row in forecast} == {
+        "calls_2": 2,
+        "calls_9999": len(hits),
+        "reach_80": (hits < 0.8 * hits[-1]).sum() + 1,
+    }
+    for row in forecast:
+        assert row.expected_hits == pytest.approx(hits[row.calls - 1], abs=1e-6 * row.calls)
+
+
 def test_campaign_answers_lie_on_the_written_gain_curve(spark, small_data, model_dir, tmp_path):
     answers = campaign.campaign_plan(spark, small_data, str(tmp_path), model_dir).collect()
     gain = spark.read.parquet(f"{tmp_path}/gain_curve").toPandas().set_index("ranking").gain
