@@ -4,7 +4,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -34,14 +34,15 @@ def without_nan(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: nan_to_null(F.col(name)) for name in columns})
 
 
-def near_zero(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Shift each column by one of its own values, looked up in the first rows.
+def near_zero(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """Return each column shifted by one of its own values, looked up in the first rows.
 
     Spreads and correlations do not change, but keep their precision for values such as ids, which
     are huge compared with their differences.
     """
-    origins = rows.limit(1000).agg(*[F.min(name).alias(name) for name in columns]).collect()[0]
-    return rows.withColumns({name: F.col(name) - float(origins[name] or 0) for name in columns})
+    first_rows = rows.select(*columns).take(100)
+    origins = {name: next((row[name] for row in first_rows if row[name]), 0) for name in columns}
+    return {name: F.col(name) - float(origin) for name, origin in origins.items()}
 
 
 def long_values(
@@ -90,7 +91,7 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -
 
 
 def pinned(table: DataFrame) -> DataFrame:
-    """Compute a table whose size is fixed by the caller's parameters, and hold it as a literal."""
+    """Compute a table that is known to be tiny, and hold it in memory as a literal."""
     return table.sparkSession.createDataFrame(table.toArrow(), table.schema)
 
 

@@ -24,6 +24,7 @@ ROWS_PER_RANGE = 100_000
 # Ranges grow beyond ROWS_PER_RANGE rather than become much more numerous than this per group.
 RANGES_PER_GROUP = 32_768
 MIN_PARTS = 16
+FEW_PARTS = 64
 MAX_PARTS = 4_096
 
 
@@ -46,6 +47,7 @@ class OrderedRows:
     The first of these runs from high to low, and the others break its ties in ascending order.
     ``counts`` maps names to the integer SQL expressions to add up; the first must be positive.
     ``distinct`` promises that no two rows of a group have the same sort key, which saves a shuffle.
+    ``rows`` are read at least twice, so they must be deterministic, and are best stored.
     """
 
     rows: DataFrame
@@ -140,10 +142,15 @@ class OrderedRows:
         inherited = []
         while True:
             ranges = Lookup.of(self._histogram(rows, keys, inherited, parts).where(keep))
+            summary = ranges.table.selectExpr("collect_set(_part)", "count(_division)")
+            [(kept_parts, divisions)] = summary.collect()
+            if len(kept_parts) <= FEW_PARTS:
+                # Most rows match no range then, and a filter finds that out faster than the join.
+                rows = rows.where(F.col("_part").isin(kept_parts))
             placed = ranges.narrow(lambda table: table.drop(*self.counts)).attach(
                 rows.select(*own, "_parent", "_part"), ["_parent", "_part", *self.by], "inner"
             )
-            if ranges.table.where("_division IS NOT NULL").isEmpty():
+            if not divisions:
                 return ranges.table, placed.select(*own, *self._offsets)
             key = " ".join(f"WHEN {axis} THEN {key}" for axis, key in enumerate(keys))
             share = f"(CASE _division.axis {key} END - _division.low) / _division.width"
