@@ -19,7 +19,9 @@ from leadrank.models.base import input_matrix, input_names, positions_by_value
 from leadrank.operators.ordering import cumulate
 
 CANDIDATE_EDGES = 255
-LEADS_PER_CHUNK = 131_072
+# A task adds up this many leads of each split at a time, so that many of them share a cell.
+LEADS_PER_SPLIT = 1 << 17
+MAX_LEADS_PER_CHUNK = 1 << 20
 # Weights are multiples of this, which makes their sums exact in any order and fits repeatable.
 WEIGHT_UNIT = 2.0**-24
 GOLDEN_RATIO = (1 + 5**0.5) / 2
@@ -112,9 +114,11 @@ def cell_totals(training: DataFrame, tallies: Sequence[Tally]) -> GroupedData:
 
     A group has at most its grid's number of cells, whatever the number of leads.
     """
+    splits = len({tally.split for tally in tallies})
+    chunk_size = min(splits * LEADS_PER_SPLIT, MAX_LEADS_PER_CHUNK)
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches):
+        for chunk in _chunks(batches, chunk_size):
             all_inputs = input_matrix(chunk["inputs"])
             all_responses = chunk["response"].to_numpy().astype(float)
             for split, rows in positions_by_value(chunk["split"].to_numpy()).items():
@@ -142,12 +146,12 @@ def read_totals(table: pa.Table) -> tuple[int, np.ndarray, dict[str, np.ndarray]
     return table["tally"][0].as_py(), table["cell"].to_numpy(), totals
 
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _chunks(batches: Iterable[pa.RecordBatch], chunk_size: int) -> Iterator[pa.Table]:
     held, size = [], 0
     for batch in batches:
         held.append(batch)
         size += batch.num_rows
-        if size >= LEADS_PER_CHUNK:
+        if size >= chunk_size:
             yield pa.Table.from_batches(held)
             held, size = [], 0
     if size:

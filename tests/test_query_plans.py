@@ -49,11 +49,11 @@ def test_rankings_never_gather_a_list_in_one_task(spark, small_data, plan_of, jo
     assert all("_before#" in partition_keys for partition_keys in windows)
 
 
-def test_a_large_lookup_spreads_a_frequent_key(spark, monkeypatch):
+def test_a_large_lookup_spreads_a_frequent_key(spark, monkeypatch, plan_of):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     lookup = Lookup.of(spark.range(3).selectExpr("nullif(id, 0) AS key", "id + 10 AS found"))
     rows = spark.range(3000).selectExpr("id", "nullif(if(id < 2000, 0, id % 4), 0) AS key")
     joined = lookup.attach(rows.hint("merge"), ["key"])
-    assert "_salt" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan_of(joined)
     counts = dict(tuples(joined.groupBy("found").count()))
     assert counts == {10: 2250, 11: 250, 12: 250, None: 250}
