@@ -1,28 +1,31 @@
 """Folders on the cluster's shared file system: scratch space, sizes and finished writes."""
 
-import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from leadrank.session import is_local
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+Stager = Callable[[DataFrame], DataFrame]
+
 
 def scratch_root(spark: SparkSession) -> str:
     """Return the shared folder for intermediate tables.
 
-    A cluster must name it. Only a local session falls back to a temporary folder.
+    A cluster must name it. Only a local session falls back to its own folder, which ends with it.
     """
-    context = spark.sparkContext
-    root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
+    root = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not is_local(spark):
         raise ValueError(f"set {SCRATCH_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="leadrank-"))
-    return context.getCheckpointDir()
+    return Path(SparkFiles.getRootDirectory()).as_uri()
 
 
 def new_folder(spark: SparkSession) -> str:
@@ -35,10 +38,18 @@ def stage(rows: DataFrame) -> DataFrame:
 
     Later passes read only the columns they need, and losing an executor loses none of it.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, new_folder(rows.sparkSession))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Stager]:
+    """Yield a function like ``stage``, whose tables are removed when the ``with`` block ends."""
+    own_folder = new_folder(spark)
+    try:
+        yield lambda rows: _stored(rows, f"{own_folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system, path = _locate(spark, own_folder)
+        file_system.delete(path, True)
 
 
 def folder_bytes(spark: SparkSession, folder: str) -> int:
@@ -54,6 +65,11 @@ def finished_tables(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
