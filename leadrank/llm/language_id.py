@@ -139,6 +139,10 @@ class LanguageModel:
         model._train(words, labels, np.random.default_rng(seed))
         return model
 
+    @property
+    def is_trained(self) -> bool:
+        return self.languages != (UNDETERMINED,)
+
     def identify(self, text: Column | str = "text") -> Column:
         """Return a struct of each whole text's ``lang`` and its expected share, ``score``.
 

@@ -4,14 +4,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadrank.llm.exact_dedup import mark_copies
+from leadrank.llm.jaccard_join import similar_documents
 from leadrank.llm.language_id import LanguageModel
+from leadrank.llm.line_dedup import remove_repeated_lines
 from leadrank.llm.packing import pack_documents
+from leadrank.llm.piece_model import PieceModel
+from leadrank.llm.pii import PiiModel
+from leadrank.llm.pii_patterns import PATTERNS
+from leadrank.llm.sentence_pieces import encode_pieces
 from leadrank.llm.tables import read_corpus_table
 from leadrank.llm.tokens import tokenizer_file
 from leadrank.llm.top_k_search import quantise, top_inner_products
 from leadrank.llm.toxicity import ToxicityModel
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 TOXIC_FROM = 0.7
 
 
@@ -56,5 +63,44 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's spans of personal data, and count and digest those of the patterns."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    found = docs.select("doc_id", PiiModel.fit(docs).find().alias("found"))
+    proven = F.filter("found", lambda span: span["by_pattern"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(proven, lambda span: span["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in PATTERNS],
+        F.sha2(_listed(proven), 256).alias("base_sha256"),
+        _listed(F.col("found")).alias("spans"),
+    )
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return every document without the lines that an earlier line equals or nearly equals."""
+    cleaned = remove_repeated_lines(read_corpus_table(spark, data_dir, "documents"))
+    return cleaned.select("document.doc_id", "document.text", "removed_lines")
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with a SentencePiece model, and tell if decoding gives it back."""
+    model = PieceModel.load(tokenizer_file(PIECE_MODEL))
+    return encode_pieces(read_corpus_table(spark, data_dir, "documents"), model)
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of four-word shingles overlap by 85% or more."""
+    return similar_documents(read_corpus_table(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def _listed(spans: Column) -> Column:
+    each = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+    return F.array_join(each, ",")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -37,30 +37,31 @@ class HotKeys:
     salts: DataFrame | None = None
 
     @classmethod
-    def find(cls, rows: DataFrame, *keys: Column | str, rows_per_salt: int = 0) -> "HotKeys":
+    def find(cls, rows: DataFrame, key: str) -> "HotKeys":
         """Count the keys of ``rows``, which should be stored or cheap to compute again."""
-        return cls.among(rows.groupBy(F.xxhash64(*keys).alias("_key")).count(), rows_per_salt)
+        return cls.among(rows.groupBy(key).count(), key, F.col("count"))
 
     @classmethod
-    def among(cls, counts: DataFrame, rows_per_salt: int = 0) -> "HotKeys":
-        """Pick from a table of two columns: the ``xxhash64`` of a key, and its number of rows."""
-        needed = F.ceil(F.col("rows") / (rows_per_salt or ROWS_PER_SALT)).alias("_salts")
-        salts = counts.toDF("_key", "rows").select("_key", needed).where("_salts > 1")
+    def among(cls, counts: DataFrame, key: str, rows: Column) -> "HotKeys":
+        """Pick from a table that already tells how many ``rows`` each key has."""
+        needed = F.ceil(rows / ROWS_PER_SALT).alias("_salts")
+        salts = counts.select(F.xxhash64(key).alias("_key"), needed).where("_salts > 1")
         hottest = salts.orderBy(F.desc("_salts"), "_key").limit(MAX_HOT_KEYS).collect()
         return cls(counts.sparkSession.createDataFrame(hottest, salts.schema) if hottest else None)
 
     def join(
         self, rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
     ) -> DataFrame:
-        """Join on ``keys``; a hot key's ``rows`` are dealt out, and its ``table`` rows repeated.
+        """Join on ``keys``, of which the first is the one that was counted.
 
-        The salt also depends on a row's partition, so even identical rows reach many tasks.
+        A hot key's ``rows`` are dealt out, and its ``table`` rows repeated. The salt also depends
+        on a row's partition, so even identical rows reach many tasks.
         """
         if self.salts is None:
             return rows.join(table, list(keys), how)
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:
-            keyed = side.withColumn("_key", F.xxhash64(*keys))
+            keyed = side.withColumn("_key", F.xxhash64(keys[0]))
             marked = keyed.join(F.broadcast(self.salts), "_key", "left")
             return marked.withColumn("_salt", salt).drop("_key", "_salts")
 
