@@ -13,8 +13,8 @@ from leadrank.llm.batches import Words, bytes_of, offsets_of
 
 MAX_REMEMBERED_BYTES = 32 << 20
 WORDS_PER_CALL = 512
-# First bytes of the white-space characters beyond ASCII, in UTF-8.
-SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# The bytes that a white-space or control character can end with, in UTF-8.
+SPACE_ENDINGS = (*range(0x21), *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -25,7 +25,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class TextEncoder:
     """One task's tokenizer. It adds no special tokens, and reads their names as ordinary text.
 
-    A plain byte-level tokenizer always starts afresh at the blank before a word. Texts are cut
+    A plain byte-level tokenizer always starts afresh at the blank after a word. Texts are cut
     there and the ids of the words are remembered, which gives the same ids several times faster.
     Any other tokenizer is given the texts whole.
     """
@@ -41,8 +41,8 @@ class TextEncoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._separable = np.zeros((256, 256), bool)
-        self._separable[np.ix_(list(b" \n"), [*range(0x21, 0x7F), *range(0xC2, 0xF5)])] = True
-        self._separable[:, SPACE_LEADS] = False
+        self._separable[:, list(b" \n")] = True
+        self._separable[SPACE_ENDINGS, :] = False
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
