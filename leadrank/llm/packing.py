@@ -122,7 +122,8 @@ def _cut(docs: DataFrame, definition: str, window: int, end_id: int) -> DataFram
         encoder = TextEncoder(definition)
         for batch in sliced(batches):
             ids, offsets = unnest(encoder.encode(batch["text"]))
-            ids, tokens = np.insert(ids, offsets[1:], end_id), np.diff(offsets).astype(np.int64) + 1
+            ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
+            tokens = np.diff(offsets).astype(np.int64) + 1
             first_pieces = offsets_of(-(-tokens // window))
             owners = owners_of(first_pieces)
             starts = (np.arange(len(owners)) - first_pieces[owners]) * window
@@ -133,7 +134,7 @@ def _cut(docs: DataFrame, definition: str, window: int, end_id: int) -> DataFram
                     "start": starts,
                     "length": lengths,
                     "doc_tokens": tokens[owners],
-                    "ids": strings_of(ids.astype("<u4"), ID_BYTES * offsets_of(lengths), pa.binary()),
+                    "ids": strings_of(ids, ID_BYTES * offsets_of(lengths), pa.binary()),
                 }
             )
 

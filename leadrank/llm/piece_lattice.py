@@ -43,7 +43,7 @@ def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
     longest = model.longest_piece
     pieces = words.sparkSession.createDataFrame(model.pieces).selectExpr(
         "piece",
-        "struct(ids, score, cast(head AS array<float>) head, cast(tail AS array<float>) tail) known",
+        "struct(ids, score, head::array<float> AS head, tail::array<float> AS tail) AS known",
     )
     return (
         words.selectExpr("word_no", "split(word, '') AS letters")
@@ -60,11 +60,15 @@ def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
 
 def _completed(edge: Column, number: Column, model: PieceModel) -> Column:
     """Flatten an edge, and spell an unknown character as the ids of its bytes."""
-    table = F.lit(model.byte_ids.tobytes())
+
+    def id_of(byte: Column) -> Column:
+        value = F.conv(byte, 16, 10).cast("int")
+        return F.substring(F.lit(model.byte_ids.tobytes()), 4 * value + 1, 4)
+
     byte_ids = F.aggregate(
         F.regexp_extract_all(F.hex(edge.unknown), F.lit(".."), 0),
         F.lit(b""),
-        lambda ids, byte: F.concat(ids, F.substring(table, F.conv(byte, 16, 10).cast("int") * 4 + 1, 4)),
+        lambda ids, byte: F.concat(ids, id_of(byte)),
     )
     return F.struct(
         number.alias("number"),

@@ -34,7 +34,7 @@ MAX_CONTEXT_CHARACTERS = 1000
 MAX_TOKENS_PER_CONTEXT_WORD = 3
 
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
-SPAN_FIELDS = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()}
+SPAN_FIELDS = dict(kind=pa.string(), start=pa.int32(), end=pa.int32(), by_pattern=pa.bool_())
 
 
 @dataclass(frozen=True)
@@ -140,12 +140,13 @@ class PiiModel:
         return sum(self.weights.take(feature, axis=0) for feature in slots) - ENTITY_COST
 
     def _gradient(self, examples: Sequence[Example]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Return the slots in use, and expected minus labelled counts of them and of transitions."""
+        """Return the slots in use, and expected minus labelled counts of slots and transitions."""
         tokens = Tokens([line for line, _ in examples])
         firsts, lengths, slots = zip(*tokens.candidates())
         length = np.repeat(lengths, list(map(len, firsts)))
         first, slots = np.concatenate(firsts), np.hstack(slots)
-        line, starts, ends = tokens.lines[first], tokens.starts[first], tokens.ends[first + length - 1]
+        line = tokens.lines[first]
+        starts, ends = tokens.starts[first], tokens.ends[first + length - 1]
         origins = np.full(len(examples), len(tokens.lines))
         np.minimum.at(origins, line, first)
         cells = line, first - origins[line], length - 1

@@ -47,12 +47,14 @@ FORMATS = {
     ),
     "address": (
         "|at |Address: ",
-        "{n} {Word} Street|{n} {Word} Avenue|{n} {Word} {Word} Road|{n} {Word} Road|{n} {Word} Lane",
+        "{n} {Word} Street|{n} {Word} Avenue|{n} {Word} {Word} Road|{n} {Word} Road"
+        "|{n} {Word} Lane",
     ),
 }
 HARMLESS = (
     "{n}|{n}.|{n} {n} {n}|{n}, {n}|{d4}|{d6}|{d8}|{d10}|1{d12}|1{d15}|{d1}.{d1}|{d1}.{d1}.|{n}.{d2}"
-    "|{n}%|${n}.{d2}|{n},{d3},{d3}|+{n}|({n})|[{n}]|{d4}-{d4}|{d3}-{d3}|{d4}-{d2}-{d2}|{d2}/{d2}/{d4}"
+    "|{n}%|${n}.{d2}|{n},{d3},{d3}|+{n}|({n})|[{n}]"
+    "|{d4}-{d4}|{d3}-{d3}|{d4}-{d2}-{d2}|{d2}/{d2}/{d4}"
     "|{d2}.{d2}.{d4}|{d2}:{d2}|{d2}:{d2}:{d2}|{d4}-{d2}-{d2} {d2}:{d2}:{d2}|version {d1}."
     "|v{d1}.{n}.{n}|{d1}.{n}.{n}|{WORD}-{WORD} {d1}.{d1}.|ISBN 978-{d1}-{d3}-{d5}-{d1}|order {d7}"
     "|1{d3} 1{d3} 2{d3} 2{d3}|{n} {Word} {Word}|{n} {Word}|{word}{d1}|{WORD}{d2}|{d1}.{d15}"
@@ -109,5 +111,6 @@ class RandomValues:
             word = "".join(self._rng.choices(string.ascii_lowercase, k=self._rng.randint(2, 12)))
             return {"word": word, "Word": word.title(), "WORD": word.upper()}[field]
         if field in ("n", "byte"):
-            return str(self._rng.randrange(256 if field == "byte" else 10 ** self._rng.randint(1, 4)))
+            limit = 256 if field == "byte" else 10 ** self._rng.randint(1, 4)
+            return str(self._rng.randrange(limit))
         return "".join(self._rng.choices(ALPHABETS[field[0]], k=int(field[1:])))

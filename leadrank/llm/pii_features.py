@@ -44,7 +44,8 @@ class Tokens:
         self.lines, self.starts, self.ends, coded = np.array(rows + gap).T
         traits = np.array([_traits(token) for token in codes], np.uint64)[coded].T.copy()
         self._names, self._shapes, self._classes, digits, is_anchor, is_cue = traits
-        self._spaced = ((self.starts != np.roll(self.ends, 1)) | (self.starts == 0)).astype(np.uint64)
+        is_spaced = (self.starts != np.roll(self.ends, 1)) | (self.starts == 0)
+        self._spaced = is_spaced.astype(np.uint64)
         after_cue = sum(np.roll(is_cue, distance) for distance in range(1, CONTEXT + 1))
         self._anchors_before = offsets_of((is_anchor + after_cue > 0) & (self.lines >= 0))
         self._digits_before = offsets_of(digits.astype(np.int32))

@@ -82,7 +82,8 @@ def _latest_earlier(revisits: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
     def latest_before(order: str, *keys: str) -> Column:
-        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        history = Window.partitionBy(*keys).orderBy(order)
+        earlier = history.rowsBetween(Window.unboundedPreceding, -1)
         return F.max("answer").over(earlier)
 
     periods = instants.groupBy("url", "period").agg(F.max("answer").alias("answer"))
@@ -122,7 +123,11 @@ def _outcome() -> Column:
 def _merged_headers(refreshed: Sequence[str]) -> Column:
     """Put the revisit's permitted headers in place of all stored ones with the same names."""
     permitted = [name.lower() for name in refreshed]
-    fresh = F.filter("headers", lambda header: F.lower(header["name"]).isin(permitted))
-    names = F.transform(fresh, lambda header: F.lower(header["name"]))
-    unchanged = F.filter("stored.headers", lambda old: ~F.array_contains(names, F.lower(old["name"])))
+    fresh = F.filter("headers", lambda header: _name(header).isin(permitted))
+    names = F.transform(fresh, _name)
+    unchanged = F.filter("stored.headers", lambda old: ~F.array_contains(names, _name(old)))
     return F.concat(unchanged, fresh)
+
+
+def _name(header: Column) -> Column:
+    return F.lower(header["name"])

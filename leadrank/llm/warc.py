@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 BLANK_LINE = "\r\n\r\n"
 GZIP_MAGIC = b"\x1f\x8b"
 BATCH_BYTES = 8 << 20
-TRACKING_PARAMETER = r"(?i)^(utm_[^=]*|gclid|fbclid)(=|$)"
+HEADERS_TYPE = "array<struct<name: string, value: string>>"
+# Empty parameters, and those that only track a visitor.
+IGNORED_PARAMETER = r"(?i)^$|^(utm_[^=]*|gclid|fbclid)(=|$)"
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -28,7 +30,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for name, content in zip(batch["path"], batch["content"]):
                 for records in _bundles(_records_in(content.as_py())):
-                    yield pa.record_batch({"path": pa.repeat(name, len(records)), "record": records})
+                    paths = pa.repeat(name, len(records))
+                    yield pa.record_batch({"path": paths, "record": records})
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(split, "path string, record binary")
@@ -62,7 +65,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         _field("WARC-Payload-Digest").alias("payload_digest"),
         (_field("WARC-Truncated").isNotNull() | is_short).alias("truncated"),
         status.alias("status"),
-        F.arrays_zip(names, values).cast("array<struct<name:string,value:string>>").alias("headers"),
+        F.arrays_zip(names, values).cast(HEADERS_TYPE).alias("headers"),
         _after("block", "http").alias("payload"),
     ).withColumn("url", canonical_url(F.col("url")))
 
@@ -77,7 +80,7 @@ def canonical_url(url: Column) -> Column:
     scheme, host, path, query = (F.regexp_extract(url, form, group) for group in range(1, 5))
     default_port = r"^(?:(http://.*):80|(https://.*):443)$"
     origin = F.regexp_replace(F.lower(F.concat(scheme, host)), default_port, "$1$2")
-    kept = F.filter(F.split(query, "&"), lambda part: (part != "") & ~part.rlike(TRACKING_PARAMETER))
+    kept = F.filter(F.split(query, "&"), lambda part: ~part.rlike(IGNORED_PARAMETER))
     return F.concat(
         F.nullif(origin, F.lit("")),
         F.regexp_replace(path, "^$", "/"),
