@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,8 +12,8 @@ from leadrank.sources.folders import folder_bytes, new_folder
 
 MAX_PINNED_BYTES = 1 << 20
 MAX_BROADCAST_BYTES = 32 << 20
-MAX_SALTS = 256
-MAX_SALTED_BYTES = 16 << 30
+MAX_FREQUENT_KEYS = 1024
+MAX_FREQUENT_KEY_BYTES = 32 << 10
 
 
 def assemble_leads(users: DataFrame, *details: DataFrame) -> DataFrame:
@@ -55,22 +55,34 @@ class Lookup:
     def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
         """Add the lookup's other columns to ``rows``; a null key matches a null key.
 
-        A small lookup is broadcast. A large one is repeated per salt, so that the rows of a
-        frequent key reach many tasks; adaptive execution splits those further if need be.
+        A small lookup is broadcast. Of a large one, only the entries of the keys most frequent in
+        ``rows`` are, so their rows are never shuffled. A stream's keys cannot be counted.
         """
-        keys = list(keys)
         if self.stored_bytes <= MAX_BROADCAST_BYTES:
-            left, right = rows, F.broadcast(self.table)
-        else:
-            keys.append("_salt")
-            salts = min(max(MAX_SALTED_BYTES // self.stored_bytes, 1), MAX_SALTS)
-            left = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
-            right = self.table.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
-        aliases = {key: f"_lookup_{key}" for key in keys}
-        # A null-safe comparison doubles the width of the join key, so it is used only if needed.
-        matches = [
-            F.expr(f"`{key}` {'<=>' if left.schema[key].nullable else '='} `{alias}`")
-            for key, alias in aliases.items()
-        ]
-        joined = left.join(right.withColumnsRenamed(aliases), matches, how)
-        return joined.drop("_salt", *aliases.values())
+            return _joined(rows, F.broadcast(self.table), keys, how)
+        if rows.isStreaming:
+            return _joined(rows, self.table, keys, how)
+        typed = [F.col(key).cast(self.table.schema[key].dataType) for key in keys]
+        is_frequent = _is_frequent(rows, typed)
+        entries = F.broadcast(self.table.where(is_frequent))
+        frequent = _joined(rows.where(is_frequent), entries, keys, how)
+        return frequent.union(_joined(rows.where(~is_frequent), self.table, keys, how))
+
+
+def _is_frequent(rows: DataFrame, keys: Sequence[Column]) -> Column:
+    """Test for the commonest keys of ``rows``, whose number and width are both bounded."""
+    width = F.octet_length(F.concat_ws("", *[key.cast("string") for key in keys]))
+    digest = F.when(width <= MAX_FREQUENT_KEY_BYTES, F.xxhash64(*keys))
+    counts = rows.groupBy(digest.alias("digest")).count().dropna().where("count > 1")
+    commonest = counts.orderBy(F.desc("count"), "digest").take(MAX_FREQUENT_KEYS)
+    return digest.isin([row.digest for row in commonest]).eqNullSafe(True)
+
+
+def _joined(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    aliases = {key: f"_lookup_{key}" for key in keys}
+    # A null-safe comparison doubles the width of the join key, so it is used only if needed.
+    matches = [
+        F.expr(f"`{key}` {'<=>' if rows.schema[key].nullable else '='} `{alias}`")
+        for key, alias in aliases.items()
+    ]
+    return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())

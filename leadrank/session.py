@@ -19,6 +19,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per expression costs more than planning a short pass does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Over TCP, every Python task waits some 40 ms for an acknowledgement.
+    "spark.python.unix.domain.socket.enabled": "true",
+    # Of a request's repeated field names the last counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 6

@@ -8,9 +8,10 @@ from pathlib import Path
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-from leadrank.session import is_local
+from leadrank.session import is_local, overridden
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
+_SHORT_LIVED_SETTING = "leadrank.scratch.shortLived"
 
 Stager = Callable[[DataFrame], DataFrame]
 
@@ -30,7 +31,8 @@ def scratch_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession) -> str:
     """Return an unused scratch path; all paths of one application share a parent folder."""
-    return f"{scratch_root(spark)}/leadrank-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    application = f"{scratch_root(spark)}/leadrank-{spark.sparkContext.applicationId}"
+    return f"{spark.conf.get(_SHORT_LIVED_SETTING, application)}/{uuid.uuid4().hex}"
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -44,12 +46,18 @@ def stage(rows: DataFrame) -> DataFrame:
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Stager]:
     """Yield a function like ``stage``, whose tables are removed when the ``with`` block ends."""
-    own_folder = new_folder(spark)
-    try:
-        yield lambda rows: _stored(rows, f"{own_folder}/{uuid.uuid4().hex}")
-    finally:
-        file_system, path = _locate(spark, own_folder)
-        file_system.delete(path, True)
+    with _own_folder(spark) as folder:
+        yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Release all scratch tables of a ``with`` block, such as a micro-batch, when it ends.
+
+    No other thread may use the session meanwhile; a streaming query has a session of its own.
+    """
+    with _own_folder(spark) as folder, overridden(spark, {_SHORT_LIVED_SETTING: folder}):
+        yield
 
 
 def folder_bytes(spark: SparkSession, folder: str) -> int:
@@ -65,6 +73,18 @@ def finished_tables(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+@contextmanager
+def _own_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a folder under a fresh name, and remove that folder afterwards."""
+    folder = new_folder(spark)
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
 def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,17 +1,24 @@
 """Queries that follow a running campaign: its best customers, and its response rates."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadrank.operators.encoding import category_rates
 from leadrank.operators.features import TARGET_ENCODED
 from leadrank.operators.ranking import best_customers
+from leadrank.sources.folders import short_lived_scratch, stage
 from leadrank.sources.output import Output
 from leadrank.streaming.keyed_table import KeyedTable
 from leadrank.streaming.queries import start
-from leadrank.streaming.sinks import LiveTable, upsert_into
+from leadrank.streaming.sinks import LiveTable
 
 CALL_LIST_COLUMNS = "model_name string, call_order bigint, id bigint, score double"
+RATE_KEY = ["attribute", "category"]
+RATE_COLUMNS = (
+    "attribute string, category double, answered bigint, positives bigint, response_rate double"
+)
+MAX_BROADCAST_ANSWERS = 2_000_000
 
 
 def track_call_lists(
@@ -26,7 +33,8 @@ def track_call_lists(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         candidates = batch.unionByName(table.read(before=batch_id).drop("call_order"))
-        table.replace(best_customers(candidates, calls, by=["model_name"]), batch_id)
+        with short_lived_scratch(batch.sparkSession):
+            table.replace(best_customers(candidates, calls, by=["model_name"]), batch_id)
 
     writer = scores.select("model_name", "id", "score").writeStream.foreachBatch(refresh)
     return LiveTable(start(writer, output, table.name, every), table.read)
@@ -35,6 +43,25 @@ def track_call_lists(
 def track_response_rates(
     answers: DataFrame, users: DataFrame, output: Output, every: str | None = None
 ) -> LiveTable:
-    """Keep the response rate of every gender, region and channel in ``response_rates``."""
-    rates = category_rates(answers.select("id", "response").join(users, "id"), TARGET_ENCODED)
-    return upsert_into(output, "response_rates", rates, ["attribute", "category"], every)
+    """Keep the response rate of every gender, region and channel in ``response_rates``.
+
+    A batch's counts are added to the table as it stood before that batch, so a replay is harmless.
+    """
+    table = KeyedTable(output, "response_rates", RATE_KEY, StructType.fromDDL(RATE_COLUMNS))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(batch.sparkSession):
+            arrived = stage(category_rates(with_users(stage(batch), users), TARGET_ENCODED))
+            earlier = table.read(before=batch_id).join(arrived, RATE_KEY, "semi")
+            sums = [F.sum(name).alias(name) for name in ("answered", "positives")]
+            totals = arrived.unionByName(earlier).groupBy(RATE_KEY).agg(*sums)
+            table.upsert(totals.selectExpr("*", "positives / answered AS response_rate"), batch_id)
+
+    writer = answers.select("id", "response").dropna().writeStream.foreachBatch(add)
+    return LiveTable(start(writer, output, table.name, every), table.read)
+
+
+def with_users(answers: DataFrame, users: DataFrame) -> DataFrame:
+    """Join a batch of answers to their users, who are not shuffled unless the batch is large."""
+    is_small = answers.count() <= MAX_BROADCAST_ANSWERS
+    return (F.broadcast(answers) if is_small else answers).join(users, "id")

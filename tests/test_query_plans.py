@@ -3,12 +3,21 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from leadrank.operators import joins
 from leadrank.operators.joins import Lookup
 from leadrank.plans import evaluation, exploration, ingest, preparation, profiling
+from leadrank.session import overridden
+from leadrank.sources.tables import read_table
+from leadrank.streaming.campaign import with_users
 from tests.support import tuples
 
+NO_AUTOMATIC_HELP = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -49,11 +58,20 @@ def test_rankings_never_gather_a_list_in_one_task(spark, small_data, plan_of, jo
     assert all("_before#" in partition_keys for partition_keys in windows)
 
 
-def test_a_large_lookup_spreads_a_frequent_key(spark, monkeypatch, plan_of):
+def test_a_large_lookup_leaves_copies_of_a_row_spread_out(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_FREQUENT_KEYS", 1)
     lookup = Lookup.of(spark.range(3).selectExpr("nullif(id, 0) AS key", "id + 10 AS found"))
-    rows = spark.range(3000).selectExpr("id", "nullif(if(id < 2000, 0, id % 4), 0) AS key")
-    joined = lookup.attach(rows.hint("merge"), ["key"])
-    assert "_salt" in plan_of(joined)
-    counts = dict(tuples(joined.groupBy("found").count()))
+    rows = spark.range(0, 3000, 1, 30).selectExpr("nullif(if(id < 2000, 0, id % 4), 0) AS key")
+    with overridden(spark, NO_AUTOMATIC_HELP):
+        joined = lookup.attach(rows, ["key"])
+        counts = dict(tuples(joined.groupBy("found").count()))
+        per_task = dict(tuples(joined.where("found = 10").groupBy(F.spark_partition_id()).count()))
     assert counts == {10: 2250, 11: 250, 12: 250, None: 250}
+    assert max(per_task.values()) == 100
+
+
+def test_a_small_batch_of_answers_does_not_shuffle_the_users(spark, small_data, plan_of):
+    answers, users = (read_table(spark, small_data, name) for name in ("insurance", "users"))
+    with overridden(spark, NO_AUTOMATIC_HELP):
+        assert "hashpartitioning" not in plan_of(with_users(answers, users))

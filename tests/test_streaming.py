@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql.types import StructType
 
 from leadrank.plans import evaluation_sql, feeds, feeds_sql
+from leadrank.session import overridden
+from leadrank.sources.folders import SCRATCH_SETTING
 from leadrank.sources.output import Output
 from leadrank.streaming import keyed_table
 from leadrank.streaming.keyed_table import KeyedTable
@@ -56,6 +58,13 @@ def test_late_and_repeated_rows_across_a_crash(
     assert_same_rows(job(spark, arrived, output_dir, **options), run_sql(small_data, sql))
 
 
+def test_a_stream_leaves_no_scratch_tables_behind(spark, awkward_data, tmp_path):
+    with overridden(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with overridden(spark, {SCRATCH_SETTING: f"{tmp_path}/scratch"}):
+            assert feeds.call_list_stream(spark, awkward_data, f"{tmp_path}/out").count() > 0
+    assert (tmp_path / "scratch").is_dir() and not list(tmp_path.glob("scratch/**/*.parquet"))
+
+
 def test_state_is_kept_on_disk_without_changing_the_session(spark, awkward_data, tmp_path):
     feeds.request_quality_stream(spark, awkward_data, str(tmp_path))
     assert "RocksDB" in (tmp_path / "request_quality_progress/offsets/0").read_text()
