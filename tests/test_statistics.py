@@ -61,6 +61,14 @@ def test_pearson_is_undefined_for_constant_and_empty_columns(flat):
     assert matrix["few", "rising"] == matrix["rising", "few"] == (2, 1)
 
 
+@pytest.mark.parametrize("direction", [1, -1])
+def test_pearson_ignores_extremes_that_lack_a_partner(spark, direction):
+    rows = [(1e20, None)] * 60 + [(1e15 + n, 2.0 * n) for n in range(49)]
+    matrix = pearson(frame(spark, rows[::direction], "a double, b double").repartition(5), "ab")
+    found = {(x, y): (leads, value) for x, y, leads, value in tuples(matrix)}
+    assert found["a", "b"] == pytest.approx((49, 1), abs=1e-12)
+
+
 def test_kendall_equals_comparing_all_pairs(spark):
     random = np.random.default_rng(5)
     x = random.integers(0, 4, 200)
