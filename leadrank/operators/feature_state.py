@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadrank.functions.values import constant
-from leadrank.operators.encoding import category_rates, encode, response_rates
+from leadrank.operators.encoding import encode
 from leadrank.operators.features import (
     ALL_FEATURES,
     MODEL_INPUTS,
@@ -18,13 +18,16 @@ from leadrank.operators.features import (
     engineer,
     feature,
 )
-from leadrank.operators.frames import stack
+from leadrank.operators.frames import long_values, stack
 from leadrank.operators.joins import Lookup
-from leadrank.operators.scaling import fit_range, fit_robust, range_scaled, robust_scaled
+from leadrank.operators.quantiles import exact_quantiles, quantiles_of_other_folds
+from leadrank.operators.scaling import range_scaled, robust_scaled, robust_statistics
+from leadrank.sources.folders import stage
 from leadrank.sources.output import Output
 
 STATE_TABLE = "feature_state"
 STATE_SCHEMA = "split int, feature string, statistic string, category double, value double"
+EXTREMES = ("min", "max")
 
 
 def with_split(rows: DataFrame) -> DataFrame:
@@ -36,6 +39,16 @@ def with_split(rows: DataFrame) -> DataFrame:
     return rows if "split" in rows.columns else rows.withColumn("split", F.lit(0))
 
 
+def in_other_folds(rows: DataFrame, folds: int) -> DataFrame:
+    """Repeat the rows that a ``split`` holds out for each split that trains on them.
+
+    Every ``folds`` consecutive splits belong together.
+    """
+    turned = rows.withColumn("_turn", F.explode(F.lit(list(range(1, folds)))))
+    other = F.expr(f"split - split % {folds} + (split + _turn) % {folds}")
+    return turned.withColumn("split", other).drop("_turn")
+
+
 class FeatureState:
     """A stored table of fitted values, one set per split. Create it with ``fit`` or ``load``."""
 
@@ -57,6 +70,13 @@ class FeatureState:
         store.write(STATE_TABLE, _fitted_values(with_split(training), features).hint("rebalance"))
         return cls.load(store)
 
+    @classmethod
+    def fit_folds(cls, leads: DataFrame, folds: int, features: Sequence[str]) -> "FeatureState":
+        """Fit each split as on ``in_other_folds(leads, folds)``, without making those copies."""
+        store = Output.at(leads.sparkSession, None)
+        store.write(STATE_TABLE, _fitted_values(leads, features, folds).hint("rebalance"))
+        return cls.load(store)
+
     @classmethod
     def load(cls, store: Output) -> "FeatureState":
         """Load a saved state once; saving another over it later does not disturb this one."""
@@ -106,31 +126,48 @@ class FeatureState:
         return F.get(constant(values, "array<double>"), "split")
 
 
-def _fitted_values(training: DataFrame, features: Sequence[str]) -> DataFrame:
-    def among(group: Sequence[str]) -> list[str]:
-        return [name for name in group if name in features]
-
-    rate = F.col("response_rate").alias("value")
+def _fitted_values(leads: DataFrame, features: Sequence[str], folds: int = 0) -> DataFrame:
+    ranged, robust, encoded = (
+        [name for name in group if name in features]
+        for group in (RANGE_SCALED, ROBUST_SCALED, TARGET_ENCODED)
+    )
+    totals = stage(_totals(leads, ranged, encoded))
+    if folds:
+        totals = in_other_folds(totals, folds)
+    rate = "try_divide(sum(positives), sum(answered))"
+    scalars = [f"struct('response', 'mean', {rate})"] + [
+        f"struct('{name}', '{end}', {end}({name}_{end}))" for name in ranged for end in EXTREMES
+    ]
     parts = [
-        response_rates(training, ["split"]).select(
-            "split",
-            F.lit("response").alias("feature"),
-            F.lit("mean").alias("statistic"),
-            F.lit(None).cast("double").alias("category"),
-            rate,
-        )
+        totals.groupBy("split")
+        .agg(F.expr(f"array({', '.join(scalars)}) AS scalars"))
+        .selectExpr("split", "inline(scalars) AS (feature, statistic, value)"),
+        totals.dropna(subset=["category"])
+        .groupBy("split", "feature", F.lit("rate").alias("statistic"), "category")
+        .agg(F.expr(f"{rate} AS value")),
     ]
-    for fit, group in ((fit_range, RANGE_SCALED), (fit_robust, ROBUST_SCALED)):
-        if scaled := among(group):
-            parts.append(fit(engineer(training, scaled), scaled, by=["split"]))
-    if encoded := among(TARGET_ENCODED):
-        parts.append(
-            category_rates(training, encoded, by=["split"]).select(
-                "split",
-                F.col("attribute").alias("feature"),
-                F.lit("rate").alias("statistic"),
-                "category",
-                rate,
-            )
-        )
-    return stack(parts)
+    if robust:
+        values = long_values(engineer(leads, robust), robust, keep=["split"], name="feature")
+        if folds:
+            quartiles = quantiles_of_other_folds(values, ["feature"], folds)
+        else:
+            quartiles = exact_quantiles(values, ["split", "feature"])
+        parts.append(robust_statistics(quartiles, ["split", "feature"]))
+    fitted = stack(parts).dropna(subset=["value"])
+    return fitted.select("split", "feature", "statistic", "category", "value")
+
+
+def _totals(leads: DataFrame, ranged: Sequence[str], encoded: Sequence[str]) -> DataFrame:
+    """Total the leads per split and category, from which the mean, ranges and rates all follow."""
+    categories = [
+        F.struct(F.lit(name).alias("feature"), feature(name).cast("double").alias("category"))
+        for name in encoded
+    ] or [F.expr("struct('' AS feature, double(NULL) AS category)")]
+    extremes = [
+        F.expr(f"double({end}({name})) AS {name}_{end}") for name in ranged for end in EXTREMES
+    ]
+    return (
+        leads.select("split", "response", *ranged, F.inline(F.array(categories)))
+        .groupBy("split", "feature", "category")
+        .agg(F.count("response").alias("answered"), F.sum("response").alias("positives"), *extremes)
+    )

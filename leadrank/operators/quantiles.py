@@ -1,6 +1,6 @@
 """Exact and estimated quantiles of a ``value`` column without nulls, per group."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,19 +20,26 @@ def exact_quantiles(
     Spark's ``percentile`` holds all of a group's distinct values in one task's memory. This finds
     the two values around each position through histograms, and sorts only the ranges they are in.
     """
-    marks = [
-        Mark(name, "rows", f"rows_total - {rounded}({share}D * (rows_total - 1))")
-        for name, share in quantiles.items()
-        for rounded in ("floor", "ceil")
-    ]
+    found = OrderedRows(values, by, ["value"], {"rows": "1"}).at(_marks("rows", quantiles))
+    return found.groupBy(*by).agg(*_interpolated("rows_total", quantiles))
 
-    def interpolated(name: str, share: float) -> Column:
-        low, high = (f"{end}(value) FILTER (WHERE label = {name!r})" for end in ("min", "max"))
-        fraction = f"{share}D * (max(rows_total) - 1) % 1"
-        return F.expr(f"{low} + ({high} - {low}) * ({fraction})").alias(name)
 
-    found = OrderedRows(values, by, ["value"], {"rows": "1"}).at(marks)
-    return found.groupBy(*by).agg(*[interpolated(*quantile) for quantile in quantiles.items()])
+def quantiles_of_other_folds(
+    values: DataFrame, by: Sequence[str], folds: int, quantiles: Mapping[str, float] = QUARTILES
+) -> DataFrame:
+    """Return each ``split``'s exact quantiles of the values in the splits that belong with it.
+
+    Every ``folds`` consecutive splits belong together. Their values are ordered once, with one
+    running count per fold, which skips that fold's own values.
+    """
+    counts = {f"without{fold}": f"int(split % {folds} != {fold})" for fold in range(folds)}
+    marks = [mark for count in counts for mark in _marks(count, quantiles)]
+    repeats = values.withColumn("first_split", F.expr(f"split - split % {folds}"))
+    found = OrderedRows(repeats, [*by, "first_split"], ["value"], {"rows": "1", **counts}).at(marks)
+    fold = F.array_position(F.lit(list(counts)), F.col("count")).cast("int") - 1
+    size = F.get(F.array([f"{count}_total" for count in counts]), fold)
+    sized = found.withColumns({"split": F.col("first_split") + fold, "size": size})
+    return sized.where("size > 0").groupBy("split", *by).agg(*_interpolated("size", quantiles))
 
 
 def estimated_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -52,3 +59,17 @@ def estimated_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .withColumn("quartile", F.explode(F.lit([1, 2, 3])))
         .select("feature", "quartile", "leads", F.expr("found[quartile - 1]").alias("estimate"))
     )
+
+
+def _marks(count: str, quantiles: Mapping[str, float]) -> list[Mark]:
+    return [
+        Mark(name, count, f"{count}_total - {rounded}({share}D * ({count}_total - 1))")
+        for name, share in quantiles.items()
+        for rounded in ("floor", "ceil")
+    ]
+
+
+def _interpolated(size: str, quantiles: Mapping[str, float]) -> Iterator[Column]:
+    for name, share in quantiles.items():
+        low, high = (f"{end}(value) FILTER (WHERE label = {name!r})" for end in ("min", "max"))
+        yield F.expr(f"{low} + ({high} - {low}) * ({share}D * (max({size}) - 1) % 1)").alias(name)

@@ -27,8 +27,13 @@ def fit_robust(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     """Return ``feature``, ``statistic`` and ``value`` rows with each column's median and iqr."""
     keys = [*by, "feature"]
     quartiles = exact_quantiles(long_values(rows, columns, keep=by, name="feature"), keys)
+    return robust_statistics(quartiles, keys)
+
+
+def robust_statistics(quartiles: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Turn each group's quartiles into ``statistic`` and ``value`` rows of its median and iqr."""
     iqr = (F.col("q3") - F.col("q1")).alias("iqr")
-    return quartiles.unpivot(keys, [F.col("median"), iqr], "statistic", "value")
+    return quartiles.unpivot(list(keys), [F.col("median"), iqr], "statistic", "value")
 
 
 def range_scaled(value: Column, fitted: FittedValue) -> Column:
