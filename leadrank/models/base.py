@@ -3,6 +3,7 @@
 Prepared rows have ``split``, ``id``, ``response`` and the struct of doubles ``inputs``.
 """
 
+from collections.abc import Mapping
 from typing import Protocol
 
 import numpy as np
@@ -32,6 +33,19 @@ def has_all_inputs(rows: DataFrame) -> Column:
     return present
 
 
+def input_means(rows: DataFrame) -> dict[str, float]:
+    """Return each input's mean, rounded so that the order of the rows does not show."""
+    names = input_names(rows)
+    means = rows.select("inputs.*").agg(*map(F.avg, names)).first()
+    return {name: round(mean or 0.0, 9) for name, mean in zip(names, means)}
+
+
+def filled_inputs(means: Mapping[str, float]) -> Column:
+    """Return ``inputs`` with each missing value replaced by its mean."""
+    filled = [F.coalesce(F.col("inputs")[name], F.lit(means[name])).alias(name) for name in means]
+    return F.struct(*filled)
+
+
 def input_matrix(inputs: pa.StructArray | pa.ChunkedArray) -> np.ndarray:
     """Return Arrow ``inputs`` as a matrix with one row per input and one column per lead."""
     return np.stack([values.to_numpy(zero_copy_only=False) for values in inputs.flatten()])

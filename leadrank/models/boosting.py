@@ -1,177 +1,172 @@
 """Gradient-boosted trees with an L2 penalty on leaves, and AdaBoost; MLlib has neither.
 
-Both run the same loop. Spark weighs every lead by the trees so far and adds the weights up per
-grid cell; one task per fit grows the next few trees on those totals; only the trees are collected.
-Every pass starts from the stored training rows, so no lineage builds up between passes.
+Both grow symmetric trees level by level. Each level is chosen among all candidate edges of all
+inputs, from sums of every lead's own gradient or weight. Folds and settings share their passes.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
-from itertools import count, islice
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from leadrank.models.cells import Grid, Tally, candidate_edges, cell_totals, read_totals
-from leadrank.models.trees import TREE_FIELDS, Tree, TreeModel, from_table, summed, to_table
+from leadrank.models.base import input_names
+from leadrank.models.bins import BinnedLeads, BinnedTree, Edges, candidate_edges
+from leadrank.models.trees import Tree, TreeModel
+from leadrank.sources.output import Output
 
-MAX_CELLS = 65_536
+# A pass applies at most this many trees to the stored log-odds.
+TREES_PER_CHECKPOINT = 25
 SMALLEST_SHARE = 1e-7
 LARGEST_LOG_ODDS = 60
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Newton boosting of symmetric trees on log loss (Chen and Guestrin, 2016).
+    """Newton boosting of symmetric trees on log loss (Chen and Guestrin, 2016)."""
 
-    The gradient is exact at the start of each pass. Within a pass, a cell's leads are taken to
-    share their mean probability; fewer ``rounds_per_pass`` trade more passes for a closer fit.
-    """
-
-    rounds: int = 100
-    learning_rate: float = 0.1
-    depth: int = 6
+    rounds: int = 30
+    learning_rate: float = 0.3
+    depth: int = 4
     leaf_l2: float = 3
-    rounds_per_pass: int = 25
 
     def fit(self, training: DataFrame) -> TreeModel:
         return boost(training, [self])[0]
 
-    def weigh(self, trees: Sequence[Tree], inputs: np.ndarray, responses: np.ndarray) -> np.ndarray:
-        """Weigh a lead by its predicted probability, so a cell's weight is its expected hits."""
-        return _probability(summed(trees, inputs))
-
-    def grow(
-        self, grid: Grid, bins: np.ndarray, totals: Mapping[str, np.ndarray], first_pass: bool
-    ) -> Iterator[Tree]:
-        leads, positives = totals["leads"], totals["positives"]
-        penalty = max(self.leaf_l2, SMALLEST_SHARE)
-        intercept = _log_odds(positives.sum() / leads.sum()) if first_pass else 0.0
-        log_odds = _log_odds(totals["weight"] / leads) + intercept
-        while True:
-            share = _probability(log_odds)
-            sums = np.stack([positives - leads * share, leads * share * (1 - share)])
-            splits, leaf = _best_splits(bins, sums, self.depth, lambda g, h: g * g / (h + penalty))
-            gradient, curvature = _leaf_sums(leaf, sums, self.depth)
-            values = self.learning_rate * gradient / (curvature + penalty)
-            yield _tree(grid, splits, values + intercept)
-            log_odds += values[leaf]
-            intercept = 0.0
+    def load(self, store: Output) -> TreeModel:
+        return TreeModel.load(store)
+
+    @staticmethod
+    def terms(log_odds: np.ndarray, responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return each lead's negative gradient and curvature."""
+        chance = 1 / (1 + np.exp(np.minimum(-log_odds, LARGEST_LOG_ODDS)))
+        return responses - chance, chance * (1 - chance)
+
+    def start(self, response_rate: float) -> float:
+        share = np.clip(response_rate, SMALLEST_SHARE, 1 - SMALLEST_SHARE)
+        return np.log(share / (1 - share))
+
+    def merit(self, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+        return gradient * gradient / (curvature + max(self.leaf_l2, SMALLEST_SHARE))
+
+    def leaf_values(self, gradient: np.ndarray, curvature: np.ndarray, leads: int) -> np.ndarray:
+        return self.learning_rate * gradient / (curvature + max(self.leaf_l2, SMALLEST_SHARE))
 
 
 @dataclass(frozen=True)
 class AdaBoost:
-    """Real AdaBoost on stumps (Friedman, Hastie and Tibshirani, 2000).
-
-    A stump scales the weights of a cell's positives, and of its negatives, by one factor each, so
-    the cell totals stay exact throughout a pass.
-    """
+    """Real AdaBoost on stumps (Friedman, Hastie and Tibshirani, 2000)."""
 
     rounds: int = 50
     learning_rate: float = 1.0
-    rounds_per_pass: int = 10
+    depth: int = 1
 
     def fit(self, training: DataFrame) -> TreeModel:
         return boost(training, [self])[0]
 
-    def weigh(self, trees: Sequence[Tree], inputs: np.ndarray, responses: np.ndarray) -> np.ndarray:
-        """Weigh a lead by its exponential loss."""
-        log_odds = np.clip(summed(trees, inputs), -LARGEST_LOG_ODDS, LARGEST_LOG_ODDS)
-        return np.exp((0.5 - responses) * log_odds)
-
-    def grow(
-        self, grid: Grid, bins: np.ndarray, totals: Mapping[str, np.ndarray], first_pass: bool
-    ) -> Iterator[Tree]:
-        sums = np.stack([totals["positive_weight"], totals["weight"] - totals["positive_weight"]])
-        while True:
-            splits, leaf = _best_splits(bins, sums, 1, lambda yes, no: -np.sqrt(np.abs(yes * no)))
-            # Half an average lead on either side keeps a pure leaf finite.
-            smoothing = max(sums.sum() / totals["leads"].sum(), SMALLEST_SHARE) / 2
-            yes, no = _leaf_sums(leaf, sums, 1) + smoothing
-            values = self.learning_rate * np.log(yes / no)
-            yield _tree(grid, splits, values)
-            sums = sums * np.exp(np.outer([-0.5, 0.5], values[leaf]))
+    def load(self, store: Output) -> TreeModel:
+        return TreeModel.load(store)
 
+    @staticmethod
+    def terms(log_odds: np.ndarray, responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return each lead's exponential loss, as a weight for yes or a weight for no."""
+        weights = np.exp((0.5 - responses) * log_odds.clip(-LARGEST_LOG_ODDS, LARGEST_LOG_ODDS))
+        return weights * responses, weights * (1 - responses)
 
-Booster = BoostedTrees | AdaBoost
+    def start(self, response_rate: float) -> float:
+        return 0.0
 
+    def merit(self, yes: np.ndarray, no: np.ndarray) -> np.ndarray:
+        return -np.sqrt(np.abs(yes * no))
 
-def boost(training: DataFrame, learners: Sequence[Booster]) -> list[TreeModel]:
-    """Fit every learner on every split, all of them sharing the same passes over the data."""
-    candidates = candidate_edges(training)
-    fitted = [{split: [] for split in candidates} for _ in learners]
-    for turn in count():
-        unfinished = [
-            (learner, split, trees)
-            for learner, by_split in zip(learners, fitted)
-            for split, trees in by_split.items()
-            if len(trees) < learner.rounds
-        ]
-        if not unfinished:
-            break
-        grids = {split: Grid.pick(edges, MAX_CELLS, turn) for split, edges in candidates.items()}
-        for (_, _, trees), added in zip(unfinished, _next_trees(training, unfinished, grids)):
-            trees.extend(added)
-    return [TreeModel(by_split) for by_split in fitted]
-
-
-def _next_trees(
-    training: DataFrame, fits: Sequence[tuple[Booster, int, list[Tree]]], grids: Mapping[int, Grid]
-) -> list[list[Tree]]:
-    """Run one pass; return the new trees for each (learner, split, trees so far) in ``fits``."""
-    tallies = [
-        Tally(split, grids[split], partial(learner.weigh, trees)) for learner, split, trees in fits
-    ]
-    progress = [(learner, grids[split], len(trees)) for learner, split, trees in fits]
+    def leaf_values(self, yes: np.ndarray, no: np.ndarray, leads: int) -> np.ndarray:
+        # Half an average lead on either side keeps a pure leaf finite.
+        smoothing = max((yes + no).sum() / leads, SMALLEST_SHARE) / 2
+        return self.learning_rate * np.log((yes + smoothing) / (no + smoothing))
 
-    def grow(table: pa.Table) -> pa.Table:
-        number, cells, totals = read_totals(table)
-        learner, grid, done = progress[number]
-        trees = learner.grow(grid, grid.bins(cells), totals, first_pass=done == 0)
-        wanted = min(learner.rounds_per_pass, learner.rounds - done)
-        return to_table({number: list(islice(trees, wanted))}, "tally")
 
-    grown = cell_totals(training, tallies).applyInArrow(grow, f"tally int, {TREE_FIELDS}")
-    by_number = from_table(grown.toArrow(), "tally")
-    return [by_number[number] for number in range(len(fits))]
-
-
-def _best_splits(
-    bins: np.ndarray, sums: np.ndarray, depth: int, merit: Callable[..., np.ndarray]
-) -> tuple[list[tuple[int, int]], np.ndarray]:
-    """Choose one (input, bin) split per level, to maximise ``merit`` of the two sums over leaves.
-
-    Returns the splits and each cell's leaf.
-    """
-    inputs, width = len(bins), bins.max() + 1
-    slots = bins + np.arange(inputs)[:, None] * width
-    repeated = np.tile(sums, inputs)
-    splits, leaf = [], np.zeros(bins.shape[1], int)
-    for level in range(depth):
-        keys = (slots + leaf * (inputs * width)).ravel()
-        histogram = [np.bincount(keys, values, inputs * width << level) for values in repeated]
-        below = np.reshape(histogram, (2, -1, inputs, width)).cumsum(axis=-1)
-        gain = (merit(*below) + merit(*(below[..., -1:] - below))).sum(axis=0)
-        index, bin_no = divmod(int(gain.argmax()), int(width))
-        splits.append((index, bin_no))
-        leaf = 2 * leaf + (bins[index] > bin_no)
-    return splits, leaf
-
-
-def _leaf_sums(leaf: np.ndarray, sums: np.ndarray, depth: int) -> np.ndarray:
-    return np.array([np.bincount(leaf, values, 1 << depth) for values in sums])
+Booster = BoostedTrees | AdaBoost
 
 
-def _tree(grid: Grid, splits: Sequence[tuple[int, int]], leaves: np.ndarray) -> Tree:
-    return Tree([index for index, _ in splits], [grid.edge_after(*at) for at in splits], leaves)
+@dataclass
+class _Fit:
+    """One learner's progress on one split. The first of ``trees`` is the constant it starts at."""
+
+    learner: Booster
+    split: int
+    leads: int
+    edges: Edges
+    trees: list[BinnedTree]
+    absorbed: int = 0
+    questions: list[tuple[int, int]] = field(default_factory=list)
+
+    @property
+    def is_done(self) -> bool:
+        return len(self.trees) > self.learner.rounds
+
+    @property
+    def recent(self) -> list[BinnedTree]:
+        return self.trees[self.absorbed :]
+
+    def best_position(self, below: np.ndarray) -> int:
+        gain = self.learner.merit(*below) + self.learner.merit(*(below[..., -1:] - below))
+        return int(gain.sum(axis=0).argmax())
+
+    def ask(self, question: tuple[int, int], below: np.ndarray, total: np.ndarray) -> None:
+        """Add a level to the growing tree; its last level also gives the sums of its leaves."""
+        self.questions.append(question)
+        if len(self.questions) >= self.learner.depth:
+            sums = np.stack([below, total - below], axis=-1).reshape(2, -1)
+            self.trees.append((self.questions, self.learner.leaf_values(*sums, self.leads)))
+            self.questions = []
+
+    def ensemble(self) -> list[Tree]:
+        (_, start), *grown = self.trees
+        edges = [np.append(own, np.inf).tolist() for own in self.edges]
+        return [
+            Tree(
+                [index for index, _ in questions],
+                [edges[index][bin_no] for index, bin_no in questions],
+                values + start * (number == 0),
+            )
+            for number, (questions, values) in enumerate(grown)
+        ]
 
 
-def _probability(log_odds: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(np.minimum(-log_odds, LARGEST_LOG_ODDS)))
+def boost(
+    training: DataFrame,
+    learners: Sequence[Booster],
+    input_sets: Sequence[Collection[str]] | None = None,
+) -> list[TreeModel]:
+    """Fit every learner on every split; ``input_sets`` may limit each to some of the inputs."""
+    names, candidates = input_names(training), candidate_edges(training)
+    totals = training.groupBy("split").agg(F.count("*"), F.avg("response")).collect()
 
+    def begin(learner: Booster, used: Collection[str], split: int, leads: int, rate: float) -> _Fit:
+        edges = [own if name in used else own[:0] for name, own in zip(names, candidates[split])]
+        return _Fit(learner, split, leads, edges, [([], np.array([learner.start(rate)]))])
 
-def _log_odds(share: np.ndarray) -> np.ndarray:
-    share = np.clip(share, SMALLEST_SHARE, 1 - SMALLEST_SHARE)
-    return np.log(share / (1 - share))
+    fits = [
+        [begin(learner, used, *split) for split in sorted(totals)]
+        for learner, used in zip(learners, input_sets or [names] * len(learners), strict=True)
+    ]
+    if totals:
+        _grow(training, [fit for own in fits for fit in own])
+    return [TreeModel({fit.split: fit.ensemble() for fit in own}) for own in fits]
+
+
+def _grow(training: DataFrame, fits: Sequence[_Fit]) -> None:
+    with BinnedLeads(training, [(fit.split, fit.edges) for fit in fits]) as leads:
+        while growing := {number: fit for number, fit in enumerate(fits) if not fit.is_done}:
+            if any(len(fit.recent) > TREES_PER_CHECKPOINT for fit in growing.values()):
+                leads.absorb({number: fit.recent for number, fit in growing.items()})
+                for fit in growing.values():
+                    fit.absorbed = len(fit.trees)
+            wanted = {
+                number: (fit.learner.terms, fit.recent, fit.questions)
+                for number, fit in growing.items()
+            }
+            for number, below in leads.histograms(wanted).items():
+                best = fits[number].best_position(below)
+                fits[number].ask(leads.question_at(number, best), below[..., best], below[..., -1])

@@ -6,6 +6,7 @@ passes reach the exact optimum. MLlib would make some twenty passes for each fit
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -14,12 +15,17 @@ from pyspark.sql import functions as F
 from leadrank.functions.statistics import log_loss, sigmoid
 from leadrank.functions.values import constant
 from leadrank.models.base import input_names
+from leadrank.operators.frames import literal_table
+from leadrank.sources.output import Output
 
 MAX_PASSES = 100
 # A fit ends with a step that is expected to lower the objective by less than this share of it.
 FINAL_GAIN = 1e-13
 CERTAIN_LOG_ODDS = 40.0
 
+COEFFICIENTS_TABLE = "coefficients"
+COEFFICIENT_FIELDS = "split int, coefficients array<double>, converged boolean"
+
 
 @dataclass(frozen=True)
 class Logistic:
@@ -33,6 +39,11 @@ class Logistic:
     def fit(self, training: DataFrame) -> "LogisticModel":
         return fit_logistic(training, [self.c])[0]
 
+    def load(self, store: Output) -> "LogisticModel":
+        rows = store.read(COEFFICIENTS_TABLE, COEFFICIENT_FIELDS).collect()
+        converged = frozenset(row.split for row in rows if row.converged)
+        return LogisticModel({row.split: row.coefficients for row in rows}, converged)
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -44,6 +55,10 @@ class LogisticModel:
     coefficients: Mapping[int, list[float]]
     converged: frozenset[int]
 
+    def save(self, store: Output) -> None:
+        rows = [(split, own, split in self.converged) for split, own in self.coefficients.items()]
+        store.write(COEFFICIENTS_TABLE, literal_table(store.spark, rows, COEFFICIENT_FIELDS))
+
     def transform(self, rows: DataFrame) -> DataFrame:
         weights = _by_split(self.coefficients, "array<double>")
         return rows.withColumn("score", sigmoid(_log_odds(weights, input_names(rows))))
@@ -86,7 +101,8 @@ def fit_logistic(training: DataFrame, strengths: Sequence[float]) -> list[Logist
     """Fit every split for each ``c`` in ``strengths``, and return one model per ``c``.
 
     Folds have nearly the same optimum, so the first split is fitted alone and the others start
-    from its result, which halves the passes that involve them all.
+    from its result, which halves the passes that involve them all. A fit that has an optimum but
+    does not reach it within ``MAX_PASSES`` is an error.
     """
     splits = sorted(row.split for row in training.select("split").distinct().collect())
     starts, searches = [np.zeros(len(input_names(training)) + 1)] * len(strengths), {}
@@ -120,7 +136,7 @@ def converged_scores(rows: DataFrame, models: Sequence[LogisticModel]) -> DataFr
 
 def _run_searches(training: DataFrame, searches: Mapping[int, Sequence[_Search]]) -> None:
     derivatives = _summation(input_names(training))
-    for _ in range(MAX_PASSES):
+    for passes in count():
         trials = {
             (split, setting): search.trial.tolist()
             for split, own in searches.items()
@@ -129,6 +145,8 @@ def _run_searches(training: DataFrame, searches: Mapping[int, Sequence[_Search]]
         }
         if not trials:
             return
+        if passes == MAX_PASSES:
+            raise ArithmeticError(f"logistic regression did not converge in {passes} passes")
         for sums in derivatives(_with_weights(training, trials)):
             searches[sums.split][sums.setting].advance(sums)
 

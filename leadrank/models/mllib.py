@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import Estimator, Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from leadrank.models.base import has_all_inputs, input_names
 from leadrank.operators.frames import cached, literal_table, stack
 from leadrank.session import run_together
+from leadrank.sources.output import Output
 
-LEADS_PER_TASK = 1_000_000
+MOST_LEADS_PER_TASK = 1_000_000
+FEWEST_LEADS_PER_TASK = 20_000
+WANTED_TASKS = 256
+SPLITS_TABLE = "mllib_splits"
 
 
 @dataclass(frozen=True)
@@ -27,11 +31,11 @@ class MLlibLearner:
     def fit(self, training: DataFrame) -> "MLlibModel":
         spark = training.sparkSession
         sizes = dict(training.groupBy("split").count().collect())
-        needed = math.ceil(max(sizes.values(), default=0) / LEADS_PER_TASK)
-        partitions = max(needed, spark.sparkContext.defaultParallelism)
-        # MLlib seeds its draws by partition and position, so both are fixed by the id.
+        size = max(sizes.values(), default=1)
+        tasks = max(min(size / FEWEST_LEADS_PER_TASK, WANTED_TASKS), size / MOST_LEADS_PER_TASK)
+        # MLlib seeds its draws by partition and position, so both depend on the leads alone.
         rows = (
-            _with_vector(training.repartition(partitions, "id"))
+            _with_vector(training.repartition(math.ceil(tasks), "id"))
             .sortWithinPartitions("split", "id")
             .select("split", "features", F.col("response").cast("double").alias("label"))
         )
@@ -47,6 +51,18 @@ class MLlibLearner:
 class MLlibModel:
     fitted: Mapping[int, Transformer]
 
+    @classmethod
+    def load(cls, store: Output) -> "MLlibModel":
+        splits = sorted(row.split for row in store.read(SPLITS_TABLE, "split int").collect())
+        models = PipelineModel.load(store.path("mllib")).stages if splits else []
+        return cls(dict(zip(splits, models, strict=True)))
+
+    def save(self, store: Output) -> None:
+        splits = sorted(self.fitted)
+        models = PipelineModel([self.fitted[split] for split in splits])
+        models.write().overwrite().save(store.path("mllib"))
+        store.write(SPLITS_TABLE, literal_table(store.spark, zip(splits), "split int"))
+
     def transform(self, rows: DataFrame) -> DataFrame:
         def scored(split: int, model: Transformer) -> DataFrame:
             predicted = model.transform(_with_vector(rows.where(F.col("split") == split)))
@@ -84,6 +100,9 @@ class RandomForest:
         )
         return MLlibLearner(forest).fit(training)
 
+    def load(self, store: Output) -> MLlibModel:
+        return MLlibModel.load(store)
+
 
 def rank_features(
     training: DataFrame, trees: int = 100, depth: int = 5, seed: int = 0

@@ -12,16 +12,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from leadrank.models.atlas import TREE_FIELDS, Atlas
 from leadrank.models.base import has_all_inputs, input_matrix, input_names, list_array
-from leadrank.models.regions import Regions, nearest
+from leadrank.models.regions import nearest
+from leadrank.operators.frames import stack
+from leadrank.operators.joins import Lookup
 from leadrank.sources.folders import stage
+from leadrank.sources.output import Output
 
-MAX_REGIONS = 1 << 16
-SAMPLES_PER_REGION = 32
-LEAD_KEY = ["split", "id"]
 REGION_KEY = ["split", "region"]
 NEAREST = "nearest array<struct<distance: double, id: bigint, response: bigint>>"
+FEWEST_DIVISIBLE_SPOTS = 40
+POINTS_TABLE = "neighbour_points"
+REGIONS_TABLE = "neighbour_regions"
 
 
 @dataclass(frozen=True)
@@ -30,30 +35,42 @@ class NearestNeighbours:
 
     Equal distances go to the lower id. ``min_recall`` is the share of all listed neighbours that
     must be proven true ones; below 1, the second search is skipped as far as that allows.
-    ``block_rows`` bounds the training leads, and the scored leads, that one task holds.
+    Regions aim at ``region_rows`` training leads, and one of over ``block_rows`` is cut again.
     """
 
     neighbours: int = 7
     min_recall: float = 1.0
-    region_rows: int = 50_000
+    region_rows: int = 40_000
     block_rows: int = 1_000_000
 
     def fit(self, training: DataFrame) -> "NeighbourModel":
-        sample = self._sample(training)
-        regions = Regions.around(sample, SAMPLES_PER_REGION)
-        _, copies = np.unique(sample, axis=0, return_counts=True)
-        if copies.max(initial=0) > SAMPLES_PER_REGION / 4:
-            training = self._without_spare_copies(training)
-        points = training.select(*LEAD_KEY, "response", "inputs", _home(regions).alias("region"))
-        return NeighbourModel(self, regions, stage(points))
-
-    def _sample(self, training: DataFrame) -> np.ndarray:
-        """Return a bounded sample of inputs to place the borders by; they only balance the work."""
-        sizes = [row["count"] for row in training.groupBy("split").count().collect()] or [1]
-        cores = training.sparkSession.sparkContext.defaultParallelism
-        wanted = min(math.ceil(max(cores / len(sizes), max(sizes) / self.region_rows)), MAX_REGIONS)
-        share = min(wanted * SAMPLES_PER_REGION / sum(sizes), 1.0)
-        return input_matrix(training.select("inputs").sample(share, seed=0).toArrow()["inputs"]).T
+        training = training.select("split", "id", "response", "inputs")
+        sizes = [row["count"] for row in training.groupBy("split").count().collect()]
+        regions = math.ceil(max(sizes, default=0) / self.region_rows)
+        if max(sizes, default=0) <= self.block_rows:
+            atlas = Atlas.around(training, sum(sizes), regions)
+            return NeighbourModel(self, atlas, _placed(training, atlas))
+        training = stage(self._without_spare_copies(training))
+        atlas = Atlas.around(training, training.count(), regions)
+        while not (crowded := self._crowded(points := _placed(training, atlas))).isEmpty():
+            atlas = atlas.subdivided(points, crowded)
+        return NeighbourModel(self, atlas, points)
+
+    def load(self, store: Output) -> "NeighbourModel":
+        atlas = Atlas.from_table(stage(store.read(REGIONS_TABLE, TREE_FIELDS)))
+        points = stage(store.spark.read.parquet(store.path(POINTS_TABLE)))
+        return NeighbourModel(self, atlas, points)
+
+    def _crowded(self, points: DataFrame) -> DataFrame:
+        sizes = (
+            points.groupBy(REGION_KEY)
+            .count()
+            .groupBy("region")
+            .agg(F.sum("count").alias("points"), F.max("count").alias("most"))
+            .where(F.col("most") > max(self.block_rows, FEWEST_DIVISIBLE_SPOTS * self.neighbours))
+        )
+        parts = F.ceil(F.col("most") / min(self.region_rows, self.block_rows / 4))
+        return stage(sizes.withColumn("parts", parts))
 
     def _without_spare_copies(self, training: DataFrame) -> DataFrame:
         """Keep the lowest ids of leads with equal inputs; no other can ever be a neighbour.
@@ -62,97 +79,89 @@ class NearestNeighbours:
         """
         inputs = [F.col("inputs")[name] for name in reversed(input_names(training))]
         copy_no = F.row_number().over(Window.partitionBy(*inputs, "split").orderBy("id"))
-        return training.withColumn("copy_no", copy_no).where(F.col("copy_no") <= self.neighbours)
+        numbered = training.withColumn("copy_no", copy_no)
+        return numbered.where(F.col("copy_no") <= self.neighbours).drop("copy_no")
 
 
 @dataclass(frozen=True)
 class NeighbourModel:
     settings: NearestNeighbours
-    regions: Regions
+    atlas: Atlas
     points: DataFrame
 
+    def save(self, store: Output) -> None:
+        store.write(POINTS_TABLE, self.points)
+        store.write(REGIONS_TABLE, self.atlas.to_table(store.spark))
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``neighbour_ids``, nearest first, and ``score``."""
         found = {"neighbour_ids": F.col("nearest.id"), "score": mean_response(F.col("nearest"))}
         return self.neighbours_of(rows).withColumns(found).drop("nearest")
 
     def neighbours_of(self, rows: DataFrame) -> DataFrame:
-        """Add the sorted array ``nearest``. Ids must be unique within a split."""
-        asked = rows.where(has_all_inputs(rows)).select(
-            *LEAD_KEY, "inputs", F.lit(math.inf).alias("limit"), _home(self.regions).alias("region")
-        )
+        """Add the sorted array ``nearest``. Each row travels with its search, so ids may repeat."""
+        carried = F.struct([name for name in rows.columns if name != "inputs"]).alias("row")
+        number = F.monotonically_increasing_id().alias("no")
+        numbered = rows.select("split", "inputs", carried, number)
+        asked, complete = stage(self.atlas.route(numbered)), has_all_inputs(rows)
         farthest = F.get("nearest", self.settings.neighbours - 1)["distance"]
-        at_home = stage(
-            self._search(stage(asked))
-            .withColumn("limit", F.coalesce(farthest, F.lit(math.inf)))
-            .withColumn("nearby", _nearby(self.regions))
-        )
-        visits = at_home.where(self._needs_second_search(at_home)).select(
-            *LEAD_KEY, "inputs", "limit", F.explode("nearby.region").alias("region")
-        )
-        found = at_home.drop("limit", "nearby")
-        if not visits.isEmpty():
-            found = self._closest(found.unionByName(self._search(visits)))
-        return rows.join(found.drop("inputs"), LEAD_KEY, "left")
-
-    def _needs_second_search(self, at_home: DataFrame) -> Column:
-        """Choose the least certain leads, just enough of them to prove ``min_recall``.
+        at_home = stage(self._search(asked.where(complete).withColumn("limit", F.lit(math.inf))))
+        unsure = at_home.withColumnRenamed("region", "home")
+        nearby = self.atlas.route(unsure, F.coalesce(farthest, F.lit(math.inf)))
+        found, visits = at_home, self._needed(stage(nearby.where("region != home")), at_home)
+        if visits is not None:
+            found = self._closest(stack([at_home, self._search(visits)]))
+        unpacked = stack([found, asked.where(~complete)]).select("row.*", "inputs", "nearest")
+        return unpacked.select(*rows.columns, "nearest")
+
+    def _needed(self, visits: DataFrame, at_home: DataFrame) -> DataFrame | None:
+        """Keep the visits of the least certain leads, just enough of them to prove ``min_recall``.
 
         A neighbour that is no farther than every other region is certainly a true one.
         """
         count = self.settings.neighbours
         if self.settings.min_recall >= 1:
-            return F.lit(True)
-        border = F.coalesce(F.array_min("nearby.distance"), F.lit(math.inf))
-        doubtful = count - F.size(F.filter("nearest.distance", lambda distance: distance <= border))
-        leads = dict(at_home.groupBy(doubtful).count().collect())
-        allowance, tolerated = (1 - self.settings.min_recall) * count * sum(leads.values()), 0
-        for doubts in sorted(leads):
-            allowance -= doubts * leads[doubts]
-            if allowance >= 0:
-                tolerated = doubts
-        return (doubtful > tolerated) | (F.size("nearest") < count)
+            return None if visits.isEmpty() else visits
+        certain = F.size(F.filter("nearest.distance", lambda own: own <= F.col("distance")))
+        # A list that is too short must be completed, whatever the recall.
+        doubts = F.when(F.size("nearest") < count, math.inf).otherwise(count - certain)
+        by_lead = visits.groupBy("no").agg(F.max(doubts).alias("doubts"))
+        allowance = (1 - self.settings.min_recall) * count * at_home.count()
+        for level, leads in sorted(by_lead.groupBy("doubts").count().collect()):
+            allowance -= level * leads
+            if allowance < 0:
+                return visits.join(by_lead.where(F.col("doubts") >= level), "no", "semi")
+        return None
 
     def _search(self, visits: DataFrame) -> DataFrame:
-        """Search each visit's region, in a task of its own.
-
-        A crowded region is cut into blocks on either side, with a task per pair of blocks.
-        """
-        count, layout = self.settings.neighbours, self._layout(visits)
+        """Search each visit's region; a region that many visit is copied to several tasks."""
+        count, kept = self.settings.neighbours, [*REGION_KEY, "inputs", "row", "no"]
+        schema = visits.select(kept).schema
 
         def search(asked: pa.Table, held: pa.Table) -> pa.Table:
             found = _search_block(asked, held.sort_by("id"), count)
-            return asked.select([*LEAD_KEY, "inputs"]).append_column("nearest", found)
+            # Timestamps arrive in the session's zone, and must leave in UTC.
+            return asked.select(kept).cast(to_arrow_schema(schema)).append_column("nearest", found)
 
-        pairs = _in_tasks(visits, layout, "visit", "point").cogroup(
-            _in_tasks(self.points, layout, "point", "visit")
-        )
-        kept = visits.select(*LEAD_KEY, "inputs").schema.toDDL()
-        found = pairs.applyInArrow(search, f"{kept}, {NEAREST}")
-        return self._closest(found) if (layout["point_blocks"].to_numpy() > 1).any() else found
+        blocks = F.ceil(F.count("*") / self.settings.region_rows).alias("blocks")
+        layout = Lookup.of(visits.groupBy(REGION_KEY).agg(blocks))
+        tasks = layout.table.agg(F.sum("blocks")).first()[0] or 1
 
-    def _layout(self, visits: DataFrame) -> pa.Table:
-        """Return the numbers of blocks, in one short row per split and visited region.
+        def in_tasks(rows: DataFrame, block: str) -> GroupedData:
+            placed = layout.attach(rows, REGION_KEY, "inner").withColumn("block", F.expr(block))
+            # With twice as many partitions as tasks, few tasks have to share one.
+            dealt = placed.drop("blocks").repartition(2 * tasks, *REGION_KEY, "block")
+            return dealt.groupBy(*REGION_KEY, "block")
 
-        A block of visits is about as large as the block of points that is copied for it.
-        """
-        least, most = self.settings.region_rows // 2, self.settings.block_rows
-        asked, held = (
-            rows.groupBy(*REGION_KEY).agg(F.count("*").alias(name))
-            for name, rows in (("visits", visits), ("points", self.points))
-        )
-        sizes = asked.join(held, REGION_KEY, "left").fillna(1)
-        return sizes.selectExpr(
-            *REGION_KEY,
-            f"ceil(visits / least(greatest(points, {least}), {most})) AS visit_blocks",
-            f"ceil(points / {most}) AS point_blocks",
-        ).toArrow()
+        asked = in_tasks(visits.select(*kept, "limit"), "pmod(xxhash64(no), blocks)")
+        pairs = asked.cogroup(in_tasks(self.points, "explode(sequence(0, blocks - 1))"))
+        return pairs.applyInArrow(search, f"{schema.toDDL()}, {NEAREST}")
 
     def _closest(self, candidates: DataFrame) -> DataFrame:
-        """Merge each lead's lists, of which there is one per block that it visited."""
+        """Merge each lead's lists, of which there is one per region that it visited."""
         merged = F.sort_array(F.flatten(F.collect_list("nearest")))
-        return candidates.groupBy(*LEAD_KEY).agg(
-            F.first("inputs").alias("inputs"),
+        return candidates.groupBy("no").agg(
+            *[F.first(name).alias(name) for name in ("inputs", "row")],
             F.slice(merged, 1, self.settings.neighbours).alias("nearest"),
         )
 
@@ -162,37 +171,8 @@ def mean_response(neighbours: Column) -> Column:
     return F.try_divide(hits, F.size(neighbours))
 
 
-def _in_tasks(rows: DataFrame, layout: pa.Table, side: str, other: str) -> GroupedData:
-    """Put each row in one block of its own side, and repeat it for the other side's blocks."""
-    tasks = layout["visit_blocks"].to_numpy() * layout["point_blocks"].to_numpy()
-    numbered = layout.append_column("first_task", pa.array(tasks.cumsum() - tasks))
-    return (
-        rows.join(F.broadcast(rows.sparkSession.createDataFrame(numbered)), REGION_KEY)
-        .withColumn(f"{side}_block", F.expr(f"pmod(xxhash64(id), {side}_blocks)"))
-        .withColumn(f"{other}_block", F.expr(f"explode(sequence(0, {other}_blocks - 1))"))
-        .withColumn("task", F.expr("int(first_task + visit_block * point_blocks + point_block)"))
-        .select("task", *rows.columns)
-        .repartitionById(max(int(tasks.sum()), 1), "task")
-        .groupBy("task")
-    )
-
-
-def _home(regions: Regions) -> Column:
-    @F.arrow_udf("int")
-    def home_region(inputs: pa.Array) -> pa.Array:
-        return pa.array(regions.home(input_matrix(inputs).T))
-
-    return home_region("inputs")
-
-
-def _nearby(regions: Regions) -> Column:
-    @F.arrow_udf("array<struct<region: int, distance: double>>")
-    def nearby_regions(inputs: pa.Array, limits: pa.Array) -> pa.Array:
-        lead, region, distance = regions.nearby(input_matrix(inputs).T, limits.to_numpy())
-        found = _structs(region=region.astype(np.int32), distance=distance)
-        return list_array(np.bincount(lead, minlength=len(inputs)), found)
-
-    return nearby_regions("inputs", "limit")
+def _placed(training: DataFrame, atlas: Atlas) -> DataFrame:
+    return stage(atlas.route(training).drop("limit", "distance"))
 
 
 def _search_block(asked: pa.Table, held: pa.Table, count: int) -> pa.ListArray:

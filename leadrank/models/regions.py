@@ -28,7 +28,8 @@ class Regions:
     def around(cls, points: np.ndarray, size: int, tight: bool = False) -> "Regions":
         """Halve along the widest axis down to ``size`` points per box.
 
-        The boxes cover all of space, unless ``tight`` shrinks them to the points they hold.
+        The boxes cover all of space, and are cut where few points lie close to the border. With
+        ``tight`` they shrink to the points they hold instead.
         """
         endless = np.full(points.shape[1], np.inf)
         nodes, waiting = [], deque([(points, -endless, endless)])
@@ -39,7 +40,7 @@ class Regions:
             if len(inside) <= size or not (spread := _spread(inside)).any():
                 nodes.append((0, 0.0, 0, low, high))
                 continue
-            axis = spread.argmax()
+            axis = spread.argmax() if tight else np.lexsort((spread, _central_gap(inside)))[-1]
             cut = _middle(inside[:, axis])
             nodes.append((axis, cut, len(nodes) + len(waiting) + 1, low, high))
             above, on_axis = inside[:, axis] > cut, np.arange(len(low)) == axis
@@ -55,16 +56,16 @@ class Regions:
             node[moving] = self.left[at] + (points[moving, self.axis[at]] > self.cut[at])
         return node
 
-    def nearby(self, points: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Return (point, leaf, distance) for the other leaves within each point's limit."""
-        home, found = self.home(points), []
+    def within(self, points: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Return (point, leaf, distance) for the leaves within each point's limit."""
+        found = []
         point, node = np.arange(len(points)), np.zeros(len(points), int)
         while not found or point.size:
             at = points[point]
             gap = np.maximum(np.maximum(self.low[node] - at, at - self.high[node]), 0)
             distance = sum(side * side for side in gap.T)
             close, is_leaf = distance <= limits[point], self.left[node] == 0
-            reached, descend = close & is_leaf & (node != home[point]), close & ~is_leaf
+            reached, descend = close & is_leaf, close & ~is_leaf
             found.append((point[reached], node[reached], distance[reached]))
             point = point[descend].repeat(2)
             node = (self.left[node[descend], None] + [0, 1]).ravel()
@@ -105,8 +106,9 @@ def nearest(
     for start in range(0, len(queries), QUERIES_AT_ONCE):
         batch = by_home[start : start + QUERIES_AT_ONCE]
         visit(batch, home[batch])
-        visitors, leaves, _ = boxes.nearby(queries[batch], best[batch, -1])
-        visit(batch[visitors], leaves)
+        visitors, leaves, _ = boxes.within(queries[batch], best[batch, -1])
+        away = leaves != home[batch[visitors]]
+        visit(batch[visitors[away]], leaves[away])
     return best, found
 
 
@@ -115,6 +117,10 @@ def _spread(points: np.ndarray) -> np.ndarray:
     return np.where(np.ptp(points, axis=0) > 0, points.var(axis=0) + np.finfo(float).tiny, 0)
 
 
+def _central_gap(points: np.ndarray) -> np.ndarray:
+    return np.ptp(np.quantile(points, [0.35, 0.65], axis=0), axis=0)
+
+
 def _middle(values: np.ndarray) -> float:
     """Return a cut near the median that lies between two different values."""
     lower = np.partition(values, len(values) // 2)[len(values) // 2]

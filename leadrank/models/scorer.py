@@ -1,52 +1,90 @@
-"""The production model: feature state and boosted trees, trained, stored and applied together."""
+"""A production model: feature state and classifier, trained, stored and applied together."""
 
-from dataclasses import dataclass
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadrank.models.boosting import BoostedTrees
-from leadrank.models.trees import TREE_FIELDS, TreeModel, from_table, to_table
+from leadrank.models.base import Learner, Model, filled_inputs, input_means
+from leadrank.models.boosting import AdaBoost, BoostedTrees
+from leadrank.models.logistic import Logistic
+from leadrank.models.mllib import RandomForest
+from leadrank.models.neighbours import NearestNeighbours
 from leadrank.operators.feature_state import FeatureState, with_split
-from leadrank.operators.features import MODEL_INPUTS
-from leadrank.operators.frames import cached
+from leadrank.operators.features import ALL_FEATURES, MODEL_INPUTS, is_scorable
+from leadrank.operators.frames import cached, literal_table
 from leadrank.sources.output import Output
 
-TREES_TABLE = "trees"
 FINAL_MODEL = BoostedTrees(rounds=150, learning_rate=0.1, depth=6, leaf_l2=5)
+KINDS = {
+    "knn": NearestNeighbours,
+    "logistic": Logistic,
+    "random_forest": RandomForest,
+    "adaboost": AdaBoost,
+    "boosted_trees": BoostedTrees,
+}
+CARD_TABLE = "model_card"
+CARD_FIELDS = (
+    "kind string, settings string, inputs array<string>, means array<double>, state string"
+)
 
 
 @dataclass(frozen=True)
 class Scorer:
-    """Scores raw customer rows. It is stored as two Parquet tables, so loading it runs no code."""
+    """Scores raw customer rows. It is stored as plain tables, so loading it runs no code.
+
+    ``inputs`` maps each input to its training mean, which stands in where a scorable row lacks it.
+    """
 
     state: FeatureState
-    model: TreeModel
+    inputs: Mapping[str, float]
+    learner: Learner
+    model: Model
 
     @classmethod
-    def train(cls, leads: DataFrame, learner: BoostedTrees = FINAL_MODEL) -> "Scorer":
-        """Fit on raw leads that have a response and can be scored."""
-        leads = with_split(leads)
-        state = FeatureState.fit(leads, MODEL_INPUTS)
-        with cached(state.transform(leads).select("split", "response", "inputs")) as prepared:
-            return cls(state, learner.fit(prepared))
+    def train(
+        cls,
+        leads: DataFrame,
+        learner: Learner = FINAL_MODEL,
+        inputs: Sequence[str] = MODEL_INPUTS,
+        state: FeatureState | None = None,
+    ) -> "Scorer":
+        """Fit on raw leads that have a response and can be scored, reusing ``state`` if given."""
+        if not inputs or set(inputs) - set(ALL_FEATURES):
+            raise ValueError(f"inputs must be among {', '.join(ALL_FEATURES)}")
+        leads, inputs = with_split(leads), list(dict.fromkeys(inputs))
+        state = state or FeatureState.fit(leads, inputs)
+        prepared = state.transform(leads, inputs).select("split", "id", "response", "inputs")
+        with cached(prepared):
+            means = input_means(prepared)
+            model = learner.fit(prepared.withColumn("inputs", filled_inputs(means)))
+        return cls(state, means, learner, model)
 
     @classmethod
     def load(cls, store: Output) -> "Scorer":
-        """Load a saved scorer, refusing trees that were trained with another feature state."""
-        state = FeatureState.load(store)
-        trees = store.read(TREES_TABLE, f"split int, {TREE_FIELDS}, state string").toArrow()
-        if set(trees["state"].to_pylist()) - {state.fingerprint}:
-            raise ValueError(f"the trees and the feature state in {store.folder} do not match")
-        return cls(state, TreeModel(from_table(trees, "split")))
+        """Load a saved scorer of any kind, refusing one trained with another feature state."""
+        state, card = FeatureState.load(store), store.read(CARD_TABLE, CARD_FIELDS).first()
+        if card.state != state.fingerprint:
+            raise ValueError(f"the model and the feature state in {store.folder} do not match")
+        learner = KINDS[card.kind](**json.loads(card.settings))
+        return cls(state, dict(zip(card.inputs, card.means)), learner, learner.load(store))
 
     def save(self, store: Output) -> None:
         """Replace the scorer saved in ``store``."""
-        trees = store.spark.createDataFrame(to_table(self.model.trees, "split")).coalesce(1)
+        kind = {learner: kind for kind, learner in KINDS.items()}[type(self.learner)]
+        names, means = zip(*self.inputs.items())
+        card = kind, json.dumps(asdict(self.learner)), names, means, self.state.fingerprint
         self.state.save(store)
-        store.write(TREES_TABLE, trees.withColumn("state", F.lit(self.state.fingerprint)))
+        self.model.save(store)
+        store.write(CARD_TABLE, literal_table(store.spark, [card], CARD_FIELDS))
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``score`` to a batch or stream of raw rows; it is null if a row cannot be scored."""
-        prepared = self.state.transform(with_split(rows))
-        return self.model.transform(prepared).select(*rows.columns, "score")
+        """Add ``score`` to raw rows; it is null if a row cannot be scored.
+
+        Streams can be scored by every kind but nearest neighbours.
+        """
+        prepared = self.state.transform(with_split(rows), list(self.inputs))
+        filled = prepared.withColumn("inputs", F.when(is_scorable(), filled_inputs(self.inputs)))
+        return self.model.transform(filled).select(*rows.columns, "score")

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from leadrank.functions.statistics import sigmoid
 from leadrank.models.base import has_all_inputs, input_matrix, list_array, positions_by_value
+from leadrank.sources.output import Output
 
+TREES_TABLE = "trees"
 TREE_FIELDS = "tree_no int, inputs array<int>, thresholds array<double>, leaves array<double>"
 
 
@@ -29,6 +31,25 @@ class TreeModel:
 
     trees: Mapping[int, Sequence[Tree]]
 
+    @classmethod
+    def load(cls, store: Output) -> "TreeModel":
+        trees = {}
+        for row in sorted(store.read(TREES_TABLE, f"split int, {TREE_FIELDS}").collect()):
+            tree = Tree(row.inputs, row.thresholds, np.array(row.leaves))
+            trees.setdefault(row.split, []).append(tree)
+        return cls(trees)
+
+    def save(self, store: Output) -> None:
+        fields = {"split": pa.int32(), "tree_no": pa.int32(), "inputs": pa.list_(pa.int32())}
+        fields |= dict.fromkeys(["thresholds", "leaves"], pa.list_(pa.float64()))
+        rows = [
+            {"split": split, "tree_no": tree_no, **vars(tree)}
+            for split, trees in self.trees.items()
+            for tree_no, tree in enumerate(trees)
+        ]
+        table = pa.Table.from_pylist(rows, pa.schema(fields))
+        store.write(TREES_TABLE, store.spark.createDataFrame(table).coalesce(1))
+
     def transform(self, rows: DataFrame) -> DataFrame:
         log_odds = self.log_odds([max(map(len, self.trees.values()), default=0)])[0]
         return rows.withColumn("score", F.when(has_all_inputs(rows), sigmoid(log_odds)))
@@ -59,25 +80,3 @@ def summed(trees: Sequence[Tree], inputs: np.ndarray) -> np.ndarray:
             leaf += inputs[index] > threshold
         total += tree.leaves.take(leaf)
     return total
-
-
-def to_table(ensembles: Mapping[int, Sequence[Tree]], key: str) -> pa.Table:
-    """Return one row per tree: its ensemble's number under ``key``, then ``TREE_FIELDS``."""
-    fields = {key: pa.int32(), "tree_no": pa.int32(), "inputs": pa.list_(pa.int32())}
-    fields |= dict.fromkeys(["thresholds", "leaves"], pa.list_(pa.float64()))
-    rows = [
-        {key: number, "tree_no": tree_no, **vars(tree)}
-        for number, trees in ensembles.items()
-        for tree_no, tree in enumerate(trees)
-    ]
-    return pa.Table.from_pylist(rows, pa.schema(fields))
-
-
-def from_table(table: pa.Table, key: str) -> dict[int, list[Tree]]:
-    """Undo ``to_table``."""
-    table = table.sort_by("tree_no")
-    columns = [table[name].to_pylist() for name in (key, "inputs", "thresholds")]
-    ensembles = {}
-    for number, inputs, thresholds, leaves in zip(*columns, table["leaves"].to_numpy()):
-        ensembles.setdefault(number, []).append(Tree(inputs, thresholds, leaves))
-    return ensembles

@@ -1,14 +1,14 @@
 """Dividing leads into training and validation rows, and scoring the latter from the former."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadrank.models.base import Learner, Model, input_names
-from leadrank.operators.feature_state import FeatureState, with_split
+from leadrank.models.base import Learner, Model, filled_inputs, input_means
+from leadrank.operators.feature_state import FeatureState, in_other_folds, with_split
 from leadrank.operators.features import MODEL_INPUTS
 from leadrank.operators.frames import cached, stack
 from leadrank.operators.ranking import top_share_metrics
@@ -30,40 +30,28 @@ class Splits:
         cls, leads: DataFrame, held_out: Column, features: Sequence[str] = MODEL_INPUTS
     ) -> "Splits":
         """Make the single split 0."""
-        leads = with_split(leads)
-        return cls._prepare(1, leads.where(~held_out), leads.where(held_out), features)
+        training, validation = (with_split(leads).where(side) for side in (~held_out, held_out))
+        return cls._prepare(1, FeatureState.fit(training, features), training, validation, features)
 
     @classmethod
     def folds(cls, leads: DataFrame, folds: int, seed: int, repeats: int = 1) -> "Splits":
         """Make one split per stratified fold and repeat, numbered from 0.
 
-        A lead is stored once per repeat. Its training copies are made on the fly in each pass.
+        A lead is stored once per repeat. The states are fitted from those rows, and the training
+        copies are made on the fly in each pass of a learner.
         """
         if repeats == 1:
             assigned = assign_folds(leads, folds, seed).withColumn("repeat_no", F.lit(1))
         else:
             assigned = assign_repeated_folds(leads, folds, repeats, seed)
-        assigned = stage(assigned)
-        split = (F.col("repeat_no") - 1) * folds + (F.col("fold") - 1 + F.col("turn")) % folds
-        training = assigned.withColumn("turn", F.explode(F.lit(list(range(1, folds)))))
-        validation = assigned.withColumn("turn", F.lit(0))
-        sides = [rows.withColumn("split", split) for rows in (training, validation)]
-        return cls._prepare(folds * repeats, *sides, MODEL_INPUTS)
+        own_split = (F.col("repeat_no") - 1) * folds + F.col("fold") - 1
+        held = stage(assigned.withColumn("split", own_split))
+        state = FeatureState.fit_folds(held, folds, MODEL_INPUTS)
+        return cls._prepare(folds * repeats, state, in_other_folds(held, folds), held, MODEL_INPUTS)
 
     def with_gaps_filled(self) -> "Splits":
         """Replace each missing input by its training mean, so that every lead can take part."""
-        names = input_names(self.training)
-        means = self.training.select("inputs.*").agg(*map(F.avg, names)).collect()[0]
-        return self._with_inputs(
-            F.coalesce(F.col("inputs")[name], F.lit(mean or 0.0)).alias(name)
-            for name, mean in zip(names, means)
-        )
-
-    def with_only(self, features: Sequence[str]) -> "Splits":
-        return self._with_inputs(F.col("inputs")[name].alias(name) for name in features)
-
-    def _with_inputs(self, fields: Iterable[Column]) -> "Splits":
-        inputs = F.struct(*fields)
+        inputs = filled_inputs(input_means(self.training))
         sides = [rows.withColumn("inputs", inputs) for rows in (self.training, self.validation)]
         return Splits(self.count, *sides)
 
@@ -73,9 +61,13 @@ class Splits:
 
     @classmethod
     def _prepare(
-        cls, count: int, training: DataFrame, validation: DataFrame, features: Sequence[str]
+        cls,
+        count: int,
+        state: FeatureState,
+        training: DataFrame,
+        validation: DataFrame,
+        features: Sequence[str],
     ) -> "Splits":
-        state = FeatureState.fit(training, features)
         sides = [
             state.transform(rows, features).select("split", "id", "response", "inputs")
             for rows in (training, validation)
@@ -106,17 +98,6 @@ def validation_scores(splits: Splits, learners: Mapping[str, Learner]) -> DataFr
         return stack(run_together(splits.training.sparkSession, fits).values())
 
 
-def feature_set_scores(
-    splits: Splits, learner: Learner, feature_sets: Mapping[str, Sequence[str]]
-) -> DataFrame:
-    """Fit one learner on each named set of inputs; ``model_name`` is the name of the set."""
-    fits = {
-        name: partial(validation_scores, splits.with_only(features), {name: learner})
-        for name, features in feature_sets.items()
-    }
-    return stack(run_together(splits.training.sparkSession, fits).values())
-
-
 def cross_validate(
     leads: DataFrame,
     learners: Mapping[str, Learner],

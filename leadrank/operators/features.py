@@ -24,6 +24,7 @@ TARGET_ENCODED = ("gender", "region_code", "policy_sales_channel")
 CONTINUOUS = (*RANGE_SCALED, *ROBUST_SCALED)
 ALL_FEATURES = (*ATTRIBUTES, *PREMIUM_RATIOS)
 MODEL_INPUTS = ("policy_sales_channel", "vehicle_damage", "age", *ROBUST_SCALED)
+LEFT_OUT_FEATURES = tuple(name for name in ALL_FEATURES if name not in MODEL_INPUTS)
 
 
 def feature(name: str) -> Column:

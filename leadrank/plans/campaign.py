@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from leadrank.models.scorer import Scorer
 from leadrank.operators.encoding import score_by_segment, score_by_segment_out_of_fold
 from leadrank.operators.features import is_scorable
+from leadrank.operators.frames import literal_table, stack
 from leadrank.operators.ranking import (
     best_customers,
     campaign_answers,
@@ -19,6 +20,7 @@ from leadrank.operators.ranking import (
 )
 from leadrank.operators.requests import answer_requests
 from leadrank.operators.sampling import assign_folds, in_holdout
+from leadrank.operators.schedule import SCHEDULE_FIELDS, monthly_calls
 from leadrank.plans import steps
 from leadrank.plans.inputs import (
     CALL_BUDGETS,
@@ -89,6 +91,26 @@ def campaign_call_list(
     return _write_call_list(scores, calls, Output.at(spark, output_dir))
 
 
+def monthly_call_schedule(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    calls: int = MONTHLY_CALLS,
+) -> DataFrame:
+    """Plan the calls month by month: prospects wait from their listing on, and are called once.
+
+    Each month's list is written in call order, as ``call_lists/<year>-<month>``.
+    """
+    output = Output.at(spark, output_dir)
+    scores = _prospect_scores(spark, data_dir, model_dir, "listed_at")
+    lists = [
+        output.write(f"call_lists/{month}", chosen.orderBy("call_order"))
+        for month, chosen in monthly_calls(scores, calls)
+    ]
+    return stack(lists or [literal_table(spark, [], SCHEDULE_FIELDS)])
+
+
 def forecast_campaign(
     spark: SparkSession,
     data_dir: str,
@@ -114,7 +136,7 @@ def campaign_plan(
     """
     leads, store = modelling_leads(read_leads(spark, data_dir)), Output.at(spark, model_dir)
     if model_dir is None:
-        scores = stage(steps.publish_final_model(leads, store))
+        scores = stage(steps.publish_model(leads, store))
     else:
         scores = stage(steps.score_holdout(leads, Scorer.load(store)))
     return steps.plan_campaign(scores, Output.at(spark, output_dir))["campaign_plan"]
@@ -143,9 +165,11 @@ def segment_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_share_metrics(_tie_unscored(scores), [30], ["fold"]).drop("k_percent")
 
 
-def _prospect_scores(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
+def _prospect_scores(
+    spark: SparkSession, data_dir: str, model_dir: str | None, *keep: str
+) -> DataFrame:
     prospects = read_table(spark, data_dir, "prospects").where(is_scorable())
-    return saved_scorer(spark, data_dir, model_dir).score(prospects).select("id", "score")
+    return saved_scorer(spark, data_dir, model_dir).score(prospects).select("id", "score", *keep)
 
 
 def _segmented_leads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def answered_leads(
 
 def modelling_leads(leads: DataFrame, features: Sequence[str] = MODEL_INPUTS) -> DataFrame:
     """Store the answered, scorable leads with their ``holdout`` flag, for the passes of a fit."""
-    needed = [name for name in ATTRIBUTES if name in (*features, "vintage")]
+    needed = [name for name in ATTRIBUTES if name in (*features, *MODEL_INPUTS, "vintage")]
     usable = leads.where(F.col("response").isNotNull() & is_scorable())
     return stage(usable.select("id", "response", *needed, in_holdout().alias("holdout")))
 

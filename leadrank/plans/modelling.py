@@ -73,11 +73,22 @@ def boosted_trees_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_final_model(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    inputs: Sequence[str] = MODEL_INPUTS,
+    depth: int = FINAL_MODEL.depth,
+    rounds: int = FINAL_MODEL.rounds,
+    learning_rate: float = FINAL_MODEL.learning_rate,
+    leaf_l2: int = FINAL_MODEL.leaf_l2,
 ) -> DataFrame:
-    """Train the tuned model, save it, and score the holdout with the reloaded copy."""
-    leads = modelling_leads(read_leads(spark, data_dir))
-    return steps.publish_final_model(leads, Output.at(spark, model_dir))
+    """Train the tuned model, save it, and score the holdout with the reloaded copy.
+
+    Other inputs and settings may be given; they are saved with the model.
+    """
+    leads = modelling_leads(read_leads(spark, data_dir), inputs)
+    learner = BoostedTrees(rounds, learning_rate, depth, leaf_l2)
+    return steps.publish_model(leads, Output.at(spark, model_dir), learner=learner, inputs=inputs)
 
 
 def boosting_loss_by_round(spark: SparkSession, data_dir: str) -> DataFrame:

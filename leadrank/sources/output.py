@@ -45,6 +45,9 @@ class Output:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def below(self, name: str) -> "Output":
+        return Output(self.spark, self.path(name))
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as stored."""
         rows.write.parquet(self.path(name), mode="overwrite")

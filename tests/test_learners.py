@@ -1,19 +1,23 @@
 """Each learner against a row-by-row version of the same method, or against MLlib."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
-from leadrank.models.boosting import MAX_CELLS, AdaBoost, BoostedTrees, boost
-from leadrank.models.cells import Grid, candidate_edges
-from leadrank.models.forest import forest_scores
+from leadrank.models.bins import candidate_edges
+from leadrank.models.boosting import AdaBoost, BoostedTrees, boost
 from leadrank.models.logistic import Logistic, fit_logistic
 from leadrank.models.mllib import MLlibLearner, RandomForest, rank_features
 from leadrank.models.neighbours import NearestNeighbours
 from leadrank.models.regions import nearest
+from leadrank.models.scorer import FINAL_MODEL
+from leadrank.models.tuning import search_forest, search_inputs, search_logistic
 from leadrank.models.validation import Splits
-from tests.support import auc, prepared, tuples
+from leadrank.sources.output import Output
+from tests.support import prepared, tuples
 
 
 def logistic(log_odds):
@@ -33,6 +37,10 @@ def scores(model, rows):
     return model.transform(rows).orderBy("split", "id").select("score").toPandas().score.to_numpy()
 
 
+def gain(gradient, curvature):
+    return (gradient * gradient / curvature).sum()
+
+
 def boost_row_by_row(inputs, responses, learner, questions):
     log_odds = np.full(len(inputs), np.log(responses.mean() / (1 - responses.mean())))
     for _ in range(learner.rounds):
@@ -44,37 +52,49 @@ def boost_row_by_row(inputs, responses, learner, questions):
 
         for _ in range(learner.depth):
             options = [2 * leaf + answer for answer in questions]
-            leaf = max(options, key=lambda leaves: sum(g * g / h for g, h in zip(*sums(leaves))))
+            leaf = max(options, key=lambda leaves: gain(*sums(leaves)))
         log_odds += learner.learning_rate * np.divide(*sums(leaf))[leaf]
     return logistic(log_odds)
 
 
-def test_boosting_one_tree_per_pass_equals_row_by_row_boosting(spark):
-    inputs, responses = sample(2000, levels=5)
+def test_boosting_on_six_continuous_inputs_equals_row_by_row_boosting(spark):
+    signal, responses = sample(3000)
+    inputs = np.hstack([signal, np.random.default_rng(1).lognormal(size=signal.shape)])
     rows = prepared(spark, inputs, responses)
-    learners = [BoostedTrees(4, 0.5, 3, leaf_l2, rounds_per_pass=1) for leaf_l2 in (1, 50)]
-    questions = [values > level for values in inputs.T for level in np.unique(values)]
+    learners = [BoostedTrees(), replace(FINAL_MODEL, rounds=3)]
+    questions = [x > edge for x, edges in zip(inputs.T, candidate_edges(rows)[0]) for edge in edges]
+    assert len(questions) > 6 * 230
     for learner, model in zip(learners, boost(rows, learners)):
         expected = boost_row_by_row(inputs, responses, learner, questions)
         assert scores(model, rows) == pytest.approx(expected, abs=1e-6)
 
 
-def test_boosting_many_trees_per_pass_loses_almost_nothing(spark):
-    inputs, responses = sample(20_000)
-    rows, learner = prepared(spark, inputs, responses), BoostedTrees(rounds=60, depth=3)
-    cuts = np.linspace(-2.5, 2.5, 26)
-    exact = boost_row_by_row(inputs, responses, learner, [x > c for x in inputs.T for c in cuts])
+def test_boosting_finds_a_signal_in_the_top_percent_of_one_of_twelve_inputs(spark):
+    random = np.random.default_rng(2)
+    inputs = random.lognormal(size=(20_000, 12))
+    top = inputs[:, 11] > np.quantile(inputs[:, 11], 0.99)
+    rows = prepared(spark, inputs, random.random(len(top)) < np.where(top, 0.9, 0.1))
+    found = scores(BoostedTrees(rounds=10, depth=2).fit(rows), rows)
+    assert found[top].mean() > 0.75 and found[~top].mean() < 0.11
 
-    def loss(chance):
-        return -np.log(np.where(responses == 1, chance, 1 - chance)).mean()
 
-    assert loss(scores(learner.fit(rows), rows)) < 1.02 * loss(exact)
+def test_boosting_is_the_same_however_rows_are_divided(spark, monkeypatch):
+    rows, learner = prepared(spark, *sample(3000)), BoostedTrees(rounds=4)
+    one = learner.fit(rows.coalesce(1))
+    monkeypatch.setattr("leadrank.models.bins.LEADS_PER_BLOCK", 200)
+    monkeypatch.setattr("leadrank.models.boosting.TREES_PER_CHECKPOINT", 2)
+    assert list(scores(one, rows)) == list(scores(learner.fit(rows.repartition(7)), rows))
 
 
-def test_boosting_is_the_same_however_rows_are_divided(spark):
-    rows, learner = prepared(spark, *sample(3000)), BoostedTrees(rounds=30)
-    one, other = learner.fit(rows.coalesce(1)), learner.fit(rows.repartition(7))
-    assert list(scores(one, rows)) == list(scores(other, rows))
+def test_adding_a_constant_input_leaves_the_roc_area_unchanged(spark):
+    sides = [
+        prepared(spark, np.column_stack([inputs, np.ones(2000)]), responses)
+        for inputs, responses in (sample(2000), sample(2000, seed=1))
+    ]
+    sets = {"base": ["x1", "x2"], "constant": ["x1", "x2", "x3"], "signal": ["x0", "x1", "x2"]}
+    report = search_inputs(Splits(1, *sides), BoostedTrees(rounds=5), sets)
+    areas = dict(tuples(report.select("input_set", "auc")))
+    assert areas["constant"] == areas["base"] < areas["signal"] - 0.1
 
 
 def test_adaboost_equals_row_by_row_reweighting(spark):
@@ -88,19 +108,23 @@ def test_adaboost_equals_row_by_row_reweighting(spark):
         no, yes = tables[best] + weights.mean() / 2
         log_odds += np.log(yes / no)[questions[best].astype(int)]
     rows = prepared(spark, inputs, responses)
-    model = AdaBoost(rounds=12, rounds_per_pass=5).fit(rows)
+    model = AdaBoost(rounds=12).fit(rows)
     assert scores(model, rows) == pytest.approx(logistic(log_odds), abs=1e-6)
 
 
 @pytest.mark.parametrize("share", [0.001, 0.999])
-def test_a_grid_stays_bounded_and_separates_a_lopsided_flag(spark, share):
+def test_every_input_keeps_its_edges_and_a_lopsided_flag_is_separated(spark, share):
     random = np.random.default_rng(0)
-    inputs = np.column_stack([random.random(5000) < share, random.lognormal(0, 9, (5000, 8))])
-    candidates = candidate_edges(prepared(spark, inputs, np.zeros(5000)))[0]
-    first, second = (Grid.pick(candidates, MAX_CELLS, turn) for turn in (0, 1))
-    assert np.prod(first.shape) <= MAX_CELLS
-    assert list(first.edges[0]) == [0]
-    assert list(first.edges[1]) != list(second.edges[1])
+    inputs = np.column_stack([random.random(5000) < share, random.lognormal(0, 2, (5000, 17))])
+    flag, *others = candidate_edges(prepared(spark, inputs, np.zeros(5000)))[0]
+    assert list(flag) == [0]
+    assert all(250 <= len(edges) <= 255 for edges in others)
+
+
+def test_an_unfinished_logistic_fit_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("leadrank.models.logistic.MAX_PASSES", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        Logistic().fit(prepared(spark, *sample(500)))
 
 
 def test_logistic_fits_every_split_and_penalty_like_mllib(spark):
@@ -125,15 +149,13 @@ def test_logistic_reaches_the_optimum_on_separable_rows_with_outliers(spark):
     assert gradient / np.abs(design).max(axis=0) == pytest.approx(0, abs=1e-6)
 
 
-def test_forest_on_cells_ranks_as_well_as_mllibs(spark):
-    training, (inputs, responses) = prepared(spark, *sample(8000)), sample(4000, seed=1)
-    rows = prepared(spark, inputs, responses)
-    staged = forest_scores(training, [10, 300], inputs_per_split=2, depth=4, seed=0)
-    small, large = np.array([row[0] for row in rows.orderBy("id").select(staged).collect()]).T
-    mllib = scores(RandomForest(depth=4).fit(training), rows)
-    assert 0 <= min(small.min(), large.min()) and max(small.max(), large.max()) <= 1
-    assert auc(large, responses) == pytest.approx(auc(mllib, responses), abs=0.01)
-    assert np.abs(large - mllib).mean() < np.abs(small - mllib).mean() < 0.03
+def test_searches_on_learnable_leads_beat_any_constant_prediction(spark):
+    inputs = np.random.default_rng(3).normal(size=(2, 2000, 4))
+    sides = [prepared(spark, own, own[:, 0] > 0, split=np.arange(2000) % 2) for own in inputs]
+    forests = search_forest(Splits(2, *sides), [1, 30], ["sqrt", "log2"]).toPandas()
+    assert list(forests.trees[forests.is_best]) == [30] and set(forests.fits) == {2}
+    assert forests.mean_accuracy[forests.trees == 30].min() > 0.95
+    assert search_logistic(Splits(2, *sides), [1.0]).first().mean_accuracy > 0.95
 
 
 def test_importance_favours_the_signal_and_ignores_a_constant_with_gaps(spark):
@@ -165,10 +187,18 @@ def all_distances(queries, points):
     return sum((queries[:, None, axis] - points[:, axis]) ** 2 for axis in range(3))
 
 
-@pytest.mark.parametrize("sizes", [{}, {"region_rows": 5}, {"block_rows": 60}], ids=str)
-def test_neighbours_equal_brute_force(spark, sizes):
+@pytest.mark.parametrize(
+    ("sizes", "levels"), [({}, 0), ({"region_rows": 5}, 0), ({"block_rows": 60}, 2)], ids=str
+)
+def test_saved_neighbours_equal_brute_force(spark, monkeypatch, tmp_path, sizes, levels):
+    if levels:
+        monkeypatch.setattr("leadrank.models.atlas.REGIONS_PER_TREE", 4)
     points, ids, queries = neighbourhood()
-    model = NearestNeighbours(**sizes).fit(prepared(spark, points, ids % 2, ids=ids))
+    learner, store = NearestNeighbours(**sizes), Output(spark, str(tmp_path))
+    learner.fit(prepared(spark, points, ids % 2, ids=ids)).save(store)
+    model = learner.load(store)
+    assert len(model.atlas.levels) >= levels
+    assert not levels or max(dict(tuples(model.points.groupBy("region").count())).values()) <= 280
     found = search(spark, model, queries)
     expected = [ids[np.lexsort((ids, row))[:7]] for row in all_distances(queries, points)]
     assert [row.neighbour_ids for row in found] == [list(closest) for closest in expected]

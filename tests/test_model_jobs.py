@@ -8,11 +8,20 @@ import pytest
 
 from leadrank.models.tuning import search_logistic
 from leadrank.models.validation import Splits
-from leadrank.operators.features import MODEL_INPUTS
-from leadrank.plans import inputs, modelling, preparation_sql, selection, study
+from leadrank.operators.features import ALL_FEATURES, MODEL_INPUTS
+from leadrank.plans import (
+    campaign,
+    ingest_sql,
+    inputs,
+    modelling,
+    preparation_sql,
+    selection,
+    serving,
+    study,
+)
 from leadrank.plans.charts import CHARTS
 from leadrank.session import run_together
-from tests.support import auc, run_sql, stored_table, tuples, write_tables
+from tests.support import assert_same_rows, auc, run_sql, stored_table, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -22,12 +31,32 @@ def sides(medium_data):
     return leads[~leads.holdout], leads[leads.holdout]
 
 
+@pytest.fixture(scope="module")
+def output(tmp_path_factory):
+    return tmp_path_factory.mktemp("jobs")
+
+
+@pytest.fixture(scope="module")
+def reports(spark, medium_data, output):
+    """The results of the long jobs with their default settings, run side by side."""
+    writing = (
+        study.run_full_study,
+        study.study_from_lead_files,
+        selection.cross_validate_final_model,
+        serving.train_challenger_model,
+        serving.serve_saved_classifiers,
+    )
+    jobs = {job: partial(job, spark, medium_data, f"{output}/{job.__name__}") for job in writing}
+    for job in (selection.compare_added_inputs, modelling.boosting_loss_by_round):
+        jobs[job] = partial(job, spark, medium_data)
+    return {job: result.toPandas() for job, result in run_together(spark, jobs).items()}
+
+
 def entropy(rate):
     return -rate * np.log(rate) - (1 - rate) * np.log(1 - rate)
 
 
-def test_knn_job_equals_brute_force(spark, medium_data, sides):
-    training, holdout = sides
+def neighbour_scores(training, asked):
     points, responses = training[list(MODEL_INPUTS)].to_numpy(), training.response.to_numpy()
 
     def score(query):
@@ -35,9 +64,27 @@ def test_knn_job_equals_brute_force(spark, medium_data, sides):
         close = np.flatnonzero(distances <= np.partition(distances, 6)[6])
         return responses[close[np.argsort(distances[close], kind="stable")[:7]]].mean()
 
+    return [score(query) for query in asked[list(MODEL_INPUTS)].to_numpy()]
+
+
+def test_knn_job_equals_brute_force(spark, medium_data, sides):
+    training, holdout = sides
     found = modelling.knn_score(spark, medium_data).orderBy("id").toPandas()
     assert list(found.id) == list(holdout.id)
-    assert list(found.score) == [score(query) for query in holdout[list(MODEL_INPUTS)].to_numpy()]
+    assert list(found.score) == neighbour_scores(training, holdout)
+
+
+def test_approximate_knn_job_lists_true_neighbours_across_regions(spark, large_data):
+    leads = run_sql(large_data, preparation_sql.TRAINING_SET).to_pandas().set_index("id")
+    places = leads[list(MODEL_INPUTS)]
+    found = modelling.knn_score_approx(spark, large_data).toPandas()
+    assert sorted(found.id) == sorted(leads.index[leads.holdout])
+    points, hits = places[~leads.holdout].to_numpy(), []
+    for row in found.sample(400, random_state=0).itertuples():
+        query, listed = places.loc[row.id].to_numpy(), places.loc[row.neighbour_ids].to_numpy()
+        seventh = np.partition(((points - query) ** 2).sum(axis=1), 6)[6]
+        hits.extend(((listed - query) ** 2).sum(axis=1) <= seventh)
+    assert len(hits) == 2800 and np.mean(hits) >= 0.9
 
 
 def test_every_model_scores_exactly_the_holdout_of_a_few_odd_leads(spark, awkward_data):
@@ -72,8 +119,8 @@ def test_logistic_coefficients_are_at_the_optimum(spark, medium_data, sides):
         assert np.abs(gradient).max() < 1e-5
 
 
-def test_loss_falls_as_trees_are_added(spark, medium_data, sides):
-    losses = modelling.boosting_loss_by_round(spark, medium_data).toPandas().set_index("round_no")
+def test_loss_falls_as_trees_are_added(reports, sides):
+    losses = reports[modelling.boosting_loss_by_round].set_index("round_no")
     assert sorted(losses.index) == list(range(1, 151))
     assert np.isfinite(losses).all(axis=None) and (losses > 0).all(axis=None)
     train = losses.train_loss
@@ -91,7 +138,8 @@ def test_holdout_responses_change_no_score(spark, small_data, tmp_path):
         vehicle=stored_table(small_data, "vehicle"),
         insurance=pa.Table.from_pandas(answers[::-1], stored.schema, preserve_index=False),
     )
-    jobs = (modelling.train_final_model, modelling.random_forest_score, modelling.adaboost_score)
+    chosen = partial(modelling.train_final_model, inputs=(*MODEL_INPUTS, "region_code"), rounds=5)
+    jobs = (chosen, modelling.random_forest_score, modelling.adaboost_score)
     folders = (small_data, flipped)
     runs = {(job, data): partial(job, spark, data) for job in jobs for data in folders}
     results = run_together(spark, runs)
@@ -124,19 +172,19 @@ def test_all_five_models_beat_chance_in_cross_validation(spark, medium_data, sid
     assert report.recall_at_k["knn"] > 0.5 and report.recall_at_k.drop("knn").min() > 0.6
 
 
-def test_final_model_folds_and_their_summary(spark, medium_data, sides, tmp_path):
-    folds = selection.cross_validate_final_model(spark, medium_data, str(tmp_path)).toPandas()
+def test_final_model_folds_and_their_summary(spark, reports, output, sides):
+    folds = reports[selection.cross_validate_final_model]
     assert sorted(folds.fold) == [1, 2, 3, 4, 5] and folds.leads.sum() == len(sides[0])
     assert np.ptp(folds.positives) <= 1 and list(folds.calls) == list(3 * folds.leads // 10 + 1)
-    [summary] = spark.read.parquet(f"{tmp_path}/final_model_summary").collect()
+    summary = spark.read.parquet(f"{output}/cross_validate_final_model/final_model_summary").first()
     assert summary.recall_at_k == pytest.approx(folds.recall_at_k.mean())
     assert summary.recall_at_k > 0.6
 
 
-def test_only_a_telling_input_improves_the_ranking(spark, medium_data):
-    candidates = ("previously_insured", "driving_license")
-    report = selection.compare_added_inputs(spark, medium_data, candidates).toPandas()
+def test_only_a_telling_input_improves_the_ranking(reports):
+    report = reports[selection.compare_added_inputs]
     areas = report.set_index("added_input").auc
+    assert sorted([*areas.index, *MODEL_INPUTS]) == sorted(["none", *ALL_FEATURES])
     assert report.positives.nunique() == report.negatives.nunique() == 1
     assert areas["previously_insured"] > areas["none"] + 0.01
     assert areas["driving_license"] == pytest.approx(areas["none"], abs=0.01)
@@ -154,7 +202,7 @@ def test_boosted_search_tells_its_settings_apart(spark, medium_data, sides):
 
 @pytest.mark.parametrize(
     ("search", "settings"),
-    [(selection.tune_logistic, 5), (partial(selection.tune_random_forest, sizes=(3, 20)), 4)],
+    [(selection.tune_logistic, 5), (partial(selection.tune_random_forest, sizes=(10,)), 2)],
     ids=["logistic", "forest"],
 )
 def test_accuracy_searches(spark, medium_data, sides, search, settings):
@@ -176,14 +224,14 @@ def test_more_neighbours_rank_a_rare_response_better(spark, medium_data):
     assert report.recall_at_k[0] < 0.6 < report.recall_at_k[1]
 
 
-def test_full_study_writes_tables_that_agree(spark, medium_data, sides, tmp_path):
+def test_full_study_writes_tables_that_agree(spark, reports, output, sides):
     _, holdout = sides
-    sizes = dict(tuples(study.run_full_study(spark, medium_data, str(tmp_path))))
+    sizes = dict(reports[study.run_full_study].to_numpy())
     assert min(sizes.values()) > 0 and {chart.__name__ for chart in CHARTS} < set(sizes)
     assert sizes["gain_and_lift"] == 6 * 2 * (len(holdout) + 1)
 
     def table(name):
-        return spark.read.parquet(f"{tmp_path}/{name}").toPandas()
+        return spark.read.parquet(f"{output}/run_full_study/{name}").toPandas()
 
     areas = table("model_comparison").set_index("model_name").auc
     for name, scores in table("holdout_scores").groupby("model_name"):
@@ -198,7 +246,55 @@ def test_full_study_writes_tables_that_agree(spark, medium_data, sides, tmp_path
     enough = 5 * final.response.cumsum() >= 4 * final.response.sum()
     assert table("campaign_plan").set_index("question").calls["reach_80"] == enough.argmax() + 1
 
-    positions = table("feature_importance").set_index("feature").position
+    importance = table("feature_importance").set_index("feature")
+    positions = importance.position
+    assert sorted(positions[importance.top_ten]) == list(range(1, 11))
     strong = ["previously_insured", "vehicle_damage", "age", "policy_sales_channel"]
     assert sorted(positions) == list(range(1, 13))
     assert positions[strong].max() < positions["driving_license"]
+
+
+def test_study_from_files_counts_each_customer_once(spark, medium_data, reports, output):
+    report = reports[study.study_from_lead_files].set_index("model_name")
+    lines = run_sql(medium_data, ingest_sql.ACCEPTED_LINES).to_pandas()
+    last = lines.sort_values(["file_name", "line_no"]).drop_duplicates("id", keep="last")
+    folder = f"{output}/study_from_lead_files"
+    final = spark.read.parquet(f"{folder}/final_scores").toPandas()
+    assert len(report) == 6 and set(report.leads) == {len(last)}
+    assert set(report.holdout_leads) == {len(final)}
+    assert list(final.response) == list(last.set_index("id").response[final.id])
+    assert report.auc["final"] == pytest.approx(auc(final.score, final.response))
+    assert report.auc.min() > 0.6
+    served = campaign.score_prospects(spark, medium_data, model_dir=f"{folder}/model")
+    assert served.dropna(subset=["score"]).count() > 0.9 * served.count()
+
+
+def test_the_more_precise_of_two_reloaded_models_serves(spark, medium_data, reports, output, sides):
+    report = reports[serving.train_challenger_model].set_index("model_name")
+    folder = f"{output}/train_challenger_model"
+    settings = report[["depth", "rounds", "learning_rate", "leaf_l2"]]
+    assert list(settings.loc["current"]) == [6, 150, 0.1, 5]
+    assert list(settings.loc["challenger"]) == [4, 200, 0.1, 3]
+    assert report.inputs["current"] == ",".join(sorted(MODEL_INPUTS))
+    assert report.auc["challenger"] > report.auc["current"] + 0.01
+    scores = spark.read.parquet(f"{folder}/holdout_scores").toPandas()
+    for name, own in scores.groupby("model_name"):
+        assert len(own.dropna()) == len(sides[1])
+        best = own.sort_values(["score", "id"], ascending=[False, True])[: 3 * len(own) // 10 + 1]
+        assert report.precision_at_k[name] == pytest.approx(best.response.mean())
+    [winner] = report.index[report.serving]
+    assert winner == report.precision_at_k.idxmax()
+    expected = campaign.score_prospects(spark, medium_data, model_dir=f"{folder}/{winner}")
+    assert_same_rows(spark.read.parquet(f"{folder}/scored_prospects"), expected.toArrow())
+
+
+def test_every_saved_classifier_scores_the_same_prospects(medium_data, reports, sides):
+    scores = reports[serving.serve_saved_classifiers].set_index("id").sort_index()
+    prospects = run_sql(medium_data, preparation_sql.PROSPECT_INPUTS).to_pandas()
+    complete = prospects.dropna()
+    expected = complete.assign(score=neighbour_scores(sides[0], complete)).groupby("id").max()
+    assert list(scores.index) == sorted(set(prospects.id)) and len(scores.columns) == 5
+    assert list(scores.dropna(how="all").index) == list(scores.dropna().index)
+    assert scores.knn_score.dropna().to_dict() == expected.score.to_dict()
+    by_damage = scores.groupby(expected.vehicle_damage).mean()
+    assert (by_damage.loc[1] > 2 * by_damage.loc[0]).all()

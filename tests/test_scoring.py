@@ -1,22 +1,24 @@
 """One saved model gives the same scores in batch, in replies and on a stream."""
 
 import json
+from datetime import UTC, date, datetime
 
 import pytest
 
 from leadrank.models.boosting import BoostedTrees
 from leadrank.models.scorer import Scorer
 from leadrank.operators.feature_state import FeatureState
+from leadrank.operators.schedule import monthly_calls
 from leadrank.plans import campaign, feeds, ingest, inputs
 from leadrank.sources.output import Output
 from leadrank.sources.schemas import LEAD
 from leadrank.sources.tables import read_table
-from tests.support import assert_same_rows, stored_table, tuples, write_tables
+from tests.support import assert_same_rows, frame, stored_table, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
 def scorer(spark, small_data):
-    return Scorer.train(inputs.training_leads(spark, small_data), BoostedTrees(rounds=30))
+    return Scorer.train(inputs.training_leads(spark, small_data), BoostedTrees())
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +76,37 @@ def test_a_resumed_stream_scores_each_record_once_as_batch_does(
     assert_same_rows(streamed, batch.toArrow())
 
 
+def test_a_resumed_stream_prepares_each_record_once(spark, small_data, model_dir, tmp_path):
+    requests = stored_table(small_data, "score_requests")
+    for delivery in (requests[40:], requests[:60]):
+        arrived = write_tables(tmp_path / "in", score_requests=delivery)
+        resumed = feeds.prepare_request_stream(spark, arrived, f"{tmp_path}/out", model_dir)
+    at_once = feeds.prepare_request_stream(spark, small_data, model_dir=model_dir)
+    assert_same_rows(resumed, at_once.toArrow())
+
+
+def test_waiting_customers_are_called_once_and_also_in_months_without_listings(spark):
+    listings = [(1, 1, 0.9), (2, 1, 0.5), (3, 1, 0.5), (1, 6, 1.0), (4, 6, 0.2), (5, 6, 0.1)]
+    rows = [(id, datetime(2025, month, 30, 23, tzinfo=UTC), score) for id, month, score in listings]
+    scores = frame(spark, [*rows, (6, None, 1.0)], "id long, listed_at timestamp, score double")
+    assert [(name, tuples(calls)) for name, calls in monthly_calls(scores, 1)] == [
+        (f"2025-0{month}", [(date(2025, month, 1), 1, id, score)])
+        for month, id, score in [(1, 1, 0.9), (2, 2, 0.5), (3, 3, 0.5), (6, 4, 0.2)]
+    ]
+
+
+def test_monthly_schedule_equals_going_through_the_months(spark, small_data, scorer, model_dir):
+    scored = scorer.score(read_table(spark, small_data, "prospects")).toArrow().to_pandas()
+    schedule = campaign.monthly_call_schedule(spark, small_data, model_dir=model_dir, calls=40)
+    expected = []
+    for month in (3, 4, 5):
+        best = scored[scored.listed_at.dt.month <= month].groupby("id").score.max().dropna()
+        called = best.sort_values(ascending=False, kind="stable").head(40)
+        expected += [(date(2025, month, 1), n, *call) for n, call in enumerate(called.items(), 1)]
+        scored = scored[~scored.id.isin(called.index)]
+    assert sorted(tuples(schedule)) == expected
+
+
 def test_call_list_holds_the_best_customers_in_order(spark, small_data, scorer, model_dir):
     scores = scorer.score(read_table(spark, small_data, "prospects")).toPandas()
     best = scores.groupby("id").score.max().dropna().sort_values(ascending=False, kind="stable")
