@@ -18,6 +18,7 @@ from leadrank.plans import (
     preparation,
     profiling,
     selection,
+    serving,
     study,
 )
 from leadrank.session import build_session
@@ -33,6 +34,7 @@ JOB_MODULES = (
     selection,
     evaluation,
     campaign,
+    serving,
     feeds,
     study,
 )
@@ -96,7 +98,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 def _database(path: str) -> Database:
     """Read connection details from a file, which keeps the password off the command line."""
     options = json.loads(Path(path).read_text())
-    return Database(options.pop("url"), options)
+    own = {name: options.pop(name) for name in ("url", "connections", "tables") if name in options}
+    return Database(options=options, **own)
 
 
 if __name__ == "__main__":

@@ -81,6 +81,11 @@ def classification_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.confusion(_scores(spark, data_dir), PER_MODEL)
 
 
+def score_calibration(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
+    """Check whether each model's scores can be read as probabilities, as forecasts assume."""
+    return thresholds.calibration(_scores(spark, data_dir), bands, PER_MODEL)
+
+
 def roc_area_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each model's ROC area per fold to within 0.0012, in a single pass."""
     levels = thresholds.sketched_levels(_scores(spark, data_dir), PER_FOLD)

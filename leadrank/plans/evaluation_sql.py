@@ -116,3 +116,10 @@ SELECT model_name,
        count(*) FILTER (score <= 0.5 AND response = 1) AS false_negatives,
        (true_positives + true_negatives) / count(*) AS accuracy
 FROM answered GROUP BY model_name"""
+
+CALIBRATION_BANDS = f"""
+WITH {SCORED}
+SELECT model_name, least(floor(10 * score), 9)::INTEGER AS band, count(*) AS leads,
+       sum(response)::BIGINT AS positives, avg(score) AS mean_score,
+       avg(response) AS response_rate, avg((score - response) ** 2) AS brier
+FROM scored WHERE response IS NOT NULL GROUP BY ALL"""

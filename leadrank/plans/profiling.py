@@ -5,8 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadrank.operators.drift import feature_drift
 from leadrank.operators.encoding import category_rates, encode
 from leadrank.operators.features import (
+    ALL_FEATURES,
     CONTINUOUS,
     PREMIUM_RATIOS,
     TARGET_ENCODED,
@@ -26,6 +28,7 @@ from leadrank.operators.profile import (
 )
 from leadrank.operators.quantiles import QUARTILES, estimated_quartiles
 from leadrank.operators.sampling import first_ids
+from leadrank.plans.inputs import training_leads
 from leadrank.sources.folders import stage
 from leadrank.sources.tables import read_leads, read_table
 
@@ -104,6 +107,14 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def prospect_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure, per feature, how far the prospects differ from the leads that models learn from."""
+    training = engineer(training_leads(spark, data_dir, ALL_FEATURES))
+    prospects = engineer(read_table(spark, data_dir, "prospects"))
+    categories = [name for name in ALL_FEATURES if name not in CONTINUOUS]
+    return feature_drift(training, prospects, CONTINUOUS, categories)
+
+
 def feature_summary_by_response(
     spark: SparkSession,
     data_dir: str,

@@ -1,6 +1,6 @@
 """The results of the ``profiling`` jobs in DuckDB SQL."""
 
-from leadrank.plans.inputs_sql import ENGINEERED, LEADS, NEW_CUSTOMERS, NUMERIC_COLUMNS
+from leadrank.plans.inputs_sql import ENGINEERED, FITTED, LEADS, NEW_CUSTOMERS, NUMERIC_COLUMNS
 
 LEAD_PROFILE = f"""
 WITH {ENGINEERED},
@@ -87,3 +87,45 @@ SELECT feature, answer AS response, count(*) AS leads, avg(x) AS mean, stddev_po
 FROM feature_values
 WHERE answer IS NOT NULL AND (feature IN ('age', 'vintage') OR feature LIKE '%premium%')
 GROUP BY ALL"""
+
+FEATURE_DRIFT = f"""
+WITH {FITTED}, {NEW_CUSTOMERS},
+sides AS (
+    SELECT 1 AS trains, * FROM usable WHERE NOT holdout
+    UNION ALL BY NAME SELECT 0 AS trains, * FROM new_customers
+),
+coded AS (
+    SELECT trains, age, region_code, policy_sales_channel, previously_insured, annual_premium,
+           vintage, driving_license, list_position(['Male', 'Female'], gender) AS gender,
+           list_position(['No', 'Yes'], vehicle_damage) AS vehicle_damage,
+           list_position(['< 1 Year', '1-2 Year', '> 2 Years'], vehicle_age) AS vehicle_age,
+           annual_premium / nullif(age, 0) AS annual_premium_per_age,
+           annual_premium / nullif(vintage, 0) AS premium_per_day
+    FROM sides
+),
+cells AS (
+    FROM (SELECT COLUMNS(*)::DOUBLE FROM coded)
+    UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(* EXCLUDE trains)))
+),
+counts AS (
+    SELECT feature, x, sum(trains) AS t, sum(1 - trains) AS p
+    FROM cells WHERE x IS NOT NULL GROUP BY ALL
+),
+gaps AS (
+    SELECT feature, p,
+           feature IN ('age', 'vintage') OR feature LIKE '%premium%' AS is_quantity,
+           abs(if(is_quantity, sum(t) OVER so_far, t) / nullif(sum(t) OVER whole, 0)
+               - if(is_quantity, sum(p) OVER so_far, p) / nullif(sum(p) OVER whole, 0)) AS gap,
+           if(is_quantity, x < min(x) FILTER (t > 0) OVER whole
+                           OR x > max(x) FILTER (t > 0) OVER whole, t = 0) AS is_outside
+    FROM counts
+    WINDOW whole AS (PARTITION BY feature), so_far AS (PARTITION BY feature ORDER BY x)
+),
+shifts AS (
+    SELECT feature, if(is_quantity, max(gap), sum(gap) / 2) AS distance,
+           sum(if(is_outside, p, 0))::BIGINT AS outside
+    FROM gaps WHERE gap IS NOT NULL GROUP BY feature, is_quantity
+)
+SELECT feature, avg((x IS NULL)::INT) FILTER (trains = 1) AS training_missing,
+       avg((x IS NULL)::INT) FILTER (trains = 0) AS prospect_missing, distance, outside
+FROM cells LEFT JOIN shifts USING (feature) GROUP BY ALL"""
