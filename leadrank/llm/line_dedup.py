@@ -7,8 +7,7 @@ pair (Manku et al., 2007). Of each connected group of lines, the first occurrenc
 """
 
 import math
-import operator
-from functools import partial, reduce
+from functools import partial
 from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -19,10 +18,14 @@ from leadrank.llm.steps import HotKeys, stored_steps
 from leadrank.session import overridden
 from leadrank.sources.folders import Stager, stage
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
-MAX_WORD_WEIGHT = 8
+# Letters, digits and combining marks.
+WORD = r"[\p{LD}\p{M}]+"
+HEAVIEST_WORD_BYTES = 8
 MAX_AGREEING_BLOCKS = 5
-PIECE_LENGTHS = (128, 4096)
+LONG_LINE_WORDS = 1000
+SHORTEST_ANCHOR = 2
+# The code points beyond the basic plane, which stand for words.
+FIRST_SYMBOL, SYMBOLS = 0x10000, 0x100000
 # One long holds four 16-bit vote counters, so sixteen sums serve all 64 bits.
 LANE_BITS = 16
 LANE_ONES = 0x0001_0001_0001_0001
@@ -32,17 +35,15 @@ def remove_repeated_lines(docs: DataFrame, max_bits: int = 3, percent: int = 80)
     """Return ``document``, a struct of each input row with its new ``text``, and ``removed_lines``.
 
     Lines end at line feeds. They link if their fingerprints differ in at most ``max_bits`` and
-    their edit distance is at most ``100 - percent`` percent of the longer one. A group's first
-    occurrence is that with the smallest ``doc_id``, then line number; null ids come last.
+    their edit distance in words is at most ``100 - percent`` percent of the longer one. A group's
+    first occurrence is that with the smallest ``doc_id``, then line number; null ids come last.
 
     Lines without a letter or digit always stay, and a null text stays null. Rows equal in id and
     text are one document, so all of them get the same text. An empty table gives no rows.
     """
     rows = docs.select(F.struct("*").alias("document"), _owner().alias("owner"))
     with stored_steps(docs.sparkSession) as store:
-        # The packed counters rely on arithmetic that wraps around.
-        with overridden(docs.sparkSession, {"spark.sql.ansi.enabled": "false"}):
-            lines = store(distinct_lines(docs))
+        lines = distinct_lines(docs, store)
         members = store(_bucket_members(lines, max_bits, store))
         texts = store(_texts(rows, lines.join(members, "node", "semi")))
         components = link_buckets(
@@ -55,29 +56,33 @@ def remove_repeated_lines(docs: DataFrame, max_bits: int = 3, percent: int = 80)
     return _rewrite(rows.join(kept.hint("shuffle_hash"), "owner", "left"))
 
 
-def distinct_lines(docs: DataFrame) -> DataFrame:
-    """Return one row per normalised line: its hash ``node``, ``traits``, ``copies`` and ``first``.
+def distinct_lines(docs: DataFrame, store: Stager = stage) -> DataFrame:
+    """Store one row per normalised line: its hash ``node``, ``traits``, ``copies`` and ``first``.
 
-    Each distinct word votes on every bit, weighted by its length: short words are common to all
-    lines and would make unrelated fingerprints alike.
+    Each word votes on every bit, with a weight that doubles for every two bytes of its length:
+    short words are common to all lines and would make unrelated fingerprints alike.
     """
+    # The packed counters rely on arithmetic that wraps around.
+    with overridden(docs.sparkSession, {"spark.sql.ansi.enabled": "false"}):
+        return store(_fingerprinted(docs))
+
+
+def _fingerprinted(docs: DataFrame) -> DataFrame:
     lines = docs.select(_owner().alias("owner"), F.posexplode(F.split("text", "\n")))
     worded = lines.select("owner.*", F.col("pos").alias("line_no"), _words("col").alias("words"))
-    joined = worded.withColumn("line", F.concat_ws(" ", "words"))
-    place = ["nameless", "doc_id", "text_hash", "line_no"]
-    described = joined.select(
-        *place, F.xxhash64("line").alias("node"), F.length("line").alias("length"), "words"
-    )
-    voters = described.select("*", F.explode(F.array_distinct("words")).alias("word")).withColumns(
-        {
-            "hash": F.xxhash64("word"),
-            "weight": F.least(F.octet_length("word"), F.lit(MAX_WORD_WEIGHT)).cast("long"),
-        }
+    place = ["doc_id", "text_hash", "line_no"]
+    described = worded.selectExpr("*", "xxhash64(words) AS node", "size(words) AS length")
+    # An inner explode would make Spark find the words twice, once just to test that there are any.
+    voters = described.selectExpr("*", "explode_outer(words) AS word").selectExpr(
+        "*",
+        "xxhash64(word) AS hash",
+        f"1L << (least(octet_length(word), {HEAVIEST_WORD_BYTES}) >> 1) AS weight",
     )
-    fingerprint = reduce(lambda bits, more: bits.bitwiseOR(more), map(_majorities, range(LANE_BITS)))
-    owner = F.struct(*place[:-1]).alias("owner")
+    fingerprint = sum(map(_majorities, range(LANE_BITS)))
+    owner = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_hash").alias("owner")
     return (
-        voters.groupBy(*place, "node", "length")
+        voters.where("word IS NOT NULL")
+        .groupBy(*place, "node", "length")
         .agg(fingerprint.alias("fingerprint"))
         .groupBy("node")
         .agg(
@@ -140,7 +145,7 @@ def _bucket_members(lines: DataFrame, max_bits: int, store: Stager) -> DataFrame
 
 
 def _texts(rows: DataFrame, lines: DataFrame) -> DataFrame:
-    """Fetch the normalised ``text`` of each of ``lines`` from its first document."""
+    """Fetch the words of each of ``lines`` from its first document, as a ``text`` of symbols."""
     wanted = lines.groupBy(F.col("first.owner").alias("owner")).agg(
         F.collect_list(F.struct("node", "first.line_no")).alias("wanted")
     )
@@ -150,7 +155,7 @@ def _texts(rows: DataFrame, lines: DataFrame) -> DataFrame:
         .dropDuplicates(["owner"])
         .select(F.split("text", "\n").alias("lines"), "wanted")
         .select("lines", F.inline("wanted"))
-        .select("node", F.concat_ws(" ", _words(F.get("lines", "line_no"))).alias("text"))
+        .select("node", _symbols(_words(F.get("lines", "line_no"))).alias("text"))
     )
 
 
@@ -160,30 +165,65 @@ def _may_link(one: Column, other: Column, max_bits: int, percent: int) -> Column
     return is_close & (100 * F.least(*lengths) >= percent * F.greatest(*lengths))
 
 
+def _symbols(words: Column) -> Column:
+    """Write each word as one character, by its hash, so that string edits are word edits."""
+
+    def code_point(word: Column) -> Column:
+        return F.lpad(F.hex(FIRST_SYMBOL + F.pmod(F.hash(word), F.lit(SYMBOLS))), 8, "0")
+
+    return F.decode(F.unhex(F.concat_ws("", F.transform(words, code_point))), "UTF-32")
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Keep the pairs within the allowed edit distance.
 
-    Editing two lines piece by piece takes at least as many steps as editing them whole, but only
-    linear time to count. So most true pairs are accepted without the quadratic comparison.
+    Editing two lines part by part takes at least as many steps as editing them whole, but far less
+    time to count. So long lines that are alike never need the quadratic comparison.
     """
     allowed = f"int(greatest(length(a_text), length(b_text)) * {100 - percent}L div 100)"
+    by_parts = _steps_between_anchors(F.col("a_text"), F.col("b_text")) <= F.expr(allowed)
+    whole = F.expr(f"levenshtein(a_text, b_text, {allowed}) >= 0")
+    is_similar = ((F.length("a_text") > LONG_LINE_WORDS) & by_parts) | whole
+    return with_both_ends(pairs, texts).where(is_similar).select("a", "b")
+
+
+def _steps_between_anchors(one: Column, other: Column) -> Column:
+    """Find the pieces of one line in the other, in order, and count the edits of what is left."""
+
+    def progress(size: Column, done: Column, matched: Column, steps: Column) -> Column:
+        fields = {"size": size, "done": done, "matched": matched, "steps": steps}
+        return F.struct([value.alias(name) for name, value in fields.items()])
+
+    def advance(state: Column, start: Column) -> Column:
+        def anchored(found: Column) -> Column:
+            ours = F.substr(one, state.done + 1, start - state.done)
+            theirs = F.substr(other, state.matched + 1, found - 1)
+            follows_on = (found == 1) & (start == state.done)
+            steps = state.steps + F.when(follows_on, 0).otherwise(F.levenshtein(ours, theirs))
+            ends = start + state.size, state.matched + found - 1 + state.size
+            return F.when(found > 0, progress(state.size, *ends, steps)).otherwise(state)
+
+        found = F.instr(F.substr(other, state.matched + 1), F.substr(one, start + 1, state.size))
+        return F.transform(F.array(found), anchored)[0]
 
-    def by_pieces(length: int) -> Column:
-        pieces = [f"regexp_extract_all({end}_text, '.{{1,{length}}}', 0)" for end in "ab"]
-        edits = "(a, b) -> if(a <=> b, 0, levenshtein(nvl(a, ''), nvl(b, '')))"
-        steps = f"reduce(zip_with({', '.join(pieces)}, {edits}), 0, (sum, more) -> sum + more)"
-        return F.expr(f"{steps} <= {allowed}")
+    def finish(state: Column) -> Column:
+        rests = F.substr(one, state.done + 1), F.substr(other, state.matched + 1)
+        return state.steps + F.levenshtein(*rests)
 
-    tests = [*map(by_pieces, PIECE_LENGTHS), F.expr(f"levenshtein(a_text, b_text, {allowed}) >= 0")]
-    return with_both_ends(pairs, texts).where(reduce(operator.or_, tests)).select("a", "b")
+    size = (SHORTEST_ANCHOR + F.sqrt(F.length(one)) / 4).cast("int")
+    starts = F.sequence(F.lit(0), F.length(one) - 1, size)
+    return F.reduce(starts, progress(size, F.lit(0), F.lit(0), F.lit(0)), advance, finish)
 
 
 def _first_occurrences(lines: DataFrame, components: DataFrame) -> DataFrame:
     """Return, per ``owner``, the numbers of its lines that are the first of their group."""
+    roots = components.selectExpr("component AS node", "component").distinct()
+    joined = lines.join(components.union(roots).hint("shuffle_hash"), "node", "left")
+    linked = joined.dropna(subset="component").groupBy("component").agg(F.expr("min(first) first"))
     return (
-        lines.join(components.hint("shuffle_hash"), "node", "left")
-        .groupBy(F.coalesce("component", "node"))
-        .agg(F.min("first").alias("first"))
+        joined.where("component IS NULL")
+        .select("first")
+        .union(linked.select("first"))
         .groupBy(F.col("first.owner").alias("owner"))
         .agg(F.collect_list("first.line_no").alias("firsts"))
     )
