@@ -3,15 +3,19 @@
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadrank.llm.steps import ROWS_PER_SALT, HotKeys
+from leadrank.llm.steps import MAX_HOT_KEYS, HotKeys, fair_share, sized_for
 from leadrank.sources.folders import Stager
 
-CHEAP_MEETINGS_PER_MEMBER = 8
-# A task can test about this many pairs inside a join for the cost of receiving one row.
-MEETINGS_PER_ROW = 100
+NODE_TOTALS = ("count(*) AS links", "count_if(other < node) AS parents", "min(other) AS lowest")
+# Before any pivot most meetings must be verified; afterwards most fail the cheap test.
+FIRST_MEETINGS_PER_MEMBER = 8
+LATER_MEETINGS_PER_MEMBER = 256
+WORTHWHILE_SAVING = 0.1
+# In a task's load, this many cheap tests inside a join count as one row.
+MEETINGS_PER_ROW = 1000
 
 
 def connected_components(links: DataFrame, store: Stager) -> DataFrame:
@@ -22,14 +26,20 @@ def connected_components(links: DataFrame, store: Stager) -> DataFrame:
     """
     ordered = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
     edges = store(ordered.where("node != parent"))
-    while True:
-        ends = edges.select(F.posexplode(F.array("parent", "node")).alias("is_child", "node"))
-        nodes = ends.groupBy("node").agg(F.max("is_child").alias("is_child"), F.count("*").alias("n"))
-        unsettled, busiest = nodes.selectExpr("count_if(is_child = 1 AND n > 1)", "max(n)").first()
-        if not unsettled:
-            return edges.withColumnRenamed("parent", "component")
-        hubs = HotKeys.among(nodes, "node", F.col("n")) if busiest > ROWS_PER_SALT else HotKeys()
+    total = edges.count()
+    share = max(fair_share(edges.sparkSession, total), 2 * total / MAX_HOT_KEYS)
+    parts = f"ceil(links / {share}D) AS parts, ceil(parents / {share}D) AS upper_parts"
+    while total:
+        nodes = _both_ways(edges).groupBy("node").agg(*map(F.expr, NODE_TOTALS))
+        summary = nodes.selectExpr(
+            "count_if(parents > 0 AND links > 1) AS unsettled",
+            f"collect_list(if(links > {share}D, struct(node, lowest, {parts}), NULL)) AS hubs",
+        ).toArrow()
+        if not summary["unsettled"][0].as_py():
+            break
+        hubs = edges.sparkSession.createDataFrame(summary).select(F.inline("hubs"))
         edges = store(_small_star(_large_star(edges, hubs), hubs))
+    return edges.withColumnRenamed("parent", "component")
 
 
 def link_buckets(
@@ -44,22 +54,24 @@ def link_buckets(
     is a cheap test on two nodes' traits, and ``verify`` keeps the true links of pairs ``a``, ``b``.
 
     Each bucket's members first meet only one pivot, of high ``weight``, which joins a group of near
-    copies with one test per copy. That repeats while it halves the work. Then whoever is outside a
+    copies with one test per copy. That repeats while it saves much work. Then whoever is outside a
     bucket's largest component meets all members of other components. So no link is lost but those
     between nodes that are already connected.
     """
     nothing = members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     components, tried, meetings_before = nothing.toDF("node", "component"), nothing, math.inf
-    labelled = members.withColumn("component", F.col("node"))
+    labelled, total = members.withColumn("component", F.col("node")), members.count()
+    store, share = sized_for(total, store), fair_share(members.sparkSession, total)
+    load = F.expr(f"greatest(members, least(meetings / {MEETINGS_PER_ROW}, members * {share}D))")
+    affordable = FIRST_MEETINGS_PER_MEMBER
     while True:
         buckets = store(_mixed_buckets(labelled))
-        load = F.least(F.col("members") * ROWS_PER_SALT, F.col("meetings") / MEETINGS_PER_ROW)
-        load = F.greatest("members", load)
         meetings, size, most = buckets.agg(F.sum("meetings"), F.sum("members"), F.max(load)).first()
         if not meetings:
             return components
-        hot = HotKeys.among(buckets, "bucket", load) if most > ROWS_PER_SALT else HotKeys()
-        is_last = meetings <= CHEAP_MEETINGS_PER_MEMBER * size or meetings > meetings_before / 2
+        hot = HotKeys.among(buckets, "bucket", load, total) if most > share else HotKeys()
+        has_stalled = meetings > (1 - WORTHWHILE_SAVING) * meetings_before
+        is_last = has_stalled or meetings <= affordable * size
         met = (_meet_outsiders if is_last else _meet_pivots)(labelled, buckets, hot)
         pairs = store(
             met.where(may_link(F.col("traits"), F.col("other.traits")))
@@ -70,7 +82,7 @@ def link_buckets(
         components = connected_components(verify(pairs).union(components), store)
         if is_last:
             return components
-        tried, meetings_before = tried.union(pairs), meetings
+        tried, meetings_before, affordable = tried.union(pairs), meetings, LATER_MEETINGS_PER_MEMBER
         joined = members.join(components, "node", "left")
         labelled = store(joined.withColumn("component", F.coalesce("component", "node")))
 
@@ -89,21 +101,28 @@ def with_both_ends(pairs: DataFrame, nodes: DataFrame, shared: Sequence[str] = (
     return hubs.join(hubs.join(pairs, end("a"), ["a"]), end("b"), ["b", *shared])
 
 
-def _lowest_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("stack(2, node, parent, parent, node) AS (node, other)")
+
+
+def _with_nearest(ends: DataFrame, hubs: DataFrame, parts: str) -> DataFrame:
+    """Add each node's smallest neighbour, ``nearest``; of a hub, the smallest in each part."""
+    count = F.greatest(parts, F.lit(1))
+    part = F.pmod(F.xxhash64("other", F.spark_partition_id()), count)
+    divided = ends.join(F.broadcast(hubs), "node", "left").withColumn("part", part)
+    return divided.withColumn("nearest", F.min("other").over(Window.partitionBy("node", "part")))
 
 
-def _large_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
-    """Move every node up to its parent's lowest parent."""
-    lowest = _lowest_parents(edges).withColumnRenamed("node", "parent")
-    joined = hubs.join(edges, lowest, ["parent"], "left")
-    return joined.select("node", F.coalesce("lowest", "parent").alias("parent"))
+def _large_star(edges: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node around it."""
+    children = _with_nearest(_both_ways(edges), hubs, "parts").where("other > node")
+    return children.selectExpr("other AS node", "least(node, nearest, lowest) AS other")
 
 
-def _small_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
-    """Hang a node and all its other parents below its lowest parent."""
-    joined = hubs.join(edges, _lowest_parents(edges), ["node"])
-    moved = joined.selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent")
+def _small_star(ends: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Hang each node, and all its smaller neighbours, below the smallest of them."""
+    parents = _with_nearest(ends, hubs, "upper_parts")
+    moved = parents.selectExpr("if(other = nearest, node, other) AS node", "nearest AS parent")
     return moved.distinct()
 
 

@@ -10,7 +10,6 @@ at the same places, so a fragment can count overlaps knowing nothing of the othe
 Equal sets take part once, and pairs that are already connected are not compared.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
@@ -33,7 +32,7 @@ from leadrank.llm.batches import (
     whole_text,
 )
 from leadrank.llm.components import link_buckets, with_both_ends
-from leadrank.llm.steps import HotKeys, stored_steps
+from leadrank.llm.steps import HotKeys, sized_for, stored_steps
 from leadrank.sources.folders import Stager, stage
 
 MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -41,6 +40,7 @@ SHINGLES_PER_FRAGMENT = 2_500_000
 MIN_FRAGMENT_BITS = 6
 # Candidates are compared in fewer, wider fragments, as each fragment costs a row per pair.
 PAIR_FRAGMENT_BITS = 2
+POSTINGS_PER_ROW = 8
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -67,9 +67,9 @@ def drop_similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return the texts' sorted sets of n-gram hashes, their offsets, and a hash of each set."""
     tokens = Words.of(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
-    lengths = np.diff(tokens.offsets)
+    hashes, lengths = hashes_of(tokens.vocabulary)[tokens.codes], np.diff(tokens.offsets)
     # Zeros after each text keep n-grams from reaching into the next one.
-    padded = np.insert(hashes_of(tokens.vocabulary)[tokens.codes], tokens.offsets[1:].repeat(words), 0)
+    padded = np.insert(hashes, tokens.offsets[1:].repeat(words), 0)
     rolled = np.zeros(len(padded) - words + 1, np.uint64)
     for step in range(words):
         rolled *= MIXER
@@ -78,7 +78,8 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, n
     counts = np.where(lengths > 0, (lengths - words + 1).clip(1), 0)
     offsets = offsets_of(counts)
     shifts = tokens.offsets[:-1] + words * np.arange(len(texts)) - offsets[:-1]
-    shingles, offsets = distinct_per_run(rolled[np.arange(offsets[-1]) + shifts.repeat(counts)], offsets)
+    starts = np.arange(offsets[-1]) + shifts.repeat(counts)
+    shingles, offsets = distinct_per_run(rolled[starts], offsets)
     nodes = [xxhash.xxh3_64_intdigest(shingles[start:stop]) for start, stop in pairwise(offsets)]
     return shingles, offsets, np.array(nodes, np.uint64).view(np.int64)
 
@@ -95,15 +96,18 @@ def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
         rows = store(_describe(texts, words))
         first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("first")
         sets = store(rows.groupBy("node", "size").agg(first, F.count("*").alias("copies")))
-        private = _private_counts(texts, words, sets.agg(F.sum("size")).first()[0] or 1)
-        hopeful = sets.join(private, "node", "left").where(
-            f"size > 0 AND 100 * (size - nvl(private, 0)) >= {percent} * size"
-        )
-        segments = store(_segments(texts, store(hopeful), words))
-        members = store(_prefixes(segments, percent, store))
+        count, shingles = sets.agg(F.sum("copies"), F.sum("size")).fillna(0).first()
+        store_sets = sized_for(count, store)
+        joined = sets.join(_private_counts(texts, words, shingles), "node", "left")
+        enough = f"size > 0 AND 100 * (size - nvl(private, 0)) >= {percent} * size"
+        hopeful = store_sets(joined.where(enough))
+        postings = hopeful.agg(F.sum("size")).first()[0] or 0
+        store_postings = sized_for(postings // POSTINGS_PER_ROW, store)
+        segments = store_postings(_segments(texts, hopeful, words))
+        members = store_postings(_prefixes(segments, postings, percent, store_postings))
         verify = partial(_overlapping, segments=segments, percent=percent)
         components = link_buckets(members, _within_reach, verify, store)
-        return stage(_label(rows, sets, components, store))
+        return sized_for(count, stage)(_label(rows, count, sets, components, store_sets))
 
 
 def _describe(texts: DataFrame, words: int) -> DataFrame:
@@ -125,7 +129,7 @@ def _private_counts(texts: DataFrame, words: int, total: int) -> DataFrame:
     which is safe. A slice of texts sends an n-gram only for its lowest and highest holder, so a
     passage that many documents share does not swell its fragments.
     """
-    bits = max(MIN_FRAGMENT_BITS, math.ceil(math.log2(total / SHINGLES_PER_FRAGMENT)))
+    bits = max(MIN_FRAGMENT_BITS, (total // SHINGLES_PER_FRAGMENT).bit_length())
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -136,22 +140,22 @@ def _private_counts(texts: DataFrame, words: int, total: int) -> DataFrame:
             bounds = _run_bounds(keys >> 32)
             yield pa.record_batch(
                 {
-                    "fragment": (keys[bounds[:-1]] >> 32).astype(np.int64),
+                    "fragment": (keys[bounds[:-1]] >> 32).astype(np.int32),
                     "keys": pa.ListArray.from_arrays(bounds, keys.astype(np.int32)),
                     "holders": pa.ListArray.from_arrays(bounds, holders),
                 }
             )
 
-    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fragment = pa.Table.from_batches(parts)
+    def count(fragment: pa.Table) -> pa.Table:
         keys, holders = (unnest(fragment[name].combine_chunks())[0] for name in ("keys", "holders"))
         _, lowest, highest = _holders(keys, holders)
         nodes, private = np.unique(lowest[lowest == highest], return_counts=True)
-        yield pa.record_batch({"node": nodes, "private": private})
+        return pa.table({"node": nodes, "private": private})
 
     return (
         texts.select("text")
-        .mapInArrow(deal, "fragment long, keys array<int>, holders array<long>")
+        .mapInArrow(deal, "fragment int, keys array<int>, holders array<long>")
+        .repartitionById(1 << bits, "fragment")
         .groupBy("fragment")
         .applyInArrow(count, "node long, private long")
         .groupBy("node")
@@ -200,7 +204,7 @@ def _segments(texts: DataFrame, sets: DataFrame, words: int) -> DataFrame:
     )
 
 
-def _prefixes(segments: DataFrame, percent: int, store: Stager) -> DataFrame:
+def _prefixes(segments: DataFrame, total: int, percent: int, store: Stager) -> DataFrame:
     """Put each set in a bucket for every n-gram that could be the rarest it shares with a partner.
 
     If that n-gram and the commoner ones number ``rest``, the overlap is at most ``rest``, and so
@@ -211,7 +215,7 @@ def _prefixes(segments: DataFrame, percent: int, store: Stager) -> DataFrame:
     shared = store(postings.groupBy("bucket").agg(*usage).where("holders > 1"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "bucket")
     return (
-        HotKeys.among(shared, "bucket", F.col("holders"))
+        HotKeys.among(shared, "bucket", F.col("holders"), total)
         .join(postings, shared.hint("shuffle_hash"), ["bucket"])
         .withColumn("rest", F.row_number().over(commonest_first).cast("long"))
         .withColumn("reach", F.expr(f"rest * {100 + percent} div {percent} - size"))
@@ -235,14 +239,16 @@ def _overlapping(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFra
     )
 
 
-def _label(rows: DataFrame, sets: DataFrame, components: DataFrame, store: Stager) -> DataFrame:
+def _label(
+    rows: DataFrame, count: int, sets: DataFrame, components: DataFrame, store: Stager
+) -> DataFrame:
     """Name each component after its smallest document, and hand that name to all its rows."""
     joined = sets.where("size > 0").join(components, "node", "left")
     grouped = store(joined.selectExpr("node", "nvl(component, node) AS component", "first.doc_id"))
     names = grouped.groupBy("component").agg(F.min("doc_id").alias("name"))
     named = HotKeys.find(components, "component").join(grouped, names, ["component"])
     return (
-        HotKeys.among(sets, "node", F.col("copies"))
+        HotKeys.among(sets, "node", F.col("copies"), count)
         .join(rows, named.select("node", "name"), ["node"], "left")
-        .selectExpr("doc_id", "text_hash", "size AS n_shingles", "nvl(name, doc_id) AS component_id")
+        .selectExpr("doc_id", "text_hash", "size n_shingles", "nvl(name, doc_id) component_id")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadrank.llm.components import link_buckets, with_both_ends
-from leadrank.llm.steps import HotKeys, stored_steps
+from leadrank.llm.steps import HotKeys, sized_for, stored_steps
 from leadrank.session import overridden
 from leadrank.sources.folders import Stager, stage
 
@@ -44,15 +44,17 @@ def remove_repeated_lines(docs: DataFrame, max_bits: int = 3, percent: int = 80)
     rows = docs.select(F.struct("*").alias("document"), _owner().alias("owner"))
     with stored_steps(docs.sparkSession) as store:
         lines = distinct_lines(docs, store)
-        members = store(_bucket_members(lines, max_bits, store))
-        texts = store(_texts(rows, lines.join(members, "node", "semi")))
+        count = lines.count()
+        store_lines = sized_for(count, store)
+        members = store_lines(_bucket_members(lines, count, max_bits, store_lines))
+        texts = store_lines(_texts(rows, lines.join(members, "node", "semi")))
         components = link_buckets(
             members,
             partial(_may_link, max_bits=max_bits, percent=percent),
             partial(_similar, texts=texts, percent=percent),
             store,
         )
-        kept = stage(_first_occurrences(lines, components))
+        kept = sized_for(count, stage)(_first_occurrences(lines, components))
     return _rewrite(rows.join(kept.hint("shuffle_hash"), "owner", "left"))
 
 
@@ -127,10 +129,10 @@ def _majorities(shift: int) -> Column:
     return F.shiftleft(F.shiftright(ayes + head_start, LANE_BITS - 1).bitwiseAND(LANE_ONES), shift)
 
 
-def _bucket_members(lines: DataFrame, max_bits: int, store: Stager) -> DataFrame:
+def _bucket_members(lines: DataFrame, count: int, max_bits: int, store: Stager) -> DataFrame:
     """Return the lines that share a bucket; a bucket of just two is tested on the spot."""
     fingerprint = F.col("traits.fingerprint")
-    masks = block_masks(lines.count(), max_bits)
+    masks = block_masks(count, max_bits)
     keys = [F.xxhash64(F.lit(mask), fingerprint.bitwiseAND(mask)) for mask in masks]
     members = lines.select(
         F.explode(F.array(keys)).alias("bucket"), "node", F.col("copies").alias("weight"), "traits"
@@ -140,7 +142,7 @@ def _bucket_members(lines: DataFrame, max_bits: int, store: Stager) -> DataFrame
         .agg(F.count("*").alias("lines"), F.bit_xor(fingerprint).alias("difference"))
         .where(f"lines > 2 OR lines = 2 AND bit_count(difference) <= {max_bits}")
     )
-    hot = HotKeys.among(shared, "bucket", F.col("lines"))
+    hot = HotKeys.among(shared, "bucket", F.col("lines"), count * len(masks))
     return hot.join(members, shared.select("bucket").hint("shuffle_hash"), ["bucket"], "semi")
 
 

@@ -1,5 +1,6 @@
 """Running an operator as a series of stored steps, and joining on keys that may be very common."""
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -7,10 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadrank.session import overridden
+from leadrank.session import overridden, shuffle_partitions
 from leadrank.sources.folders import Stager, temporary_tables
 
-ROWS_PER_SALT = 100_000
+FEWEST_ROWS_PER_TASK = 200
+MOST_ROWS_PER_TASK = 100_000
 MAX_HOT_KEYS = 10_000
 
 STEP_SETTINGS = {
@@ -30,6 +32,21 @@ def stored_steps(spark: SparkSession) -> Iterator[Stager]:
         yield store
 
 
+def sized_for(rows: int, store: Stager) -> Stager:
+    """Return ``store`` for steps on about that many rows, which need no file per partition."""
+
+    def store_compactly(step: DataFrame) -> DataFrame:
+        cores = step.sparkSession.sparkContext.defaultParallelism
+        return store(step.coalesce(max(math.ceil(rows / MOST_ROWS_PER_TASK), 2 * cores)))
+
+    return store_compactly
+
+
+def fair_share(spark: SparkSession, total: int) -> float:
+    """Return how many of ``total`` rows a key may have before it counts as hot."""
+    return min(max(total / shuffle_partitions(spark), FEWEST_ROWS_PER_TASK), MOST_ROWS_PER_TASK)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The ``MAX_HOT_KEYS`` commonest keys that are too common for one task, if there are any."""
@@ -39,15 +56,17 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, key: str) -> "HotKeys":
         """Count the keys of ``rows``, which should be stored or cheap to compute again."""
-        return cls.among(rows.groupBy(key).count(), key, F.col("count"))
+        return cls.among(rows.groupBy(key).count(), key, F.col("count"), rows.count())
 
     @classmethod
-    def among(cls, counts: DataFrame, key: str, rows: Column) -> "HotKeys":
-        """Pick from a table that already tells how many ``rows`` each key has."""
-        needed = F.ceil(rows / ROWS_PER_SALT).alias("_salts")
+    def among(cls, counts: DataFrame, key: str, rows: Column, total: int) -> "HotKeys":
+        """Pick from a table that already tells how many ``rows`` of the ``total`` each key has."""
+        if total <= FEWEST_ROWS_PER_TASK:
+            return cls()
+        needed = F.ceil(rows / fair_share(counts.sparkSession, total)).alias("_salts")
         salts = counts.select(F.xxhash64(key).alias("_key"), needed).where("_salts > 1")
-        hottest = salts.orderBy(F.desc("_salts"), "_key").limit(MAX_HOT_KEYS).collect()
-        return cls(counts.sparkSession.createDataFrame(hottest, salts.schema) if hottest else None)
+        hottest = salts.orderBy(F.desc("_salts"), "_key").limit(MAX_HOT_KEYS).toArrow()
+        return cls(counts.sparkSession.createDataFrame(hottest) if len(hottest) else None)
 
     def join(
         self, rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
