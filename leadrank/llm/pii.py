@@ -50,7 +50,9 @@ class PiiModel:
 
         An empty corpus lends no words, and random ones are used.
         """
-        lines = docs.select("doc_id", F.explode(F.split(whole_text(), "\n")).alias("line"))
+        one_in = max(docs.count() // max_lines, 1)
+        lending = docs.where(F.xxhash64("doc_id", F.lit(seed)) % one_in == 0)
+        lines = lending.select("doc_id", F.explode(F.split(whole_text(), "\n")).alias("line"))
         short = lines.where(F.octet_length("line").between(1, MAX_CONTEXT_CHARACTERS))
         drawn = short.select(F.xxhash64(F.lit(seed), "doc_id", "line").alias("draw"), "line")
         words = [
