@@ -74,8 +74,8 @@ def _is_frequent(rows: DataFrame, keys: Sequence[Column]) -> Column:
     width = F.octet_length(F.concat_ws("", *[key.cast("string") for key in keys]))
     digest = F.when(width <= MAX_FREQUENT_KEY_BYTES, F.xxhash64(*keys))
     counts = rows.groupBy(digest.alias("digest")).count().dropna().where("count > 1")
-    commonest = counts.orderBy(F.desc("count"), "digest").take(MAX_FREQUENT_KEYS)
-    return digest.isin([row.digest for row in commonest]).eqNullSafe(True)
+    commonest = counts.orderBy(F.desc("count"), "digest").limit(MAX_FREQUENT_KEYS).toArrow()
+    return digest.isin(commonest["digest"].to_pylist()).eqNullSafe(True)
 
 
 def _joined(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

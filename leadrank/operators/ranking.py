@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadrank.operators.frames import with_every
-from leadrank.operators.ordering import Mark, OrderedRows
+from leadrank.operators.ordering import ROWS_PER_RANGE, Mark, OrderedRows
 from leadrank.sources.folders import stage
 
 AT_K_METRICS = ("precision_at_k", "recall_at_k", "f1_at_k")
@@ -160,7 +160,8 @@ def best_customers(scores: DataFrame, limit: int, by: Sequence[str] = ()) -> Dat
     """Return the ``limit`` best ids, each once at its highest score, with their ``call_order``.
 
     The head of a list nearly always holds enough different customers, and then nothing else is
-    shuffled. If repeats crowd it, every customer's best score is worked out first.
+    shuffled. If repeats crowd it, or it is too long for one task, every customer's best score is
+    worked out first.
     """
     scored = scores.dropna(subset=["score"])
     depth = ROWS_READ_PER_CALL * limit
@@ -169,6 +170,12 @@ def best_customers(scores: DataFrame, limit: int, by: Sequence[str] = ()) -> Dat
     def head(rows: DataFrame, size: int) -> DataFrame:
         return OrderedRows(rows, by, ["score", "id"], {"rows": "1"}).where(f"rows_before < {size}")
 
+    def from_all_customers() -> DataFrame:
+        listed = head(stage(scored.groupBy(*by, "id").agg(best)), limit)
+        return listed.selectExpr(*by, "rows_before + 1 AS call_order", "id", "score")
+
+    if depth > ROWS_PER_RANGE:
+        return from_all_customers()
     # rows_total is the same throughout a group, which has at most `depth` rows here.
     within_head = Window.partitionBy(*by, "rows_total").orderBy(F.desc("score"), "id")
     listed = stage(
@@ -180,8 +187,7 @@ def best_customers(scores: DataFrame, limit: int, by: Sequence[str] = ()) -> Dat
     )
     cut_short = listed.where(F.col("rows_total") > depth).groupBy(*by, "rows_total").count()
     if not cut_short.where(F.col("count") < limit).isEmpty():
-        customers = stage(scored.groupBy(*by, "id").agg(best))
-        listed = head(customers, limit).withColumn("call_order", F.col("rows_before") + 1)
+        return from_all_customers()
     return listed.select(*by, "call_order", "id", "score")
 
 

@@ -58,7 +58,9 @@ def test_roc_curve_area_and_accuracy(ten):
     assert tuples(thresholds.confusion(ten)) == [(3, 1, 5, 1, 0.8)]
 
 
-def test_a_customer_is_listed_once_at_their_best_score(spark):
+@pytest.mark.parametrize("rows_per_task", [2, 100])
+def test_a_customer_is_listed_once_at_their_best_score(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(ranking, "ROWS_PER_RANGE", rows_per_task)
     rows = [(1, 0.1), (1, 0.9), (3, 0.5), (2, 0.5), (4, 0.5), (5, None), (6, 0.0), (7, 0.0)]
     best = ranking.best_customers(frame(spark, rows, "id bigint, score double"), 3)
     assert sorted(tuples(best)) == [(1, 1, 0.9), (2, 2, 0.5), (3, 3, 0.5)]
