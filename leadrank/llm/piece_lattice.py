@@ -16,106 +16,112 @@ from pyspark.sql import functions as F
 
 from leadrank.llm.piece_model import PieceModel
 
-WORD_BYTES_PER_TASK = 160_000
+WORD_BYTES_PER_TASK = 80_000
 # Tasks are sized so that their lattices fit in memory, which saves sorting the edges twice.
 LATTICE_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536"}
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add ``ids``, as little-endian 32-bit integers, to a stored table of ``word_no``, ``word``."""
+    """Add ``ids``, as bytes of the model's ``id_type``, to a stored ``word_no`` and ``word``."""
     size = words.agg(F.sum(F.octet_length("word"))).first()[0] or 0
     cores = words.sparkSession.sparkContext.defaultParallelism
     dealt = words.repartition(max(math.ceil(size / WORD_BYTES_PER_TASK), cores), "word_no")
-    edges = F.sort_array(F.collect_list(F.struct("stop", "start", "known", "unknown")))
-    numbered = F.transform("edges", lambda edge, number: _completed(edge, number, model))
+    edges = F.sort_array(F.collect_list("edge")).alias("edges")
     paths = (
         _edges(dealt, model)
         .groupBy("word_no")
-        .agg(edges.alias("edges"))
-        .select("word_no", numbered.alias("edges"))
-        .select("word_no", _best_path(F.col("edges"), model).alias("ids"))
+        .agg(edges)
+        .withColumn("spans", F.transform("edges", _span))
+        .select("word_no", _best_path(model).alias("ids"))
     )
     return dealt.hint("shuffle_hash").join(paths, "word_no")
 
 
 def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
     """Match substrings to pieces; a character that is no piece stays, as ``unknown``."""
-    longest = model.longest_piece
-    pieces = words.sparkSession.createDataFrame(model.pieces).selectExpr(
-        "piece",
-        "struct(ids, score, head::array<float> AS head, tail::array<float> AS tail) AS known",
+    pieces = words.sparkSession.createDataFrame(model.pieces).withColumns(
+        {name: F.col(name).cast("array<float>") for name in ("head", "tail")}
     )
+    score = F.coalesce("score", F.lit(model.unknown_score)).cast("float").alias("score")
+    unknown = F.when(F.isnull("ids"), F.col("piece")).alias("unknown")
+    edge = F.struct("stop", "start", score, "ids", "head", "tail", unknown)
     return (
         words.selectExpr("word_no", "split(word, '') AS letters")
         .selectExpr("word_no", "letters", "explode(sequence(1, size(letters))) AS stop")
-        .withColumn("reach", F.least("stop", F.lit(longest)))
+        .withColumn("reach", F.least("stop", F.lit(model.longest_piece)))
         .withColumn("recent", F.expr("concat_ws('', slice(letters, stop - reach + 1, reach))"))
-        .selectExpr("word_no", "stop", "recent", "explode(sequence(1, reach)) AS size")
+        .selectExpr("word_no", "stop", "recent", "explode(sequence(reach, 1, -1)) AS size")
         .selectExpr("word_no", "stop", "stop - size AS start", "substring(recent, -size) AS piece")
         .join(F.broadcast(pieces), "piece", "left")
-        .where("known IS NOT NULL OR stop - start = 1")
-        .withColumn("unknown", F.when(F.isnull("known"), F.col("piece")))
+        .where("ids IS NOT NULL OR stop - start = 1")
+        .select("word_no", edge.alias("edge"))
     )
 
 
-def _completed(edge: Column, number: Column, model: PieceModel) -> Column:
-    """Flatten an edge, and spell an unknown character as the ids of its bytes."""
+def _span(edge: Column, number: Column) -> Column:
+    """Number an edge, and unpack the few fields that the fold reads again and again."""
+    unpacked = [edge[name].alias(name) for name in ("start", "stop", "score")]
+    return F.struct(number.alias("number"), *unpacked)
 
-    def id_of(byte: Column) -> Column:
-        value = F.conv(byte, 16, 10).cast("int")
-        return F.substring(F.lit(model.byte_ids.tobytes()), 4 * value + 1, 4)
-
-    byte_ids = F.aggregate(
-        F.regexp_extract_all(F.hex(edge.unknown), F.lit(".."), 0),
-        F.lit(b""),
-        lambda ids, byte: F.concat(ids, id_of(byte)),
-    )
-    return F.struct(
-        number.alias("number"),
-        edge.start.alias("start"),
-        edge.stop.alias("stop"),
-        F.coalesce(edge.known.score, F.lit(model.unknown_score)).alias("score"),
-        F.coalesce(edge.known.ids, byte_ids).alias("ids"),
-        edge.known.alias("known"),
-    )
 
+def _best_path(model: PieceModel) -> Column:
+    """Fold Viterbi over ``spans``, and return the ids of the path that reaches the word's end.
 
-def _best_path(edges: Column, model: PieceModel) -> Column:
-    """Fold Viterbi; the state is the best path to each of the last few positions, latest first."""
-
-    def path(stop: Column, total: Column, ids: Column, last_edge: Column) -> Column:
-        fields = {"stop": stop, "total": total, "ids": ids, "last_edge": last_edge}
-        return F.array(F.struct([value.alias(name) for name, value in fields.items()]))
+    The state holds the best path to each of the last few positions, latest first: its last edge,
+    its ids and, in a unigram model, its total score.
+    """
 
-    def step(paths: Column, edge: Column) -> Column:
-        latest = paths[0]
-        before, is_new = F.get(paths, latest.stop - edge.start), latest.stop < edge.stop
-        total = before.total + edge.score
+    def step(state: Column, span: Column) -> Column:
+        is_new, back = state.stop < span.stop, state.stop - span.start
+        ids = F.concat(F.get(state.ids, back), _ids(F.get("edges", span.number), model))
+        extended = {"last_edges": span.number, "ids": ids}
         if model.merges_pairs:
-            wins = is_new & ((edge.start == 0) | ~_merges_across(edges, before.last_edge, edge))
+            # Some piece must end here, so the last one to be tried, a character, needs no test.
+            is_sure = (span.stop - span.start == 1) | (span.start == 0)
+            wins = is_new & (is_sure | _may_follow(F.get(state.last_edges, back), span))
         else:
-            wins = is_new | (total > latest.total)
-        extended = path(edge.stop, total, F.concat(before.ids, edge.ids), edge.number)
-        older = F.slice(paths, F.when(is_new, 1).otherwise(2), model.longest_piece)
-        return F.when(wins, F.concat(extended, older)).otherwise(paths)
+            extended["totals"] = F.get(state.totals, back) + span.score
+            wins = is_new | (extended["totals"] > state.totals[0])
+
+        def pushed(name: str) -> Column:
+            trimmed = F.slice(state[name], F.when(is_new, 1).otherwise(2), model.longest_piece)
+            older = F.when(is_new & (span.stop <= model.longest_piece), state[name])
+            return F.array_prepend(older.otherwise(trimmed), extended[name]).alias(name)
 
-    origin = path(F.lit(0), F.lit(0.0), F.lit(b""), F.lit(0))
-    return F.aggregate(edges, origin, step, lambda paths: paths[0].ids)
+        advanced = F.struct(span.stop.alias("stop"), *map(pushed, extended))
+        return F.when(wins, advanced).otherwise(state)
 
+    totals = "" if model.merges_pairs else ", array(0D) AS totals"
+    origin = F.expr(f"struct(0 AS stop, array(0) AS last_edges, array(X'') AS ids{totals})")
+    return F.aggregate("spans", origin, step, lambda state: state.ids[0])
 
-def _merges_across(edges: Column, left_number: Column, right: Column) -> Column:
-    """Tell whether a piece across the boundary of two edges forms before its parts are swallowed.
 
-    Such pieces lie between the two in the order of edges. On equal scores the leftmost merge wins.
+def _may_follow(left: Column, right: Column) -> Column:
+    """Tell that no piece across the end of edge number ``left`` forms before its parts are taken.
+
+    Such pieces lie between the two edges in order. On equal scores the leftmost merge wins. A piece
+    that reaches beyond the left edge finds no score to beat.
     """
-    left = F.get(edges, left_number)
-    return F.exists(
-        F.slice(edges, left_number + 2, right.number - left_number - 1),
+    tail, head = F.get("edges", left)["tail"], F.get("edges", right.number)["head"]
+    has_rival = F.exists(
+        F.slice("spans", left + 2, right.number - left - 1),
         lambda rival: (
-            (rival.start < right.start)
-            & (rival.stop > right.start)
-            & (rival.start >= left.start)
-            & (rival.score > F.get(left.known["tail"], right.start - rival.start - 1))
-            & (rival.score >= F.get(right.known["head"], rival.stop - right.start - 1))
+            (rival.stop > right.start)
+            & (rival.start < right.start)
+            & (rival.score > F.get(tail, right.start - rival.start - 1)).eqNullSafe(True)
+            & (rival.score >= F.get(head, rival.stop - right.start - 1))
         ),
     )
+    return ~has_rival
+
+
+def _ids(edge: Column, model: PieceModel) -> Column:
+    """Return a piece's id, or the ids of the bytes of an unknown character."""
+    table, width = F.lit(model.byte_ids.tobytes()), model.byte_ids.itemsize
+
+    def with_byte(ids: Column, byte: Column) -> Column:
+        value = F.conv(byte, 16, 10).cast("int")
+        return F.concat(ids, F.substring(table, width * value + 1, width))
+
+    in_hex = F.regexp_extract_all(F.hex(edge.unknown), F.lit(".."), 0)
+    return F.coalesce(edge.ids, F.aggregate(in_hex, F.lit(b""), with_byte))

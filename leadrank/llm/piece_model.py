@@ -35,6 +35,10 @@ class Spelling:
     surfaces: pa.Array
     opens_word: np.ndarray
 
+    @property
+    def id_type(self) -> np.dtype:
+        return np.dtype("<u2" if len(self.surfaces) <= 1 << 16 else "<u4")
+
     def words(self, texts: pa.Array) -> Words:
         """Cut texts wherever no piece could span the cut, so words can be encoded on their own."""
         texts = pc.replace_substring(texts, SPACE_MARK, " ")
@@ -45,10 +49,10 @@ class Spelling:
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """Return the bytes that each list of ids spells; an id outside the model spells nothing."""
         ids, offsets = unnest(lists)
-        known = (ids >= 0) & (ids < len(self.surfaces))
-        ids = np.where(known, ids, 0).astype(np.int32, copy=False)
-        spoken = known & (pc.binary_length(self.surfaces).to_numpy() > 0)[ids]
-        ids, offsets = ids[spoken], offsets_of(spoken)[offsets]
+        silent = np.flatnonzero(pc.binary_length(self.surfaces).to_numpy() == 0)
+        spoken = (ids >= 0) & (ids < len(self.surfaces)) & ~np.isin(ids, silent, kind="sort")
+        if not spoken.all():
+            ids, offsets = ids[spoken].astype(np.int32), offsets_of(spoken)[offsets]
         data, starts = bytes_of(self.surfaces.take(ids))
         texts = strings_of(data, starts[offsets], pa.binary())
         padded = self.leading_space & self.opens_word[np.append(ids, 0)[offsets[:-1]]]
@@ -57,7 +61,7 @@ class Spelling:
 
 @dataclass(frozen=True)
 class PieceModel:
-    """``pieces`` has each ``piece``, its id as four bytes, its ``score``, ``head`` and ``tail``.
+    """``pieces`` has each ``piece``, its id as bytes, its ``score``, ``head`` and ``tail``.
 
     In a byte-pair model, ``head[n - 1]`` is the score of the merge that swallows the piece's first
     n characters: infinite if they never form a symbol, and minus infinity for the whole piece.
@@ -89,13 +93,14 @@ class PieceModel:
             raise ValueError(f"{path} is not a lossless unigram or byte-pair model")
         ids = np.flatnonzero(kinds == NORMAL).tolist()
         scores = {texts[i]: struct.unpack("<f", _last(entries[i], SCORE, bytes(4)))[0] for i in ids}
+        spelling = _spelling(texts, kinds, bool(_last(normaliser, LEADING_SPACE, 1)))
+        codes = np.arange(len(texts), dtype=spelling.id_type)
         rows = [
-            {"piece": texts[i], "ids": i.to_bytes(4, "little"), "score": scores[texts[i]], **ends}
+            {"piece": texts[i], "ids": codes[[i]].tobytes(), "score": scores[texts[i]], **ends}
             for i in ids
             if (ends := _merge_history(texts[i], scores, algorithm == BYTE_PAIRS))
         ]
-        spelling = _spelling(texts, kinds, bool(_last(normaliser, LEADING_SPACE, 1)))
-        byte_ids = np.array([texts.index(f"<0x{byte:02X}>") for byte in range(256)], "<i4")
+        byte_ids = codes[[texts.index(f"<0x{byte:02X}>") for byte in range(256)]]
         return cls(pa.Table.from_pylist(rows), algorithm == BYTE_PAIRS, byte_ids, spelling)
 
     @property

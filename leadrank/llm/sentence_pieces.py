@@ -10,6 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,17 +29,15 @@ from leadrank.llm.steps import stored_steps
 from leadrank.session import overridden
 from leadrank.sources.folders import stage
 
-MAX_COMMON_BYTES = 24 << 20
+MAX_COMMON_BYTES = 16 << 20
 BYTES_PER_ENTRY = 16
 
 
 @dataclass(frozen=True)
 class CommonWords:
-    """Words and their ids, in order of the words' hashes."""
+    """A broadcast of hashes in ascending order, their words, and those words' ids."""
 
-    hashes: np.ndarray
-    words: pa.Array
-    ids: pa.Array
+    entries: Broadcast
 
     @classmethod
     def of(cls, lexicon: DataFrame, max_bytes: int) -> "CommonWords":
@@ -52,13 +51,15 @@ class CommonWords:
         words, ids = (column.combine_chunks() for column in table.columns)
         hashes = hashes_of(words)
         order = np.argsort(hashes)
-        return cls(hashes[order], words.take(order), ids.take(order))
+        entries = hashes[order], words.take(order), ids.take(order)
+        return cls(lexicon.sparkSession.sparkContext.broadcast(entries))
 
-    def places(self, words: pa.Array) -> pa.Array:
-        """Return where each word stands, or null."""
-        places = positions_in(self.hashes, hashes_of(words))
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        """Return each word's ids, or null if it is not common."""
+        hashes, known, ids = self.entries.value
+        places = positions_in(hashes, hashes_of(words))
         places = pa.array(places, mask=places < 0)
-        return pc.if_else(pc.equal(self.words.take(places), words), places, None)
+        return ids.take(pc.if_else(pc.equal(known.take(places), words), places, None))
 
 
 def encode_pieces(
@@ -122,7 +123,7 @@ def _rare_words(texts: DataFrame, spelling: Spelling, common: CommonWords) -> Da
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             words = spelling.words(batch["text"])
-            rare = _rare_positions(words, common.places(words.vocabulary))
+            rare = _rare_positions(words, common.ids_of(words.vocabulary))
             owners = owners_of(words.offsets)[rare]
             yield pa.record_batch(
                 {
@@ -136,8 +137,8 @@ def _rare_words(texts: DataFrame, spelling: Spelling, common: CommonWords) -> Da
     return texts.mapInArrow(find, f"key {key_type}, position long, word string")
 
 
-def _rare_positions(words: Words, places: pa.Array) -> np.ndarray:
-    return np.flatnonzero(places.is_null().to_numpy(zero_copy_only=False)[words.codes])
+def _rare_positions(words: Words, common_ids: pa.Array) -> np.ndarray:
+    return np.flatnonzero(common_ids.is_null().to_numpy(zero_copy_only=False)[words.codes])
 
 
 def _assemble(texts: DataFrame, spelling: Spelling, common: CommonWords) -> DataFrame:
@@ -146,12 +147,14 @@ def _assemble(texts: DataFrame, spelling: Spelling, common: CommonWords) -> Data
     def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             words = spelling.words(batch["text"])
-            places, codes = common.places(words.vocabulary), words.codes.copy()
-            rare = _rare_positions(words, places)
-            codes[rare] = len(places) + np.arange(len(rare))
-            choices = pa.concat_arrays([common.ids.take(places), batch["rare_ids"].flatten()])
+            common_ids, codes = common.ids_of(words.vocabulary), words.codes.copy()
+            rare = _rare_positions(words, common_ids)
+            codes[rare] = len(common_ids) + np.arange(len(rare))
+            choices = pa.concat_arrays([common_ids, batch["rare_ids"].flatten()])
             data, starts = bytes_of(choices.take(codes))
-            ids = pa.ListArray.from_arrays(starts[words.offsets] // 4, data.view("<i4"))
+            values = data.view(spelling.id_type)
+            offsets = starts[words.offsets] // values.itemsize
+            ids = pa.ListArray.from_arrays(offsets, values.astype(np.int32))
             lossless = pc.equal(spelling.decode(ids), batch["text"].cast(pa.binary()))
             doc_ids = batch["key"].field("doc_id")
             yield pa.record_batch({"doc_id": doc_ids, "ids": ids, "lossless": lossless})
