@@ -9,7 +9,7 @@ pass is one short job that needs no planning.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from itertools import pairwise
 
@@ -38,6 +38,9 @@ Questions = Sequence[tuple[int, int]]
 BinnedTree = tuple[Questions, np.ndarray]
 # Turns leads' log-odds and responses into the two terms to add up.
 Terms = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]
+# Rates a leaf by its two sums.
+Merit = Callable[[np.ndarray, np.ndarray], np.ndarray]
+Split = tuple[tuple[int, int], np.ndarray]
 
 
 def candidate_edges(training: DataFrame) -> dict[int, list[np.ndarray]]:
@@ -79,36 +82,42 @@ class BinnedLeads(ExitStack):
         self._spark = training.sparkSession
         self._bounds = [np.cumsum([0, *[len(own) + 1 for own in edges]]) for _, edges in fits]
         largest = training.groupBy("split").count().agg(F.max("count")).first()[0]
-        parts = math.ceil(largest / LEADS_PER_BLOCK)
+        self._parts = parts = math.ceil(largest / LEADS_PER_BLOCK)
         blocks, cores = parts * len(fits), self._spark.sparkContext.defaultParallelism
         self._tasks = max(min(blocks, cores), math.ceil(blocks / BLOCKS_PER_TASK))
         self._keep(_first_blocks(training, fits, parts, self._tasks))
 
-    def histograms(
-        self, wanted: Mapping[int, tuple[Terms, Sequence[BinnedTree], Questions]]
-    ) -> dict[int, np.ndarray]:
-        """Return sums of shape (2, leaves, bins of all inputs), running over each input's bins.
+    def best_splits(
+        self, wanted: Mapping[int, tuple[Merit, Terms, Sequence[BinnedTree], Questions]]
+    ) -> dict[int, Split]:
+        """Run one pass, and return each fit's best next question with the sums of its leaves.
 
-        For each fit, ``wanted`` has its terms, the trees that the blocks have not absorbed yet, and
-        the questions of the tree being grown.
+        For each fit, ``wanted`` has its merit and terms, the trees that the blocks have not
+        absorbed yet, and the questions of the tree being grown. A histogram travels only until it
+        is complete.
         """
-        bounds = self._bounds
-
-        def add_up(blocks: Iterable[tuple]) -> Iterator[dict[int, np.ndarray]]:
-            sums = {}
-            for _, fit, *block in blocks:
-                if fit in wanted:
-                    _merged(sums, {fit: _histogram(*_unpacked(*block), *wanted[fit], bounds[fit])})
-            yield sums
-
-        # Executors add the tasks' sums up in rounds, some 32 at a time.
+        bounds, parts = self._bounds, self._parts
+
+        def merged(sums: dict[int, tuple], more: dict[int, tuple]) -> dict[int, tuple]:
+            for fit, (blocks, found) in more.items():
+                if fit in sums:
+                    blocks, found = blocks + sums[fit][0], found + sums[fit][1]
+                if blocks == parts and isinstance(found, np.ndarray):
+                    found = _best_split(found, wanted[fit][0], bounds[fit])
+                sums[fit] = blocks, found
+            return sums
+
+        def add_block(sums: dict[int, tuple], block: tuple) -> dict[int, tuple]:
+            _, fit, *leads = block
+            if fit not in wanted:
+                return sums
+            histogram = _histogram(*_unpacked(*leads), *wanted[fit][1:], bounds[fit])
+            return merged(sums, {fit: (1, histogram)})
+
+        # Executors add the tasks' sums up in steps, some 32 at a time.
         depth = max(math.ceil(math.log(self._tasks, 32)), 1)
-        return self._blocks.mapPartitions(add_up).treeAggregate({}, _merged, _merged, depth)
-
-    def question_at(self, fit: int, position: int) -> tuple[int, int]:
-        """Return the input and the bin at a position on the last axis of a histogram."""
-        index = int(np.searchsorted(self._bounds[fit], position, side="right")) - 1
-        return index, int(position - self._bounds[fit][index])
+        complete = self._blocks.treeAggregate({}, add_block, merged, depth)
+        return {fit: split for fit, (_, split) in complete.items()}
 
     def absorb(self, trees: Mapping[int, Sequence[BinnedTree]]) -> None:
         """Add trees to the stored log-odds, and let go of the fits that are not named."""
@@ -188,7 +197,10 @@ def _histogram(
     return sums
 
 
-def _merged(sums: dict[int, np.ndarray], more: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-    for fit, histogram in more.items():
-        sums[fit] = sums[fit] + histogram if fit in sums else histogram
-    return sums
+def _best_split(below: np.ndarray, merit: Merit, bounds: np.ndarray) -> Split:
+    """Choose from sums of shape (2, leaves, bins of all inputs) that run over each input's bins."""
+    above = below[..., -1:] - below
+    best = int((merit(*below) + merit(*above)).sum(axis=0).argmax())
+    index = int(np.searchsorted(bounds, best, side="right")) - 1
+    sums = np.stack([below[..., best], above[..., best]], axis=-1).reshape(2, -1)
+    return (index, best - int(bounds[index])), sums

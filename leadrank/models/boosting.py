@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadrank.models.base import input_names
-from leadrank.models.bins import BinnedLeads, BinnedTree, Edges, candidate_edges
+from leadrank.models.bins import BinnedLeads, BinnedTree, Edges, Merit, candidate_edges
 from leadrank.models.trees import Tree, TreeModel
 from leadrank.sources.output import Output
 
@@ -47,8 +47,9 @@ class BoostedTrees:
         share = np.clip(response_rate, SMALLEST_SHARE, 1 - SMALLEST_SHARE)
         return np.log(share / (1 - share))
 
-    def merit(self, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-        return gradient * gradient / (curvature + max(self.leaf_l2, SMALLEST_SHARE))
+    def merit(self) -> Merit:
+        penalty = max(self.leaf_l2, SMALLEST_SHARE)
+        return lambda gradient, curvature: gradient * gradient / (curvature + penalty)
 
     def leaf_values(self, gradient: np.ndarray, curvature: np.ndarray, leads: int) -> np.ndarray:
         return self.learning_rate * gradient / (curvature + max(self.leaf_l2, SMALLEST_SHARE))
@@ -77,8 +78,8 @@ class AdaBoost:
     def start(self, response_rate: float) -> float:
         return 0.0
 
-    def merit(self, yes: np.ndarray, no: np.ndarray) -> np.ndarray:
-        return -np.sqrt(np.abs(yes * no))
+    def merit(self) -> Merit:
+        return lambda yes, no: -np.sqrt(np.abs(yes * no))
 
     def leaf_values(self, yes: np.ndarray, no: np.ndarray, leads: int) -> np.ndarray:
         # Half an average lead on either side keeps a pure leaf finite.
@@ -109,15 +110,10 @@ class _Fit:
     def recent(self) -> list[BinnedTree]:
         return self.trees[self.absorbed :]
 
-    def best_position(self, below: np.ndarray) -> int:
-        gain = self.learner.merit(*below) + self.learner.merit(*(below[..., -1:] - below))
-        return int(gain.sum(axis=0).argmax())
-
-    def ask(self, question: tuple[int, int], below: np.ndarray, total: np.ndarray) -> None:
-        """Add a level to the growing tree; its last level also gives the sums of its leaves."""
+    def ask(self, question: tuple[int, int], sums: np.ndarray) -> None:
+        """Add a level to the growing tree; at its last, ``sums`` give the values of its leaves."""
         self.questions.append(question)
         if len(self.questions) >= self.learner.depth:
-            sums = np.stack([below, total - below], axis=-1).reshape(2, -1)
             self.trees.append((self.questions, self.learner.leaf_values(*sums, self.leads)))
             self.questions = []
 
@@ -164,9 +160,8 @@ def _grow(training: DataFrame, fits: Sequence[_Fit]) -> None:
                 for fit in growing.values():
                     fit.absorbed = len(fit.trees)
             wanted = {
-                number: (fit.learner.terms, fit.recent, fit.questions)
+                number: (fit.learner.merit(), fit.learner.terms, fit.recent, fit.questions)
                 for number, fit in growing.items()
             }
-            for number, below in leads.histograms(wanted).items():
-                best = fits[number].best_position(below)
-                fits[number].ask(leads.question_at(number, best), below[..., best], below[..., -1])
+            for number, split in leads.best_splits(wanted).items():
+                fits[number].ask(*split)
