@@ -45,9 +45,8 @@ def remove_repeated_lines(docs: DataFrame, max_bits: int = 3, percent: int = 80)
     with stored_steps(docs.sparkSession) as store:
         lines = distinct_lines(docs, store)
         count = lines.count()
-        store_lines = sized_for(count, store)
-        members = store_lines(_bucket_members(lines, count, max_bits, store_lines))
-        texts = store_lines(_texts(rows, lines.join(members, "node", "semi")))
+        members = _bucket_members(lines, count, max_bits, store)
+        texts = sized_for(count, store)(_texts(rows, lines.join(members, "node", "semi")))
         components = link_buckets(
             members,
             partial(_may_link, max_bits=max_bits, percent=percent),
@@ -130,9 +129,10 @@ def _majorities(shift: int) -> Column:
 
 
 def _bucket_members(lines: DataFrame, count: int, max_bits: int, store: Stager) -> DataFrame:
-    """Return the lines that share a bucket; a bucket of just two is tested on the spot."""
+    """Store the lines that share a bucket; a bucket of just two is tested on the spot."""
     fingerprint = F.col("traits.fingerprint")
     masks = block_masks(count, max_bits)
+    store = sized_for(count * len(masks), store)
     keys = [F.xxhash64(F.lit(mask), fingerprint.bitwiseAND(mask)) for mask in masks]
     members = lines.select(
         F.explode(F.array(keys)).alias("bucket"), "node", F.col("copies").alias("weight"), "traits"
@@ -143,7 +143,8 @@ def _bucket_members(lines: DataFrame, count: int, max_bits: int, store: Stager)
         .where(f"lines > 2 OR lines = 2 AND bit_count(difference) <= {max_bits}")
     )
     hot = HotKeys.among(shared, "bucket", F.col("lines"), count * len(masks))
-    return hot.join(members, shared.select("bucket").hint("shuffle_hash"), ["bucket"], "semi")
+    buckets = shared.select("bucket").hint("shuffle_hash")
+    return store(hot.join(members, buckets, ["bucket"], "semi"))
 
 
 def _texts(rows: DataFrame, lines: DataFrame) -> DataFrame:
