@@ -129,7 +129,7 @@ class Words:
         """Cut texts, losing nothing, between any two bytes for which ``separable`` holds."""
         data, offsets = bytes_of(texts)
         is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = separable.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_cut[1:-1] = separable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         coded = pc.dictionary_encode(strings_of(data, cuts))

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from leadrank.llm.piece_model import PieceModel
 
-WORD_BYTES_PER_TASK = 80_000
-# Tasks are sized so that their lattices fit in memory, which saves sorting the edges twice.
+WORD_BYTES_PER_PARTITION = 25_000
+PARTITIONS_PER_TASK = 16
+# Partitions are sized so that their lattices fit in memory, which saves sorting the edges twice.
 LATTICE_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536"}
 
 
@@ -25,7 +26,8 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``ids``, as bytes of the model's ``id_type``, to a stored ``word_no`` and ``word``."""
     size = words.agg(F.sum(F.octet_length("word"))).first()[0] or 0
     cores = words.sparkSession.sparkContext.defaultParallelism
-    dealt = words.repartition(max(math.ceil(size / WORD_BYTES_PER_TASK), cores), "word_no")
+    partitions = max(math.ceil(size / WORD_BYTES_PER_PARTITION), cores)
+    dealt = words.repartition(partitions, "word_no")
     edges = F.sort_array(F.collect_list("edge")).alias("edges")
     paths = (
         _edges(dealt, model)
@@ -34,7 +36,8 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         .withColumn("spans", F.transform("edges", _span))
         .select("word_no", _best_path(model).alias("ids"))
     )
-    return dealt.hint("shuffle_hash").join(paths, "word_no")
+    segmented = dealt.hint("shuffle_hash").join(paths, "word_no")
+    return segmented.coalesce(max(partitions // PARTITIONS_PER_TASK, 4 * cores))
 
 
 def _edges(words: DataFrame, model: PieceModel) -> DataFrame:

@@ -41,7 +41,8 @@ class Spelling:
 
     def words(self, texts: pa.Array) -> Words:
         """Cut texts wherever no piece could span the cut, so words can be encoded on their own."""
-        texts = pc.replace_substring(texts, SPACE_MARK, " ")
+        if SPACE_MARK.encode() in bytes_of(texts)[0].tobytes():
+            texts = pc.replace_substring(texts, SPACE_MARK, " ")
         if self.leading_space:
             texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_replace_slice(texts, 0, 0, " "))
         return Words.cut(texts, self.separable)

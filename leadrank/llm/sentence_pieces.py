@@ -79,13 +79,15 @@ def encode_pieces(
         with overridden(spark, LATTICE_SETTINGS):
             lexicon = store(segment_words(words, model))
         common = CommonWords.of(lexicon, max_common_bytes)
-        in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
+        in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))
+        # Rows that repeat have reported their words again.
+        once = F.expr("filter(found, (at, n) -> NOT at.position <=> get(found, n - 1).position)")
         rare = stage(
             _rare_words(texts, spelling, common)
-            .distinct()
             .join(lexicon, "word")
             .groupBy("key")
-            .agg(in_order.alias("rare_ids"))
+            .agg(in_order.alias("found"))
+            .select("key", once["ids"].alias("rare_ids"))
         )
     return _assemble(texts.join(rare.hint("shuffle_hash"), "key", "left"), spelling, common)
 
