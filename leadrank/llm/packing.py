@@ -118,8 +118,13 @@ def fullest_subset(available: np.ndarray, room: int) -> Counter:
 
 
 def _cut(docs: DataFrame, definition: str, window: int, end_id: int) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(definition)
+        # A worker keeps its copy of a broadcast from task to task, and the encoder with it.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = TextEncoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
         for batch in sliced(batches):
             ids, offsets = unnest(encoder.encode(batch["text"]))
             ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)

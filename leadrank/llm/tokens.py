@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 from pathlib import Path
 
 import numpy as np
@@ -23,11 +24,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class TextEncoder:
-    """One task's tokenizer. It adds no special tokens, and reads their names as ordinary text.
+    """A worker's tokenizer. It adds no special tokens, and reads their names as ordinary text.
 
-    A plain byte-level tokenizer always starts afresh at the blank after a word. Texts are cut
-    there and the ids of the words are remembered, which gives the same ids several times faster.
-    Any other tokenizer is given the texts whole.
+    A plain byte-level tokenizer always starts afresh at the blank or punctuation after a word.
+    Texts are cut there and the ids of the words are remembered, which gives the same ids several
+    times faster. Any other tokenizer is given the texts whole.
     """
 
     def __init__(self, definition: str) -> None:
@@ -43,6 +44,8 @@ class TextEncoder:
         self._separable = np.zeros((256, 256), bool)
         self._separable[:, list(b" \n")] = True
         self._separable[SPACE_ENDINGS, :] = False
+        letters, marks = string.ascii_letters.encode(), string.punctuation.encode()
+        self._separable[np.ix_(list(letters), list(marks))] = True
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
