@@ -2,7 +2,7 @@
 
 Input space is cut into regions that hold about equally many training leads. A lead is first
 searched in its own region. The farthest neighbour found there bounds the search, and the lead is
-then sent only to the other regions within that distance.
+then sent only to the other regions within that distance. ``Atlas`` keeps the regions bounded.
 """
 
 import math

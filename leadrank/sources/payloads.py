@@ -33,7 +33,7 @@ def parse_payloads(requests: DataFrame, fields: Sequence[str] = tuple(LEAD.names
     """Add ``status`` and ``records``, an array of variant structs that is empty unless ok.
 
     Of repeated names the last counts. Inside a variant Spark allows that only through a session
-    setting, which is switched on here.
+    setting. ``build_session`` makes it; in any other session it is switched on here.
     """
     requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     payload = F.col("payload")

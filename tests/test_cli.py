@@ -30,7 +30,9 @@ def test_connection_details_come_from_a_file(spark, awkward_data, tmp_path):
         for name in SOURCE_TABLES:
             database.create_table(name, read_table(spark, awkward_data, name))
         # The user and password are made up for the test; this database checks neither.
+        login = {"url": database.url, "user": "APP", "password": "hush"}
+        tables = {"users": "APP.users", "vehicle": "(SELECT * FROM vehicle) AS cars"}
         details = tmp_path / "database.json"
-        details.write_text(json.dumps({"url": database.url, "user": "APP", "password": "hush"}))
+        details.write_text(json.dumps({**login, "connections": 2, "tables": tables}))
         cli.main(["extract_leads_from_database", str(details), "--output-dir", str(tmp_path)])
     assert_same_rows(read_leads(spark, str(tmp_path)), run_sql(awkward_data, JOINED_LEADS))
