@@ -9,25 +9,6 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def varies(value: Column | str) -> Column:
-    """Aggregate that is true if there are two different values; rounding cannot fool it."""
-    return F.min(value) < F.max(value)
-
-
-def sample_skewness(value: Column) -> Column:
-    """Bias-corrected skewness (G1): null below three values, 0 for a constant."""
-    n = F.count(value).cast("double")
-    corrected = F.try_divide(F.skewness(value) * F.sqrt(n * (n - 1)), n - 2)
-    return F.when(n >= 3, F.when(varies(value), corrected).otherwise(0.0))
-
-
-def sample_kurtosis(value: Column) -> Column:
-    """Bias-corrected excess kurtosis (G2): null below four values, 0 for a constant."""
-    n = F.count(value).cast("double")
-    corrected = F.try_divide(((n + 1) * F.kurtosis(value) + 6) * (n - 1), (n - 2) * (n - 3))
-    return F.when(n >= 4, F.when(varies(value), corrected).otherwise(0.0))
-
-
 def sigmoid(log_odds: Column) -> Column:
     """Turn log-odds into a probability."""
     return 1 / (1 + F.exp(-log_odds))
