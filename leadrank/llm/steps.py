@@ -1,9 +1,9 @@
 """Running an operator as a series of stored steps, and joining on keys that may be very common."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,9 +49,12 @@ def fair_share(spark: SparkSession, total: int) -> float:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The ``MAX_HOT_KEYS`` commonest keys that are too common for one task, if there are any."""
+    """The ``MAX_HOT_KEYS`` commonest keys that are too common for one task, if there are any.
 
-    salts: DataFrame | None = None
+    ``by_salts`` lists the keys' hashes under their number of salts, which is a power of two.
+    """
+
+    by_salts: Mapping[int, Sequence[int]] = field(default_factory=dict)
 
     @classmethod
     def find(cls, rows: DataFrame, key: str) -> "HotKeys":
@@ -66,7 +69,10 @@ class HotKeys:
         needed = F.ceil(rows / fair_share(counts.sparkSession, total)).alias("_salts")
         salts = counts.select(F.xxhash64(key).alias("_key"), needed).where("_salts > 1")
         hottest = salts.orderBy(F.desc("_salts"), "_key").limit(MAX_HOT_KEYS).toArrow()
-        return cls(counts.sparkSession.createDataFrame(hottest) if len(hottest) else None)
+        by_salts = {}
+        for row in hottest.to_pylist():
+            by_salts.setdefault(1 << (row["_salts"] - 1).bit_length(), []).append(row["_key"])
+        return cls(by_salts)
 
     def join(
         self, rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -76,15 +82,14 @@ class HotKeys:
         A hot key's ``rows`` are dealt out, and its ``table`` rows repeated. The salt also depends
         on a row's partition, so even identical rows reach many tasks.
         """
-        if self.salts is None:
+        if not self.by_salts:
             return rows.join(table, list(keys), how)
-
-        def salted(side: DataFrame, salt: Column) -> DataFrame:
-            keyed = side.withColumn("_key", F.xxhash64(keys[0]))
-            marked = keyed.join(F.broadcast(self.salts), "_key", "left")
-            return marked.withColumn("_salt", salt).drop("_key", "_salts")
-
-        count = F.coalesce("_salts", F.lit(1))
-        left = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), count))
-        right = salted(table, F.explode(F.sequence(F.lit(0), count - 1)))
+        cases = [
+            f"WHEN xxhash64(`{keys[0]}`) IN ({', '.join(map(str, hashes))}) THEN {salts}L"
+            for salts, hashes in self.by_salts.items()
+        ]
+        count = F.expr(f"CASE {' '.join(cases)} ELSE 1L END")
+        draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        left = rows.withColumn("_salt", F.pmod(draw, count))
+        right = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
         return left.join(right, [*keys, "_salt"], how).drop("_salt")
