@@ -1,55 +1,61 @@
 """Removing lines that recur across a corpus, even with small changes, in Spark SQL only.
 
-A line is normalised to its lower-cased words. Two lines link if their 64-bit SimHashes differ in
-few bits and their edit similarity is high. Fingerprints are cut into blocks; by the pigeonhole
-principle two close ones agree on some choice of blocks, so equi-joins on those choices miss no
-pair (Manku et al., 2007). Of each connected group of lines, the first occurrence stays.
+A line is normalised to its lower-cased words. Two lines link if their edit similarity is high. An
+edit spoils only the few n-grams that cover it, so similar lines must share a known number of them,
+and an equi-join on each line's rarest n-grams misses no pair (Xiao et al., 2008). Of each connected
+group of lines, the first occurrence stays.
 """
 
 import math
-from functools import partial
-from itertools import combinations, pairwise
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadrank.llm.components import link_buckets, with_both_ends
 from leadrank.llm.steps import HotKeys, sized_for, stored_steps
-from leadrank.session import overridden
 from leadrank.sources.folders import Stager, stage
 
 # Letters, digits and combining marks.
 WORD = r"[\p{LD}\p{M}]+"
-HEAVIEST_WORD_BYTES = 8
-MAX_AGREEING_BLOCKS = 5
+LONGEST_GRAM = 4
+# Many n-grams are counted in several passes, so that only a part of them is on disk at a time.
+GRAMS_PER_PASS = 20_000_000
+MAX_PASSES = 4
+GRAMS_PER_ROW = 8
 LONG_LINE_WORDS = 1000
 SHORTEST_ANCHOR = 2
 # The code points beyond the basic plane, which stand for words.
 FIRST_SYMBOL, SYMBOLS = 0x10000, 0x100000
-# One long holds four 16-bit vote counters, so sixteen sums serve all 64 bits.
-LANE_BITS = 16
-LANE_ONES = 0x0001_0001_0001_0001
 
 
-def remove_repeated_lines(docs: DataFrame, max_bits: int = 3, percent: int = 80) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
     """Return ``document``, a struct of each input row with its new ``text``, and ``removed_lines``.
 
-    Lines end at line feeds. They link if their fingerprints differ in at most ``max_bits`` and
-    their edit distance in words is at most ``100 - percent`` percent of the longer one. A group's
-    first occurrence is that with the smallest ``doc_id``, then line number; null ids come last.
+    Lines end at line feeds. They link if their edit distance in words is at most ``100 - percent``
+    percent of the longer one. A group's first occurrence is that with the smallest ``doc_id``, then
+    line number; null ids come last.
 
     Lines without a letter or digit always stay, and a null text stays null. Rows equal in id and
     text are one document, so all of them get the same text. An empty table gives no rows.
     """
+    if not 0 < percent <= 100:
+        raise ValueError("percent must be within 1 to 100")
     rows = docs.select(F.struct("*").alias("document"), _owner().alias("owner"))
     with stored_steps(docs.sparkSession) as store:
         lines = distinct_lines(docs, store)
-        count = lines.count()
-        members = _bucket_members(lines, count, max_bits, store)
-        texts = sized_for(count, store)(_texts(rows, lines.join(members, "node", "semi")))
+        count, words = lines.agg(F.count("*"), F.sum("length")).fillna(0).first()
+        size = _gram_size(percent)
+        total = words + (size - 1) * count
+        store_grams = sized_for(total // GRAMS_PER_ROW, store)
+        with stored_steps(docs.sparkSession) as store_briefly:
+            shared = _shared_grams(lines, size, total, store_briefly)
+            members = store_grams(_bucket_members(shared, lines, percent))
+        hopeful = lines.join(members.select("node").distinct().hint("shuffle_hash"), "node", "semi")
+        texts = sized_for(count, store)(hopeful.select("node", _symbols("words").alias("text")))
         components = link_buckets(
             members,
-            partial(_may_link, max_bits=max_bits, percent=percent),
+            partial(_may_link, percent=percent),
             partial(_similar, texts=texts, percent=percent),
             store,
         )
@@ -58,57 +64,22 @@ def remove_repeated_lines(docs: DataFrame, max_bits: int = 3, percent: int = 80)
 
 
 def distinct_lines(docs: DataFrame, store: Stager = stage) -> DataFrame:
-    """Store one row per normalised line: its hash ``node``, ``traits``, ``copies`` and ``first``.
+    """Store one row per normalised line: its hash ``node``, ``copies`` and ``first``.
 
-    Each word votes on every bit, with a weight that doubles for every two bytes of its length:
-    short words are common to all lines and would make unrelated fingerprints alike.
+    ``words`` holds the hashes of its ``length`` words, and each of them flips a bit of ``parity``.
     """
-    # The packed counters rely on arithmetic that wraps around.
-    with overridden(docs.sparkSession, {"spark.sql.ansi.enabled": "false"}):
-        return store(_fingerprinted(docs))
-
-
-def _fingerprinted(docs: DataFrame) -> DataFrame:
     lines = docs.select(_owner().alias("owner"), F.posexplode(F.split("text", "\n")))
-    worded = lines.select("owner.*", F.col("pos").alias("line_no"), _words("col").alias("words"))
-    place = ["doc_id", "text_hash", "line_no"]
-    described = worded.selectExpr("*", "xxhash64(words) AS node", "size(words) AS length")
-    # An inner explode would make Spark find the words twice, once just to test that there are any.
-    voters = described.selectExpr("*", "explode_outer(words) AS word").selectExpr(
-        "*",
-        "xxhash64(word) AS hash",
-        f"1L << (least(octet_length(word), {HEAVIEST_WORD_BYTES}) >> 1) AS weight",
+    worded = lines.select("owner", F.col("pos").alias("line_no"), _words("col").alias("words"))
+    hashed = worded.selectExpr(
+        "xxhash64(words) AS node",
+        "transform(words, word -> hash(word)) AS words",
+        "struct(owner, line_no) AS place",
     )
-    fingerprint = sum(map(_majorities, range(LANE_BITS)))
-    owner = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_hash").alias("owner")
-    return (
-        voters.where("word IS NOT NULL")
-        .groupBy(*place, "node", "length")
-        .agg(fingerprint.alias("fingerprint"))
-        .groupBy("node")
-        .agg(
-            F.min(F.struct("fingerprint", "length")).alias("traits"),
-            F.count("*").alias("copies"),
-            F.min(F.struct(owner, "line_no")).alias("first"),
-        )
+    distinct = hashed.groupBy("node").agg(
+        F.first("words").alias("words"), F.count("*").alias("copies"), F.min("place").alias("first")
     )
-
-
-def block_masks(lines: int, max_bits: int) -> list[int]:
-    """Return the bits of every choice of blocks on which two close fingerprints may agree.
-
-    Any number of blocks finds the same pairs. More lines get more blocks, and so longer keys, to
-    keep unrelated lines out of each other's buckets.
-    """
-    agreeing = 1
-    while agreeing < MAX_AGREEING_BLOCKS:
-        if 64 * agreeing / (agreeing + max_bits) >= math.log2(4 * lines + 1):
-            break
-        agreeing += 1
-    edges = [64 * block // (agreeing + max_bits) for block in range(agreeing + max_bits + 1)]
-    blocks = [(1 << stop) - (1 << start) for start, stop in pairwise(edges)]
-    masks = map(sum, combinations(blocks, agreeing))
-    return [int.from_bytes(mask.to_bytes(8), signed=True) for mask in masks]
+    parity = "reduce(words, 0L, (bits, word) -> bits ^ shiftleft(1L, word & 63)) AS parity"
+    return store(distinct.selectExpr("*", "size(words) AS length", parity).where("length > 0"))
 
 
 def _owner() -> Column:
@@ -121,58 +92,67 @@ def _words(line: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
 
 
-def _majorities(shift: int) -> Column:
-    """Aggregate four bits of the fingerprint; a counter's top bit is set if the ayes have it."""
-    ayes = F.sum(F.shiftright("hash", shift).bitwiseAND(LANE_ONES) * F.col("weight"))
-    head_start = ((1 << LANE_BITS - 1) - 1 - F.shiftright(F.sum("weight"), 1)) * LANE_ONES
-    return F.shiftleft(F.shiftright(ayes + head_start, LANE_BITS - 1).bitwiseAND(LANE_ONES), shift)
+def _gram_size(percent: int) -> int:
+    """Return a number of words so small that the allowed edits cannot spoil every n-gram."""
+    return min(LONGEST_GRAM, 99 // max(100 - percent, 1))
 
 
-def _bucket_members(lines: DataFrame, count: int, max_bits: int, store: Stager) -> DataFrame:
-    """Store the lines that share a bucket; a bucket of just two is tested on the spot."""
-    fingerprint = F.col("traits.fingerprint")
-    masks = block_masks(count, max_bits)
-    store = sized_for(count * len(masks), store)
-    keys = [F.xxhash64(F.lit(mask), fingerprint.bitwiseAND(mask)) for mask in masks]
-    members = lines.select(
-        F.explode(F.array(keys)).alias("bucket"), "node", F.col("copies").alias("weight"), "traits"
-    )
-    shared = store(
-        members.groupBy("bucket")
-        .agg(F.count("*").alias("lines"), F.bit_xor(fingerprint).alias("difference"))
-        .where(f"lines > 2 OR lines = 2 AND bit_count(difference) <= {max_bits}")
-    )
-    hot = HotKeys.among(shared, "bucket", F.col("lines"), count * len(masks))
-    buckets = shared.select("bucket").hint("shuffle_hash")
-    return store(hot.join(members, buckets, ["bucket"], "semi"))
+def _shared_grams(lines: DataFrame, size: int, total: int, store: Stager) -> DataFrame:
+    """Return each place of a recurring n-gram: its hash ``bucket``, its ``uses`` and the ``node``.
 
+    Lines are padded at both ends, so each has ``length + size - 1`` n-grams.
+    """
+    gram = ", ".join(f"nvl(get(words, start + {step}), 0)" for step in range(size))
+    starts = lines.selectExpr("*", f"explode(sequence({1 - size}, length - 1)) AS start")
+    grams = starts.selectExpr(f"xxhash64({gram}) AS bucket", "node")
+    passes = min(total // GRAMS_PER_PASS + 1, MAX_PASSES)
+    per_pass = math.ceil(total / passes)
+    store = sized_for(per_pass // GRAMS_PER_ROW, store)
 
-def _texts(rows: DataFrame, lines: DataFrame) -> DataFrame:
-    """Fetch the words of each of ``lines`` from its first document, as a ``text`` of symbols."""
-    wanted = lines.groupBy(F.col("first.owner").alias("owner")).agg(
-        F.collect_list(F.struct("node", "first.line_no")).alias("wanted")
-    )
+    def recurring(number: int) -> DataFrame:
+        part = grams.where(F.pmod("bucket", F.lit(passes)) == number)
+        shared = store(part.groupBy("bucket").agg(F.count("*").alias("uses")).where("uses > 1"))
+        hot = HotKeys.among(shared, "bucket", F.col("uses"), per_pass)
+        return store(hot.join(part, shared.hint("shuffle_hash"), ["bucket"]))
+
+    return reduce(DataFrame.union, map(recurring, range(passes)))
+
+
+def _bucket_members(shared: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """Put each line in a bucket for every n-gram that could be the rarest it shares with a partner.
+
+    That n-gram and the commoner ones fill ``rest`` places, so no more than these can be unspoilt.
+    """
+    size = _gram_size(percent)
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("uses"), "bucket")
+    described = lines.select("node", F.col("copies").alias("weight"), "length", "parity")
     return (
-        rows.select("owner", "document.text")
-        .join(wanted.hint("shuffle_hash"), "owner")
-        .dropDuplicates(["owner"])
-        .select(F.split("text", "\n").alias("lines"), "wanted")
-        .select("lines", F.inline("wanted"))
-        .select("node", _symbols(_words(F.get("lines", "line_no"))).alias("text"))
+        shared.join(described.hint("shuffle_hash"), "node")
+        .withColumn("rest", F.row_number().over(commonest_first))
+        .where(f"100L * (rest - {size - 1}) >= {100 - size * (100 - percent)}L * length")
+        .groupBy(*described.columns, "bucket")
+        .agg(F.max("rest").alias("rest"))
+        .selectExpr("bucket", "node", "weight", "struct(length, parity, rest) AS traits")
     )
 
 
-def _may_link(one: Column, other: Column, max_bits: int, percent: int) -> Column:
+def _may_link(one: Column, other: Column, percent: int) -> Column:
+    """Rule out pairs that need too many edits, by what a single edit can change at most."""
     lengths = one["length"].cast("long"), other["length"].cast("long")
-    is_close = F.bit_count(one["fingerprint"].bitwiseXOR(other["fingerprint"])) <= max_bits
-    return is_close & (100 * F.least(*lengths) >= percent * F.greatest(*lengths))
+    longer, size = F.greatest(*lengths), _gram_size(percent)
+    edits = F.floor(longer * (100 - percent) / 100)
+    return (
+        (longer - F.least(*lengths) <= edits)
+        & (F.bit_count(one["parity"].bitwiseXOR(other["parity"])) <= 2 * edits)
+        & (longer + size - 1 - F.least(one["rest"], other["rest"]) <= size * edits)
+    )
 
 
-def _symbols(words: Column) -> Column:
-    """Write each word as one character, by its hash, so that string edits are word edits."""
+def _symbols(words: Column | str) -> Column:
+    """Write each word's hash as one character, so that string edits are word edits."""
 
     def code_point(word: Column) -> Column:
-        return F.lpad(F.hex(FIRST_SYMBOL + F.pmod(F.hash(word), F.lit(SYMBOLS))), 8, "0")
+        return F.lpad(F.hex(FIRST_SYMBOL + F.pmod(word, F.lit(SYMBOLS))), 8, "0")
 
     return F.decode(F.unhex(F.concat_ws("", F.transform(words, code_point))), "UTF-32")
 

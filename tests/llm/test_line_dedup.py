@@ -1,46 +1,34 @@
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 import regex
-import xxhash
 
-from leadrank.llm.line_dedup import block_masks, distinct_lines, remove_repeated_lines
+from leadrank.llm import line_dedup
+from leadrank.llm.line_dedup import distinct_lines, remove_repeated_lines
 from tests.llm.support import ODD_ROWS, bag, documents, edited, groups, random_words
 
-SPARK_HASH_SEED = 42
-
 
 def normalised(line):
     return " ".join(regex.findall(r"[\p{L}\p{M}\d]+", line.lower()))
 
 
-def fingerprint(line):
-    words = [word.encode() for word in line.split()]
-    hashes = np.array([xxhash.xxh64_intdigest(word, SPARK_HASH_SEED) for word in words], np.uint64)
-    bits = (hashes[:, None] >> np.arange(64, dtype=np.uint64) & 1).astype(int)
-    votes = np.array([2 ** (min(len(word), 8) // 2) for word in words]) @ (2 * bits - 1)
-    return sum(1 << int(bit) for bit in np.flatnonzero(votes > 0))
-
-
-def are_similar(one, other):
+def are_similar(one, other, percent):
     words, steps = np.array(other), np.arange(len(other) + 1)
     costs = steps
     for word in one:
         best = np.append(costs[0] + 1, np.minimum(costs[1:] + 1, costs[:-1] + (words != word)))
         costs = np.minimum.accumulate(best - steps) + steps
-    return 5 * costs[-1] <= max(len(one), len(other))
+    return 100 * costs[-1] <= (100 - percent) * max(len(one), len(other))
 
 
-def brute_force(rows):
+def brute_force(rows, percent=80):
     lines = {normalised(line) for _, text in rows for line in (text or "").split("\n")} - {""}
-    prints = {line: fingerprint(line) for line in lines}
     links = [
         (one, other)
         for one, other in combinations(lines, 2)
-        if (prints[one] ^ prints[other]).bit_count() <= 3
-        and are_similar(one.split(), other.split())
+        if are_similar(one.split(), other.split(), percent)
     ]
     group_of, seen, cleaned = groups(lines, links), set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
@@ -72,8 +60,8 @@ def test_groups_of_similar_lines_and_odd_rows_equal_brute_force(spark):
 def test_a_very_long_line_and_a_text_of_very_many_lines(spark):
     line = " ".join(random_words(150_000, 0))
     docs = documents(spark, [(1, line), (2, f"one more {line}"), (3, "again\n" * 100_000)])
-    found = distinct_lines(docs.where("doc_id = 1")).first().traits.fingerprint
-    assert found % 2**64 == fingerprint(line)
+    found = distinct_lines(docs.where("doc_id = 1")).first()
+    assert found.length == len(found.words) == 150_000
     cleaned = remove_repeated_lines(docs).select("document.doc_id", "document.text")
     assert bag(cleaned) == bag([(1, line), (2, ""), (3, "again\n")])
 
@@ -82,9 +70,30 @@ def test_an_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("lines", [0, 10**6, 10**12])
-def test_close_fingerprints_share_a_key_at_every_corpus_size(lines):
-    masks = block_masks(lines, 3)
-    for bits in combinations(range(64), 3):
-        difference = sum(1 << bit for bit in bits)
-        assert any(mask & difference == 0 for mask in masks)
+def test_evenly_spread_edits_link_up_to_the_threshold_and_no_further(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "GRAMS_PER_PASS", 100)
+    rows, expected = [], []
+    for size, offset, kind in product([5, 9, 10, 24, 40, 200], range(5), range(4)):
+        words = random_words(size, len(rows))
+        copy, places = list(words), range(offset, size - size % 5, 5)
+        for place in places:
+            copy[place] = ["", f"{words[place]} {place}", str(place), str(place)][kind]
+        is_too_far = kind == 3
+        if is_too_far:
+            copy[(offset + 2) % 5] = "0th"
+        original, changed = " ".join(words), " ".join(copy)
+        text = f"{original}\n{changed}"
+        expected.append((len(rows), text if is_too_far else original))
+        rows.append((len(rows), text))
+    cleaned = remove_repeated_lines(documents(spark, rows))
+    assert bag(cleaned.select("document.doc_id", "document.text")) == bag(expected)
+
+
+@pytest.mark.parametrize("percent", [70, 80])
+def test_lines_of_a_few_recurring_words_equal_brute_force(spark, percent):
+    rng = random.Random(percent)
+    rows = [(n, " ".join(rng.choices("abc", [3, 1, 1], k=rng.randint(1, 21)))) for n in range(150)]
+    expected, links = brute_force(rows, percent)
+    cleaned = remove_repeated_lines(documents(spark, rows), percent=percent)
+    assert links > 10
+    assert bag(cleaned.select("document.doc_id", "document.text", "removed_lines")) == bag(expected)
