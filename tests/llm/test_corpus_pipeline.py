@@ -8,7 +8,7 @@ import corpus_pipeline
 from leadrank.llm.queries import PACKING_TOKENIZER
 from leadrank.llm.tokens import tokenizer_file
 from leadrank.sources.folders import stage
-from tests.llm.support import ODD_ROWS, documents
+from tests.llm.support import ODD_ROWS, documents, edited
 from tests.support import stored_table, write_tables
 
 
@@ -38,6 +38,22 @@ def test_every_stages_decisions_reach_the_packed_ids(spark, small_data, tmp_path
     assert len(texts) > 0.85 * len(docs)
 
 
+def test_a_copy_with_small_edits_in_several_lines_is_not_packed(spark, small_data, tmp_path):
+    docs = stored_table(small_data, "documents")
+    english = max((doc["text"] for doc in docs.to_pylist() if doc["lang"] == "en"), key=len)
+    words = [word for word in english.split()[::-1] if word.isalpha()]
+    original = [words[start : start + 15] for start in range(0, 450, 15)]
+    # The changed words are made up for the test.
+    copy = [edited(line, 1 + no % 2, no) if no < 5 else line for no, line in enumerate(original)]
+    rows = [
+        {"doc_id": doc_id, "text": "\n".join(map(" ".join, lines)), "lang": "en"}
+        for doc_id, lines in {1001: original, 1002: copy}.items()
+    ]
+    both = pa.concat_tables([docs, pa.Table.from_pylist(rows, docs.schema)])
+    pieces = corpus_pipeline.run(spark, write_tables(tmp_path, documents=both))
+    assert {piece.doc_id for piece in pieces.collect()} & {1001, 1002} == {1001}
+
+
 def test_odd_rows_without_any_language_keep_their_columns_through_all_stages(spark):
     docs = documents(spark, ODD_ROWS).selectExpr("*", "string(NULL) lang", "bigint(NULL) n_chars")
     *cleaning, (_, pack) = corpus_pipeline.STAGES
