@@ -30,8 +30,6 @@ from leadrank.llm.batches import (
 from leadrank.llm.steps import stored_steps
 
 STEM_LETTERS = 5
-MAX_CANDIDATES = 1 << 17
-MAX_CUES = 4096
 MIN_EVIDENCE = 6.0
 MIN_PRECISION = 0.4
 DOCUMENTS_PER_SHARD = 20_000
@@ -68,7 +66,7 @@ class ToxicityModel:
                 with np.errstate(divide="ignore"):
                     odds = np.log([prior]) - np.log1p([-prior])
                 return cls(np.zeros(0, np.int64), odds.clip(-SURE, SURE))
-            candidates, in_toxic = _common_features(toxic)
+            candidates, in_toxic = _repeated_features(toxic)
             in_corpus = _document_counts(docs, candidates)
             cues = candidates[_telling(in_toxic, positives, in_corpus, total, prior)]
             shards = math.ceil(total / DOCUMENTS_PER_SHARD)
@@ -144,11 +142,10 @@ def _cues_in(texts: pa.Array, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return distinct_per_run(*unnest(words.expand(lists)))
 
 
-def _common_features(toxic: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Return the features that most toxic examples have, ascending, and in how many they are."""
+def _repeated_features(toxic: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Return all features that several toxic examples have, ascending, and in how many they are."""
     features = toxic.select(F.explode(map_texts("text", _features_in, "array<long>")).alias("cue"))
-    counts = features.groupBy("cue").count().where("count > 1")
-    table = counts.orderBy(F.desc("count"), "cue").limit(MAX_CANDIDATES).toArrow().sort_by("cue")
+    table = features.groupBy("cue").count().where("count > 1").toArrow().sort_by("cue")
     return table["cue"].to_numpy(), table["count"].to_numpy()
 
 
@@ -170,8 +167,7 @@ def _telling(
     expected = in_corpus * positives / total
     evidence = in_toxic * np.log(in_toxic / expected) - (in_toxic - expected)
     precision = prior * in_toxic / expected
-    passing = np.flatnonzero((evidence >= MIN_EVIDENCE) & (precision > max(MIN_PRECISION, prior)))
-    return np.sort(passing[np.argsort(-evidence[passing], kind="stable")[:MAX_CUES]])
+    return np.flatnonzero((evidence >= MIN_EVIDENCE) & (precision > max(MIN_PRECISION, prior)))
 
 
 def _mean_classifier(
@@ -181,14 +177,14 @@ def _mean_classifier(
 
     def cue_lists(texts: pa.Array) -> pa.ListArray:
         places, offsets = _cues_in(texts, cues)
-        return pa.ListArray.from_arrays(offsets, places.astype(np.int16))
+        return pa.ListArray.from_arrays(offsets, places)
 
     def train(shard: pa.Table) -> pa.Table:
         unlabelled = CueSets(*unnest(shard.sort_by("draw")["cues"].combine_chunks()))
         weights = minimise_risk(CueSets(*examples), unlabelled, len(cues), prior)
         return pa.table({"place": np.arange(len(weights)), "value": weights / shards})
 
-    found = map_texts("text", cue_lists, "array<short>").alias("cues")
+    found = map_texts("text", cue_lists, "array<int>").alias("cues")
     examples = unnest(toxic.select("doc_id", found).toArrow().sort_by("doc_id")[1].combine_chunks())
     weights = (
         docs.select(found, F.xxhash64("doc_id", "text").alias("draw"))

@@ -26,6 +26,16 @@ def test_unconfirmed_toxic_texts_are_found_and_odd_rows_are_clean(spark, monkeyp
     assert {doc_id for doc_id, score in scores if score >= 0.7} == {*range(1000, 2500, 5), 5000}
 
 
+def test_a_rare_insult_is_learned_beside_very_many_commoner_cues(spark):
+    words = random_words(90_000, 1)
+    features = len(set(words)) + len({word[: toxicity.STEM_LETTERS] for word in words})
+    toxic = list(enumerate([" ".join(words)] * 4 + [INSULTS[0]] * 3))
+    docs = documents(spark, toxic + [(doc_id, "calm") for doc_id in range(7, 350)])
+    model = ToxicityModel.fit(docs, documents(spark, toxic), 0.02)
+    assert {row.doc_id for row in docs.where(model.score() >= 0.7).collect()} == set(range(7))
+    assert len(model.cues) == features + 2 > 1 << 17
+
+
 @pytest.mark.parametrize("prior", [0, 0.25])
 def test_with_nothing_to_learn_from_every_text_scores_the_prior(spark, prior):
     empty = documents(spark, [])
