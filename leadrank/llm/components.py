@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,10 +15,23 @@ NODE_TOTALS = ("count(*) AS links", "count_if(other < node) AS parents", "min(ot
 FIRST_MEETINGS_PER_MEMBER = 8
 LATER_MEETINGS_PER_MEMBER = 256
 WORTHWHILE_SAVING = 0.1
+# A crowd that never links must not hide what the pivots still save among the others.
+WORTHWHILE_MEETINGS_PER_MEMBER = 32
 # In a task's load, this many cheap tests inside a join count as one row.
 MEETINGS_PER_ROW = 1000
 
 
+@dataclass(frozen=True)
+class Sieve:
+    """A sharper test for the nodes that must meet pair by pair, too bulky to carry for all.
+
+    ``sketches`` gives each ``node`` of a table a ``sketch``; ``may_link`` finds it in the traits.
+    """
+
+    sketches: Callable[[DataFrame], DataFrame]
+    may_link: Callable[[Column, Column], Column]
+
+
 def connected_components(links: DataFrame, store: Stager) -> DataFrame:
     """Return ``node`` and ``component``, the smallest node that links ``a`` - ``b`` lead to.
 
@@ -47,6 +61,7 @@ def link_buckets(
     may_link: Callable[[Column, Column], Column],
     verify: Callable[[DataFrame], DataFrame],
     store: Stager,
+    sieve: Sieve | None = None,
 ) -> DataFrame:
     """Return the ``connected_components`` of all verified pairs of nodes that share a bucket.
 
@@ -70,9 +85,12 @@ def link_buckets(
         if not meetings:
             return components
         hot = HotKeys.among(buckets, "bucket", load, total) if most > share else HotKeys()
-        has_stalled = meetings > (1 - WORTHWHILE_SAVING) * meetings_before
-        is_last = has_stalled or meetings <= affordable * size
-        met = (_meet_outsiders if is_last else _meet_pivots)(labelled, buckets, hot)
+        worthwhile = min(WORTHWHILE_SAVING * meetings_before, WORTHWHILE_MEETINGS_PER_MEMBER * size)
+        is_last = meetings_before - meetings < worthwhile or meetings <= affordable * size
+        if is_last and sieve:
+            met = _meet_sifted(labelled, buckets, hot, sieve, store)
+        else:
+            met = (_meet_outsiders if is_last else _meet_pivots)(labelled, buckets, hot)
         pairs = store(
             met.where(may_link(F.col("traits"), F.col("other.traits")))
             .selectExpr("greatest(node, other.node) AS a", "least(node, other.node) AS b")
@@ -156,3 +174,14 @@ def _meet_outsiders(labelled: DataFrame, buckets: DataFrame, hot: HotKeys) -> Da
     )
     met = hot.join(labelled, outsiders, ["bucket"])
     return met.where("component = other.largest OR component < other.component")
+
+
+def _meet_sifted(
+    labelled: DataFrame, buckets: DataFrame, hot: HotKeys, sieve: Sieve, store: Stager
+) -> DataFrame:
+    seated = store(hot.join(labelled, buckets.select("bucket"), ["bucket"]))
+    sketches = sieve.sketches(seated.select("node").distinct())
+    joined = seated.join(sketches.hint("merge"), "node")
+    traits = F.col("traits").withField("sketch", F.col("sketch"))
+    met = _meet_outsiders(store(joined.withColumn("traits", traits).drop("sketch")), buckets, hot)
+    return met.where(sieve.may_link(F.col("traits"), F.col("other.traits")))

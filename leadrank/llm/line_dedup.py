@@ -12,7 +12,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadrank.llm.components import link_buckets, with_both_ends
+from leadrank.llm.components import Sieve, link_buckets, with_both_ends
 from leadrank.llm.steps import HotKeys, sized_for, stored_steps
 from leadrank.sources.folders import Stager, stage
 
@@ -23,6 +23,7 @@ LONGEST_GRAM = 4
 GRAMS_PER_PASS = 20_000_000
 MAX_PASSES = 4
 GRAMS_PER_ROW = 8
+SKETCH_LONGS = 8
 LONG_LINE_WORDS = 1000
 SHORTEST_ANCHOR = 2
 # The code points beyond the basic plane, which stand for words.
@@ -50,7 +51,9 @@ def remove_repeated_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
         store_grams = sized_for(total // GRAMS_PER_ROW, store)
         with stored_steps(docs.sparkSession) as store_briefly:
             shared = _shared_grams(lines, size, total, store_briefly)
-            members = store_grams(_bucket_members(shared, lines, percent))
+            store_prefixes = sized_for(total // GRAMS_PER_ROW, store_briefly)
+            prefixes = store_prefixes(_bucket_members(shared, lines, percent))
+            members = store_grams(_without_redundant_buckets(prefixes, store_prefixes))
         hopeful = lines.join(members.select("node").distinct().hint("shuffle_hash"), "node", "semi")
         texts = sized_for(count, store)(hopeful.select("node", _symbols("words").alias("text")))
         components = link_buckets(
@@ -58,6 +61,7 @@ def remove_repeated_lines(docs: DataFrame, *, percent: int = 80) -> DataFrame:
             partial(_may_link, percent=percent),
             partial(_similar, texts=texts, percent=percent),
             store,
+            Sieve(partial(_sketches, lines=lines), partial(_must_compare, percent=percent)),
         )
         kept = sized_for(count, stage)(_first_occurrences(lines, components))
     return _rewrite(rows.join(kept.hint("shuffle_hash"), "owner", "left"))
@@ -122,6 +126,7 @@ def _bucket_members(shared: DataFrame, lines: DataFrame, percent: int) -> DataFr
     """Put each line in a bucket for every n-gram that could be the rarest it shares with a partner.
 
     That n-gram and the commoner ones fill ``rest`` places, so no more than these can be unspoilt.
+    ``rarer`` is the line's next bucket, or the line itself in its last.
     """
     size = _gram_size(percent)
     commonest_first = Window.partitionBy("node").orderBy(F.desc("uses"), "bucket")
@@ -129,25 +134,64 @@ def _bucket_members(shared: DataFrame, lines: DataFrame, percent: int) -> DataFr
     return (
         shared.join(described.hint("shuffle_hash"), "node")
         .withColumn("rest", F.row_number().over(commonest_first))
+        .withColumn("rarer", F.coalesce(F.lead("bucket").over(commonest_first), "node"))
         .where(f"100L * (rest - {size - 1}) >= {100 - size * (100 - percent)}L * length")
-        .groupBy(*described.columns, "bucket")
-        .agg(F.max("rest").alias("rest"))
-        .selectExpr("bucket", "node", "weight", "struct(length, parity, rest) AS traits")
+        .where("rarer != bucket")
+        .selectExpr("bucket", "node", "weight", "struct(length, parity, rest, rarer) AS traits")
     )
 
 
+def _without_redundant_buckets(members: DataFrame, store: Stager) -> DataFrame:
+    """Drop the buckets whose members all meet again in the same rarer one."""
+    described = members.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.expr("min(traits.rarer) < max(traits.rarer) AS is_needed")
+    )
+    needed = store(described.where("is_needed"))
+    hot = HotKeys.among(needed, "bucket", F.col("size"), members.count())
+    return hot.join(members, needed.select("bucket").hint("shuffle_hash"), ["bucket"])
+
+
 def _may_link(one: Column, other: Column, percent: int) -> Column:
     """Rule out pairs that need too many edits, by what a single edit can change at most."""
-    lengths = one["length"].cast("long"), other["length"].cast("long")
-    longer, size = F.greatest(*lengths), _gram_size(percent)
-    edits = F.floor(longer * (100 - percent) / 100)
+    (longer, gap, edits), size = _leeway(one, other, percent), _gram_size(percent)
     return (
-        (longer - F.least(*lengths) <= edits)
-        & (F.bit_count(one["parity"].bitwiseXOR(other["parity"])) <= 2 * edits)
+        (gap <= edits)
+        & (F.bit_count(one["parity"].bitwiseXOR(other["parity"])) <= 2 * edits - gap)
         & (longer + size - 1 - F.least(one["rest"], other["rest"]) <= size * edits)
     )
 
 
+def _leeway(one: Column, other: Column, percent: int) -> tuple[Column, Column, Column]:
+    """Return the greater of two lines' lengths, their difference, and the edits allowed."""
+    lengths = one["length"].cast("long"), other["length"].cast("long")
+    longer = F.greatest(*lengths)
+    return longer, longer - F.least(*lengths), F.floor(longer * (100 - percent) / 100)
+
+
+def _sketches(nodes: DataFrame, lines: DataFrame) -> DataFrame:
+    """Return a wide parity per line, in which each further use of a word flips another bit."""
+    wanted = lines.join(nodes.hint("shuffle_hash"), "node", "semi")
+    counts = wanted.select("node", F.explode("words").alias("word")).groupBy("node", "word").count()
+    uses = counts.selectExpr("node", "word", "explode(sequence(1, count)) AS use_no")
+    bits = uses.selectExpr("node", f"pmod(hash(word, use_no), {64 * SKETCH_LONGS}) AS bit")
+    parts = [
+        F.expr(f"bit_xor(if(bit >> 6 = {part}, shiftleft(1L, bit & 63), 0)) AS part{part}")
+        for part in range(SKETCH_LONGS)
+    ]
+    return bits.groupBy("node").agg(F.struct(parts).alias("sketch"))
+
+
+def _must_compare(one: Column, other: Column, percent: int) -> Column:
+    """Rule out pairs that meet again in a rarer bucket, or that differ in too many words.
+
+    Replacing a word flips at most two bits of a sketch, and adding or dropping one flips one.
+    """
+    _, gap, edits = _leeway(one, other, percent)
+    parts = [f"part{part}" for part in range(SKETCH_LONGS)]
+    flips = sum(F.bit_count(one["sketch"][n].bitwiseXOR(other["sketch"][n])) for n in parts)
+    return (one["rarer"] != other["rarer"]) & (gap <= edits) & (flips <= 2 * edits - gap)
+
+
 def _symbols(words: Column | str) -> Column:
     """Write each word's hash as one character, so that string edits are word edits."""
 

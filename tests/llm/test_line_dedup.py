@@ -97,3 +97,21 @@ def test_lines_of_a_few_recurring_words_equal_brute_force(spark, percent):
     cleaned = remove_repeated_lines(documents(spark, rows), percent=percent)
     assert links > 10
     assert bag(cleaned.select("document.doc_id", "document.text", "removed_lines")) == bag(expected)
+
+
+def test_lines_that_only_share_a_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, similar = [], line_dedup._similar
+
+    def counted(pairs, **settings):
+        compared.append(pairs.count())
+        return similar(pairs, **settings)
+
+    monkeypatch.setattr(line_dedup, "_similar", counted)
+    passage = random_words(70, 0)
+    lines = [[*passage, *[f"own{n}x{place // 2}" for place in range(50)]] for n in range(200)]
+    lines += [edited(words, 3, n) for n, words in enumerate(lines[:20])]
+    rows = [(n, " ".join(words)) for n, words in enumerate(lines)]
+    cleaned = remove_repeated_lines(documents(spark, rows))
+    expected = [(n, text if n < 200 else "") for n, text in rows]
+    assert bag(cleaned.select("document.doc_id", "document.text")) == bag(expected)
+    assert sum(compared) < 5 * len(rows)
