@@ -1,43 +1,51 @@
 """Training leads reduced to one byte per input, and the histograms that trees are grown from.
 
-A block holds some leads of one fit: their bins, responses and log-odds so far. A pass adds up two
-numbers of every lead per (fit, leaf, input, bin), so its result grows with the sum of the inputs'
-bins and not with the data.
+Leads equal in every bin and in their response are alike to every tree, and form one counted cell.
+A block holds some cells of one fit: their bins, responses, counts and log-odds so far. A pass adds
+up two numbers of every lead per (fit, leaf, input, bin), so its result grows with the sum of the
+inputs' bins and not with the data. Of two sibling leaves it visits only the lighter; the other's
+sums are what remains of their parent's.
 
 A fit takes a pass for every level of every tree. Blocks are therefore kept in a cached RDD, where a
 pass is one short job that needs no planning.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadrank.functions.values import log_step, log_step_end
-from leadrank.models.base import input_matrix, input_names
+from leadrank.models.base import input_matrix, input_names, positions_by_value
 from leadrank.operators.ordering import cumulate
 from leadrank.sources.folders import temporary_tables
 
 CANDIDATE_EDGES = 255
 LEADS_PER_BLOCK = 1 << 15
 BLOCKS_PER_TASK = 256
+# Where there are fits enough to occupy every core, a fit of this many blocks is not divided.
+BLOCKS_PER_UNDIVIDED_FIT = 64
 # Terms are multiples of this, which makes their sums exact in any order and fits repeatable.
 TERM_UNIT = 2.0**-24
 
-BLOCK_FIELDS = "task int, fit int, bins binary, responses binary, log_odds binary"
+BLOCK_FIELDS = "task int, fit int, bins binary, responses binary, counts binary, log_odds binary"
 
 Edges = Sequence[np.ndarray]
+# Bins with one row per input, responses, counts and log-odds.
+Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 # A question asks whether an input's bin exceeds a given one; a tree is questions and leaf values.
 Questions = Sequence[tuple[int, int]]
 BinnedTree = tuple[Questions, np.ndarray]
 # Turns leads' log-odds and responses into the two terms to add up.
 Terms = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]
+# The terms, the trees not yet absorbed, the growing tree's questions, and which leaves to visit.
+Request = tuple[Terms, Sequence[BinnedTree], Questions, np.ndarray]
 # Rates a leaf by its two sums.
 Merit = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Split = tuple[tuple[int, int], np.ndarray]
@@ -74,133 +82,220 @@ class BinnedLeads(ExitStack):
     """The blocks of several numbered fits, each given as its split and its edges per input.
 
     Blocks are stored in shared scratch space, from where a lost executor's share is read again.
-    Leaving the ``with`` block releases them.
+    Leaving the ``with`` block releases them. ``is_divided`` tells if a fit spans several tasks.
     """
 
     def __init__(self, training: DataFrame, fits: Sequence[tuple[int, Edges]]) -> None:
         super().__init__()
         self._spark = training.sparkSession
-        self._bounds = [np.cumsum([0, *[len(own) + 1 for own in edges]]) for _, edges in fits]
-        largest = training.groupBy("split").count().agg(F.max("count")).first()[0]
-        self._parts = parts = math.ceil(largest / LEADS_PER_BLOCK)
-        blocks, cores = parts * len(fits), self._spark.sparkContext.defaultParallelism
-        self._tasks = max(min(blocks, cores), math.ceil(blocks / BLOCKS_PER_TASK))
-        self._keep(_first_blocks(training, fits, parts, self._tasks))
-
-    def best_splits(
-        self, wanted: Mapping[int, tuple[Merit, Terms, Sequence[BinnedTree], Questions]]
-    ) -> dict[int, Split]:
-        """Run one pass, and return each fit's best next question with the sums of its leaves.
-
-        For each fit, ``wanted`` has its merit and terms, the trees that the blocks have not
-        absorbed yet, and the questions of the tree being grown. A histogram travels only until it
-        is complete.
-        """
-        bounds, parts = self._bounds, self._parts
-
-        def merged(sums: dict[int, tuple], more: dict[int, tuple]) -> dict[int, tuple]:
-            for fit, (blocks, found) in more.items():
-                if fit in sums:
-                    blocks, found = blocks + sums[fit][0], found + sums[fit][1]
-                if blocks == parts and isinstance(found, np.ndarray):
-                    found = _best_split(found, wanted[fit][0], bounds[fit])
-                sums[fit] = blocks, found
-            return sums
-
-        def add_block(sums: dict[int, tuple], block: tuple) -> dict[int, tuple]:
-            _, fit, *leads = block
-            if fit not in wanted:
-                return sums
-            histogram = _histogram(*_unpacked(*leads), *wanted[fit][1:], bounds[fit])
-            return merged(sums, {fit: (1, histogram)})
+        self._bounds = [bin_bounds(edges) for _, edges in fits]
+        self._outdated: list[RDD] = []
+        alike = {}
+        for fit, (split, edges) in enumerate(fits):
+            alike.setdefault((split, *[own.tobytes() for own in edges]), []).append(fit)
+        sharing = {own[0]: own for own in alike.values()}
+        with temporary_tables(self._spark) as store:
+            cells = store(_cells(training, {fit: fits[fit] for fit in sharing}))
+            largest = cells.groupBy("fit").count().agg(F.max("count")).first()[0]
+            parts = math.ceil(largest / LEADS_PER_BLOCK)
+            blocks, cores = parts * len(fits), self._spark.sparkContext.defaultParallelism
+            self.is_divided = parts > (1 if len(fits) < cores else BLOCKS_PER_UNDIVIDED_FIT)
+            waves = math.ceil(blocks / BLOCKS_PER_TASK / cores)
+            self._tasks = min(blocks, waves * cores) if self.is_divided else len(fits)
+            self._keep(_first_blocks(cells, sharing, parts, self._tasks))
+
+    def histograms(self, wanted: Mapping[int, Request]) -> dict[int, np.ndarray]:
+        """Run one pass, and return the ``histogram`` of all blocks of each wanted fit."""
+        bounds = self._bounds
+
+        def of_task(rows: Iterable[tuple]) -> Iterator[dict[int, list[tuple]]]:
+            yield {
+                fit: [_deflated(histogram(blocks, wanted[fit], bounds[fit]))]
+                for fit, blocks in _by_fit(rows).items()
+                if fit in wanted
+            }
 
         # Executors add the tasks' sums up in steps, some 32 at a time.
         depth = max(math.ceil(math.log(self._tasks, 32)), 1)
-        complete = self._blocks.treeAggregate({}, add_block, merged, depth)
-        return {fit: split for fit, (_, split) in complete.items()}
 
-    def absorb(self, trees: Mapping[int, Sequence[BinnedTree]]) -> None:
-        """Add trees to the stored log-odds, and let go of the fits that are not named."""
+        def merged(sums: dict[int, list], more: dict[int, list]) -> dict[int, list]:
+            for fit, parts in more.items():
+                parts = sums.get(fit, []) + parts
+                sums[fit] = parts if depth == 1 else [_deflated(sum(map(_inflated, parts)))]
+            return sums
 
-        def advanced(block: tuple) -> tuple:
-            bins, _, log_odds = _unpacked(*block[2:])
-            return *block[:-1], _with_trees(log_odds, bins, trees[block[1]]).tobytes()
+        found = self._blocks.mapPartitions(of_task).treeReduce(merged, depth)
+        while self._outdated:
+            self._outdated.pop().unpersist()
+        return {fit: sum(map(_inflated, parts)) for fit, parts in found.items()}
 
-        blocks = self._blocks.filter(lambda block: block[1] in trees).map(advanced)
-        self._keep(self._spark.createDataFrame(blocks, BLOCK_FIELDS))
+    def each_fit(self, grow: Callable[[int, list[Block]], object]) -> dict[int, object]:
+        """Return what ``grow`` makes of each undivided fit, in the task that holds its blocks."""
+
+        def of_task(rows: Iterable[tuple]) -> list[tuple[int, object]]:
+            return [(fit, grow(fit, blocks)) for fit, blocks in _by_fit(rows).items()]
+
+        return self._blocks.mapPartitions(of_task).collectAsMap()
+
+    def absorb(self, trees: Mapping[int, Sequence[BinnedTree]], checkpoint: bool) -> None:
+        """Add trees to the log-odds, and let go of the fits that are not named.
+
+        A ``checkpoint`` stores the blocks anew; otherwise the next pass only renews their cache.
+        """
+
+        def advanced(row: tuple) -> tuple:
+            return *row[:-1], with_trees(_unpacked(*row[2:]), trees[row[1]])[-1].tobytes()
+
+        blocks = self._blocks.filter(lambda row: row[1] in trees).map(advanced)
+        if checkpoint:
+            self._keep(self._spark.createDataFrame(blocks, BLOCK_FIELDS))
+        else:
+            self._outdated.append(self._blocks)
+            self._cache(blocks)
 
     def _keep(self, blocks: DataFrame) -> None:
         with ExitStack() as newer:
             stored = newer.enter_context(temporary_tables(self._spark))(blocks)
-            self._blocks = stored.repartitionById(self._tasks, "task").rdd.map(tuple)
-            newer.callback(self._blocks.persist(StorageLevel.MEMORY_AND_DISK).unpersist)
             self.close()
             self.push(newer.pop_all())
+        self._cache(stored.repartitionById(self._tasks, "task").rdd.map(tuple))
+
+    def _cache(self, blocks: RDD) -> None:
+        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self.callback(blocks.unpersist)
+
+
+def bin_bounds(edges: Edges) -> np.ndarray:
+    """Return where each input's bins begin in a histogram, and where the last input's end."""
+    return np.cumsum([0, *[len(own) + 1 for own in edges]])
+
+
+def with_trees(block: Block, trees: Sequence[BinnedTree]) -> Block:
+    bins, *rest, log_odds = block
+    steps = (values.take(_leaves(bins, questions)) for questions, values in trees)
+    return bins, *rest, sum(steps, log_odds)
+
+
+def histogram(blocks: Iterable[Block], request: Request, bounds: np.ndarray) -> np.ndarray:
+    """Return the visited leaves' sums, of shape (2, their parents, bins of all inputs)."""
+    terms, trees, questions, visited = request
+    widths = np.diff(bounds)
+    inputs = np.flatnonzero(widths > 1) if widths.max() > 1 else [0]
+    # The two terms are the parts of a complex number, so that one step adds both.
+    sums = np.zeros(max(len(visited) // 2, 1) * bounds[-1], complex)
+    for block in blocks:
+        leaves = _leaves(block[0], questions)
+        if questions:
+            cells = np.flatnonzero(visited.take(leaves))
+            leaves, *block = (values.take(cells, axis=-1) for values in (leaves, *block))
+        bins, responses, counts, log_odds = with_trees(block, trees)
+        both, units = np.empty(len(counts), complex), counts * TERM_UNIT
+        both.real, both.imag = (np.rint(t / TERM_UNIT) * units for t in terms(log_odds, responses))
+        parents = (leaves >> 1).astype(np.intp) * bounds[-1]
+        for index in inputs:
+            np.add.at(sums[bounds[index] :], parents + bins[index], both)
+    sums = sums.reshape(-1, bounds[-1])
+    totals = sums[:, bounds[inputs[0]] : bounds[inputs[0] + 1]].sum(axis=1, keepdims=True)
+    sums[:, bounds[:-1][widths == 1]] = totals
+    return np.stack([sums.real, sums.imag])
+
+
+def running_sums(sums: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Let a histogram's sums run over each input's bins."""
+    running = [sums[..., start:stop].cumsum(axis=-1) for start, stop in pairwise(bounds)]
+    return np.concatenate(running, axis=-1)
+
+
+def best_split(below: np.ndarray, merit: Merit, bounds: np.ndarray) -> Split:
+    """Choose from the ``running_sums`` of all leaves; return the question and its leaves' sums."""
+    above = below[..., -1:] - below
+    best = int((merit(*below) + merit(*above)).sum(axis=0).argmax())
+    index = int(np.searchsorted(bounds, best, side="right")) - 1
+    sums = np.stack([below[..., best], above[..., best]], axis=-1).reshape(2, -1)
+    return (index, best - int(bounds[index])), sums
+
+
+def _cells(training: DataFrame, fits: Mapping[int, tuple[int, Edges]]) -> DataFrame:
+    """Count each ``fit``'s ``leads`` per ``cell``, a byte for each input and for the response."""
+
+    def binned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            inputs = input_matrix(batch["inputs"])
+            responses = batch["response"].to_numpy(zero_copy_only=False)
+            by_split = positions_by_value(batch["split"].to_numpy())
+            for fit, (split, edges) in fits.items():
+                if (own := by_split.get(split)) is not None:
+                    bins = map(np.searchsorted, edges, inputs.take(own, axis=1))
+                    matrix = np.column_stack([*bins, responses[own]]).astype(np.uint8)
+                    buffers = [None, pa.py_buffer(matrix.tobytes())]
+                    cells = pa.Array.from_buffers(pa.binary(len(edges) + 1), len(own), buffers)
+                    numbers = np.full(len(own), fit, np.int32)
+                    yield pa.record_batch({"fit": numbers, "cell": cells.cast(pa.binary())})
+
+    leads = training.select("split", "response", "inputs")
+    cells = leads.mapInArrow(binned, "fit int, cell binary")
+    return cells.groupBy("fit", "cell").agg(F.count("*").alias("leads"))
 
 
 def _first_blocks(
-    training: DataFrame, fits: Sequence[tuple[int, Edges]], parts: int, tasks: int
+    cells: DataFrame, sharing: Mapping[int, Sequence[int]], parts: int, tasks: int
 ) -> DataFrame:
-    def binned(key: tuple[pa.Scalar, ...], leads: pa.Table) -> pa.Table:
-        inputs, rows = input_matrix(leads["inputs"]), []
-        for fit, (split, edges) in enumerate(fits):
-            if split == key[0].as_py():
-                row = {
-                    "task": np.int32((fit * parts + key[1].as_py()) * tasks // (len(fits) * parts)),
-                    "fit": np.int32(fit),
-                    "bins": np.array(list(map(np.searchsorted, edges, inputs)), np.uint8).tobytes(),
-                    "responses": leads["response"].to_numpy().astype(np.uint8).tobytes(),
-                    "log_odds": np.zeros(len(leads)).tobytes(),
-                }
-                rows.append(row)
+    """Deal each fit's cells into blocks, with a copy for every fit ``sharing`` them."""
+    blocks = parts * sum(map(len, sharing.values()))
+
+    def packed(key: tuple[pa.Scalar, ...], own: pa.Table) -> pa.Table:
+        matrix = np.frombuffer(b"".join(own["cell"].to_numpy()), np.uint8).reshape(len(own), -1).T
+        counts = own["leads"].to_numpy()
+        block = {
+            "bins": matrix[:-1].tobytes(),
+            "responses": matrix[-1].tobytes(),
+            "counts": counts.astype(np.min_scalar_type(counts.max())).tobytes(),
+            "log_odds": np.zeros(len(own)).tobytes(),
+        }
+        first, part = (value.as_py() for value in key)
+        places = [((fit * parts + part) * tasks // blocks, fit) for fit in sharing[first]]
+        rows = [{"task": task, "fit": fit, **block} for task, fit in np.int32(places)]
         return pa.Table.from_pylist(rows)
 
-    part = F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part")
-    dealt = training.select("split", part, "response", "inputs").groupBy("split", "part")
-    return dealt.applyInArrow(binned, BLOCK_FIELDS)
+    dealt = cells.withColumn("part", F.pmod(F.xxhash64("cell"), F.lit(parts)))
+    return dealt.groupBy("fit", "part").applyInArrow(packed, BLOCK_FIELDS)
 
 
-def _unpacked(bins: bytes, responses: bytes, log_odds: bytes) -> tuple[np.ndarray, ...]:
-    matrix = np.frombuffer(bins, np.uint8).reshape(-1, len(responses))
-    return matrix, np.frombuffer(responses, np.uint8), np.frombuffer(log_odds)
+def _by_fit(rows: Iterable[tuple]) -> dict[int, list[Block]]:
+    blocks = {}
+    for _, fit, *block in rows:
+        blocks.setdefault(fit, []).append(_unpacked(*block))
+    return blocks
+
+
+def _unpacked(bins: bytes, responses: bytes, counts: bytes, log_odds: bytes) -> Block:
+    return (
+        np.frombuffer(bins, np.uint8).reshape(-1, len(responses)),
+        np.frombuffer(responses, np.uint8),
+        np.frombuffer(counts, f"u{len(counts) // len(responses)}"),
+        np.frombuffer(log_odds),
+    )
 
 
 def _leaves(bins: np.ndarray, questions: Questions) -> np.ndarray:
     leaves = np.zeros(bins.shape[1], np.min_scalar_type((1 << len(questions)) - 1))
     for index, bin_no in questions:
         leaves += leaves
-        leaves += bins[index] > bin_no
-    return leaves.astype(np.intp)
-
-
-def _with_trees(log_odds: np.ndarray, bins: np.ndarray, trees: Sequence[BinnedTree]) -> np.ndarray:
-    return sum((values.take(_leaves(bins, questions)) for questions, values in trees), log_odds)
-
-
-def _histogram(
-    bins: np.ndarray,
-    responses: np.ndarray,
-    log_odds: np.ndarray,
-    terms: Terms,
-    trees: Sequence[BinnedTree],
-    questions: Questions,
-    bounds: np.ndarray,
-) -> np.ndarray:
-    exact = np.array(terms(_with_trees(log_odds, bins, trees), responses))
-    rounded, leaves = np.rint(exact / TERM_UNIT) * TERM_UNIT, _leaves(bins, questions)
-    sums = np.empty((2, 1 << len(questions), bounds[-1]))
-    for own_bins, (start, stop) in zip(bins, pairwise(bounds)):
-        cells = leaves * (stop - start) + own_bins
-        for values, own_sums in zip(rounded, sums[..., start:stop]):
-            totals = np.bincount(cells, values, own_sums.size).reshape(own_sums.shape)
-            totals.cumsum(axis=1, out=own_sums)
-    return sums
+        leaves += (bins[index] > bin_no).view(np.uint8)
+    return leaves
 
 
-def _best_split(below: np.ndarray, merit: Merit, bounds: np.ndarray) -> Split:
-    """Choose from sums of shape (2, leaves, bins of all inputs) that run over each input's bins."""
-    above = below[..., -1:] - below
-    best = int((merit(*below) + merit(*above)).sum(axis=0).argmax())
-    index = int(np.searchsorted(bounds, best, side="right")) - 1
-    sums = np.stack([below[..., best], above[..., best]], axis=-1).reshape(2, -1)
-    return (index, best - int(bounds[index])), sums
+def _deflated(sums: np.ndarray) -> tuple[tuple[int, ...], bytes, bytes]:
+    """Pack a histogram without loss: many sums are zero, and the rest have bytes in common."""
+    filled = sums != 0
+    planes = sums[filled].view(np.uint8).reshape(-1, 8).T.tobytes()
+    return sums.shape, np.packbits(filled).tobytes(), pa.compress(planes, "zstd", asbytes=True)
+
+
+def _inflated(packed: tuple[tuple[int, ...], bytes, bytes]) -> np.ndarray:
+    shape, filled, planes = packed
+    places = np.flatnonzero(np.unpackbits(np.frombuffer(filled, np.uint8)).view(bool))
+    values = np.frombuffer(pa.decompress(planes, 8 * len(places), "zstd", asbytes=True), np.uint8)
+    sums = np.zeros(shape)
+    sums.put(places, np.frombuffer(values.reshape(8, -1).T.tobytes()))
+    return sums

@@ -12,11 +12,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadrank.models.base import input_names
-from leadrank.models.bins import BinnedLeads, BinnedTree, Edges, Merit, candidate_edges
+from leadrank.models.bins import (
+    BinnedLeads,
+    BinnedTree,
+    Block,
+    Edges,
+    Merit,
+    Request,
+    best_split,
+    bin_bounds,
+    candidate_edges,
+    histogram,
+    running_sums,
+    with_trees,
+)
 from leadrank.models.trees import Tree, TreeModel
 from leadrank.sources.output import Output
 
-# A pass applies at most this many trees to the stored log-odds.
+# A pass applies at most this many trees to the cached log-odds.
+TREES_PER_REFRESH = 5
+# A lost executor's blocks have about this many trees to catch up on.
 TREES_PER_CHECKPOINT = 25
 SMALLEST_SHARE = 1e-7
 LARGEST_LOG_ODDS = 60
@@ -101,6 +116,8 @@ class _Fit:
     trees: list[BinnedTree]
     absorbed: int = 0
     questions: list[tuple[int, int]] = field(default_factory=list)
+    parent_sums: np.ndarray | None = None
+    is_lighter: np.ndarray = field(default_factory=lambda: np.array([True]))
 
     @property
     def is_done(self) -> bool:
@@ -110,12 +127,32 @@ class _Fit:
     def recent(self) -> list[BinnedTree]:
         return self.trees[self.absorbed :]
 
-    def ask(self, question: tuple[int, int], sums: np.ndarray) -> None:
-        """Add a level to the growing tree; at its last, ``sums`` give the values of its leaves."""
+    @property
+    def request(self) -> Request:
+        return self.learner.terms, self.recent, self.questions, self.is_lighter
+
+    def add_level(self, lighter_sums: np.ndarray) -> None:
+        """Ask the best question, given the ``request``'s histogram; a tree's last completes it."""
+        bounds = bin_bounds(self.edges)
+        below = running_sums(lighter_sums, bounds)
+        if self.questions:
+            lighter, below = below, np.empty((2, len(self.is_lighter), bounds[-1]))
+            below[:, self.is_lighter] = lighter
+            below[:, ~self.is_lighter] = self.parent_sums - lighter
+        question, sums = best_split(below, self.learner.merit(), bounds)
         self.questions.append(question)
-        if len(self.questions) >= self.learner.depth:
+        if len(self.questions) < self.learner.depth:
+            left, right = np.abs(sums).sum(axis=0).reshape(-1, 2).T
+            self.parent_sums = below
+            self.is_lighter = np.column_stack([left < right, ~(left < right)]).ravel()
+        else:
             self.trees.append((self.questions, self.learner.leaf_values(*sums, self.leads)))
-            self.questions = []
+            self.questions, self.parent_sums, self.is_lighter = [], None, np.array([True])
+
+    def hand_over(self) -> list[BinnedTree]:
+        """Return the ``recent`` trees, for the blocks to absorb."""
+        recent, self.absorbed = self.recent, len(self.trees)
+        return recent
 
     def ensemble(self) -> list[Tree]:
         (_, start), *grown = self.trees
@@ -154,14 +191,31 @@ def boost(
 
 def _grow(training: DataFrame, fits: Sequence[_Fit]) -> None:
     with BinnedLeads(training, [(fit.split, fit.edges) for fit in fits]) as leads:
-        while growing := {number: fit for number, fit in enumerate(fits) if not fit.is_done}:
-            if any(len(fit.recent) > TREES_PER_CHECKPOINT for fit in growing.values()):
-                leads.absorb({number: fit.recent for number, fit in growing.items()})
-                for fit in growing.values():
-                    fit.absorbed = len(fit.trees)
-            wanted = {
-                number: (fit.learner.merit(), fit.learner.terms, fit.recent, fit.questions)
-                for number, fit in growing.items()
-            }
-            for number, split in leads.best_splits(wanted).items():
-                fits[number].ask(*split)
+        if leads.is_divided:
+            _grow_across_tasks(leads, fits)
+        else:
+            grown = leads.each_fit(lambda number, blocks: _grow_in_task(blocks, fits[number]))
+            for number, trees in grown.items():
+                fits[number].trees = trees
+
+
+def _grow_across_tasks(leads: BinnedLeads, fits: Sequence[_Fit]) -> None:
+    unsaved = 0
+    while growing := {number: fit for number, fit in enumerate(fits) if not fit.is_done}:
+        recent = max(len(fit.recent) for fit in growing.values())
+        checkpoint = unsaved + recent > TREES_PER_CHECKPOINT
+        if checkpoint or recent > TREES_PER_REFRESH:
+            leads.absorb({number: fit.hand_over() for number, fit in growing.items()}, checkpoint)
+            unsaved = 0 if checkpoint else unsaved + recent
+        wanted = {number: fit.request for number, fit in growing.items()}
+        for number, sums in leads.histograms(wanted).items():
+            fits[number].add_level(sums)
+
+
+def _grow_in_task(blocks: Sequence[Block], fit: _Fit) -> list[BinnedTree]:
+    """Take the same steps without a job for each, as no other task has sums to add."""
+    while not fit.is_done:
+        if trees := fit.hand_over():
+            blocks = [with_trees(block, trees) for block in blocks]
+        fit.add_level(histogram(blocks, fit.request, bin_bounds(fit.edges)))
+    return fit.trees
