@@ -36,3 +36,12 @@ def test_fits_across_tasks_equal_undivided_fits(spark, monkeypatch):
     monkeypatch.setattr(bins, "BLOCKS_PER_UNDIVIDED_FIT", 1)
     monkeypatch.setattr("leadrank.models.boosting.TREES_PER_CHECKPOINT", 8)
     assert list(map(described, boost(rows, learners))) == list(map(described, undivided))
+
+
+def test_inputs_that_a_fit_leaves_out_are_not_read():
+    matrix = np.array([[200] * 4, [0, 1, 1, 2], [200] * 4], np.uint8)
+    block = matrix, np.uint8([1, 0, 1, 1]), np.uint8([1, 2, 3, 4]), np.zeros(4)
+    request = BoostedTrees.terms, [], [], np.array([True])
+    gradient, curvature = bins.histogram([block], request, np.array([0, 1, 4, 5]))
+    assert gradient.tolist() == [[3, 0.5, 0.5, 2, 3]]
+    assert curvature.tolist() == [[2.5, 0.25, 1.25, 1, 2.5]]
