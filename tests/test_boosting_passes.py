@@ -1,5 +1,7 @@
 """How much a boosted fit holds, reads and sends, and that none of it shows in the trees."""
 
+import uuid
+
 import numpy as np
 import pytest
 
@@ -45,3 +47,16 @@ def test_inputs_that_a_fit_leaves_out_are_not_read():
     gradient, curvature = bins.histogram([block], request, np.array([0, 1, 4, 5]))
     assert gradient.tolist() == [[3, 0.5, 0.5, 2, 3]]
     assert curvature.tolist() == [[2.5, 0.25, 1.25, 1, 2.5]]
+
+
+def test_a_grid_that_occupies_every_core_needs_no_job_per_level(spark, monkeypatch):
+    monkeypatch.setattr(bins, "LEADS_PER_BLOCK", 300)
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    grid = [BoostedTrees(rounds=25, leaf_l2=n) for n in range(context.defaultParallelism)]
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        models = boost(prepared(spark, *sample(1000)), grid)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert [len(model.trees[0]) for model in models] == [25] * len(grid)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup(group)) < 25
