@@ -7,6 +7,8 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
 from leadrank.models import mllib
+from leadrank.models.tuning import search_forest
+from leadrank.models.validation import Splits
 from tests.support import prepared
 from tests.test_learners import sample, scores
 
@@ -34,3 +36,9 @@ def test_large_folds_take_turns_and_score_as_if_fitted_alone(spark, running_fits
     model, second = forest.fit(rows), rows.where("split = 1")
     assert running_fits == [1, 1]
     assert list(scores(model, second)) == list(scores(forest.fit(second), second))
+
+
+def test_a_search_holds_one_large_forest_at_a_time(spark, running_fits):
+    rows = prepared(spark, *sample(600), split=np.arange(600) % 2)
+    assert search_forest(Splits(2, rows, rows), [5], ["sqrt"]).first().fits == 2
+    assert running_fits == [1, 1]
