@@ -1,5 +1,6 @@
 """How much a boosted fit holds, reads and sends, and that none of it shows in the trees."""
 
+import pickle
 import uuid
 
 import numpy as np
@@ -60,3 +61,13 @@ def test_a_grid_that_occupies_every_core_needs_no_job_per_level(spark, monkeypat
         context.setLocalProperty("spark.jobGroup.id", None)
     assert [len(model.trees[0]) for model in models] == [25] * len(grid)
     assert 0 < len(context.statusTracker().getJobIdsForGroup(group)) < 25
+
+
+@pytest.mark.parametrize("filled", [0, 0.5])
+def test_a_histogram_travels_in_a_third_of_its_size_and_arrives_unchanged(filled):
+    random, shape = np.random.default_rng(0), (2, 16, 901)
+    units = random.integers(-(2**30), 2**30, shape) * (random.random(shape) < filled)
+    sums = units * bins.TERM_UNIT
+    packed = bins._deflated(sums)
+    assert len(pickle.dumps(packed)) < sums.nbytes / 3
+    assert np.array_equal(bins._inflated(packed), sums)
