@@ -71,3 +71,19 @@ def test_a_histogram_travels_in_a_third_of_its_size_and_arrives_unchanged(filled
     packed = bins._deflated(sums)
     assert len(pickle.dumps(packed)) < sums.nbytes / 3
     assert np.array_equal(bins._inflated(packed), sums)
+
+
+def test_cells_are_held_in_runs_whose_sums_equal_those_of_single_cells(spark):
+    steady, responses = sample(20_000, levels=4)
+    spread = np.random.default_rng(1).normal(size=len(steady))
+    rows = prepared(spark, np.column_stack([spread, steady]), responses)
+    edges = bins.candidate_edges(rows)[0]
+    with bins.BinnedLeads(rows, [(0, edges)]) as leads:
+        [block] = leads.each_fit(lambda _, blocks: blocks)[0]
+    matrix, answers, counts, _ = block
+    assert (matrix[1:, 1:] != matrix[1:, :-1]).any(axis=0).sum() == 4**3 - 1
+    request = BoostedTrees.terms, [], [(0, 100)], np.array([False, True])
+    [gradient], _ = bins.histogram([block], request, bins.bin_bounds(edges))
+    terms = (answers - 0.5) * counts * (matrix[0] > 100)
+    expected = [np.bincount(own, terms, len(ends) + 1) for own, ends in zip(matrix, edges)]
+    assert np.array_equal(gradient, np.concatenate(expected))
