@@ -14,12 +14,13 @@ pass is one short job that needs no planning.
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
-from itertools import pairwise
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadrank.functions.values import log_step, log_step_end
@@ -29,16 +30,22 @@ from leadrank.sources.folders import temporary_tables
 
 CANDIDATE_EDGES = 255
 LEADS_PER_BLOCK = 1 << 15
+LEADS_PER_DEAL = 1 << 17
 BLOCKS_PER_TASK = 256
 BLOCKS_PER_SORT = 64
 # Shorter runs, on average, are no cheaper to add than their cells.
 SHORTEST_RUN = 5
 # Where there are fits enough to occupy every core, a fit of this many blocks is not divided.
 BLOCKS_PER_UNDIVIDED_FIT = 64
+# No process receives more histograms of a fit in one pass; executors add up any more in steps.
+HISTOGRAMS_AT_ONCE = 32
+# A cache derives from the one before it. After this many, the next derives from the stored blocks.
+CACHES_PER_CHAIN = 5
 # Terms are multiples of this, which makes their sums exact in any order and fits repeatable.
 TERM_UNIT = 2.0**-24
 
 BLOCK_FIELDS = "task int, fit int, bins binary, responses binary, counts binary, log_odds binary"
+BLOCK_CONTENTS = ("bins", "responses", "counts", "log_odds")
 
 Edges = Sequence[np.ndarray]
 # Bins with one row per input, responses, counts and log-odds.
@@ -100,47 +107,35 @@ class BinnedLeads(ExitStack):
         for fit, (split, edges) in enumerate(fits):
             alike.setdefault((split, *[own.tobytes() for own in edges]), []).append(fit)
         sharing = {own[0]: own for own in alike.values()}
-        with temporary_tables(self._spark) as store:
-            cells = store(_cells(training, {fit: fits[fit] for fit in sharing}))
-            largest = cells.groupBy("fit").count().agg(F.max("count")).first()[0]
-            parts = math.ceil(largest / LEADS_PER_BLOCK)
-            blocks, cores = parts * len(fits), self._spark.sparkContext.defaultParallelism
-            self.is_divided = parts > (1 if len(fits) < cores else BLOCKS_PER_UNDIVIDED_FIT)
-            waves = math.ceil(blocks / BLOCKS_PER_TASK / cores)
-            self._tasks = min(blocks, waves * cores) if self.is_divided else len(fits)
-            piles = cores * math.ceil(parts / BLOCKS_PER_SORT / cores) if self.is_divided else 1
-            self._keep(_first_blocks(cells, sharing, min(piles, parts), self._tasks))
+        cores = self._spark.sparkContext.defaultParallelism
+        undivided = 1 if len(fits) < cores else BLOCKS_PER_UNDIVIDED_FIT
+        most = _most_blocks(training, "split", F.count("*"))
+        sorts = cores * math.ceil(most / BLOCKS_PER_SORT / cores)
+        piles = min(most, sorts) if most > undivided else 1
+        cells = _dealt_cells(training, {fit: fits[fit] for fit in sharing}, piles)
+        stored = self._store(_first_blocks(cells, sharing, piles))
+        parts = _most_blocks(stored, "fit", F.sum("cells"))
+        self.is_divided, blocks = parts > undivided, parts * len(fits)
+        waves = math.ceil(blocks / BLOCKS_PER_TASK / cores)
+        self._tasks = min(blocks, waves * cores) if self.is_divided else len(fits)
+        task = f"int((fit * {piles}L + pile) * {self._tasks} div {piles * len(fits)}) AS task"
+        self._start_from(stored.selectExpr(task, "fit", *BLOCK_CONTENTS))
 
     def histograms(self, wanted: Mapping[int, Request]) -> dict[int, np.ndarray]:
         """Run one pass, and return the ``histogram`` of all blocks of each wanted fit."""
-        bounds = self._bounds
-
-        def of_task(rows: Iterable[tuple]) -> Iterator[dict[int, list[tuple]]]:
-            yield {
-                fit: [_deflated(histogram(blocks, wanted[fit], bounds[fit]))]
-                for fit, blocks in _by_fit(rows).items()
-                if fit in wanted
-            }
-
-        # Executors add the tasks' sums up in steps, some 32 at a time.
-        depth = max(math.ceil(math.log(self._tasks, 32)), 1)
-
-        def merged(sums: dict[int, list], more: dict[int, list]) -> dict[int, list]:
-            for fit, parts in more.items():
-                parts = sums.get(fit, []) + parts
-                sums[fit] = parts if depth == 1 else [_deflated(sum(map(_inflated, parts)))]
-            return sums
-
-        found = self._blocks.mapPartitions(of_task).treeReduce(merged, depth)
+        of_tasks = self._blocks.mapPartitions(partial(_task_histograms, wanted, self._bounds))
+        depth = math.ceil(math.log(self._tasks, HISTOGRAMS_AT_ONCE))
+        found = [of_tasks.treeReduce(_merged, depth)] if depth > 1 else of_tasks.collect()
         while self._outdated:
             self._outdated.pop().unpersist()
-        return {fit: sum(map(_inflated, parts)) for fit, parts in found.items()}
+        return _totals(found)
 
     def each_fit(self, grow: Callable[[int, list[Block]], object]) -> dict[int, object]:
         """Return what ``grow`` makes of each undivided fit, in the task that holds its blocks."""
+        size = LEADS_PER_BLOCK
 
         def of_task(rows: Iterable[tuple]) -> list[tuple[int, object]]:
-            return [(fit, grow(fit, blocks)) for fit, blocks in _by_fit(rows).items()]
+            return [(fit, grow(fit, _refilled(blocks, size))) for fit, blocks in _by_fit(rows)]
 
         return self._blocks.mapPartitions(of_task).collectAsMap()
 
@@ -149,23 +144,28 @@ class BinnedLeads(ExitStack):
 
         A ``checkpoint`` stores the blocks anew; otherwise the next pass only renews their cache.
         """
-
-        def advanced(row: tuple) -> tuple:
-            return *row[:-1], with_trees(_unpacked(*row[2:]), trees[row[1]])[-1].tobytes()
-
-        blocks = self._blocks.filter(lambda row: row[1] in trees).map(advanced)
+        blocks = _advanced(self._blocks, trees)
         if checkpoint:
-            self._keep(self._spark.createDataFrame(blocks, BLOCK_FIELDS))
-        else:
-            self._outdated.append(self._blocks)
-            self._cache(blocks)
-
-    def _keep(self, blocks: DataFrame) -> None:
+            self._start_from(self._store(self._spark.createDataFrame(blocks, BLOCK_FIELDS)))
+            return
+        self._unsaved = {fit: [*self._unsaved.get(fit, []), *own] for fit, own in trees.items()}
+        self._renewals += 1
+        if self._renewals % CACHES_PER_CHAIN == 0:
+            blocks = _advanced(self._saved, self._unsaved)
+        self._outdated.append(self._blocks)
+        self._cache(blocks)
+
+    def _store(self, blocks: DataFrame) -> DataFrame:
         with ExitStack() as newer:
             stored = newer.enter_context(temporary_tables(self._spark))(blocks)
             self.close()
             self.push(newer.pop_all())
-        self._cache(stored.repartitionById(self._tasks, "task").rdd.map(tuple))
+        return stored
+
+    def _start_from(self, stored: DataFrame) -> None:
+        placed = stored.repartitionById(self._tasks, "task").sortWithinPartitions("fit")
+        self._saved, self._unsaved, self._renewals = placed.rdd, {}, 0
+        self._cache(self._saved.map(tuple))
 
     def _cache(self, blocks: RDD) -> None:
         self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
@@ -222,75 +222,154 @@ def best_split(below: np.ndarray, merit: Merit, bounds: np.ndarray) -> Split:
     return (index, best - int(bounds[index])), sums
 
 
-def _cells(training: DataFrame, fits: Mapping[int, tuple[int, Edges]]) -> DataFrame:
-    """Count each ``fit``'s ``leads`` per ``cell``, a byte for each input and for the response."""
+def _most_blocks(rows: DataFrame, key: str, size: Column) -> int:
+    """Return the number of blocks that the ``key`` of the greatest ``size`` fills."""
+    largest = rows.groupBy(key).agg(size.alias("size")).agg(F.max("size")).first()[0]
+    return math.ceil(largest / LEADS_PER_BLOCK)
+
+
+def _dealt_cells(
+    training: DataFrame, fits: Mapping[int, tuple[int, Edges]], piles: int
+) -> DataFrame:
+    """Deal each ``fit``'s ``cells``, a byte for each input and for the response, into piles.
+
+    A row holds many cells with their ``counts``. Equal cells of other rows have the same ``pile``.
+    """
+    size = LEADS_PER_DEAL
 
     def binned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            inputs = input_matrix(batch["inputs"])
-            responses = batch["response"].to_numpy(zero_copy_only=False)
-            by_split = positions_by_value(batch["split"].to_numpy())
+        for leads in _gathered(batches, size):
+            inputs, responses = input_matrix(leads["inputs"]), leads["response"].to_numpy()
+            by_split = positions_by_value(leads["split"].to_numpy())
             for fit, (split, edges) in fits.items():
                 if (own := by_split.get(split)) is not None:
                     bins = map(np.searchsorted, edges, inputs.take(own, axis=1))
-                    matrix = np.column_stack([*bins, responses[own]]).astype(np.uint8)
-                    buffers = [None, pa.py_buffer(matrix.tobytes())]
-                    cells = pa.Array.from_buffers(pa.binary(len(edges) + 1), len(own), buffers)
-                    numbers = np.full(len(own), fit, np.int32)
-                    yield pa.record_batch({"fit": numbers, "cell": cells.cast(pa.binary())})
+                    yield _in_piles(fit, np.array([*bins, responses[own]], np.uint8), piles)
 
     leads = training.select("split", "response", "inputs")
-    cells = leads.mapInArrow(binned, "fit int, cell binary")
-    return cells.groupBy("fit", "cell").agg(F.count("*").alias("leads"))
+    return leads.mapInArrow(binned, "fit int, pile bigint, cells binary, counts binary")
+
+
+def _gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= size:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _in_piles(fit: int, leads: np.ndarray, piles: int) -> pa.RecordBatch:
+    """Count the equal columns of ``leads``, so that no crowd burdens a pile, and deal them."""
+    width, size = leads.shape
+    rows = pa.Array.from_buffers(pa.binary(width), size, [None, pa.py_buffer(leads.T.tobytes())])
+    distinct, counts = rows.value_counts().flatten()
+    cells = np.frombuffer(distinct.buffers()[1], np.uint8, len(distinct) * width).reshape(-1, width)
+    counts = counts.to_numpy().astype(np.uint32)
+    dealt = positions_by_value(((cells @ _hash_factors(width)) >> 32) % piles)
+    return pa.record_batch(
+        {
+            "fit": np.full(len(dealt), fit, np.int32),
+            "pile": list(dealt),
+            "cells": [cells.take(own, axis=0).tobytes() for own in dealt.values()],
+            "counts": [counts.take(own).tobytes() for own in dealt.values()],
+        }
+    )
 
 
-def _first_blocks(
-    cells: DataFrame, sharing: Mapping[int, Sequence[int]], piles: int, tasks: int
-) -> DataFrame:
-    """Deal each fit's cells into piles of sorted blocks, copied for every fit ``sharing`` them."""
-    all_piles, block_size = piles * sum(map(len, sharing.values())), LEADS_PER_BLOCK
+def _first_blocks(cells: DataFrame, sharing: Mapping[int, Sequence[int]], piles: int) -> DataFrame:
+    """Sort each pile's cells into blocks, copied for every fit ``sharing`` them."""
+    block_size = LEADS_PER_BLOCK
 
     def packed(key: tuple[pa.Scalar, ...], own: pa.Table) -> pa.Table:
-        fixed = own["cell"].cast(pa.binary(len(own["cell"][0].as_py()))).combine_chunks()
-        data = np.frombuffer(fixed.buffers()[1], np.uint8, len(own) * fixed.type.byte_width)
-        matrix, counts = data.reshape(len(own), -1).T.copy(), own["leads"].to_numpy()
+        matrix, counts = _sorted_cells(own)
         blocks = [
             {
+                "cells": len(run),
                 "bins": matrix[:-1].take(run, axis=1).tobytes(),
                 "responses": matrix[-1, run].tobytes(),
                 "counts": counts[run].astype(np.min_scalar_type(counts[run].max())).tobytes(),
                 "log_odds": np.zeros(len(run)).tobytes(),
             }
-            for run in np.array_split(_run_order(matrix[:-1]), math.ceil(len(own) / block_size))
+            for run in np.array_split(np.arange(len(counts)), math.ceil(len(counts) / block_size))
         ]
-        first, pile = (value.as_py() for value in key)
+        first, pile, _ = (value.as_py() for value in key)
         fits = np.int32(sharing[first])
         return pa.Table.from_pylist([{"pile": pile, "fits": fits, **block} for block in blocks])
 
-    contents = ["bins", "responses", "counts", "log_odds"]
-    fields = ", ".join(["pile bigint", "fits array<int>", *[f"{name} binary" for name in contents]])
-    dealt = cells.withColumn("pile", F.pmod(F.xxhash64("cell"), F.lit(piles)))
-    spaced = dealt.repartition(2 * piles * len(sharing), "fit", "pile")
-    blocks = spaced.groupBy("fit", "pile").applyInArrow(packed, fields)
-    task = f"int((fit * {piles}L + pile) * {tasks} div {all_piles}) AS task"
-    return blocks.withColumn("fit", F.explode("fits")).selectExpr(task, "fit", *contents)
+    contents = [f"{name} binary" for name in BLOCK_CONTENTS]
+    fields = ", ".join(["pile bigint", "fits array<int>", "cells bigint", *contents])
+    number = F.array_position(F.lit(list(sharing)), F.col("fit")) - 1
+    placed = cells.withColumn("place", (number * piles + F.col("pile")).cast("int"))
+    spaced = placed.repartitionById(piles * len(sharing), "place")
+    blocks = spaced.groupBy("fit", "pile", "place").applyInArrow(packed, fields)
+    return blocks.withColumn("fit", F.explode("fits")).drop("fits")
+
 
+def _sorted_cells(pile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Return a pile's different cells as the columns of a matrix, and their counts."""
+    cells, counts = (b"".join(pile[name].to_pylist()) for name in ("cells", "counts"))
+    counts = np.frombuffer(counts, np.uint32)
+    matrix = np.frombuffer(cells, np.uint8).reshape(len(counts), -1).T.copy()
+    order = np.lexsort(matrix[[-1, *_run_order(matrix[:-1, :LEADS_PER_DEAL])]])
+    matrix = matrix.take(order, axis=1)
+    starts = np.flatnonzero(np.append(True, (matrix[:, 1:] != matrix[:, :-1]).any(axis=0)))
+    return matrix.take(starts, axis=1), np.add.reduceat(counts[order], starts, dtype=np.int64)
 
-def _run_order(bins: np.ndarray) -> np.ndarray:
-    """Order cells for long runs: the input without which the fewest cells differ sorts last."""
-    factors = np.random.default_rng(0).integers(1, 2**64, len(bins), np.uint64)
-    varying = [index for index, own in enumerate(bins) if own.min() < own.max()]
-    keys, last_first = sum(bins[index] * factors[index] for index in varying), []
+
+def _run_order(bins: np.ndarray) -> list[int]:
+    """Order inputs for long runs: the one without which the fewest cells differ sorts last.
+
+    It is listed first. Some of the cells are enough to choose by, as no sum depends on the order.
+    """
+    factors = _hash_factors(len(bins))
+    keys, waiting, last_first = factors @ bins, list(range(len(bins))), []
 
     def runs_without(index: int) -> int:
         return np.count_nonzero(np.diff(np.sort(keys - bins[index] * factors[index])))
 
-    while varying:
-        index = min(varying, key=runs_without)
-        varying.remove(index)
-        last_first.append(bins[index])
+    while waiting:
+        index = min(waiting, key=runs_without)
+        waiting.remove(index)
+        last_first.append(index)
         keys -= bins[index] * factors[index]
-    return np.lexsort(last_first or bins)
+    return last_first
+
+
+def _hash_factors(count: int) -> np.ndarray:
+    return np.random.default_rng(0).integers(1, 2**64, count, np.uint64)
+
+
+def _advanced(blocks: RDD, trees: Mapping[int, Sequence[BinnedTree]]) -> RDD:
+    def advanced(row: tuple) -> tuple:
+        return *row[:-1], with_trees(_unpacked(*row[2:]), trees[row[1]])[-1].tobytes()
+
+    return blocks.filter(lambda row: row[1] in trees).map(advanced)
+
+
+def _task_histograms(
+    wanted: Mapping[int, Request], bounds: Sequence[np.ndarray], rows: Iterable[tuple]
+) -> Iterator[dict[int, tuple]]:
+    """Yield each wanted fit's packed ``histogram``, holding one block at a time."""
+    yield {
+        fit: _deflated(histogram(blocks, wanted[fit], bounds[fit]))
+        for fit, blocks in _by_fit(rows)
+        if fit in wanted
+    }
+
+
+def _totals(of_tasks: Iterable[Mapping[int, tuple]]) -> dict[int, np.ndarray]:
+    sums = {}
+    for of_task in of_tasks:
+        for fit, packed in of_task.items():
+            sums[fit] = sums.get(fit, 0) + _inflated(packed)
+    return sums
+
+
+def _merged(*of_tasks: Mapping[int, tuple]) -> dict[int, tuple]:
+    return {fit: _deflated(sums) for fit, sums in _totals(of_tasks).items()}
 
 
 def _visited_cells(
@@ -333,11 +412,18 @@ def _added_up(
     return np.stack([sums.real, sums.imag])
 
 
-def _by_fit(rows: Iterable[tuple]) -> dict[int, list[Block]]:
-    blocks = {}
-    for _, fit, *block in rows:
-        blocks.setdefault(fit, []).append(_unpacked(*block))
-    return blocks
+def _by_fit(rows: Iterable[tuple]) -> Iterator[tuple[int, Iterator[Block]]]:
+    """Unpack a task's rows, which are sorted by fit, as they are asked for."""
+    for fit, own in groupby(rows, lambda row: row[1]):
+        yield fit, (_unpacked(*row[2:]) for row in own)
+
+
+def _refilled(blocks: Iterable[Block], size: int) -> list[Block]:
+    """Return the same cells in as few blocks as hold them."""
+    joined = [np.concatenate(values, axis=-1) for values in zip(*blocks)]
+    parts = math.ceil(len(joined[-1]) / size)
+    pieces = (map(np.ascontiguousarray, np.array_split(values, parts, -1)) for values in joined)
+    return list(zip(*pieces))
 
 
 def _unpacked(bins: bytes, responses: bytes, counts: bytes, log_odds: bytes) -> Block:

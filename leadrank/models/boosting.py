@@ -32,8 +32,8 @@ from leadrank.sources.output import Output
 
 # A pass applies at most this many trees to the cached log-odds.
 TREES_PER_REFRESH = 5
-# A lost executor's blocks have about this many trees to catch up on.
-TREES_PER_CHECKPOINT = 25
+# Stored blocks lag by up to this many trees; catching up on those is cheaper than storing anew.
+TREES_PER_CHECKPOINT = 250
 SMALLEST_SHARE = 1e-7
 LARGEST_LOG_ODDS = 60
 
