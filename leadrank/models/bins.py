@@ -94,25 +94,33 @@ def candidate_edges(training: DataFrame) -> dict[int, list[np.ndarray]]:
 class BinnedLeads(ExitStack):
     """The blocks of several numbered fits, each given as its split and its edges per input.
 
+    ``inputs`` may list, per fit, the positions of the inputs that its edges belong to.
+
     Blocks are stored in shared scratch space, from where a lost executor's share is read again.
     Leaving the ``with`` block releases them. ``is_divided`` tells if a fit spans several tasks.
     """
 
-    def __init__(self, training: DataFrame, fits: Sequence[tuple[int, Edges]]) -> None:
+    def __init__(
+        self,
+        training: DataFrame,
+        fits: Sequence[tuple[int, Edges]],
+        inputs: Sequence[Sequence[int]] | None = None,
+    ) -> None:
         super().__init__()
         self._spark = training.sparkSession
         self._bounds = [bin_bounds(edges) for _, edges in fits]
         self._outdated: list[RDD] = []
-        alike = {}
+        alike, inputs = {}, inputs or [range(len(edges)) for _, edges in fits]
         for fit, (split, edges) in enumerate(fits):
-            alike.setdefault((split, *[own.tobytes() for own in edges]), []).append(fit)
+            binning = split, *inputs[fit], *[own.tobytes() for own in edges]
+            alike.setdefault(binning, []).append(fit)
         sharing = {own[0]: own for own in alike.values()}
         cores = self._spark.sparkContext.defaultParallelism
         undivided = 1 if len(fits) < cores else BLOCKS_PER_UNDIVIDED_FIT
         most = _most_blocks(training, "split", F.count("*"))
         sorts = cores * math.ceil(most / BLOCKS_PER_SORT / cores)
         piles = min(most, sorts) if most > undivided else 1
-        cells = _dealt_cells(training, {fit: fits[fit] for fit in sharing}, piles)
+        cells = _dealt_cells(training, {fit: (*fits[fit], inputs[fit]) for fit in sharing}, piles)
         stored = self._store(_first_blocks(cells, sharing, piles))
         parts = _most_blocks(stored, "fit", F.sum("cells"))
         self.is_divided, blocks = parts > undivided, parts * len(fits)
@@ -229,7 +237,7 @@ def _most_blocks(rows: DataFrame, key: str, size: Column) -> int:
 
 
 def _dealt_cells(
-    training: DataFrame, fits: Mapping[int, tuple[int, Edges]], piles: int
+    training: DataFrame, fits: Mapping[int, tuple[int, Edges, Sequence[int]]], piles: int
 ) -> DataFrame:
     """Deal each ``fit``'s ``cells``, a byte for each input and for the response, into piles.
 
@@ -241,9 +249,9 @@ def _dealt_cells(
         for leads in _gathered(batches, size):
             inputs, responses = input_matrix(leads["inputs"]), leads["response"].to_numpy()
             by_split = positions_by_value(leads["split"].to_numpy())
-            for fit, (split, edges) in fits.items():
+            for fit, (split, edges, used) in fits.items():
                 if (own := by_split.get(split)) is not None:
-                    bins = map(np.searchsorted, edges, inputs.take(own, axis=1))
+                    bins = map(np.searchsorted, edges, [inputs[index].take(own) for index in used])
                     yield _in_piles(fit, np.array([*bins, responses[own]], np.uint8), piles)
 
     leads = training.select("split", "response", "inputs")

@@ -4,7 +4,7 @@ Both grow symmetric trees level by level. Each level is chosen among all candida
 inputs, from sums of every lead's own gradient or weight. Folds and settings share their passes.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -108,13 +108,17 @@ Booster = BoostedTrees | AdaBoost
 
 @dataclass
 class _Fit:
-    """One learner's progress on one split. The first of ``trees`` is the constant it starts at."""
+    """One learner's progress on one split. The first of ``trees`` is the constant it starts at.
+
+    ``inputs`` are the positions, among those of the leads, of the inputs that ``edges`` belong to.
+    """
 
     learner: Booster
     split: int
     leads: int
     edges: Edges
     trees: list[BinnedTree]
+    inputs: Sequence[int] = ()
     absorbed: int = 0
     questions: list[tuple[int, int]] = field(default_factory=list)
     parent_sums: np.ndarray | None = None
@@ -160,7 +164,7 @@ class _Fit:
         edges = [np.append(own, np.inf).tolist() for own in self.edges]
         return [
             Tree(
-                [index for index, _ in questions],
+                [self.inputs[index] for index, _ in questions],
                 [edges[index][bin_no] for index, bin_no in questions],
                 values + start * (number == 0),
             )
@@ -171,15 +175,21 @@ class _Fit:
 def boost(
     training: DataFrame,
     learners: Sequence[Booster],
-    input_sets: Sequence[Collection[str]] | None = None,
+    input_sets: Sequence[Sequence[str]] | None = None,
 ) -> list[TreeModel]:
-    """Fit every learner on every split; ``input_sets`` may limit each to some of the inputs."""
+    """Fit every learner on every split; ``input_sets`` may limit each to some of the inputs.
+
+    Of inputs that divide the leads equally well, a tree takes the one that its set names first.
+    """
     names, candidates = input_names(training), candidate_edges(training)
     totals = training.groupBy("split").agg(F.count("*"), F.avg("response")).collect()
 
-    def begin(learner: Booster, used: Collection[str], split: int, leads: int, rate: float) -> _Fit:
-        edges = [own if name in used else own[:0] for name, own in zip(names, candidates[split])]
-        return _Fit(learner, split, leads, edges, [([], np.array([learner.start(rate)]))])
+    def begin(learner: Booster, used: Sequence[str], split: int, leads: int, rate: float) -> _Fit:
+        inputs = [names.index(name) for name in used if name in names]
+        # Without any input, all leads share the single bin of one that has no edges.
+        edges = [candidates[split][index] for index in inputs] or [np.empty(0)]
+        start = [], np.array([learner.start(rate)])
+        return _Fit(learner, split, leads, edges, [start], inputs or [0])
 
     fits = [
         [begin(learner, used, *split) for split in sorted(totals)]
@@ -193,7 +203,8 @@ def boost(
 
 
 def _grow(training: DataFrame, fits: Sequence[_Fit]) -> None:
-    with BinnedLeads(training, [(fit.split, fit.edges) for fit in fits]) as leads:
+    inputs = [fit.inputs for fit in fits]
+    with BinnedLeads(training, [(fit.split, fit.edges) for fit in fits], inputs) as leads:
         if leads.is_divided:
             _grow_across_tasks(leads, fits)
         else:

@@ -1,17 +1,19 @@
 """A production model: feature state and classifier, trained, stored and applied together."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadrank.models.base import Learner, Model, filled_inputs, input_means
-from leadrank.models.boosting import AdaBoost, BoostedTrees
+from leadrank.models.boosting import AdaBoost, BoostedTrees, Booster, boost
 from leadrank.models.logistic import Logistic
 from leadrank.models.mllib import RandomForest
 from leadrank.models.neighbours import NearestNeighbours
+from leadrank.models.trees import TreeModel
 from leadrank.operators.feature_state import FeatureState, with_split
 from leadrank.operators.features import ALL_FEATURES, MODEL_INPUTS, is_scorable
 from leadrank.operators.frames import cached, literal_table
@@ -52,15 +54,27 @@ class Scorer:
         state: FeatureState | None = None,
     ) -> "Scorer":
         """Fit on raw leads that have a response and can be scored, reusing ``state`` if given."""
-        if not inputs or set(inputs) - set(ALL_FEATURES):
-            raise ValueError(f"inputs must be among {', '.join(ALL_FEATURES)}")
-        leads, inputs = with_split(leads), list(dict.fromkeys(inputs))
+        leads, inputs = with_split(leads), _checked(inputs)
         state = state or FeatureState.fit(leads, inputs)
-        prepared = state.transform(leads, inputs).select("split", "id", "response", "inputs")
-        with cached(prepared):
-            means = input_means(prepared)
-            model = learner.fit(prepared.withColumn("inputs", filled_inputs(means)))
-        return cls(state, means, learner, model)
+        with _prepared(leads, state, inputs) as (training, means):
+            return cls(state, means, learner, learner.fit(training))
+
+    @classmethod
+    def train_boosted(
+        cls, leads: DataFrame, choices: Sequence[tuple[Booster, Sequence[str]]]
+    ) -> list["Scorer"]:
+        """Fit each booster on its own inputs, as ``train`` would, with all passes shared."""
+        learners, input_sets = zip(*[(learner, _checked(inputs)) for learner, inputs in choices])
+        leads, names = with_split(leads), _checked([name for own in input_sets for name in own])
+        state = FeatureState.fit(leads, names)
+        with _prepared(leads, state, names) as (training, means):
+            models = boost(training, learners, input_sets)
+
+        def scorer(learner: Booster, inputs: Sequence[str], model: TreeModel) -> "Scorer":
+            own_means, positions = {name: means[name] for name in inputs}, map(names.index, inputs)
+            return cls(state.only(inputs), own_means, learner, model.only(list(positions)))
+
+        return list(map(scorer, learners, input_sets, models))
 
     @classmethod
     def load(cls, store: Output) -> "Scorer":
@@ -88,3 +102,20 @@ class Scorer:
         prepared = self.state.transform(with_split(rows), list(self.inputs))
         filled = prepared.withColumn("inputs", F.when(is_scorable(), filled_inputs(self.inputs)))
         return self.model.transform(filled).select(*rows.columns, "score")
+
+
+def _checked(inputs: Sequence[str]) -> list[str]:
+    if not inputs or set(inputs) - set(ALL_FEATURES):
+        raise ValueError(f"inputs must be among {', '.join(ALL_FEATURES)}")
+    return list(dict.fromkeys(inputs))
+
+
+@contextmanager
+def _prepared(
+    leads: DataFrame, state: FeatureState, inputs: Sequence[str]
+) -> Iterator[tuple[DataFrame, dict[str, float]]]:
+    """Yield cached training rows, and the means that fill the gaps in their inputs."""
+    prepared = state.transform(leads, inputs).select("split", "id", "response", "inputs")
+    with cached(prepared):
+        means = input_means(prepared)
+        yield prepared.withColumn("inputs", filled_inputs(means)), means

@@ -1,7 +1,7 @@
 """A fitted ensemble of symmetric trees: scoring it, and storing it as a table."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +50,14 @@ class TreeModel:
         table = pa.Table.from_pylist(rows, pa.schema(fields))
         store.write(TREES_TABLE, store.spark.createDataFrame(table).coalesce(1))
 
+    def only(self, inputs: Sequence[int]) -> "TreeModel":
+        """Return the model for rows that have just the inputs at these positions, in this order."""
+
+        def renumbered(tree: Tree) -> Tree:
+            return replace(tree, inputs=list(map(inputs.index, tree.inputs)))
+
+        return TreeModel({split: list(map(renumbered, own)) for split, own in self.trees.items()})
+
     def transform(self, rows: DataFrame) -> DataFrame:
         log_odds = self.log_odds([max(map(len, self.trees.values()), default=0)])[0]
         return rows.withColumn("score", F.when(has_all_inputs(rows), sigmoid(log_odds)))

@@ -99,6 +99,11 @@ class FeatureState:
         """Return a digest of the fitted scalars, by which a model recognises its own state."""
         return hashlib.sha256(repr(sorted(self._scalars.items())).encode()).hexdigest()
 
+    def only(self, features: Sequence[str]) -> "FeatureState":
+        """Return the part of the state that ``fit`` gives for these features."""
+        is_needed = F.col("feature").isin("response", *features)
+        return FeatureState(self._stored.narrow(lambda table: table.where(is_needed)))
+
     def transform(self, rows: DataFrame, features: Sequence[str] = MODEL_INPUTS) -> DataFrame:
         """Add the struct ``inputs`` of prepared features to raw rows, in a batch or a stream.
 

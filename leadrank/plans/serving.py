@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from leadrank.models.base import Learner
 from leadrank.models.boosting import BoostedTrees
-from leadrank.models.scorer import Scorer
+from leadrank.models.scorer import FINAL_MODEL, Scorer
 from leadrank.operators.feature_state import FeatureState
 from leadrank.operators.features import ALL_FEATURES, MODEL_INPUTS
 from leadrank.operators.frames import literal_table, stack
@@ -64,14 +64,16 @@ def train_challenger_model(
     ``holdout_scores`` has both models' scores, and ``scored_prospects`` those of the winner.
     """
     output = Output.at(spark, output_dir)
-    leads = modelling_leads(read_leads(spark, data_dir), ALL_FEATURES)
+    # A model that the caller brings may read any feature.
+    leads = modelling_leads(read_leads(spark, data_dir), ALL_FEATURES if model_dir else inputs)
     current = Output(spark, model_dir) if model_dir else output.below("current")
     stores = {"current": current, "challenger": output.below("challenger")}
-    learner = BoostedTrees(rounds, learning_rate, depth, leaf_l2)
-    fits = {"challenger": partial(steps.train_model, leads, stores["challenger"], learner, inputs)}
+    choices = {"challenger": (BoostedTrees(rounds, learning_rate, depth, leaf_l2), inputs)}
     if not model_dir:
-        fits["current"] = partial(steps.train_model, leads, current)
-    run_together(spark, fits)
+        choices["current"] = FINAL_MODEL, MODEL_INPUTS
+    trained = Scorer.train_boosted(leads.where(~F.col("holdout")), list(choices.values()))
+    for name, scorer in zip(choices, trained):
+        scorer.save(stores[name])
 
     scorers = {name: Scorer.load(store) for name, store in stores.items()}
     holdouts = [

@@ -38,7 +38,8 @@ def test_cells_are_shuffled_in_bulk_and_a_crowd_as_one_cell(spark):
     inputs, responses = sample(6000)
     inputs[1000:], responses[1000:] = inputs[0], responses[0]
     rows = prepared(spark, inputs, responses).repartition(2)
-    dealt = bins._dealt_cells(rows, {0: (0, bins.candidate_edges(rows)[0])}, piles=3).collect()
+    fits = {0: (0, bins.candidate_edges(rows)[0], range(3))}
+    dealt = bins._dealt_cells(rows, fits, piles=3).collect()
     counts = np.concatenate([np.frombuffer(row.counts, np.uint32) for row in dealt])
     assert len(dealt) == 2 * 3 and len(counts) <= 1001 and counts.sum() == 6000
 
