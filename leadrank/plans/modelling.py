@@ -94,9 +94,9 @@ def train_final_model(
 def boosting_loss_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the final model's training and holdout loss as trees are added."""
     split = holdout_split(spark, data_dir)
-    log_odds = split.fit(FINAL_MODEL).log_odds(range(1, FINAL_MODEL.rounds + 1))
+    model, sizes = split.fit(FINAL_MODEL), range(1, FINAL_MODEL.rounds + 1)
     train, holdout = (
-        mean_losses(rows, log_odds).withColumnRenamed("log_loss", name)
+        mean_losses(rows, [model], sizes).withColumnRenamed("log_loss", name)
         for name, rows in (("train_loss", split.training), ("holdout_loss", split.validation))
     )
     return train.join(holdout, "setting", "left").select(
