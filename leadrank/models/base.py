@@ -58,6 +58,11 @@ def positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
     return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
 
 
+def picked(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Take valid ``places`` of the last axis, in the mode that spends least on checking them."""
+    return values.take(places, axis=-1, mode="wrap")
+
+
 def list_array(lengths: np.ndarray, items: pa.Array | np.ndarray) -> pa.ListArray:
     """Cut ``items`` into consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), items)

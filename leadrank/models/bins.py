@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadrank.functions.values import log_step, log_step_end
-from leadrank.models.base import input_matrix, input_names, positions_by_value
+from leadrank.models.base import input_matrix, input_names, picked, positions_by_value
+from leadrank.models.workers import settle_worker
 from leadrank.operators.ordering import cumulate
 from leadrank.sources.folders import temporary_tables
 
@@ -143,6 +144,7 @@ class BinnedLeads(ExitStack):
         size = LEADS_PER_BLOCK
 
         def of_task(rows: Iterable[tuple]) -> list[tuple[int, object]]:
+            settle_worker()
             return [(fit, grow(fit, _refilled(blocks, size))) for fit, blocks in _by_fit(rows)]
 
         return self._blocks.mapPartitions(of_task).collectAsMap()
@@ -187,8 +189,10 @@ def bin_bounds(edges: Edges) -> np.ndarray:
 
 def with_trees(block: Block, trees: Sequence[BinnedTree]) -> Block:
     bins, *rest, log_odds = block
-    steps = (values.take(_leaves(bins, questions)) for questions, values in trees)
-    return bins, *rest, sum(steps, log_odds)
+    for questions, values in trees:
+        step = picked(values, _leaves(bins, questions))
+        log_odds = np.add(log_odds, step, out=step)
+    return bins, *rest, log_odds
 
 
 def weighed(block: Block, terms: Terms) -> Weighed:
@@ -246,6 +250,7 @@ def _dealt_cells(
     size = LEADS_PER_DEAL
 
     def binned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
         for leads in _gathered(batches, size):
             inputs, responses = input_matrix(leads["inputs"]), leads["response"].to_numpy()
             by_split = positions_by_value(leads["split"].to_numpy())
@@ -352,6 +357,7 @@ def _hash_factors(count: int) -> np.ndarray:
 
 def _advanced(blocks: RDD, trees: Mapping[int, Sequence[BinnedTree]]) -> RDD:
     def advanced(row: tuple) -> tuple:
+        settle_worker()
         return *row[:-1], with_trees(_unpacked(*row[2:]), trees[row[1]])[-1].tobytes()
 
     return blocks.filter(lambda row: row[1] in trees).map(advanced)
@@ -361,6 +367,7 @@ def _task_histograms(
     wanted: Mapping[int, Request], bounds: Sequence[np.ndarray], rows: Iterable[tuple]
 ) -> Iterator[dict[int, tuple]]:
     """Yield each wanted fit's packed ``histogram``, holding one block at a time."""
+    settle_worker()
     yield {
         fit: _deflated(histogram(blocks, wanted[fit], bounds[fit]))
         for fit, blocks in _by_fit(rows)
@@ -386,12 +393,20 @@ def _visited_cells(
     """Yield the leaves of each block's visited cells, and the block cut down to those cells."""
     for block in blocks:
         leaves = _leaves(block[0], questions)
-        if questions and len(cells := np.flatnonzero(visited.take(leaves))) < len(leaves):
-            leaves, *block = (values.take(cells, axis=-1) for values in (leaves, *block))
+        if questions and len(cells := np.flatnonzero(_is_among(visited, leaves))) < len(leaves):
+            leaves, *block = (picked(values, cells) for values in (leaves, *block))
         if len(leaves):
             yield leaves, block
 
 
+def _is_among(visited: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+    """Tell which cells are in visited leaves; shifting a small mask is faster than a lookup."""
+    if len(visited) > 32:
+        return picked(visited, leaves)
+    mask = sum(1 << leaf for leaf in np.flatnonzero(visited).tolist())
+    return ((np.min_scalar_type(mask).type(mask) >> leaves).astype(np.uint8) & 1).view(bool)
+
+
 def _added_up(
     cells: Iterable[tuple[np.ndarray, Weighed]], leaf_count: int, bounds: np.ndarray
 ) -> np.ndarray:

@@ -56,8 +56,13 @@ class BoostedTrees:
     @staticmethod
     def terms(log_odds: np.ndarray, responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return each lead's negative gradient and curvature."""
-        chance = 1 / (1 + np.exp(np.minimum(-log_odds, LARGEST_LOG_ODDS)))
-        return responses - chance, chance * (1 - chance)
+        against = np.negative(log_odds)
+        np.exp(against.clip(-np.inf, LARGEST_LOG_ODDS, out=against), out=against)
+        against += 1
+        chance = np.divide(1, against, out=against)
+        curvature = 1 - chance
+        curvature *= chance
+        return np.subtract(responses, chance, out=chance), curvature
 
     def start(self, response_rate: float) -> float:
         share = np.clip(response_rate, SMALLEST_SHARE, 1 - SMALLEST_SHARE)
