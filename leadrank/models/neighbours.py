@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from leadrank.models.atlas import TREE_FIELDS, Atlas
 from leadrank.models.base import has_all_inputs, input_matrix, input_names, list_array
 from leadrank.models.regions import nearest
+from leadrank.models.workers import settle_worker
 from leadrank.operators.frames import stack
 from leadrank.operators.joins import Lookup
 from leadrank.sources.folders import stage
@@ -181,6 +182,7 @@ def _placed(training: DataFrame, atlas: Atlas) -> DataFrame:
 
 
 def _search_block(asked: pa.Table, held: pa.Table, count: int) -> pa.ListArray:
+    settle_worker()
     distances, rows = np.zeros((asked.num_rows, 0)), np.zeros((asked.num_rows, 0), int)
     if asked.num_rows and held.num_rows:
         points, queries = input_matrix(held["inputs"]).T, input_matrix(asked["inputs"]).T

@@ -1,9 +1,12 @@
 """The work that the exact neighbour search leaves out, and that none of it shows in the lists."""
 
+import gc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from leadrank.models.neighbours import NearestNeighbours
+from leadrank.models.neighbours import NearestNeighbours, _search_block
 from leadrank.models.regions import nearest
 from tests.support import prepared
 from tests.test_learners import all_distances, sample, search
@@ -31,3 +34,14 @@ def test_ties_limits_and_far_clusters_equal_brute_force(count, offset):
     best, rows = nearest(points, queries, limits, count)
     assert np.array_equal(rows, np.where(closest <= limits[:, None], expected, len(points)))
     assert np.array_equal(best, np.minimum(closest, limits[:, None]))
+
+
+def test_a_search_leaves_its_worker_little_to_search_for_garbage(spark):
+    def after_a_search(_):
+        held = pa.table({"inputs": [{"x": 0.0}, {"x": 3.0}], "id": [1, 2], "response": [0, 1]})
+        found = _search_block(pa.table({"inputs": [{"x": 2.0}], "limit": [np.inf]}), held, 1)
+        return found.to_pylist(), gc.get_freeze_count()
+
+    [(found, spared)] = spark.sparkContext.range(1).map(after_a_search).collect()
+    assert found == [[{"distance": 1.0, "id": 2, "response": 1}]]
+    assert spared > 10_000
