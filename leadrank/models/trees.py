@@ -9,7 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadrank.functions.statistics import sigmoid
-from leadrank.models.base import has_all_inputs, input_matrix, list_array, positions_by_value
+from leadrank.models.base import (
+    has_all_inputs,
+    input_matrix,
+    list_array,
+    picked,
+    positions_by_value,
+)
 from leadrank.sources.output import Output
 
 TREES_TABLE = "trees"
@@ -85,6 +91,6 @@ def summed(trees: Sequence[Tree], inputs: np.ndarray) -> np.ndarray:
         leaf = np.zeros(len(total), np.min_scalar_type(len(tree.leaves) - 1))
         for index, threshold in zip(tree.inputs, tree.thresholds):
             leaf += leaf
-            leaf += inputs[index] > threshold
-        total += tree.leaves.take(leaf)
+            leaf += (inputs[index] > threshold).view(np.uint8)
+        total += picked(tree.leaves, leaf)
     return total
