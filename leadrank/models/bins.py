@@ -33,6 +33,8 @@ CANDIDATE_EDGES = 255
 LEADS_PER_BLOCK = 1 << 15
 LEADS_PER_DEAL = 1 << 17
 BLOCKS_PER_TASK = 256
+# Every task sends a histogram in every pass, which is not worth it for fewer blocks than this.
+FEWEST_BLOCKS_PER_TASK = 16
 BLOCKS_PER_SORT = 64
 # Shorter runs, on average, are no cheaper to add than their cells.
 SHORTEST_RUN = 5
@@ -126,7 +128,8 @@ class BinnedLeads(ExitStack):
         parts = _most_blocks(stored, "fit", F.sum("cells"))
         self.is_divided, blocks = parts > undivided, parts * len(fits)
         waves = math.ceil(blocks / BLOCKS_PER_TASK / cores)
-        self._tasks = min(blocks, waves * cores) if self.is_divided else len(fits)
+        shares = max(math.ceil(parts / FEWEST_BLOCKS_PER_TASK), 2) * len(fits)
+        self._tasks = min(shares, waves * cores) if self.is_divided else len(fits)
         task = f"int((fit * {piles}L + pile) * {self._tasks} div {piles * len(fits)}) AS task"
         self._start_from(stored.selectExpr(task, "fit", *BLOCK_CONTENTS))
 
