gain_lift_curves: draw both curves from one shuffle

Symptom: The curves shuffled many times the size of the scores they were drawn from.
Evidence: Each score was copied per class, widened by four offsets and shuffled twice, to merge copies (126 MB) and to sort (114 MB), on 2.19 million scores.
Fix: Bare scores go to their range once and get their offsets and classes there; class 0 reads the same ranges from the other end. Copies are merged first only if one key overfills a range.
Effect: at 1 GB of input CPU 712 -> 556 s, shuffle 2.20 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 739 -> 302 MB; at 6 GB of input CPU 3588 -> 1532 s, shuffle 8.36 -> 1.94 GB, spill 2.78 -> 0.00 GB, read 3.55 -> 3.55 GB, longest task 78 -> 9 s, peak JVM execution memory of a task 1259 -> 705 MB; with hot keys, at 1 GB of input CPU 616 -> 504 s, shuffle 2.20 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 17 -> 5 s, peak JVM execution memory of a task 739 -> 302 MB.

@@ -40,6 +40,18 @@ class Mark:
     position: str
 
 
+@dataclass(frozen=True)
+class Side:
+    """A run through every group that adds up one ``count``.
+
+    If it is ``rising``, the first sort column runs from low to high; ties keep their order.
+    """
+
+    label: int
+    count: str
+    rising: bool = False
+
+
 @dataclass(frozen=True)
 class OrderedRows:
     """Rows grouped ``by`` some columns and sorted on the non-null, numeric ``order`` columns.
@@ -61,17 +73,24 @@ class OrderedRows:
         _, rows = self._cut_evenly()
         return self._sort_ranges(rows)
 
-    def numbered(self, start: int = 1, in_order: bool = False) -> DataFrame:
+    def numbered(
+        self, start: int = 1, in_order: bool = False, sides: Sequence[Side] = ()
+    ) -> DataFrame:
         """Return the running totals once per copy of a key, with its ``position`` in the group.
 
         A ``start`` of 0 adds a row before each group's first. With ``in_order`` the partitions and
-        their rows come in order, ready to be written.
+        their rows come in order, ready to be written. With ``sides`` they come in no order, but
+        once per ``side``, with the totals of the first count and of the side's own as ``counted``.
         """
         ranges, rows = self._cut_evenly()
         before, crowded = f"{self._size}_before", f"{self._size} > {self._limit}"
         is_crowded = not ranges.where(crowded).isEmpty()
         first, last = f"if({before} = 0, {start}, {before} + 1)", f"{before} + {self._size}"
-        chunks = self._sort_ranges(rows, in_order and not is_crowded).selectExpr(
+        if sides:
+            totals = self._sort_sides(ranges, rows, sides, is_crowded)
+        else:
+            totals = self._sort_ranges(rows, in_order and not is_crowded)
+        chunks = totals.selectExpr(
             "*", f"explode(sequence({first}, {last}, {ROWS_PER_RANGE})) AS _chunk"
         )
         if is_crowded:
@@ -192,6 +211,52 @@ class OrderedRows:
         placed = rows.repartitionByRange(*place) if in_order else rows
         return cumulate(placed, place, order, list(self.counts))
 
+    def _sort_sides(
+        self, ranges: DataFrame, rows: DataFrame, sides: Sequence[Side], is_crowded: bool
+    ) -> DataFrame:
+        """Shuffle bare rows to their range once; only there do they get offsets and sides."""
+        size, (first, *ties) = self._size, self.order
+        place = [f"{size}_before", *self.by]
+        rows = rows.select(*place, *self.order, *self.counts)
+        if is_crowded:
+            sums = [F.sum(name).alias(name) for name in self.counts]
+            rows = rows.groupBy(*place, *self.order).agg(*sums)
+        # Adaptive coalescing goes by shuffled bytes, and would overlook that each side adds rows.
+        dealt = rows.repartition(len(sides) * shuffle_partitions(rows.sparkSession), *place)
+        placed = Lookup.of(self._offsets_from_both_ends(ranges)).attach(dealt, place, "inner")
+
+        def seen_from(side: Side) -> str:
+            sign, earlier = ("-", "below") if side.rising else ("", "before")
+            return f"""struct({side.label} AS side, {sign}{first} AS {first},
+                              {size}_{earlier} AS {size}_before, {side.count} AS counted,
+                              {side.count}_{earlier} AS counted_before,
+                              {side.count}_total AS counted_total)"""
+
+        sided = placed.selectExpr(
+            f"{size}_before AS _range_before",
+            *self.by,
+            *ties,
+            size,
+            f"{size}_total",
+            f"inline(array({', '.join(map(seen_from, sides))}))",
+        )
+        within, order = ["_range_before", *self.by, "side"], [f"{first} DESC", *ties]
+        totals = cumulate(sided, within, [*order, "counted DESC"], [size, "counted"])
+        return totals.drop("_range_before")
+
+    def _offsets_from_both_ends(self, ranges: DataFrame) -> DataFrame:
+        """Return each range's offsets, and as ``c_below`` what lies before it on a rising side.
+
+        There the ranges come in reverse, except that those which share a tied value do not.
+        """
+        tie = f"OVER (PARTITION BY {', '.join([*self.by, '_low0'])})"
+        below = [
+            f"""{name}_total - max({name}_before + {name}) {tie}
+                + {name}_before - min({name}_before) {tie} AS {name}_below"""
+            for name in self.counts
+        ]
+        return ranges.selectExpr(*self.by, *self._offsets, *below)
+
 
 def cumulate(
     rows: DataFrame, within: Sequence[str], order: Sequence[str], counts: Sequence[str]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadrank.operators.frames import with_every
-from leadrank.operators.ordering import ROWS_PER_RANGE, Mark, OrderedRows
+from leadrank.operators.ordering import ROWS_PER_RANGE, Mark, OrderedRows, Side
 from leadrank.sources.folders import stage
 
 AT_K_METRICS = ("precision_at_k", "recall_at_k", "f1_at_k")
@@ -44,23 +44,17 @@ def gain_and_lift(
     scores: DataFrame, by: Sequence[str] = (), classes: Sequence[int] = (0, 1)
 ) -> DataFrame:
     """Return gain and lift at every rank from 0; class 0 is ranked from the lowest score up."""
-    target = F.col("target_class")
-    sided = (
-        answered_scores(scores)
-        .withColumn("target_class", F.explode(F.lit(list(classes))))
-        .withColumns(
-            {
-                "score": F.col("score") * (2 * target - 1),
-                "response": (F.col("response") == target).cast("int"),
-            }
-        )
+    sides = [Side(target, f"class{target}", rising=target == 0) for target in classes]
+    members = {side.count: f"int(response = {side.label})" for side in sides}
+    rows = _best_first(scores, by, {"leads": "1", **members}).numbered(start=0, sides=sides)
+    rows = rows.withColumnsRenamed(
+        {f"counted{part}": f"positives{part}" for part in ("", "_before", "_total")}
     )
-    rows = _best_first(sided, [*by, "target_class"]).numbered(start=0)
     share = F.col("ranking") / F.col("leads_total")
     gain = F.try_divide(_hits(F.col("ranking")), "positives_total")
     return rows.withColumnRenamed("position", "ranking").select(
         *by,
-        "target_class",
+        F.col("side").alias("target_class"),
         "ranking",
         share.alias("sample_share"),
         gain.alias("gain"),
@@ -191,8 +185,10 @@ def best_customers(scores: DataFrame, limit: int, by: Sequence[str] = ()) -> Dat
     return listed.select(*by, "call_order", "id", "score")
 
 
-def _best_first(scores: DataFrame, by: Sequence[str]) -> OrderedRows:
-    return OrderedRows(answered_scores(scores), by, ["score", "id"], LEAD_COUNTS)
+def _best_first(
+    scores: DataFrame, by: Sequence[str], counts: Mapping[str, str] = LEAD_COUNTS
+) -> OrderedRows:
+    return OrderedRows(answered_scores(scores), by, ["score", "id"], counts)
 
 
 def _hits(rank: Column) -> Column:
