@@ -10,11 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from leadrank.models.atlas import TREE_FIELDS, Atlas
+from leadrank.models.atlas import DIGIT, TREE_FIELDS, Atlas
 from leadrank.models.base import has_all_inputs, input_matrix, input_names, list_array
 from leadrank.models.regions import nearest
 from leadrank.models.workers import settle_worker
@@ -25,6 +25,8 @@ from leadrank.sources.output import Output
 
 REGION_KEY = ["split", "region"]
 NEAREST = "nearest array<struct<distance: double, id: bigint, response: bigint>>"
+# Counts all splits together. The sketch has room for every region of one tree, so it is exact.
+FULLEST_REGION = f"coalesce(get(approx_top_k(region, 1, {DIGIT}), 0).count, 0) AS rows"
 FEWEST_DIVISIBLE_SPOTS = 40
 POINTS_TABLE = "neighbour_points"
 REGIONS_TABLE = "neighbour_regions"
@@ -47,14 +49,15 @@ class NearestNeighbours:
     def fit(self, training: DataFrame) -> "NeighbourModel":
         training = training.select("split", "id", "response", "inputs")
         sizes = [row["count"] for row in training.groupBy("split").count().collect()]
-        regions = math.ceil(max(sizes, default=0) / self.region_rows)
-        atlas = Atlas.around(training, sum(sizes), regions)
-        points = _placed(training, atlas)
-        if max(sizes, default=0) <= self.block_rows or self._crowded(points).isEmpty():
+        largest = max(sizes, default=0)
+        regions = math.ceil(largest / self.region_rows)
+        atlas, fullest = Atlas.around(training, sum(sizes), regions), Observation()
+        points = stage(_placed(training, atlas).observe(fullest, F.expr(FULLEST_REGION)))
+        if min(largest, fullest.get["rows"]) <= self.block_rows or self._crowded(points).isEmpty():
             return NeighbourModel(self, atlas, points)
         training = stage(self._without_spare_copies(training))
         atlas = Atlas.around(training, training.count(), regions)
-        while not (crowded := self._crowded(points := _placed(training, atlas))).isEmpty():
+        while not (crowded := self._crowded(points := stage(_placed(training, atlas)))).isEmpty():
             atlas = atlas.subdivided(points, crowded)
         return NeighbourModel(self, atlas, points)
 
@@ -114,8 +117,9 @@ class NeighbourModel:
         if self.settings.min_recall >= 1:
             unsure = unsure.drop("nearest")
         nearby = self.atlas.route(unsure.drop("row"), F.col("limit"))
-        found, visits = at_home, self._needed(stage(nearby.where("region != home")), at_home)
-        if visits is not None:
+        found, total = at_home, Observation()
+        visits = stage(nearby.where("region != home").observe(total, F.count("*").alias("visits")))
+        if total.get["visits"] and (visits := self._needed(visits, at_home)) is not None:
             found = self._closest(at_home, self._search(visits, ["no"]))
         unpacked = stack([found, asked.where(~complete)]).select("row.*", "inputs", "nearest")
         return unpacked.select(*rows.columns, "nearest")
@@ -127,7 +131,7 @@ class NeighbourModel:
         """
         count = self.settings.neighbours
         if self.settings.min_recall >= 1:
-            return None if visits.isEmpty() else visits
+            return visits
         certain = F.size(F.filter("nearest.distance", lambda own: own <= F.col("distance")))
         # A list that is too short must be completed, whatever the recall.
         doubts = F.when(F.size("nearest") < count, math.inf).otherwise(count - certain)
@@ -149,8 +153,9 @@ class NeighbourModel:
             return asked.select(kept).cast(to_arrow_schema(schema)).append_column("nearest", found)
 
         blocks = F.ceil(F.count("*") / self.settings.region_rows).alias("blocks")
-        layout = Lookup.of(visits.groupBy(REGION_KEY).agg(blocks))
-        tasks = layout.table.agg(F.sum("blocks")).first()[0] or 1
+        by_region, total = visits.groupBy(REGION_KEY).agg(blocks), Observation()
+        layout = Lookup.of(by_region.observe(total, F.sum("blocks").alias("tasks")))
+        tasks = total.get["tasks"] or 1
 
         def in_tasks(rows: DataFrame, block: str) -> GroupedData:
             placed = layout.attach(rows, REGION_KEY, "inner").withColumn("block", F.expr(block))
@@ -178,7 +183,7 @@ def mean_response(neighbours: Column) -> Column:
 
 
 def _placed(training: DataFrame, atlas: Atlas) -> DataFrame:
-    return stage(atlas.route(training).drop("limit", "distance"))
+    return atlas.route(training).drop("limit", "distance")
 
 
 def _search_block(asked: pa.Table, held: pa.Table, count: int) -> pa.ListArray:
