@@ -48,31 +48,43 @@ def assign_repeated_folds(rows: DataFrame, folds: int, repeats: int, seed: int)
     """Return each row once per ``repeat_no``, with a ``fold`` from that repeat's own shuffle."""
     repeated = rows.withColumn("repeat_no", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
     own_seed = F.concat(F.lit(f"{seed}/"), F.col("repeat_no").cast("string"))
-    return _deal(repeated, ["repeat_no", "response"], folds, own_seed)
+    return _deal(repeated, ["repeat_no", "response"], folds, own_seed, repeats)
 
 
 def _quick_draw(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "id")
 
 
-def _deal(rows: DataFrame, strata: Sequence[str], folds: int, seed: Column) -> DataFrame:
+def _deal(
+    rows: DataFrame, strata: Sequence[str], folds: int, seed: Column, repeats: int = 1
+) -> DataFrame:
     """Order each stratum by draw, then id, and deal its rows to the folds in that order.
 
     Draws are uniform, so equal slices of their range are balanced and can be numbered separately.
+    Several ``repeats`` take turns at the slice numbers, and so at the partitions. Each partition
+    then holds one repeat only, which compresses better in the shuffle than a mix of them.
     """
     partitions = shuffle_partitions(rows.sparkSession)
     slices = min(SLICES_PER_PARTITION * partitions, RANGES_PER_GROUP)
-    place, drawn = ["_slice", *strata], draw(seed, F.col("id"))
+    place, drawn = ["_slice", "response"], draw(seed, F.col("id"))
 
     def slice_of(value: Column) -> Column:
-        return F.coalesce(F.floor(value * slices / DRAW_RANGE), F.lit(0))
+        own = F.coalesce(F.floor(value * slices / DRAW_RANGE), F.lit(0))
+        return own if repeats == 1 else own.cast("int") * repeats + F.col("repeat_no")
+
+    def partitioned(table: DataFrame, slice_no: Column | str) -> DataFrame:
+        if repeats == 1:
+            return table.repartition(partitions, slice_no, "response")
+        return table.repartitionById(max(partitions // repeats, 1) * repeats, slice_no)
 
     sizes = rows.groupBy(slice_of(drawn).alias("_slice"), *strata).agg(F.count("*").alias("rows"))
-    offsets = cumulate(sizes, strata, ["_slice"], ["rows"]).select(*place, "rows_before")
+    offsets = partitioned(cumulate(sizes, strata, ["_slice"], ["rows"]), "_slice")
     # The window and the join share this one shuffle. Draws do not compress, so they are made again
     # behind it instead of being sent along.
-    dealt = rows.repartition(partitions, slice_of(drawn), *strata).withColumn("_draw", drawn)
+    dealt = partitioned(rows, slice_of(drawn)).withColumn("_draw", drawn)
+    # The offsets bring the repeat back. While the rows have it, Spark shuffles again for the join.
+    sliced = dealt.withColumn("_slice", slice_of(F.col("_draw"))).drop(*set(strata) - set(place))
     turn = F.row_number().over(Window.partitionBy(*place).orderBy("_draw", "id"))
-    numbered = dealt.withColumn("_slice", slice_of(F.col("_draw"))).withColumn("_turn", turn)
+    numbered = sliced.withColumn("_turn", turn)
     fold = F.expr(f"int((rows_before + _turn - 1) % {folds} + 1) AS fold")
     return numbered.join(offsets.hint("shuffle_hash"), place).select(*rows.columns, fold)

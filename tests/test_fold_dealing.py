@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from leadrank.operators.sampling import assign_repeated_folds
+from leadrank.session import PARTITIONS_SETTING, overridden
 from tests.support import frame, tuples
 
 COLUMNS = "id bigint, response bigint"
@@ -39,3 +40,15 @@ def test_rows_are_shuffled_once_and_without_their_draws(spark, capsys):
     inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
     shuffled = [re.findall(r"(\w+)#", columns) for columns in inputs]
     assert [names for names in shuffled if "id" in names] == [["id", "response", "repeat_no"]]
+
+
+@pytest.mark.parametrize(
+    ("partitions", "repeats", "used"), [(1, 3, 3), (8, 3, 6), (12, 3, 12), (12, 5, 10), (2, 1, 2)]
+)
+def test_each_partition_holds_one_repeat_and_the_folds_stay(spark, partitions, repeats, used):
+    with overridden(spark, {PARTITIONS_SETTING: str(partitions)}):
+        assigned = assign_repeated_folds(frame(spark, ANSWERS, COLUMNS), 10, repeats, 1)
+        found = assigned.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert len({(row.task, row.repeat_no) for row in found}) == used
+    assert len({row.task for row in found}) == used
+    assert Counter(row[:-1] for row in found) == Counter(dealt_one_by_one(ANSWERS, 10, repeats, 1))
